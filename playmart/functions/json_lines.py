@@ -20,6 +20,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _RUN_OR_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({JSON_NUMBER})'
 _MEMBER = rf'({_STRING})\s*+:\s*+(?:{_STRING}|([^,])[^,}}]*+)'
+_NUMBER_INITIAL = r'":"[-1-9]"'
 
 _MALFORMED = "__malformed__"
 _STRICT = {
@@ -28,9 +29,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-# JSON types by the first character of a value. Strings leave none; all others are numbers.
+# What an outline keeps of a value of each JSON type.
 _TYPE_BY_INITIAL = {
     "": "string",
+    "0": "number",
     "t": "boolean",
     "f": "boolean",
     "n": "null",
@@ -108,23 +110,27 @@ def top_level_values(line: Column, keys: Sequence[str]) -> Column:
     return _parsed(flat, keys).cast(f"struct<{', '.join(f'{name}: string' for name in names)}>")
 
 
-def top_level_initials(line: Column) -> Column:
-    """The top-level keys of one JSON object, each once, with the initial of its last value.
+def outline(line: Column) -> Column:
+    """A JSON object cut down to its top-level keys and their types; null for any other line.
 
-    Gives an array of ``(key, value)`` structs for ``type_of_initial``, or null for any other line.
+    Lines that differ only in their values have the same outline.
     """
     flat = _rewritten(_trimmed(line), lambda run: run, lambda value: F.substring(value, 1, 1))
-    initials = F.from_json(F.regexp_replace(flat, _MEMBER, '$1:"$2"'), "map<string, string>")
+    initials = F.regexp_replace(flat, _MEMBER, '$1:"$2"')
+    return F.regexp_replace(initials, _NUMBER_INITIAL, '":"0"')
 
-    def last_of_each_key(members: Column) -> Column:
-        keys = members["key"]
-        kept = F.filter(members, lambda member, at: F.array_position(keys, member["key"]) == at + 1)
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(kept)
 
-    return F.transform(F.array(F.reverse(F.map_entries(initials))), last_of_each_key)[0]
+def types_in_outline(outlined: Column) -> Column:
+    """An array of ``(json_key, json_type)``. A repeated key appears once, with its last type."""
+    types = F.create_map(*(F.lit(text) for entry in _TYPE_BY_INITIAL.items() for text in entry))
+    # Spark's maps keep repeated keys and look up the first, so the members are turned around.
+    members = F.reverse(F.map_entries(F.from_json(outlined, "map<string, string>")))
 
+    def describe(last_first: Column) -> Column:
+        def member(key: Column) -> Column:
+            initial = F.get(last_first["value"], F.array_position(last_first["key"], key).cast("int") - 1)
+            return F.struct(key.alias("json_key"), types[initial].alias("json_type"))
 
-def type_of_initial(initial: Column) -> Column:
-    """Name of the JSON type whose values start with ``initial``."""
-    types = F.create_map(*(F.lit(text) for entry in _TYPE_BY_INITIAL.items() for text in entry))
-    return F.coalesce(F.try_element_at(types, initial), F.lit("number"))
+        return F.transform(F.array_distinct(last_first["key"]), member)
+
+    return F.transform(F.array(members), describe)[0]

@@ -1,0 +1,12 @@
+"""Aggregates that describe a set without collecting it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def set_fingerprint(*columns: str) -> Column:
+    """Aggregate distinct rows into 128 bits that are the same for equal sets, in any order."""
+    halves = (f"bit_xor(xxhash64({half}, {', '.join(columns)})) AS half_{half}" for half in (1, 2))
+    return F.expr(f"struct({', '.join(halves)})")

@@ -37,3 +37,8 @@ def successive_plays(distinct_plays: DataFrame) -> DataFrame:
     return with_next_row(distinct_plays, SESSION, SPELLING).selectExpr(
         *PLAY, "next.artist AS next_artist", "next.song AS next_song"
     )
+
+
+def latest_play_ts(events: DataFrame) -> int:
+    """Time of the latest play, or 0 if there is none."""
+    return play_rows(events).selectExpr("zeroifnull(max(ts))").first()[0]

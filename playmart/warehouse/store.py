@@ -253,9 +253,6 @@ class Warehouse:
     def _scan(
         self, table: Table, segments: Sequence[Segment], fields: tuple[Field, ...]
     ) -> DataFrame:
-        if not segments:
-            nulls = (f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in fields)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         folder = self.folder(table)
         return (
             self.spark.read.schema(schema_of(fields))
