@@ -3,11 +3,14 @@
 ``from_json`` alone would lose information: it respells numbers (``1.50`` becomes ``1.5``) and
 nested values, and it ignores whatever follows the first object. So each line is first rewritten
 into a flat object in which those values are quoted, and ``from_json`` then reads that.
+
+The argument ``line`` is the name of a text column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,12 +18,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from playmart.functions.numbers import JSON_NUMBER
 
-_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = r"' \t\r\n'"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _RUN_OR_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({JSON_NUMBER})'
-_MEMBER = rf'({_STRING})\s*+:\s*+(?:{_STRING}|([^,])[^,}}]*+)'
-_NUMBER_INITIAL = r'":"[-1-9]"'
+_MEMBER = rf"({_STRING})\s*+:\s*+(?:{_STRING}|([^,])[^,}}]*+)"
+
+# Two ways to find the numbers. The first walks through the line, string by string. The second is
+# twice as fast: a quote that follows an ordinary character can only be the end of a string.
+_ORDINARY = r"[^\\{\[,:\s]"
+_NUMBER_OF_ANY_KEY = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({JSON_NUMBER})'
+_NUMBER_OF_ORDINARY_KEY = rf'("(?<={_ORDINARY}")\s*+:\s*+)(?![0-9]++[,}}])({JSON_NUMBER})'
 
 _MALFORMED = "__malformed__"
 _STRICT = {
@@ -29,108 +36,84 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-# What an outline keeps of a value of each JSON type.
-_TYPE_BY_INITIAL = {
-    "": "string",
-    "0": "number",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "{": "object",
-    "[": "array",
-}
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
-
 
-def is_blank(line: Column) -> Column:
-    """Whether the line is empty or holds only JSON white space."""
-    return _trimmed(line.cast("string")) == ""
+def is_blank(line: str) -> Column:
+    """Whether the line, given as text or bytes, is empty or holds only JSON white space."""
+    return F.expr(f"trim(LEADING {_WHITE_SPACE} FROM string({line})) = ''")
 
 
-def _parsed(text: Column, keys: Sequence[str]) -> Column:
-    schema = StructType([StructField(key, StringType()) for key in (*keys, _MALFORMED)])
-    return F.from_json(text, schema, _STRICT)
-
-
-def _starts_with_object(line: Column) -> Column:
-    return line.startswith("{") & _parsed(line, ["_"])[_MALFORMED].isNull()
+def _is_flat(line: str) -> str:
+    """SQL: the line has no ``[``, and nothing but white space after its first ``}``."""
+    rest = f"substr(binary({line}), octet_length(substring_index({line}, '}}', 1)) + 1)"
+    return f"NOT contains({line}, '[') AND btrim(string({rest}), {_WHITE_SPACE}) = '}}'"
 
 
-def _rewritten(
-    line: Column, outer: Callable[[Column], Column], nested: Callable[[Column], Column]
-) -> Column:
-    """Pass the top level of an object through ``outer`` and its nested values through ``nested``.
+def _rewritten(line: str, outer: str, nested: str) -> str:
+    """SQL that rebuilds a line; the result is null unless the line is exactly one valid object.
 
-    Gives null unless the line is exactly one valid object.
+    ``outer`` is SQL for what becomes of a ``piece`` of the top level, and ``nested`` for what
+    becomes of a whole nested value, ``seen.held || piece``.
     """
-
-    def state(depth: Column, done: Column, held: Column) -> Column:
-        return F.struct(depth.alias("depth"), done.alias("done"), held.alias("held"))
-
-    def advance(before: Column, piece: Column) -> Column:
-        depth, done, held = before["depth"], before["done"], F.concat(before["held"], piece)
-        after = depth + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
-        return (
-            F.when(after > 1, state(after, done, held))
-            .when(depth > 1, state(after, F.concat(done, nested(held)), nothing))
-            .when((depth == 1) | (done == ""), state(after, F.concat(done, outer(piece)), nothing))
-        )
-
-    nothing = F.lit("")
-    pieces = F.regexp_extract_all(line, F.lit(_RUN_OR_BRACKET), 0)
-    rewritten = F.aggregate(pieces, state(F.lit(0), nothing, nothing), advance)["done"]
-    return F.when(_starts_with_object(line), rewritten)
-
-
-def _quote_numbers(members: Column) -> Column:
-    return F.regexp_replace(members, _UP_TO_NEXT_NUMBER, '$1"$2"')
-
-
-def _as_json_string(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
-def top_level_values(line: Column, keys: Sequence[str]) -> Column:
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    first_object = f"from_json({line}, '_ string, {_MALFORMED} string', map({options}))"
+    trimmed = f"btrim({line}, {_WHITE_SPACE})"
+    depth = "(seen.depth + int(piece IN ('{', '[')) - int(piece IN ('}', ']')))"
+    return f"""CASE WHEN startswith({trimmed}, '{{') AND {first_object}.{_MALFORMED} IS NULL THEN
+        aggregate(
+            regexp_extract_all({trimmed}, r'{_RUN_OR_BRACKET}', 0),
+            struct(0 AS depth, '' AS done, '' AS held),
+            (seen, piece) -> struct(
+                {depth} AS depth,
+                CASE WHEN {depth} > 1 THEN seen.done
+                     WHEN seen.depth > 1 THEN seen.done || {nested}
+                     WHEN seen.depth = 1 OR seen.done = '' THEN seen.done || {outer}
+                END AS done,
+                if({depth} > 1, seen.held || piece, '') AS held)).done
+    END"""
+
+
+def top_level_values(line: str, keys: Sequence[str]) -> Column:
     """The values of the distinct ``keys`` as text, in a struct of ``value_0``, ``value_1``, ...
 
     Strings are unescaped and all other values stay as written; a JSON null or a missing key gives
     null, and a repeated key its last value. The further field ``malformed`` is null exactly when
     the line is one JSON object.
     """
-    line = _trimmed(line)
-    is_flat = line.rlike(r"\A\{[^\[{}]*+\}\z")
-    flat = F.when(is_flat, _quote_numbers(line)).otherwise(
-        F.coalesce(_rewritten(line, _quote_numbers, _as_json_string), F.lit("no object"))
-    )
-    # Keys may differ in case alone, which field names in Spark cannot.
+    ordinary = all(re.search(rf"{_ORDINARY}\Z", key) for key in keys)
+    number = _NUMBER_OF_ORDINARY_KEY if ordinary else _NUMBER_OF_ANY_KEY
+
+    def with_quoted_numbers(text: str) -> str:
+        return f"""regexp_replace({text}, r'{number}', '$1"$2"')"""
+
+    as_string = "btrim(to_json(array(seen.held || piece)), '[]')"
+    flattened = _rewritten(line, with_quoted_numbers("piece"), as_string)
+    flat = f"if({_is_flat(line)}, {with_quoted_numbers(line)}, coalesce({flattened}, 'no object'))"
+    schema = StructType([StructField(key, StringType()) for key in (*keys, _MALFORMED)])
+    # Keys may differ in case alone, which the names of columns cannot.
     names = [f"value_{position}" for position in range(len(keys))] + ["malformed"]
-    return _parsed(flat, keys).cast(f"struct<{', '.join(f'{name}: string' for name in names)}>")
+    renamed = f"struct<{', '.join(f'{name}: string' for name in names)}>"
+    return F.from_json(F.expr(flat), schema, _STRICT).cast(renamed)
 
 
-def outline(line: Column) -> Column:
+def outline(line: str) -> Column:
     """A JSON object cut down to its top-level keys and their types; null for any other line.
 
-    Lines that differ only in their values have the same outline.
+    Each value becomes a string that is empty for a string, ``0`` for a number, and otherwise holds
+    the value's first character. So lines that differ only in their values have the same outline.
     """
-    flat = _rewritten(_trimmed(line), lambda run: run, lambda value: F.substring(value, 1, 1))
-    initials = F.regexp_replace(flat, _MEMBER, '$1:"$2"')
-    return F.regexp_replace(initials, _NUMBER_INITIAL, '":"0"')
+    flat = _rewritten(line, "piece", "left(seen.held, 1)")
+    initials = F.regexp_replace(F.expr(flat), _MEMBER, '$1:"$2"')
+    return F.regexp_replace(initials, r'":"[-1-9]"', '":"0"')
 
 
-def types_in_outline(outlined: Column) -> Column:
+def types_in_outline(outlined: str) -> Column:
     """An array of ``(json_key, json_type)``. A repeated key appears once, with its last type."""
-    types = F.create_map(*(F.lit(text) for entry in _TYPE_BY_INITIAL.items() for text in entry))
-    # Spark's maps keep repeated keys and look up the first, so the members are turned around.
-    members = F.reverse(F.map_entries(F.from_json(outlined, "map<string, string>")))
-
-    def describe(last_first: Column) -> Column:
-        def member(key: Column) -> Column:
-            initial = F.get(last_first["value"], F.array_position(last_first["key"], key).cast("int") - 1)
-            return F.struct(key.alias("json_key"), types[initial].alias("json_type"))
-
-        return F.transform(F.array_distinct(last_first["key"]), member)
-
-    return F.transform(F.array(members), describe)[0]
+    last_first = f"reverse(map_entries(from_json({outlined}, 'map<string, string>')))"
+    return F.expr(f"""transform(array({last_first}), members -> transform(
+        array_distinct(members.key),
+        key -> struct(
+            key AS json_key,
+            CASE element_at(members.value, int(array_position(members.key, key)))
+                WHEN '' THEN 'string' WHEN '0' THEN 'number' WHEN 'n' THEN 'null'
+                WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'boolean'
+            END AS json_type)))[0]""")

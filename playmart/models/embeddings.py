@@ -15,33 +15,42 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import skew_join
-from playmart.plans.plays import SESSION, plays
+from playmart.plans.plays import SESSION, play_rows, plays
 from playmart.plans.star import SPELLING
 
-_SONG = [*SPELLING, "plays"]
 
-
-def _mean_direction(rows: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    sums = rows.groupBy(*keys).agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+def _mean_direction(rows: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+    sums = rows.groupBy(key).agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
     measured = sums.withColumn("norm", F.expr(f"sqrt({' + '.join(f'{a} * {a}' for a in axes)})"))
     # Directions that cancel out leave the diagonal, so that every vector has length 1.
     diagonal = len(axes) ** -0.5
     units = (f"float(if(norm > 0, {axis} / norm, {diagonal!r}D)) AS {axis}" for axis in axes)
-    return measured.selectExpr(*keys, *units)
+    return measured.selectExpr(key, *units)
 
 
 def song_vectors(
-    events: DataFrame, dimensions: int = 32, min_plays: int = 5, smoothing_steps: int = 2
+    events: DataFrame, dimensions: int = 32, min_plays: int = 5, smoothing_steps: int = 1
 ) -> DataFrame:
     """A unit vector for each song with enough plays. A high dot product means similar company."""
     axes = [f"x{axis}" for axis in range(dimensions)]
-    heard = plays(events).groupBy(*SESSION, *SPELLING).count()
-    songs = heard.groupBy(*SPELLING).agg(F.expr("sum(count) AS plays")).where(f"plays >= {min_plays}")
-    graph = scratch.materialize(skew_join(heard, songs, SPELLING).drop("count"))
+    song = F.xxhash64(*SPELLING).alias("song_key")
+    graph = scratch.materialize(
+        play_rows(events).select(song, F.xxhash64(*SESSION).alias("session_key")).distinct()
+    )
+
+    def passed_on(vectors: DataFrame, sender: str, receiver: str) -> DataFrame:
+        return _mean_direction(skew_join(graph, vectors, [sender], "left"), receiver, axes)
 
-    random = (f"xxhash64({', '.join(SESSION)}, '{axis}') / {2.0**63!r}D AS {axis}" for axis in axes)
-    vectors = _mean_direction(graph.selectExpr(*_SONG, *random), _SONG, axes)
+    random = (f"xxhash64(session_key, {at}) / {2.0**63!r}D AS {axis}" for at, axis in enumerate(axes))
+    vectors = _mean_direction(graph.selectExpr("song_key", *random), "song_key", axes)
     for _ in range(smoothing_steps):
-        sessions = _mean_direction(skew_join(graph, vectors, _SONG), SESSION, axes)
-        vectors = _mean_direction(skew_join(graph, sessions, SESSION), _SONG, axes)
-    return vectors.select(*_SONG, F.array(*axes).alias("vector"))
+        sessions = passed_on(vectors, "song_key", "session_key")
+        vectors = passed_on(sessions, "session_key", "song_key")
+
+    songs = plays(events).groupBy(*SPELLING).agg(F.expr("count(*) AS plays"))
+    return (
+        songs.where(f"plays >= {min_plays}")
+        .select("*", song)
+        .join(vectors.select("song_key", F.array(*axes).alias("vector")), "song_key")
+        .drop("song_key")
+    )

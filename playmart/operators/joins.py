@@ -1,4 +1,4 @@
-"""Joins that cope with hot keys and with sides of unknown size."""
+"""Joins that cope with hot keys and with nulls."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+from playmart.operators.sizing import fits_broadcast
 
 
-def skew_join(
+def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which adaptive execution can always split a hot key of ``left``.
@@ -18,16 +18,23 @@ def skew_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. An aggregation by ``keys`` just before or after the join
     silently prevents that. One more join key, derived from the others, gives the join shuffles of
-    its own and changes no result. A small side is still broadcast by Spark's own size check.
+    its own and changes no result.
     """
-    derived = F.hash(F.col(keys[0]).cast("string"))
+    derived = F.expr(f"hash(string(`{keys[0]}`))")
     left, right = (side.withColumn("_derived_key", derived) for side in (left, right))
     return left.join(right, [*keys, "_derived_key"], how).drop("_derived_key")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count ``rows``, which must be narrow, and mark them for broadcast only if they are few."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may crowd on one key, ``left``, to a table with few rows per key.
+
+    ``right`` is broadcast while its size allows. Beyond that, hot keys are split among tasks.
+    """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    return splittable_join(left, right, keys, how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

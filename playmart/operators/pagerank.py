@@ -2,30 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import skew_join
+from playmart.session import side_session
 
+_MOVES_PER_ROW = 50_000
+_MOVES_PER_TASK = 5_000_000
 _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 100
 
 
-def _moves(numbered: DataFrame, edges: DataFrame) -> DataFrame:
-    """The chance of each move between node numbers.
+def _numbered(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight)")
+    return (
+        ends.union(nodes.selectExpr("node", "0L", "0L"))
+        .toDF("node", "arriving", "leaving")
+        .groupBy("node")
+        .agg(
+            F.expr("sum(arriving) AS in_weight"),
+            F.expr("sum(leaving) AS out_weight"),
+            F.expr("count_if(leaving > 0) AS exits"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _move_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's moves with their chances, in lists of bounded length.
 
     Every node also moves to itself with chance 0, which keeps nodes without incoming edges in each
     step's result without an outer join.
     """
-    sources = numbered.selectExpr("node AS source", "id", "out_weight")
+    sources = numbered.selectExpr("node AS source", "id", "out_weight", "exits")
     targets = numbered.selectExpr("node AS target", "id AS target_id")
-    linked = skew_join(skew_join(edges, sources, ["source"]), targets, ["target"])
-    return linked.selectExpr("id", "target_id", "weight / out_weight AS chance").union(
-        numbered.selectExpr("id", "id", "0D")
+    moves = skew_join(skew_join(edges, sources, ["source"]), targets, ["target"]).selectExpr(
+        "id",
+        f"pmod(hash(target_id), ceil(exits / {_MOVES_PER_ROW})) AS part",
+        "target_id",
+        "weight / out_weight AS chance",
+        "0L AS guess",
+    )
+    return (
+        moves.union(numbered.selectExpr("id", "0", "id", "0D", "in_weight + 1"))
+        .groupBy("id", "part")
+        .agg(
+            F.expr("collect_list(struct(target_id, chance)) AS moves"),
+            F.expr("sum(guess) AS guess"),
+        )
+        .drop("part")
     )
 
 
+def _session_for_steps(spark: SparkSession, moves: int, has_hub: bool) -> SparkSession:
+    """All steps are alike and of known size, so they share one plan and one compiled class.
+
+    Planning anew after each shuffle is kept only where a hub has to be split among tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = 1 + max(moves // _MOVES_PER_TASK, min(moves // _MOVES_PER_ROW, cores - 1))
+    return side_session(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.enabled": has_hub,
+            "spark.sql.codegen.useIdInClassName": False,
+        },
+    )
+
+
+def _walk(lists: DataFrame, scores: DataFrame, damping: float, jump: float, has_hub: bool) -> DataFrame:
+    """The scores after several steps, as one query, with their ``previous`` values."""
+    # Without a hub, the scores are joined just as the step before has partitioned them. With one,
+    # a derived key gives the join shuffles of its own, which Spark can split.
+    on = "lists.id = scores.id" + (" AND hash(lists.id) = hash(scores.id)" if has_hub else "")
+    walked = "{scores}"
+    for _ in range(_STEPS_PER_CHECK):
+        walked = f"""(
+            SELECT /*+ MERGE(lists) */ target_id AS id,
+                   {damping!r}D * sum(scores.score * chance) + {jump!r}D AS score,
+                   max(scores.score) FILTER (WHERE chance = 0) AS previous
+            FROM {{lists}} AS lists JOIN {walked} AS scores ON {on}
+            LATERAL VIEW inline(moves) AS target_id, chance
+            GROUP BY target_id)"""
+    return lists.sparkSession.sql(walked, lists=lists, scores=scores)
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -35,41 +99,33 @@ def pagerank(
     any node. Gives ``(node, in_weight, out_weight, score)``, where the scores sum to 1 and one more
     step would move them by less than ``tolerance`` in all. Both inputs are read several times.
     """
-    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, into, out)")
-    numbered = scratch.materialize(
-        ends.union(nodes.selectExpr("node", "0L", "0L"))
-        .groupBy("node")
-        .agg(F.expr("sum(`into`) AS in_weight"), F.expr("sum(out) AS out_weight"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    size, with_exit = numbered.selectExpr("count(*)", "count_if(out_weight > 0)").first()
+    numbered = scratch.materialize(_numbered(nodes, edges))
+    size, all_exits, most_exits, weight, weight_with_exit = numbered.selectExpr(
+        "count(*)",
+        "sum(exits)",
+        "max(exits)",
+        "sum(in_weight + 1)",
+        "sum(if(exits > 0, in_weight + 1, 0))",
+    ).first()
     if size == 0:
-        return numbered.drop("id").withColumn("score", F.lit(0.0))
-    moves = scratch.materialize(_moves(numbered, edges))
-
-    def step(scores: DataFrame, jump: float) -> DataFrame:
-        return (
-            skew_join(moves, scores.select("id", "score"), ["id"])
-            .groupBy(F.expr("target_id AS id"))
-            .agg(
-                F.expr(f"{damping!r}D * sum(score * chance) + {jump!r}D AS score"),
-                F.expr("max(score) FILTER (WHERE chance = 0) AS previous"),
-            )
-        )
+        return numbered.drop("id", "exits").withColumn("score", F.lit(0.0))
+    has_hub = most_exits > _MOVES_PER_ROW
+    session = _session_for_steps(edges.sparkSession, size + all_exits, has_hub)
+    lists = scratch.materialize(_move_lists(numbered, edges), session)
 
-    # The jump that each node receives depends on the score at dead ends. It is held fixed for a
-    # few steps, which then form one query, and is renewed whenever their result is stored.
-    scores, followed = numbered.withColumn("score", F.lit(1 / size)), damping * with_exit / size
+    # The incoming weight is a good first guess. The jump that each node receives depends on the
+    # score at dead ends; it is held fixed during a walk, and renewed after it.
+    scores = lists.where("guess > 0").selectExpr("id", f"guess / {weight} AS score")
+    followed = damping * weight_with_exit / weight
     for _ in range(_MAX_CHECKS):
         jump = (1 - followed) / size
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores, jump)
-        scores = scratch.materialize(scores)
-        total, before, change = scores.selectExpr(
+        walked = scratch.materialize(_walk(lists, scores, damping, jump, has_hub))
+        total, before, change = walked.selectExpr(
             "sum(score)", "sum(previous)", "sum(abs(score - previous))"
         ).first()
         followed = (total - jump * size) / before
-        scores = scores.select("id", (F.col("score") / total).alias("score"))
-        if change < tolerance * total:
-            return numbered.join(scores, "id").drop("id")
+        scores = walked.selectExpr("id", f"score / {total!r}D AS score")
+        if change + abs(total * (1 - followed) - jump * size) < tolerance * total:
+            final = scratch.materialize(scores, edges.sparkSession)
+            return numbered.join(final, "id").drop("id", "exits")
     raise RuntimeError(f"PageRank has not converged to {tolerance}")

@@ -29,9 +29,10 @@ def _with_successor(
         .select(*keys, "_block", next_block.alias("_linked"))
         .where("_linked IS NOT NULL")
     )
+    # The rows are already partitioned and sorted for this join, so a broadcast would gain nothing.
     return (
         blocked.withColumn("_within", within_block)
-        .join(links, [*keys, "_block"], "left")
+        .join(links.hint("merge"), [*keys, "_block"], "left")
         .withColumn(name, F.coalesce("_within", "_linked"))
         .drop("_block", "_within", "_linked")
     )
@@ -96,7 +97,7 @@ def periods_of_equal_value(
         )
     )
     return (
-        starts.join(blocks, [*keys, "_block"], "left")
+        starts.join(blocks.hint("merge"), [*keys, "_block"], "left")
         .where("_nth > 1 OR NOT _carries_on")
         .selectExpr(
             *keys,

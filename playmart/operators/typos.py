@@ -13,9 +13,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart import scratch
+from playmart.operators.joins import skew_join, splittable_join
+from playmart.operators.sizing import use_all_cores
 
 MAX_EDITS = 2
+SMALL_GROUP = 256
 _SEGMENTS = 5
 
 # The two damaged segments, and by how many characters each has grown.
@@ -58,19 +61,40 @@ def _with_signatures(
 
 
 def within_two_edits(
-    misspelt: DataFrame, known: DataFrame, keys: Sequence[str], misspelt_text: str, known_text: str
+    misspelt: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    misspelt_text: str,
+    known_text: str,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Join rows with equal ``keys`` whose texts are at most two edits apart, adding ``distance``.
 
     An edit inserts, deletes or replaces one code point. No such pair is missed, but a pair appears
-    once for each signature it shares, so the caller aggregates or removes repeats.
+    once for each signature it shares, so the caller aggregates or removes repeats. Both inputs are
+    read more than once. Where a group has at most ``small_group`` known texts, comparing with each
+    of them is cheaper than the signatures.
     """
-    probes = _with_signatures(misspelt, keys, misspelt_text, _damages())
-    index = _with_signatures(known, keys, known_text, _undamaged())
-    # Spark's size estimates overlook the many signatures per row and would broadcast too eagerly.
+    large = known.groupBy(*keys).count().where(f"count > {small_group}").select(*keys)
+    if large.isEmpty():
+        candidates = skew_join(misspelt, known, keys)
+    else:
+        large = scratch.materialize(large)
+        probes, index = (
+            _with_signatures(
+                skew_join(use_all_cores(rows, text), large, keys, "left_semi"), keys, text, damages
+            )
+            for rows, text, damages in (
+                (misspelt, misspelt_text, _damages()),
+                (known, known_text, _undamaged()),
+            )
+        )
+        # Size estimates overlook the many signatures per row, so a broadcast is ruled out.
+        indexed = splittable_join(probes, index.hint("shuffle_hash"), ["_signature", *keys])
+        direct = skew_join(misspelt, skew_join(known, large, keys, "left_anti"), keys)
+        candidates = direct.unionByName(indexed.drop("_signature"))
     return (
-        skew_join(probes, index.hint("shuffle_hash"), ["_signature", *keys])
+        candidates.where(f"abs(length(`{misspelt_text}`) - length(`{known_text}`)) <= {MAX_EDITS}")
         .withColumn("distance", F.levenshtein(misspelt_text, known_text, MAX_EDITS))
         .where("distance >= 0")
-        .drop("_signature")
     )

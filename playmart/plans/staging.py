@@ -17,7 +17,7 @@ from playmart.sources.records import event_records, song_records, without_blanks
 from playmart.warehouse import rules
 from playmart.warehouse.statistics import refresh_statistics
 from playmart.warehouse.store import Commit, Mark, Warehouse
-from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, Field, Table
+from playmart.warehouse.tables import SOURCE_LINE, STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 LOG_FILES = Table(
     "log_files",
@@ -67,7 +67,7 @@ def load_whole_log_files(
     A failed file stores nothing, so it can be sent again whole; its faulty lines are quarantined.
     With a ``mark``, a rerun after a stop completes the ledger without loading anything twice.
     """
-    records = event_records(lines.withColumn("blank", is_blank(F.col("raw_line"))), paths)
+    records = event_records(lines.withColumn("blank", is_blank("raw_line")), paths)
     screened = scratch.materialize(
         rules.screen(STAGING_EVENTS, records.drop("raw_line")).withColumn(
             "bad", F.expr(f"{rules.REASON} IS NOT NULL AND NOT blank")
@@ -96,18 +96,19 @@ def load_whole_log_files(
 def first_copies(events: DataFrame) -> DataFrame:
     """Of events that are equal in all loaded columns, the one with the least id, with ``copies``."""
     identity = STAGING_EVENTS.identity
-    origin = [field.name for field in STAGING_EVENTS.lineage if field.name in events.columns]
+    origin = [field.name for field in SOURCE_LINE if field.name in events.columns]
     first = [F.min_by(name, identity).alias(name) for name in origin]
+    # Keeping a text column makes Spark sort the groups, which is far quicker with a hash in front.
     return (
-        events.groupBy(*STAGING_EVENTS.data_columns)
+        events.groupBy(F.xxhash64(*STAGING_EVENTS.data_columns), *STAGING_EVENTS.data_columns)
         .agg(F.min(identity).alias(identity), *first, F.expr("count(*) AS copies"))
         .select(identity, *STAGING_EVENTS.data_columns, *origin, "copies")
     )
 
 
-def remove_repeated_events(warehouse: Warehouse) -> DataFrame:
-    """Replace the staged events with their first copies in one commit, and return those."""
-    kept = scratch.materialize(first_copies(warehouse.read(STAGING_EVENTS)))
-    warehouse.replace(STAGING_EVENTS, kept)
-    refresh_statistics(warehouse, STAGING_EVENTS)
-    return kept
+def remove_repeated_events(warehouse: Warehouse, statistics: bool = True) -> Commit:
+    """Replace the staged events with their first copies, in one commit."""
+    commit = warehouse.replace(STAGING_EVENTS, first_copies(warehouse.read(STAGING_EVENTS)))
+    if statistics:
+        refresh_statistics(warehouse, STAGING_EVENTS)
+    return commit

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import day_of_week, whole_second
+from playmart.functions.times import day_of_week, from_epoch_seconds
 from playmart.operators.joins import skew_join
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import rules
@@ -36,18 +36,23 @@ def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each play with every catalogue song of exactly its artist name and title.
 
     Repeated catalogue records are removed before the join, so they do not multiply the plays.
+    Times and ids pass through the shuffles as numbers and get their final types last.
     """
-    plays = play_events(events).select(
-        *SPELLING,
-        whole_second("ts").alias("start_time"),
+    plays = play_events(events).selectExpr(
+        *SPELLING, "ts div 1000 AS second", "userid", "level", "sessionid", "location", "useragent"
+    )
+    versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
+    distinct = skew_join(plays, versions, SPELLING).drop(*SPELLING).distinct()
+    return distinct.select(
+        from_epoch_seconds("second").alias("start_time"),
         F.expr("string(userid) AS user_id"),
         "level",
+        "song_id",
+        "artist_id",
         F.expr("string(sessionid) AS session_id"),
         "location",
         F.expr("useragent AS user_agent"),
     )
-    versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
-    return skew_join(plays, versions, SPELLING).select(*SONGPLAYS.data_columns).distinct()
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def time_candidates(events: DataFrame, true_weekday: bool = False) -> DataFrame:
     Existing consumers expect the ISO week number in ``weekday`` as well as in ``week``.
     With ``true_weekday`` it is the day of the week instead, from 0 for Sunday.
     """
-    seconds = play_events(events).select(whole_second("ts").alias("start_time")).distinct()
+    seconds = play_events(events).selectExpr("ts div 1000 AS second").distinct()
     fields = {
         "hour": F.hour,
         "day": F.dayofmonth,
@@ -91,7 +96,7 @@ def time_candidates(events: DataFrame, true_weekday: bool = False) -> DataFrame:
         "year": F.year,
         "weekday": day_of_week if true_weekday else F.weekofyear,
     }
-    return seconds.withColumns(
+    return seconds.select(from_epoch_seconds("second").alias("start_time")).withColumns(
         {name: part("start_time").try_cast("smallint") for name, part in fields.items()}
     )
 

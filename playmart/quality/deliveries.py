@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import json_lines, text
 from playmart.functions.times import HOUR_MS
+from playmart.operators.sizing import use_all_cores
 from playmart.sources.descriptor import split_path
 from playmart.sources.records import delivered_events, event_records, song_records, without_blanks
 from playmart.warehouse import rules
@@ -115,12 +116,13 @@ def delivery_report(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame
 def schema_drift(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame:
     """Each top-level key and JSON type in the log, how widespread it is, and whether it is loaded."""
     mapped_keys = [split_path(path)[0] for path in log_paths]
-    line = F.try_validate_utf8(F.col("raw_line").cast("string"))
     # A file's lines come in few outlines, so these are counted before they are taken apart.
     outlines = (
-        log_lines.groupBy("file_path", json_lines.outline(line).alias("outline"))
+        use_all_cores(log_lines, "file_path", "line_no")
+        .withColumn("line", F.expr("try_validate_utf8(string(raw_line))"))
+        .groupBy("file_path", json_lines.outline("line").alias("outline"))
         .agg(F.expr("count(*) AS lines"), F.expr("min(delivered_at) AS delivered_at"))
-        .select("*", F.inline(json_lines.types_in_outline(F.col("outline"))))
+        .select("*", F.inline(json_lines.types_in_outline("outline")))
     )
     return (
         outlines.groupBy("json_key", "json_type")

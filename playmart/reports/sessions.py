@@ -18,23 +18,28 @@ from playmart.warehouse.tables import STAGING_EVENTS
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Span, events, plays, artists and first and last page of each session, repeats removed."""
-    visit = "if(page IS NULL, NULL, struct(ts, page))"
-    return (
+    pages = (
         events.where("userid IS NOT NULL")
         .select(*STAGING_EVENTS.data_columns)
         .distinct()
-        .groupBy(*SESSION)
+        .groupBy(*SESSION, "page")
         .agg(
             F.expr("min(ts) AS first_ts"),
             F.expr("max(ts) AS last_ts"),
-            F.expr("max(ts) - min(ts) AS span_ms"),
-            F.expr("count(*) AS event_count"),
-            F.expr(f"count_if({IS_PLAY}) AS play_count"),
-            F.expr(f"count(DISTINCT if({IS_PLAY}, artist, NULL)) AS artists"),
-            F.expr(f"min({visit}).page AS entry_page"),
-            F.expr(f"max({visit}).page AS exit_page"),
+            F.expr("count(*) AS events"),
+            F.expr("count(DISTINCT artist) AS artists"),
         )
     )
+    return pages.groupBy(*SESSION).agg(
+        F.expr("min(first_ts) AS first_ts"),
+        F.expr("max(last_ts) AS last_ts"),
+        F.expr("max(last_ts) - min(first_ts) AS span_ms"),
+        F.expr("sum(events) AS event_count"),
+        F.expr(f"sum(if({IS_PLAY}, events, 0)) AS play_count"),
+        F.expr(f"sum(if({IS_PLAY}, artists, 0)) AS artists"),
+        F.expr("min(struct(page IS NULL, first_ts, page)).page AS entry_page"),
+        F.expr("max(struct(page IS NOT NULL, last_ts, page)).page AS exit_page"),
+    )
 
 
 def skip_rates(events: DataFrame) -> DataFrame:

@@ -25,13 +25,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, _shared_root(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored table.
 
     This cuts the lineage, fixes generated values for good, lets later steps read single columns,
-    and shows the optimizer the true size of the result.
+    and shows the optimizer the true size of the result. ``reader`` hands it to another session.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'table')}/rows"
+    path = f"{new_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

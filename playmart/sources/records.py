@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.json_lines import is_blank, top_level_values
 from playmart.functions.text import repair_utf8
+from playmart.operators.sizing import use_all_cores
 from playmart.sources.descriptor import split_path
 from playmart.warehouse import rules
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, Table
@@ -23,8 +24,10 @@ def _records(lines: DataFrame, text: Column, table: Table, paths: Sequence[str])
     keys = list(dict.fromkeys(key for key, _ in steps))
 
     # A generator is evaluated once per line, however many filters and columns use its output.
-    parsed = lines.withColumn("_text", text).select(
-        "*", F.inline_outer(F.array(top_level_values(F.col("_text"), keys)))
+    parsed = (
+        use_all_cores(lines, "file_path", "line_no")
+        .withColumn("_text", text)
+        .select("*", F.inline_outer(F.array(top_level_values("_text", keys))))
     )
     columns = []
     for field, (key, deeper) in zip(fields, steps):
@@ -45,7 +48,7 @@ def _records(lines: DataFrame, text: Column, table: Table, paths: Sequence[str])
 
 def without_blanks(lines: DataFrame) -> DataFrame:
     """Skip the lines that are empty or only white space."""
-    return lines.where(~is_blank(F.col("raw_line")))
+    return lines.where(~is_blank("raw_line"))
 
 
 def event_records(lines: DataFrame, paths: Sequence[str]) -> DataFrame:

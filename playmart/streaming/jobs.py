@@ -104,15 +104,14 @@ def maintain_current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob
 def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Count each distinct event once, in the hour in which it happened."""
     content = F.to_json(F.struct(*STAGING_EVENTS.data_columns))
-    tallies = events.select(
-        "ts",
+    tally = (
         fingerprint(content).alias("fingerprint"),
         hour_start("ts").alias("hour_start"),
         *(F.expr(f"if({counted}, 1L, 0L) AS {name}") for name, counted in _TRAFFIC_COUNTS.items()),
     )
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        distinct = batch.drop("ts").distinct()
+        distinct = batch.select(*tally).distinct()
         new = append_unseen(warehouse, COUNTED_EVENTS, distinct, batch, ["fingerprint"], mark)
         hours = (
             warehouse.read(HOURLY_TRAFFIC)
@@ -123,7 +122,7 @@ def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJo
         warehouse.replace(HOURLY_TRAFFIC, hours, mark=mark)
 
     warehouse.create(COUNTED_EVENTS, HOURLY_TRAFFIC)
-    return StreamJob(tallies, apply)
+    return StreamJob(events, apply)
 
 
 def extend_spells(spells: DataFrame, new_plays: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
+from playmart.operators.sizing import use_all_cores
 from playmart.sources.files import as_pieces
 from playmart.streaming.runner import StreamJob
 
@@ -34,7 +35,8 @@ class Replay:
     def of_events(cls, events: DataFrame, waves: int = WAVES) -> Replay:
         """All staged events as Parquet files, in waves of even size."""
         replay = cls._empty(events.sparkSession, waves)
-        in_waves = events.withColumn("wave", F.pmod(F.hash("staging_events_id"), F.lit(waves)))
+        wave = F.pmod(F.xxhash64("staging_events_id"), F.lit(waves))
+        in_waves = use_all_cores(events, "sessionid", "ts").withColumn("wave", wave)
         in_waves.write.partitionBy("wave").parquet(replay._waiting)
         return replay
 

@@ -18,6 +18,7 @@ from playmart.warehouse.tables import Table, schema_of
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 _VERDICT = "verdict"
+_SALTS = 4
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,11 @@ def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
 def _spread(table: Table, rows: DataFrame, shards: int) -> DataFrame:
     """Bring the rows of each file together, without sending a hot key to a single task."""
     if table.shard_key:
-        # This is Spark's bucket number. Rebalancing on it splits large shards into several files.
-        shard = F.expr(f"pmod(hash(`{table.shard_key}`), {shards})")
-        return rows.withColumn("_shard", shard).hint("rebalance", "_shard").drop("_shard")
+        # The shard is Spark's bucket number. The salt evens out the tasks, and rebalancing splits
+        # what is still too large, so a heavy shard becomes many files of the usual size.
+        shard = f"pmod(hash(`{table.shard_key}`), {shards})"
+        part = F.expr(f"{shard} * {_SALTS} + pmod(xxhash64(*), {_SALTS})")
+        return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
     if table.partition_by:
         return rows.hint("rebalance", table.partition_by)
     if table.sort_key:

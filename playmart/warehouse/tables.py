@@ -102,7 +102,7 @@ STAGING_EVENTS = Table(
     sort_key="sessionid",
     distribution="sessionid",
     identity="staging_events_id",
-    lineage=SOURCE_LINE,
+    lineage=(*SOURCE_LINE, Field("copies", "bigint")),
 )
 
 STAGING_SONGS = Table(
