@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,11 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _resolve(spark, path)
+    return files.exists(hadoop_path)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """Number of names between the root of the file system and the end of ``path``."""
     files, hadoop_path = _resolve(spark, path)
@@ -57,17 +64,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken yet."""
     files, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
+    if not files.exists(target_path) and files.rename(source_path, target_path):
+        return
     if files.exists(target_path):
         raise FileExistsError(target)
-    if not files.rename(source_path, target_path):
-        raise OSError(f"could not rename {source} to {target}")
+    raise OSError(f"could not rename {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
+def make_unique_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Create a folder in ``parent`` under a name that has never been used."""
     folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     files, hadoop_path = _resolve(spark, folder)
     if not files.mkdirs(hadoop_path):
         raise OSError(f"could not create {folder}")
+    return folder
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Create a new folder in ``parent`` that goes away when the application ends."""
+    folder = make_unique_folder(spark, parent, purpose)
+    files, hadoop_path = _resolve(spark, folder)
     files.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` that goes away at the end of the ``with`` block."""
+    folder = make_unique_folder(spark, parent, purpose)
+    files, hadoop_path = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        files.delete(hadoop_path, True)

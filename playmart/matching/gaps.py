@@ -19,6 +19,12 @@ def _listed_spellings(catalogue: DataFrame) -> DataFrame:
     return as_logged(catalogue).select(*SPELLING).distinct()
 
 
+def with_listing(spellings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add ``listed``, which tells whether the catalogue has exactly this spelling."""
+    listed = _listed_spellings(catalogue).withColumn("listed", F.lit(True))
+    return spellings.join(listed, SPELLING, "left").fillna(False, "listed")
+
+
 def unlisted_spellings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The played spellings that the catalogue does not have."""
     return played_spellings(events).join(_listed_spellings(catalogue), SPELLING, "left_anti")

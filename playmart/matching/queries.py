@@ -33,6 +33,11 @@ def song_match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     return songs.match_fuzzy(*_staged(spark, folder))
 
 
+def song_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of plays that match exactly, and what each looser match would add."""
+    return songs.match_coverage(*_staged(spark, folder))
+
+
 def song_match_by_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one song for each matching play, chosen by its length."""
     return songs.match_by_duration(*_staged(spark, folder))

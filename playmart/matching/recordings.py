@@ -1,110 +1,63 @@
 """Link the catalogue records and log spellings that name the same recording.
 
-Spellings that agree once case, accents, punctuation, guest credits and reissue notes are set aside
-are one *variant*. Variants with nearly the same name are candidates for a link, and how far each
-kind of difference can be trusted is learned from the data, without labels: true pairs agree in
-duration about as often as a play agrees with its own catalogue record, and false pairs only by
-chance, so the agreement within a kind reveals its share of true pairs.
+Variants with nearly the same name are candidates for a link. How far each kind of difference can be
+trusted is learned from the data, without labels: true pairs agree in duration about as often as a
+play agrees with its own catalogue record, and false pairs only by chance, so the agreement within
+a kind reveals its share of true pairs. This is a Fellegi-Sunter model, fitted by moments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.numbers import length_seconds
-from playmart.functions.text import bare_words
+from playmart.concurrency import run_together
+from playmart.matching import variants
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import greatest_per_group
 from playmart.operators.typos import within_two_edits
-from playmart.plans.star import SPELLING, as_logged, play_events
 
 SAME_DURATION_SECONDS = 3
 
-_GUEST_CREDIT = r"(?is)\s[(\[]?(?:feat\.?|ft\.|featuring)\s.*"
-_REISSUE_NOTE = r"(?i)\s*[(\[][^()\[\]]*\b(?:remaster(?:ed)?|reissue|deluxe)\b[^()\[\]]*[)\]]"
 _SHORT_NAME = 12
+# What tells kinds of candidates apart. These columns have at most 48 combinations.
 _KIND = ["differs_in", "distance", "short", "same_digits", "listed_sides"]
 
 
-def _mentions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each catalogue record and log spelling, with its duration and its variant."""
-    listed = (
-        as_logged(catalogue)
-        .groupBy(*SPELLING, "song_id")
-        .agg(F.expr("double(avg(duration)) AS seconds"), F.expr("count(*) AS source_rows"))
-    )
-    played = (
-        play_events(events)
-        .groupBy(*SPELLING, "length")
-        .count()
-        .withColumn("seconds", length_seconds(F.col("length")))
-        .groupBy(*SPELLING)
-        .agg(
-            F.expr("max(struct(seconds IS NOT NULL, count, seconds)).seconds AS seconds"),
-            F.expr("sum(count) AS source_rows"),
-        )
-    )
-
-    def core(name: str, *asides: str) -> Column:
-        words = bare_words(F.regexp_replace(name, "|".join(f"(?:{aside})" for aside in asides), ""))
-        return words
+class Agreement(NamedTuple):
+    """How often two durations agree, for one recording and for two unrelated ones."""
 
-    return (
-        listed.unionByName(played, allowMissingColumns=True)
-        .where("trim(artist) != '' AND trim(song) != ''")
-        .withColumns(
-            {"lead": core("artist", _GUEST_CREDIT), "work": core("song", _REISSUE_NOTE, _GUEST_CREDIT)}
-        )
-        # A name that is all punctuation stays as it is.
-        .withColumns(
-            {"lead": F.expr("if(lead = '', artist, lead)"), "work": F.expr("if(work = '', song, work)")}
-        )
-        .withColumn("variant", F.expr("md5(to_json(array(lead, work)))"))
-    )
+    if_same: float
+    by_chance: float
 
 
-def _variants(mentions: DataFrame) -> DataFrame:
-    def usual_seconds(condition: str) -> str:
-        return f"(max(struct(source_rows, seconds)) FILTER (WHERE seconds > 0 AND {condition})).seconds"
-
-    return (
-        mentions.groupBy("variant", "lead", "work")
-        .agg(
-            F.expr("any(song_id IS NOT NULL) AS listed"),
-            F.expr("sum(source_rows) AS weight"),
-            F.expr(f"{usual_seconds('song_id IS NOT NULL')} AS listed_seconds"),
-            F.expr(f"{usual_seconds('song_id IS NULL')} AS played_seconds"),
-        )
-        .withColumn("seconds", F.coalesce("listed_seconds", "played_seconds"))
-    )
-
-
-def _agreement_rates(variants: DataFrame) -> tuple[float, float]:
-    """How often durations agree for one recording, and how often for two unrelated ones."""
+def _agreement(named: DataFrame) -> Agreement:
     agrees = f"abs(listed_seconds - played_seconds) <= {SAME_DURATION_SECONDS}"
-    bins = variants.groupBy(F.expr(f"rint(seconds / {2 * SAME_DURATION_SECONDS})")).agg(
+    bins = named.groupBy(F.expr(f"rint(seconds / {2 * SAME_DURATION_SECONDS})")).agg(
         F.expr("double(count(seconds)) AS size"),
         F.expr(f"count_if({agrees}) AS agreeing"),
         F.expr(f"count({agrees}) AS compared"),
     )
     # The added constants are weak priors that matter only when there is hardly any data.
-    return bins.selectExpr(
+    rates = bins.selectExpr(
         "(zeroifnull(sum(agreeing)) + 9) / (zeroifnull(sum(compared)) + 10)",
         "(zeroifnull(sum(size * (size - 1))) + 1) / (zeroifnull(sum(size) * (sum(size) - 1)) + 50)",
-    ).first()
+    )
+    return Agreement(*rates.first())
 
 
-def _candidates(variants: DataFrame) -> DataFrame:
+def _candidates(named: DataFrame) -> DataFrame:
     """Pair each variant with the better attested ones whose title or artist is a typo away."""
-    sides = variants.selectExpr(
+    sides = named.selectExpr(
         "stack(2, 'title', lead, work, 'artist', work, lead) AS (differs_in, common, name)",
         "struct(listed, weight, variant, seconds) AS side",
     )
     others = sides.withColumnsRenamed({"name": "other_name", "side": "other"})
-    digits, other_digits = (f"regexp_replace({name}, '[^0-9]', '')" for name in ("name", "other_name"))
     return (
         within_two_edits(sides, others, ["differs_in", "common"], "name", "other_name")
         .where("side < other")
@@ -114,7 +67,8 @@ def _candidates(variants: DataFrame) -> DataFrame:
             "differs_in",
             "distance",
             f"length(other_name) < {_SHORT_NAME} AS short",
-            f"{digits} = {other_digits} AS same_digits",
+            "regexp_replace(name, '[^0-9]', '') = regexp_replace(other_name, '[^0-9]', '')"
+            " AS same_digits",
             "int(side.listed) + int(other.listed) AS listed_sides",
             f"abs(side.seconds - other.seconds) <= {SAME_DURATION_SECONDS} AS agrees",
         )
@@ -122,27 +76,50 @@ def _candidates(variants: DataFrame) -> DataFrame:
     )
 
 
-def _with_probability(candidates: DataFrame, if_same: float, by_chance: float) -> DataFrame:
+def _with_probability(candidates: DataFrame, agreement: Agreement) -> DataFrame:
     """Estimate each kind's share of true pairs, and update it with the pair's own durations."""
-    margin = max(if_same - by_chance, 0.01)
-    true_pairs = f"(count_if(agrees) - {by_chance!r}D * count(agrees)) / {margin!r}D"
-    share = f"(greatest(0, least({true_pairs}, count(agrees))) + 0.5) / (count(agrees) + 2)"
-    kinds = candidates.groupBy(*_KIND).agg(F.expr(f"{share} AS share"))
-    evidence = F.expr(
-        f"CASE WHEN agrees THEN {if_same / by_chance!r}D "
-        f"WHEN NOT agrees THEN {(1 - if_same) / (1 - by_chance)!r}D ELSE 1D END"
+    if_same, by_chance = agreement
+    agreeing, compared = F.count_if("agrees"), F.count("agrees")
+    true_pairs = (agreeing - by_chance * compared) / max(if_same - by_chance, 0.01)
+    share = (F.greatest(F.lit(0), F.least(true_pairs, compared)) + 0.5) / (compared + 2)
+    kinds = candidates.groupBy(*_KIND).agg((share / (1 - share)).alias("prior_odds"))
+
+    evidence = (
+        F.when(F.isnull("agrees"), 1.0)
+        .when(F.col("agrees"), if_same / by_chance)
+        .otherwise((1 - if_same) / (1 - by_chance))
     )
-    odds = F.expr("share / (1 - share)") * evidence
-    # There are at most 48 kinds.
+    odds = F.col("prior_odds") * evidence
     return candidates.join(F.broadcast(kinds), _KIND).withColumn("probability", odds / (odds + 1))
 
 
+def _links_by_name(named: DataFrame, min_probability: float) -> DataFrame:
+    """Each variant's likeliest link. With only one, a vague name cannot merge two recordings."""
+    candidates, agreement = run_together(
+        named.sparkSession,
+        lambda: scratch.materialize(_candidates(named)),
+        partial(_agreement, named),
+    )
+    likely = _with_probability(candidates, agreement).where(f"probability >= {min_probability}")
+    return greatest_per_group(likely, ["first"], ["probability", "second"])
+
+
 def _links_by_song_id(mentions: DataFrame) -> DataFrame:
     listed = mentions.where("song_id IS NOT NULL").selectExpr("song_id", "variant AS first")
     anchors = listed.groupBy("song_id").agg(F.expr("min(first) AS second"))
     return skew_join(listed, anchors, ["song_id"]).where("first != second").drop("song_id")
 
 
+def _with_components(mentions: DataFrame, links: DataFrame) -> DataFrame:
+    probabilities = links.groupBy(F.expr("first AS node")).agg(
+        F.expr("max(probability) AS link_probability")
+    )
+    components = connected_components(links.select("first", "second"))
+    linked = components.join(probabilities, "node", "left").withColumnRenamed("node", "variant")
+    joined = skew_join(mentions, scratch.materialize(linked), ["variant"], "left")
+    return joined.withColumn("component", F.coalesce("component", "variant"))
+
+
 def link_recordings(
     events: DataFrame, catalogue: DataFrame, min_probability: float = 0.8
 ) -> DataFrame:
@@ -150,33 +127,20 @@ def link_recordings(
 
     ``recording_id`` is the song id of the recording's best attested catalogue record, or
     ``unlisted-<hash>`` if only the log knows it; that record or spelling also gives the recording's
-    artist and title. ``link_probability`` is set where a spelling was linked despite a typo. A
-    variant follows only its likeliest link, so one vague spelling cannot merge two recordings.
+    artist and title. ``link_probability`` is set where a spelling was linked despite a typo.
     """
-    mentions = scratch.materialize(_mentions(events, catalogue))
-    variants = scratch.materialize(_variants(mentions))
-    candidates = scratch.materialize(_candidates(variants))
-    scored = _with_probability(candidates, *_agreement_rates(variants))
-    likely = scored.where(f"probability >= {min_probability}")
-    links = scratch.materialize(
-        greatest_per_group(likely, ["first"], ["probability", "second"]).unionByName(
-            _links_by_song_id(mentions), allowMissingColumns=True
-        )
-    )
-    probabilities = links.groupBy(F.expr("first AS node")).agg(
-        F.expr("max(probability) AS link_probability")
+    mentions = scratch.materialize(variants.mentions(events, catalogue))
+    named = scratch.materialize(variants.variants(mentions))
+    links = _links_by_name(named, min_probability).unionByName(
+        _links_by_song_id(mentions), allowMissingColumns=True
     )
-    components = connected_components(links.select("first", "second"))
-    linked = components.join(probabilities, "node", "left").withColumnRenamed("node", "variant")
-    grouped = skew_join(mentions, linked, ["variant"], "left").withColumn(
-        "component", F.coalesce("component", "variant")
-    )
-    recordings = grouped.groupBy("component").agg(
-        F.expr(
-            "min(struct(song_id IS NULL, link_probability, length(artist) + length(song),"
-            " -source_rows, song_id, artist, song, variant)) AS best"
-        )
+    grouped = _with_components(mentions, scratch.materialize(links))
+    # Listed before unlisted, undamaged before damaged, then the plainest and the most frequent.
+    preference = (
+        "song_id IS NULL, link_probability, length(artist) + length(song), -source_rows,"
+        " song_id, artist, song, variant"
     )
+    recordings = grouped.groupBy("component").agg(F.expr(f"min(struct({preference})) AS best"))
     return skew_join(grouped, recordings, ["component"]).selectExpr(
         "if(song_id IS NULL, 'log', 'catalogue') AS source",
         "artist",

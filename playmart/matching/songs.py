@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.numbers import length_seconds
 from playmart.functions.text import normal_form
-from playmart.matching.gaps import unlisted_spellings
+from playmart.matching.gaps import played_spellings, unlisted_spellings, with_listing
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import least_per_group
 from playmart.operators.typos import within_two_edits
 from playmart.plans.star import SPELLING, as_logged, play_events
 
 _NORMAL = ["normal_artist", "normal_song"]
+_NAMED = "artist IS NOT NULL AND song IS NOT NULL"
 
 # Whole seconds that no catalogue duration reaches, and that stand for an unusable length.
 _BEYOND_ANY_DURATION = 10**9
@@ -25,34 +29,63 @@ def _with_normal_forms(spellings: DataFrame) -> DataFrame:
     return spellings.withColumns(forms).where("normal_artist != '' AND normal_song != ''")
 
 
-def match_normalized(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Match unlisted spellings that differ only in case, white space or Unicode form."""
+def _by_normal_form(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
     songs = (
         _with_normal_forms(as_logged(catalogue).select(*SPELLING, "song_id"))
-        .groupBy(*_NORMAL, "song_id")
-        .count()
+        .select(*_NORMAL, "song_id")
+        .distinct()
         .groupBy(*_NORMAL)
         .agg(F.expr("min(song_id) AS song_id"), F.expr("count(*) AS candidates"))
     )
-    unlisted = _with_normal_forms(unlisted_spellings(events, catalogue))
-    return skew_join(unlisted, songs, _NORMAL).select(
-        *SPELLING, "song_id", "candidates", "event_rows"
-    )
+    matched = skew_join(_with_normal_forms(unlisted), songs, _NORMAL)
+    return matched.select(*SPELLING, "song_id", "candidates", "event_rows")
 
 
-def match_fuzzy(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Suggest for each unlisted spelling the artist's closest title, if it is within two edits."""
-    unlisted = unlisted_spellings(events, catalogue).where("artist != '' AND song != ''")
+def _by_closest_title(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
     titles = (
         catalogue.where("artist_name != '' AND title != ''")
         .groupBy(F.expr("artist_name AS artist"), "title")
         .agg(F.expr("min(song_id) AS song_id"))
     )
-    close = within_two_edits(unlisted, titles, ["artist"], "song", "title")
+    close = within_two_edits(unlisted.where("song != ''"), titles, ["artist"], "song", "title")
     best = least_per_group(close, [*SPELLING, "event_rows"], ["distance", "title", "song_id"])
     return best.select(*SPELLING, "title", "song_id", "distance", "event_rows")
 
 
+def match_normalized(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Match unlisted spellings that differ only in case, white space or Unicode form."""
+    return _by_normal_form(unlisted_spellings(events, catalogue), catalogue)
+
+
+def match_fuzzy(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Suggest for each unlisted spelling the artist's closest title, if it is within two edits."""
+    return _by_closest_title(unlisted_spellings(events, catalogue), catalogue)
+
+
+def match_coverage(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How many named plays match exactly, how many more each looser match wins, and the rest."""
+    played = scratch.materialize(with_listing(played_spellings(events), catalogue))
+    unlisted = played.where("NOT listed").drop("listed")
+    strictest_first = {
+        "exact": played.where("listed"),
+        "normal_form": _by_normal_form(unlisted, catalogue),
+        "typo": _by_closest_title(unlisted, catalogue),
+        "none": unlisted,
+    }
+    found = (
+        spellings.selectExpr(*SPELLING, "event_rows", f"{rank} AS rank")
+        for rank, spellings in enumerate(strictest_first.values())
+    )
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy(*SPELLING, "event_rows")
+        .agg(F.expr("min(rank) AS rank"))
+        .groupBy(F.get(F.lit(list(strictest_first)), "rank").alias("match_kind"))
+        .agg(F.expr("count(*) AS spellings"), F.expr("sum(event_rows) AS event_rows"))
+        .withColumn("share", F.expr("event_rows / sum(event_rows) OVER ()"))
+    )
+
+
 def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     """For each asked ``(artist, song, second)``, the best record ``below`` or at it and ``above``.
 
@@ -62,8 +95,9 @@ def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     offers = records.where("duration IS NOT NULL").selectExpr(
         *SPELLING, "bigint(duration) AS second", "struct(song_id, artist_id, duration) AS offer"
     )
+    questions = asked.distinct().withColumn("asked", F.lit(True))
     seconds = (
-        offers.unionByName(asked.distinct().withColumn("asked", F.lit(True)), True)
+        offers.unionByName(questions, allowMissingColumns=True)
         .groupBy(*SPELLING, "second")
         .agg(F.expr("min(offer) AS offer"), F.expr("any(asked) AS asked"))
     )
@@ -78,30 +112,31 @@ def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _with_gap(record: str) -> str:
+    """SQL for a record's ids behind its distance from the play's length; null without one."""
+    gap = f"abs(length - {record}.duration)"
+    return f"if({gap} IS NULL, NULL, struct({gap} AS gap, {record}.song_id, {record}.artist_id))"
+
+
 def match_by_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give each matching play one song: of those with its spelling, the closest in duration."""
-    records = as_logged(catalogue).where("artist IS NOT NULL AND song IS NOT NULL")
+    records = as_logged(catalogue).where(_NAMED)
+    second = f"bigint(least(coalesce(length, {_NO_LENGTH}), {_BEYOND_ANY_DURATION}))"
     plays = (
         play_events(events)
-        .where("artist IS NOT NULL AND song IS NOT NULL")
+        .where(_NAMED)
         .select("staging_events_id", *SPELLING, length_seconds(F.col("length")).alias("length"))
-        .withColumn(
-            "second", F.expr(f"bigint(least(coalesce(length, {_NO_LENGTH}), {_BEYOND_ANY_DURATION}))")
-        )
+        .withColumn("second", F.expr(second))
     )
     spellings = records.groupBy(*SPELLING).agg(
         F.expr("min(struct(double(NULL) AS gap, song_id, artist_id)) AS fallback"),
         F.expr("count(DISTINCT song_id) AS candidates"),
     )
     nearest = _nearest_durations(plays.select(*SPELLING, "second"), records)
-    below, above = (
-        f"if(length - {side}.duration IS NULL, NULL, "
-        f"struct(abs(length - {side}.duration) AS gap, {side}.song_id, {side}.artist_id))"
-        for side in ("below", "above")
-    )
+    chosen = f"coalesce(least({_with_gap('below')}, {_with_gap('above')}), fallback)"
     return (
         skew_join(plays, nearest.join(spellings, SPELLING), [*SPELLING, "second"])
-        .withColumn("chosen", F.expr(f"coalesce(least({below}, {above}), fallback)"))
+        .withColumn("chosen", F.expr(chosen))
         .selectExpr(
             "staging_events_id",
             "chosen.song_id",

@@ -20,6 +20,7 @@ from playmart.plans.star import SPELLING
 
 
 def _mean_direction(rows: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+    """Sum the vectors of each key and scale the sum to length 1. Each axis is a column."""
     sums = rows.groupBy(key).agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
     measured = sums.withColumn("norm", F.expr(f"sqrt({' + '.join(f'{a} * {a}' for a in axes)})"))
     # Directions that cancel out leave the diagonal, so that every vector has length 1.
@@ -41,7 +42,7 @@ def song_vectors(
     def passed_on(vectors: DataFrame, sender: str, receiver: str) -> DataFrame:
         return _mean_direction(skew_join(graph, vectors, [sender], "left"), receiver, axes)
 
-    random = (f"xxhash64(session_key, {at}) / {2.0**63!r}D AS {axis}" for at, axis in enumerate(axes))
+    random = (f"xxhash64(session_key, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
     vectors = _mean_direction(graph.selectExpr("song_key", *random), "song_key", axes)
     for _ in range(smoothing_steps):
         sessions = passed_on(vectors, "song_key", "session_key")

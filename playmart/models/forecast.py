@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -16,23 +16,14 @@ _WEEKLY_DECAY = 0.7
 _BURST_QUANTILE = 0.995
 
 
-def hourly_forecast(events: DataFrame) -> DataFrame:
-    """Forecast the log's last seven days from those before, beside the plays that they really had.
-
-    An hour's forecast is the recent level of its day of the week times the share of a day's plays
-    that its hour of the day usually takes. After the first step, all tables have a row per hour.
-    """
-    hourly = scratch.materialize(plays(events).groupBy(period_number("ts", HOUR_MS).alias("hour")).count())
-    first_hour, last_hour = hourly.selectExpr("min(hour)", "max(hour)").first()
-    start = ((last_hour or 0) // 24 + 1) * 24 - _WEEK_HOURS
-    known_days = max(start // 24 - (first_hour or 0) // 24, 0)
-
+def _week_slots(hourly: DataFrame, start: int) -> DataFrame:
+    """For each hour of the week from ``start``: its plays, and the weighted sum of earlier ones."""
     past = hourly.where(f"hour < {start}")
     (burst,) = past.selectExpr(f"zeroifnull(percentile_approx(count, {_BURST_QUANTILE}))").first()
     weight = f"pow({_WEEKLY_DECAY}, ({start} - 1 - hour) div {_WEEK_HOURS})"
-    week = events.sparkSession.range(0, 0 if last_hour is None else _WEEK_HOURS, numPartitions=1)
-    slots = (
-        hourly.union(week.selectExpr(f"id + {start}", "0L"))
+    quiet_week = hourly.sparkSession.range(start, start + _WEEK_HOURS, numPartitions=1)
+    return (
+        hourly.union(quiet_week.selectExpr("id", "0L"))
         .groupBy(F.expr(f"pmod(hour - ({start}), {_WEEK_HOURS}) AS slot"))
         .agg(
             F.expr(f"sum(if(hour >= {start}, count, 0)) AS actual_plays"),
@@ -40,15 +31,37 @@ def hourly_forecast(events: DataFrame) -> DataFrame:
         )
     )
 
+
+def _with_forecast(slots: DataFrame, known_days: int) -> DataFrame:
+    whole_week = Window.partitionBy()
+    same_day = Window.partitionBy(F.expr("slot div 24"))
+    same_hour = Window.partitionBy(F.expr("slot % 24"))
+    recent = F.sum("recent")
+
     # Days without any play weigh in too, so the weights are summed over the calendar.
-    weeks_known = f"(({known_days} + slot div 24) div 7)"
-    day_weight = f"(1 - pow({_WEEKLY_DECAY}, {weeks_known})) / (1 - {_WEEKLY_DECAY})"
-    any_day = f"try_divide(sum(recent) OVER (), sum({day_weight} / 24) OVER ())"
+    weeks_known = F.expr(f"({known_days} + slot div 24) div 7")
+    day_weight = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_known)) / (1 - _WEEKLY_DECAY)
+    any_day = F.try_divide(recent.over(whole_week), F.sum(day_weight / 24).over(whole_week))
     # The mean over all days counts as one more observation of each day of the week.
-    level = f"(sum(recent) OVER (PARTITION BY slot div 24) + {any_day}) / ({day_weight} + 1)"
-    share = "try_divide(sum(recent) OVER (PARTITION BY slot % 24), sum(recent) OVER ())"
-    return slots.select(
+    level = (recent.over(same_day) + any_day) / (day_weight + 1)
+    share = F.try_divide(recent.over(same_hour), recent.over(whole_week))
+    return slots.withColumn("forecast_plays", F.zeroifnull(level * share))
+
+
+def hourly_forecast(events: DataFrame) -> DataFrame:
+    """Forecast the log's last seven days from those before, beside the plays that they really had.
+
+    An hour's forecast is the recent level of its day of the week times the share of a day's plays
+    that its hour of the day usually takes. After the first step, all tables have a row per hour.
+    """
+    hour = period_number("ts", HOUR_MS).alias("hour")
+    hourly = scratch.materialize(plays(events).groupBy(hour).count())
+    first_hour, last_hour = hourly.selectExpr("min(hour)", "max(hour)").first()
+    start = ((last_hour or 0) // 24 + 1) * 24 - _WEEK_HOURS
+    known_days = max(start // 24 - (first_hour or 0) // 24, 0)
+    slots = _week_slots(hourly, start).where(F.lit(last_hour is not None))
+    return _with_forecast(slots, known_days).select(
         from_epoch_seconds(f"(slot + {start}) * 3600").alias("hour_start"),
         "actual_plays",
-        F.expr(f"zeroifnull({level} * {share}) AS forecast_plays"),
+        "forecast_plays",
     )

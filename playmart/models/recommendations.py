@@ -47,11 +47,11 @@ def _popular_choices(history: DataFrame, popularity: DataFrame, length: int) ->
     Their scores are negative, so they fill only the places that the neighbours leave.
     """
     needs = history.groupBy("userid").agg(F.expr(f"count(*) + {length - 1} AS last_rank"))
-    ranks = needs.selectExpr(
-        "*", f"explode(sequence(0L, last_rank, {_RANKS_PER_ROW}L)) AS first_rank"
-    ).selectExpr(
-        "userid",
-        f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW - 1}, last_rank))) AS rank",
+    # Counting off in two steps keeps the arrays short for a user who has played nearly everyone.
+    ranks = (
+        needs.withColumn("lowest", F.expr(f"explode(sequence(0L, last_rank, {_RANKS_PER_ROW}L))"))
+        .withColumn("highest", F.expr(f"least(lowest + {_RANKS_PER_ROW - 1}, last_rank)"))
+        .selectExpr("userid", "explode(sequence(lowest, highest)) AS rank")
     )
     return skew_join(ranks, popularity, ["rank"]).selectExpr(
         "userid", "artist", "1D / (rank + 2) - 1 AS score"
@@ -71,11 +71,14 @@ def recommend(events: DataFrame, length: int = 10, held_out_days: int = 0) -> Da
         return played, number_in_order(listeners, ["obscurity", "artist"], "rank")
 
     (history, popularity), neighbours = run_together(
-        events.sparkSession, history_and_popularity, lambda: scratch.materialize(_neighbours(training))
+        events.sparkSession,
+        history_and_popularity,
+        lambda: scratch.materialize(_neighbours(training)),
     )
     votes = skew_join(history, neighbours, ["artist"]).selectExpr(
         "userid", "neighbour AS artist", "sqrt(count) * closeness AS score"
     )
+    # The history joins in without a score, which marks the artists that the user has played.
     scores = (
         votes.unionByName(_popular_choices(history, popularity, length))
         .unionByName(history.drop("count"), allowMissingColumns=True)

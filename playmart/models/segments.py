@@ -25,8 +25,8 @@ Centres = Sequence[Sequence[float]]
 def day_profiles(events: DataFrame) -> DataFrame:
     """Per user, the number of plays and their shares in the six parts of the UTC day."""
     part = f"pmod(ts, {DAY_MS}) div {DAY_MS // _DAY_PARTS}"
-    shares = (F.expr(f"count_if({part} = {at}) / count(*) AS {name}") for at, name in enumerate(_SHARES))
-    return plays(events).groupBy("userid").agg(F.expr("count(*) AS plays"), *shares)
+    shares = (f"count_if({part} = {at}) / count(*) AS {name}" for at, name in enumerate(_SHARES))
+    return plays(events).groupBy("userid").agg(F.expr("count(*) AS plays"), *map(F.expr, shares))
 
 
 def _distances(centres: Centres) -> str:
@@ -42,8 +42,8 @@ def _distances(centres: Centres) -> str:
 def _fit(profiles: DataFrame, count: int) -> Centres:
     """The centres of the best of a few k-means runs."""
     points = profiles.select(array_to_vector(F.array(*_SHARES)).alias("features"))
-    runs = (partial(KMeans(k=count, seed=seed, maxIter=15, tol=5e-3).fit, points) for seed in _SEEDS)
-    models = run_together(profiles.sparkSession, *runs)
+    runs = (KMeans(k=count, seed=seed, maxIter=15, tol=5e-3) for seed in _SEEDS)
+    models = run_together(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 

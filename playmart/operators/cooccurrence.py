@@ -1,7 +1,7 @@
 """The exact most frequent companions of each item, over baskets of any size.
 
 Small baskets are counted directly, at a bounded cost per row. A large basket is never paired out.
-Instead, the items that lie in exactly the same large baskets form a class; large baskets add the
+Instead, the items that lie in exactly the same large baskets form a class. Large baskets add the
 same count to every pair from two classes, so only the first few items of a class can reach anyone's
 top list without also sharing a small basket.
 """
@@ -30,31 +30,35 @@ def _small_basket_counts(members: DataFrame) -> DataFrame:
     )
 
 
+def _class_overlaps(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The number of baskets that each class shares with each other, and with itself."""
+    class_baskets = skew_join(members, classes, ["item"]).select("basket", "class").distinct()
+    between = tiled_pairs(class_baskets, ["basket"], "class").groupBy("first", "second").count()
+    within = class_baskets.groupBy(F.expr("class AS first"), F.expr("class AS second")).count()
+    overlaps = in_both_directions(between).unionByName(within)
+    return overlaps.toDF("first_class", "second_class", "in_large")
+
+
 def _with_large_baskets(counts: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Add the large baskets of ``members`` to ``counts``, and the pairs they alone could rank."""
     classes = scratch.materialize(
         members.groupBy("item").agg(set_fingerprint("basket").alias("class"))
     )
-    class_baskets = members.join(classes, "item").select("basket", "class").distinct()
-    between = tiled_pairs(class_baskets, ["basket"], "class").groupBy("first", "second").count()
-    within = class_baskets.groupBy(F.expr("class AS first"), F.expr("class AS second")).count()
-    overlaps = scratch.materialize(
-        in_both_directions(between).unionByName(within).toDF("class_1", "class_2", "large")
-    )
-    firsts, seconds = classes.toDF("first", "class_1"), classes.toDF("second", "class_2")
+    overlaps = scratch.materialize(_class_overlaps(members, classes))
+    firsts, seconds = (classes.toDF(side, f"{side}_class") for side in ("first", "second"))
 
     # One more than the limit, because an item can find itself among the leaders.
-    leaders = top_per_group(seconds, ["class_2"], ["second"], limit + 1).drop("position")
-    best_for_class = top_per_group(
-        skew_join(overlaps, leaders, ["class_2"]), ["class_1"], [F.desc("large"), "second"], limit + 1
-    )
-    from_large = skew_join(firsts, best_for_class, ["class_1"]).where("first != second")
+    leaders = top_per_group(seconds, ["second_class"], ["second"], limit + 1).drop("position")
+    offers = skew_join(overlaps, leaders, ["second_class"])
+    best_offers = top_per_group(offers, ["first_class"], [F.desc("in_large"), "second"], limit + 1)
+    from_large = skew_join(firsts, best_offers, ["first_class"]).where("first != second")
 
-    for side, keys in ((firsts, ["first"]), (seconds, ["second"]), (overlaps, ["class_1", "class_2"])):
-        counts = skew_join(counts, side, keys, "left")
+    counts = skew_join(counts, firsts, ["first"], "left")
+    counts = skew_join(counts, seconds, ["second"], "left")
+    counts = skew_join(counts, overlaps, ["first_class", "second_class"], "left")
     return (
-        counts.selectExpr("first", "second", "shared + zeroifnull(large) AS shared")
-        .unionByName(from_large.selectExpr("first", "second", "large AS shared"))
+        counts.selectExpr("first", "second", "shared + zeroifnull(in_large) AS shared")
+        .unionByName(from_large.selectExpr("first", "second", "in_large AS shared"))
         .groupBy("first", "second")
         .agg(F.expr("max(shared) AS shared"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def splittable_join(
@@ -41,3 +41,18 @@ def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
     """The ``rows`` that no stored row equals in all ``columns``, nulls counting as equal."""
     same = " AND ".join(f"incoming.`{name}` <=> stored.`{name}`" for name in columns)
     return rows.alias("incoming").join(stored.alias("stored"), F.expr(same), "left_anti")
+
+
+def possible_matches(
+    stored: DataFrame, rows: DataFrame, row_count: int, columns: Sequence[str]
+) -> DataFrame:
+    """Narrow a large table down, as it is scanned, to what may equal one of a few ``rows``.
+
+    Only a hash of each row is broadcast. Where even that is too much, ``stored`` stays whole.
+    """
+    if row_count > MAX_BROADCAST_ROWS:
+        return stored
+    digest = F.xxhash64(*columns).alias("_digest")
+    # Equal values have equal hashes only if their types are equal too.
+    digests = F.broadcast(rows.to(stored.select(*columns).schema).select(digest))
+    return stored.select("*", digest).join(digests, "_digest", "left_semi").drop("_digest")

@@ -16,6 +16,7 @@ _MAX_CHECKS = 100
 
 
 def _numbered(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with its weights, its number of outgoing edges, and a number to shuffle it by."""
     ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight)")
     return (
         ends.union(nodes.selectExpr("node", "0L", "0L"))
@@ -73,7 +74,9 @@ def _session_for_steps(spark: SparkSession, moves: int, has_hub: bool) -> SparkS
     )
 
 
-def _walk(lists: DataFrame, scores: DataFrame, damping: float, jump: float, has_hub: bool) -> DataFrame:
+def _walk(
+    lists: DataFrame, scores: DataFrame, damping: float, jump: float, has_hub: bool
+) -> DataFrame:
     """The scores after several steps, as one query, with their ``previous`` values."""
     # Without a hub, the scores are joined just as the step before has partitioned them. With one,
     # a derived key gives the join shuffles of its own, which Spark can split.
@@ -113,8 +116,8 @@ def pagerank(
     session = _session_for_steps(edges.sparkSession, size + all_exits, has_hub)
     lists = scratch.materialize(_move_lists(numbered, edges), session)
 
-    # The incoming weight is a good first guess. The jump that each node receives depends on the
-    # score at dead ends; it is held fixed during a walk, and renewed after it.
+    # The incoming weight is a good first guess. What is not ``followed`` along an edge comes back
+    # as jumps. That depends on the score at dead ends, so it is renewed after each walk.
     scores = lists.where("guess > 0").selectExpr("id", f"guess / {weight} AS score")
     followed = damping * weight_with_exit / weight
     for _ in range(_MAX_CHECKS):
@@ -124,8 +127,9 @@ def pagerank(
             "sum(score)", "sum(previous)", "sum(abs(score - previous))"
         ).first()
         followed = (total - jump * size) / before
+        jump_error = abs(total * (1 - followed) - jump * size)
         scores = walked.selectExpr("id", f"score / {total!r}D AS score")
-        if change + abs(total * (1 - followed) - jump * size) < tolerance * total:
+        if change + jump_error < tolerance * total:
             final = scratch.materialize(scores, edges.sparkSession)
             return numbered.join(final, "id").drop("id", "exits")
     raise RuntimeError(f"PageRank has not converged to {tolerance}")

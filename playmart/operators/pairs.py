@@ -29,11 +29,11 @@ def tiled_pairs(
         .agg(F.collect_list(item).alias("items"))
         .withColumn("facing", F.expr("explode(sequence(0, chunks - 1))"))
     )
-    rows = chunks.selectExpr(*group, "chunk AS tile_row", "facing AS tile_column", "items AS firsts")
+    rows = chunks.selectExpr(*group, "chunk AS tile_row", "facing AS tile_column", "items AS own")
     columns = chunks.selectExpr(*group, "facing AS tile_row", "chunk AS tile_column", "items")
     return (
         rows.join(columns.hint("merge"), [*group, "tile_row", "tile_column"])
-        .selectExpr("explode(firsts) AS first", "items")
+        .selectExpr("explode(own) AS first", "items")
         .selectExpr("first", "explode(items) AS second")
         .where("first < second")
     )

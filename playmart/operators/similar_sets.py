@@ -30,7 +30,8 @@ def band_shape(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]
 
 def _candidates(members: DataFrame, elements: int, bands: int, width: int) -> DataFrame:
     """The pairs of ``struct(size, owner)`` that agree in at least one band."""
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, elements // _ELEMENTS_PER_TASK)
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, elements // _ELEMENTS_PER_TASK)
     minima = (f"min(xxhash64(code, band, {row}))" for row in range(width))
     # With a set's elements side by side, the minima are taken before the shuffle.
     buckets = (

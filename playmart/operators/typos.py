@@ -1,63 +1,81 @@
 """An exact join on edit distance that does not compare every text of a group with every other.
 
-Each known text is cut into five segments. Two edits can damage at most two of them, so the other
-three appear unchanged in the misspelt text, at positions that the edits shift only slightly. Those
-three segments are the join key, and only texts that share one are compared.
+Two edits leave at least one third of a text intact. So the texts of a crowded group are divided
+into buckets by each of their thirds, and only texts that share a bucket are compared. Where many
+texts share a third, the rest of them is again at most two edits apart, and is divided in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import skew_join, splittable_join
-from playmart.operators.sizing import use_all_cores
 
 MAX_EDITS = 2
-SMALL_GROUP = 256
-_SEGMENTS = 5
+SMALL_BUCKET = 256
 
-# The two damaged segments, and by how many characters each has grown.
-Damage = tuple[int, int, int, int]
+# A third that may be intact, and by how many characters the text before and after it has grown.
+Shift = tuple[int, int, int]
 
+_UNSHIFTED: list[Shift] = [(third, 0, 0) for third in range(3)]
+# The middle third matters only if the other two have taken one edit each.
+_POSSIBLE_SHIFTS: list[Shift] = [
+    *((0, 0, after) for after in range(-MAX_EDITS, MAX_EDITS + 1)),
+    *((1, before, after) for before in (-1, 0, 1) for after in (-1, 0, 1)),
+    *((2, before, 0) for before in range(-MAX_EDITS, MAX_EDITS + 1)),
+]
 
-def _undamaged() -> Iterator[Damage]:
-    return ((early, late, 0, 0) for early, late in combinations(range(_SEGMENTS), 2))
 
-
-def _damages() -> Iterator[Damage]:
-    for early, late in combinations(range(_SEGMENTS), 2):
-        if late == early + 1:
-            # Neighbours act as one gap, which also covers two edits in a single segment.
-            yield from ((early, late, growth, 0) for growth in range(-MAX_EDITS, MAX_EDITS + 1))
-        else:
-            yield from ((early, late, one, other) for one in (-1, 0, 1) for other in (-1, 0, 1))
+def _divided(rows: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
+    """One row per shift, in the ``_bucket`` of its intact third and with the ``_rest`` around it."""
+    kept = [name for name in rows.columns if name not in ("_bucket", "_rest")]
+    listed = ", ".join(f"struct{shift}" for shift in shifts)
+    return (
+        rows.selectExpr("*", f"inline(array({listed})) AS (_third, _before, _after)")
+        .selectExpr(
+            "*",
+            "length(_rest) - _before - _after AS _known_length",
+            "int(_known_length * _third div 3) + _before AS _start",
+            "int(_known_length * (_third + 1) div 3) + _before AS _end",
+        )
+        .selectExpr(
+            *kept,
+            "xxhash64(_bucket, _known_length, _third, substr(_rest, _start + 1, _end - _start))"
+            " AS _bucket",
+            "left(_rest, _start) || substr(_rest, _end + 1) AS _rest",
+        )
+    )
 
 
-def _with_signatures(
-    rows: DataFrame, keys: Sequence[str], text: str, damages: Iterator[Damage]
+def _bucket_mates(
+    probes: DataFrame, index: DataFrame, keys: Sequence[str], small_bucket: int
 ) -> DataFrame:
-    """One row per assumed damage, with a hash of what that damage would have left intact."""
-    known_length = f"(length(`{text}`) - _early_growth - _late_growth)"
-
-    def start(segment: str) -> str:
-        return f"int({known_length} * ({segment}) div {_SEGMENTS})"
-
-    intact = (
-        f"left(`{text}`, {start('_early')})",
-        f"substr(`{text}`, 1 + {start('_early + 1')} + _early_growth,"
-        f" {start('_late')} - {start('_early + 1')})",
-        f"right(`{text}`, {known_length} - {start('_late + 1')})",
+    """Pair the rows that share a bucket, once no bucket of the index is crowded."""
+
+    def paired(entries: DataFrame) -> DataFrame:
+        # Size estimates overlook that rows have been multiplied, so a broadcast is ruled out.
+        entries = entries.drop("_rest").hint("merge")
+        return splittable_join(probes.drop("_rest"), entries, ["_bucket", *keys]).drop("_bucket")
+
+    crowded = (
+        index.groupBy("_bucket")
+        .agg(F.expr("count(*) AS size"), F.expr("max(length(_rest)) AS longest"))
+        .where(f"size > {small_bucket} AND longest > {MAX_EDITS}")
+        .select("_bucket")
+    )
+    if crowded.isEmpty():
+        return paired(index)
+    crowded = scratch.materialize(crowded)
+    finer_probes, finer_index = (
+        _divided(scratch.materialize(skew_join(rows, crowded, ["_bucket"], "left_semi")), shifts)
+        for rows, shifts in ((probes, _POSSIBLE_SHIFTS), (index, _UNSHIFTED))
     )
-    assumed = f"inline(array({', '.join(f'struct{damage}' for damage in damages)}))"
-    signature = f"xxhash64({', '.join((*keys, known_length, '_early', '_late', *intact))})"
-    return rows.selectExpr(
-        "*", f"{assumed} AS (_early, _late, _early_growth, _late_growth)"
-    ).selectExpr(*rows.columns, f"{signature} AS _signature")
+    settled = paired(skew_join(index, crowded, ["_bucket"], "left_anti"))
+    return settled.unionByName(_bucket_mates(finer_probes, finer_index, keys, small_bucket))
 
 
 def within_two_edits(
@@ -66,35 +84,21 @@ def within_two_edits(
     keys: Sequence[str],
     misspelt_text: str,
     known_text: str,
-    small_group: int = SMALL_GROUP,
+    small_bucket: int = SMALL_BUCKET,
 ) -> DataFrame:
     """Join rows with equal ``keys`` whose texts are at most two edits apart, adding ``distance``.
 
     An edit inserts, deletes or replaces one code point. No such pair is missed, but a pair appears
-    once for each signature it shares, so the caller aggregates or removes repeats. Both inputs are
-    read more than once. Where a group has at most ``small_group`` known texts, comparing with each
-    of them is cheaper than the signatures.
+    once for each bucket it shares, so the caller aggregates or removes repeats. Both inputs are
+    read more than once. A bucket of at most ``small_bucket`` known texts is not divided further.
     """
-    large = known.groupBy(*keys).count().where(f"count > {small_group}").select(*keys)
-    if large.isEmpty():
-        candidates = skew_join(misspelt, known, keys)
-    else:
-        large = scratch.materialize(large)
-        probes, index = (
-            _with_signatures(
-                skew_join(use_all_cores(rows, text), large, keys, "left_semi"), keys, text, damages
-            )
-            for rows, text, damages in (
-                (misspelt, misspelt_text, _damages()),
-                (known, known_text, _undamaged()),
-            )
-        )
-        # Size estimates overlook the many signatures per row, so a broadcast is ruled out.
-        indexed = splittable_join(probes, index.hint("shuffle_hash"), ["_signature", *keys])
-        direct = skew_join(misspelt, skew_join(known, large, keys, "left_anti"), keys)
-        candidates = direct.unionByName(indexed.drop("_signature"))
+    probes, index = (
+        rows.withColumns({"_bucket": F.xxhash64(*keys), "_rest": F.col(text)})
+        for rows, text in ((misspelt, misspelt_text), (known, known_text))
+    )
     return (
-        candidates.where(f"abs(length(`{misspelt_text}`) - length(`{known_text}`)) <= {MAX_EDITS}")
+        _bucket_mates(probes, index, keys, small_bucket)
+        .where(f"abs(length(`{misspelt_text}`) - length(`{known_text}`)) <= {MAX_EDITS}")
         .withColumn("distance", F.levenshtein(misspelt_text, known_text, MAX_EDITS))
         .where("distance >= 0")
     )

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
-from playmart.warehouse.store import Commit, Mark, RejectedRowsError, Warehouse
+from playmart.warehouse.state import Commit, Mark
+from playmart.warehouse.store import RejectedRowsError, Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
 
 
@@ -23,6 +25,10 @@ class StrictOutcome(NamedTuple):
     bad_rows: int | None
     stored_rows: int
 
+    def __str__(self) -> str:
+        faults = f" on {self.bad_rows} bad rows" if self.bad_rows else ""
+        return f"{self.table_name} {self.status}{faults}"
+
 
 def staged_star(warehouse: Warehouse, true_weekday: bool = False) -> Star:
     """The star of the warehouse's own staging tables."""
@@ -36,10 +42,12 @@ def build_table(
     return warehouse.append(table, star.candidates(table), strict=strict, mark=mark)
 
 
-def build_tables(warehouse: Warehouse, star: Star) -> list[Commit]:
-    """Append all five tables. None reads another, so they run side by side and commit apart."""
-    builds = (partial(build_table, warehouse, star, table) for table in STAR_TABLES)
-    return run_together(warehouse.spark, *builds)
+def build_tables(
+    warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_TABLES
+) -> dict[Table, Commit]:
+    """Append the star's tables. None reads another, so they run side by side and commit apart."""
+    builds = (partial(build_table, warehouse, star, table) for table in tables)
+    return dict(zip(tables, run_together(warehouse.spark, *builds)))
 
 
 def build_strictly(warehouse: Warehouse, star: Star, keep_going: bool) -> list[StrictOutcome]:
@@ -78,7 +86,7 @@ def describe_contents(warehouse: Warehouse, tables: Sequence[Table]) -> DataFram
             "count(*) AS stored_rows",
             f"bigint({warehouse.state(table).rejected_rows}) AS rejected_rows",
             f"count(DISTINCT `{table.sort_key}`) AS distinct_keys",
-            f"coalesce(sum({nulls}), 0) AS null_cells",
+            f"zeroifnull(sum({nulls})) AS null_cells",
         )
 
     return reduce(DataFrame.unionByName, map(describe, tables))
@@ -92,30 +100,24 @@ def describe_user_shards(stored_facts: DataFrame) -> DataFrame:
     file is too large for one task.
     """
     located = stored_facts.selectExpr(
-        "user_id",
-        "session_id",
-        "songplay_id",
-        "_metadata.file_name AS file",
-        "_metadata.row_index AS row_index",
+        "*", "_metadata.file_name AS file", "_metadata.row_index AS row_index"
+    )
+    previous_id = F.expr("lag(songplay_id) OVER (PARTITION BY file ORDER BY row_index)")
+    files = (
+        located.withColumn("previous_id", previous_id)
+        .groupBy("file")
+        .agg(F.expr("count_if(previous_id >= songplay_id) = 0 AS rises"))
+        .withColumn("shard", F.expr(r"int(regexp_extract(file, r'_([0-9]+)\.', 1))"))
     )
-    previous = F.expr("lag(songplay_id) OVER (PARTITION BY file ORDER BY row_index)")
-    per_session = (
-        located.withColumn("previous_id", previous)
-        .groupBy("file", "user_id", "session_id")
+    sessions = located.groupBy("user_id", "session_id", "file").count()
+    return (
+        skew_join(sessions, files, ["file"])
+        .groupBy("user_id")
         .agg(
-            F.expr("every(previous_id IS NULL OR previous_id < songplay_id) AS rises"),
-            F.expr("count(*) AS facts"),
+            F.expr("min(shard) AS shard"),
+            F.expr("int(count(DISTINCT shard)) AS shards_holding"),
+            F.expr("every(rises) AS in_order"),
+            F.expr("sum(count) AS facts"),
+            F.expr("count(DISTINCT session_id) AS sessions"),
         )
-        .selectExpr(
-            "*",
-            "every(rises) OVER (PARTITION BY file) AS file_rises",
-            r"int(regexp_extract(file, r'_([0-9]+)\.', 1)) AS shard",
-        )
-    )
-    return per_session.groupBy("user_id").agg(
-        F.expr("min(shard) AS shard"),
-        F.expr("size(collect_set(shard)) AS shards_holding"),
-        F.expr("every(file_rises) AS in_order"),
-        F.expr("sum(facts) AS facts"),
-        F.expr("count(DISTINCT session_id) AS sessions"),
     )

@@ -1,73 +1,72 @@
-"""Jobs that fold a new delivery into stored tables instead of rebuilding them.
+"""Jobs that fold a new delivery into the stored star instead of rebuilding it.
 
-Each makes one commit, and applying the same delivery again changes no stored row.
+Each table changes in one commit, and applying the same delivery again changes no stored row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.times import DAY_MS, period_number, utc_date
-from playmart.operators.joins import absent_from, skew_join
-from playmart.operators.ranking import greatest_per_group
-from playmart.plans.plays import SESSION, play_rows
-from playmart.plans.star import SPELLING, as_logged, play_events, songplay_candidates
-from playmart.warehouse import rules
-from playmart.warehouse.store import Commit, Mark, Warehouse
-from playmart.warehouse.tables import SONGPLAYS, SONGS, Field, Table
-
-CURRENT_USERS = Table(
-    "current_users",
-    (
-        Field("user_id", required=True),
-        Field("first_name"),
-        Field("last_name"),
-        Field("gender"),
-        Field("level"),
-        Field("state_ts", "bigint", required=True),
-    ),
+from playmart.concurrency import run_together
+from playmart.operators.joins import absent_from, possible_matches, skew_join
+from playmart.operators.sizing import fits_broadcast
+from playmart.plans.staging import load_delivery
+from playmart.plans.star import SPELLING, Star, as_logged, songplay_candidates
+from playmart.warehouse.layout import day_of
+from playmart.warehouse.state import Commit, Mark
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+    Table,
 )
 
-CURRENT_SONGS = Table("current_songs", SONGS.fields)
-
-DAILY_PLAYS = Table(
-    "daily_plays",
-    (
-        Field("play_date", "date", required=True),
-        Field("plays", "bigint"),
-        Field("listeners", "bigint"),
-        Field("sessions", "bigint"),
-    ),
-    partition_by="play_date",
-)
+# The catalogue columns on which a fact depends.
+_VERSION = ["artist_name", "title", "song_id", "artist_id"]
+
 
-# Of two states of a user, or two descriptions of a song, the greater in these columns holds.
-_USER_PRECEDENCE = ["state_ts", "level", "first_name", "last_name", "gender"]
-_SONG_PRECEDENCE = ["year", "duration", "title", "artist_id"]
+def _stored_near(
+    warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The stored rows that may equal one of ``rows``: of their days, and of their hashes."""
+    day = day_of(table) if table.time_key else "NULL"
+    count, first_day, last_day = rows.selectExpr("count(*)", f"min({day})", f"max({day})").first()
+    if first_day is None:
+        stored = warehouse.read(table)
+    else:
+        stored = warehouse.read_days(table, first_day, last_day)
+    return possible_matches(stored, rows, count, key)
 
 
 def append_unseen(
     warehouse: Warehouse,
     table: Table,
     rows: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
+    key: Sequence[str] | None = None,
     mark: Mark | None = None,
 ) -> Commit:
-    """Append those of ``rows`` whose ``key`` the table does not hold yet.
+    """Append those of the distinct ``rows`` whose ``key``, or whole content, is not stored yet.
 
-    The rows must derive from ``events``: only the stored days that these span are compared.
+    A small delivery never makes a large table go through a shuffle.
     """
-    if warehouse.state(table).stored_rows:
-        first_ts, last_ts = events.selectExpr("min(ts)", "max(ts)").first()
-        if first_ts is not None:
-            # Cutting the milliseconds of a time before the epoch can move it to the next day.
-            stored = warehouse.read_days(table, first_ts // DAY_MS, (last_ts + 999) // DAY_MS)
-            rows = absent_from(rows, stored, key)
+    key = key or table.data_columns
+    state = warehouse.state(table)
+    if state.stored_rows and not state.commit_covering(mark):
+        stored = warehouse.read(table)
+        if not fits_broadcast(stored):
+            rows = scratch.materialize(rows)
+            stored = _stored_near(warehouse, table, rows, key)
+        rows = absent_from(rows, stored, key)
     return warehouse.append(table, rows, mark=mark)
 
 
@@ -75,8 +74,7 @@ def merge_facts(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, mark: Mark | None = None
 ) -> Commit:
     """Insert the facts of ``events`` that are not stored yet, however late they are."""
-    candidates = songplay_candidates(events, catalogue)
-    return append_unseen(warehouse, SONGPLAYS, candidates, events, SONGPLAYS.data_columns, mark)
+    return append_unseen(warehouse, SONGPLAYS, songplay_candidates(events, catalogue), mark=mark)
 
 
 def backfill_facts(
@@ -88,87 +86,59 @@ def backfill_facts(
     """
     spellings = as_logged(known_songs).select(*SPELLING).distinct()
     newly_known = skew_join(as_logged(new_songs), spellings, SPELLING, "left_anti")
-    return merge_facts(warehouse, events, newly_known)
+    return merge_facts(warehouse, events, scratch.materialize(newly_known))
 
 
-def user_states(events: DataFrame) -> DataFrame:
-    """The name and plan that each play of a signed-in user reports."""
-    return (
-        play_events(events)
-        .where("userid IS NOT NULL")
-        .selectExpr("string(userid)", "firstname", "lastname", "gender", "level", "ts")
-        .toDF(*CURRENT_USERS.columns)
+def _further_facts(known: Star, delivered: Star) -> DataFrame:
+    """New events with all songs, and earlier events with the songs that are new."""
+    known_versions, delivered_versions = (
+        star.catalogue.select(*_VERSION).distinct() for star in (known, delivered)
     )
+    new_versions = scratch.materialize(absent_from(delivered_versions, known_versions, _VERSION))
+    of_new_events = songplay_candidates(delivered.events, known_versions.union(new_versions))
+    return of_new_events.union(songplay_candidates(known.events, new_versions)).distinct()
 
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """Each user's newest state. Ties are settled by content, so input order does not matter."""
-    # Hashing away the many repeats of a state leaves little to sort for the comparison of states.
-    described = [name for name in CURRENT_USERS.columns if name != "state_ts"]
-    last_seen = states.groupBy(*described).agg(F.expr("max(state_ts) AS state_ts"))
-    latest = greatest_per_group(last_seen, ["user_id"], _USER_PRECEDENCE)
-    return latest.select(*CURRENT_USERS.columns)
-
+def extend_star(
+    warehouse: Warehouse, known: Star, delivered: Star, mark: Mark
+) -> dict[Table, Commit]:
+    """Add to the stored star of ``known`` what a rebuild with ``delivered`` would hold besides."""
 
-def _upsert(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, replaces: str, otherwise: str
-) -> DataFrame:
-    """Merge one incoming row per key into a table keyed by its first column.
-
-    ``replaces`` is a SQL condition on the structs ``old`` and ``new``; where it does not hold, the
-    old row stays and its action is ``otherwise``. Returns the table with each row's ``action``.
-    """
-    key, *values = table.columns
-    row = f"struct({', '.join(values)})"
-    action = f"""CASE WHEN new IS NULL THEN 'untouched' WHEN old IS NULL THEN 'inserted'
-                      WHEN {replaces} THEN 'updated' ELSE '{otherwise}' END"""
-    merged = scratch.materialize(
-        warehouse.read(table)
-        .selectExpr(key, f"{row} AS old")
-        .join(incoming.selectExpr(key, f"{row} AS new"), key, "full")
-        .withColumn("action", F.expr(action))
-        .withColumn("kept", F.expr("if(action IN ('inserted', 'updated'), new, old)"))
-        .select(key, "kept.*", "action")
-    )
-    warehouse.replace(table, merged)
-    return merged
+    def extend(table: Table) -> Commit:
+        if table in (USERS, SONGS, TIME):
+            return append_unseen(warehouse, table, delivered.candidates(table), mark=mark)
+        if table == SONGPLAYS:
+            return append_unseen(warehouse, table, _further_facts(known, delivered), mark=mark)
+        # Artists are told apart before their coordinates are rounded, which only staging can do.
+        new = absent_from(delivered.candidates(table), known.candidates(table), ARTISTS.columns)
+        return warehouse.append(table, new, mark=mark)
 
+    commits = run_together(warehouse.spark, *(partial(extend, table) for table in STAR_TABLES))
+    return dict(zip(STAR_TABLES, commits))
 
-def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Update the current users from new events; a state that is not strictly newer is 'stale'."""
-    incoming = latest_states(user_states(events))
-    return _upsert(warehouse, CURRENT_USERS, incoming, "new.state_ts > old.state_ts", "stale")
-
-
-def one_row_per_song(songs: DataFrame) -> DataFrame:
-    """Reduce the songs dimension to the latest release, then the longest version, of each song."""
-    return greatest_per_group(songs, ["song_id"], _SONG_PRECEDENCE)
-
-
-def upsert_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Apply the last valid record delivered for each song; one without news is 'confirmed'."""
-    arrival = ["delivered_at", "file_path", "line_no"]
-    valid = rules.accepted(CURRENT_SONGS, records)
-    incoming = greatest_per_group(valid, ["song_id"], arrival + _SONG_PRECEDENCE)
-    return _upsert(warehouse, CURRENT_SONGS, incoming, "new != old", "confirmed")
 
+def apply_delivery(
+    warehouse: Warehouse,
+    number: int,
+    log_lines: DataFrame,
+    song_lines: DataFrame,
+    log_paths: Sequence[str],
+    true_weekday: bool = False,
+) -> dict[Table, Commit]:
+    """Stage a delivery and bring all five star tables up to date with it.
+
+    Deliveries are applied in the order of their ``number``. Run again with the same number, after
+    a stop or by mistake, the job skips the tables that have taken the delivery.
+    """
+    mark = Mark("delivery", number)
+    staged = load_delivery(warehouse, log_lines, song_lines, log_paths, mark=mark)
 
-def daily_plays(plays: DataFrame) -> DataFrame:
-    """Distinct plays, listeners and sessions per UTC date. ``plays`` may hold repeats."""
-    sessions = plays.distinct().groupBy(utc_date("ts").alias("play_date"), *SESSION).count()
-    return sessions.groupBy("play_date").agg(
-        F.expr("sum(count) AS plays"),
-        F.expr("count(DISTINCT userid) AS listeners"),
-        F.expr("count(*) AS sessions"),
-    )
+    def earlier(table: Table) -> DataFrame:
+        return warehouse.read(table, lambda segment: segment.load_id != staged[table].load_id)
 
+    def arrived(table: Table) -> DataFrame:
+        return warehouse.read_load(table, staged[table].load_id)
 
-def refresh_daily_plays(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
-    """Recount and replace only the dates on which the ``delivered`` events hold a play."""
-    day = period_number("ts", DAY_MS)
-    new_plays = scratch.materialize(play_rows(delivered))
-    days = [number for (number,) in new_plays.select(day).distinct().collect()]
-    first_ts, end_ts = min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS
-    # The plain range reaches the Parquet scan; the list then picks the exact days.
-    known = play_rows(staged).where(f"ts >= {first_ts} AND ts < {end_ts}").where(day.isin(days))
-    return warehouse.replace_partitions(DAILY_PLAYS, daily_plays(known.unionByName(new_plays)))
+    known = Star(earlier(STAGING_EVENTS), earlier(STAGING_SONGS), true_weekday)
+    delivered = Star(arrived(STAGING_EVENTS), arrived(STAGING_SONGS), true_weekday)
+    return staged | extend_star(warehouse, known, delivered, mark)

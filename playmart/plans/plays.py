@@ -29,7 +29,8 @@ def plays(events: DataFrame) -> DataFrame:
 
 def plays_with_length(events: DataFrame) -> DataFrame:
     """Plays with ``length_ms``, the greatest usable length that their rows report, or null."""
-    return _complete(events).groupBy(*PLAY).agg(F.max(length_ms(F.col("length"))).alias("length_ms"))
+    longest = F.max(length_ms(F.col("length"))).alias("length_ms")
+    return _complete(events).groupBy(*PLAY).agg(longest)
 
 
 def successive_plays(distinct_plays: DataFrame) -> DataFrame:

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.config import Config, Sources
 from playmart.operators.ranking import number_in_order
-from playmart.plans import builds, incremental, refresh, staging
+from playmart.plans import builds, incremental, refresh, staging, upserts
 from playmart.plans.plays import play_rows
 from playmart.plans.star import Star
+from playmart.session import small_frame
 from playmart.sources import files, records
 from playmart.sources.snapshot import Snapshot
+from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.statistics import column_statistics
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
@@ -39,23 +38,20 @@ _SOURCE_PREFIXES = ("song_data", "log_data")
 _FILES_LISTED = 3
 
 
-def _summary(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows about tables, handed over through Arrow so that no Python worker has to start."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=fields.names), fields)
-
-
-def _restored(lines: DataFrame) -> files.Source:
-    return files.restore_files(lines, f"{scratch.new_folder(lines.sparkSession, 'source')}/files")
-
-
 def restore_sources(snapshot: Snapshot) -> Sources:
     """Turn the snapshot's archived delivery back into two temporary folders of JSON files."""
-    restores = (partial(_restored, lines) for lines in (snapshot.log_lines, snapshot.song_lines))
-    log, songs = run_together(snapshot.spark, *restores)
+    log, songs = run_together(
+        snapshot.spark,
+        partial(files.restore_files, snapshot.log_lines),
+        partial(files.restore_files, snapshot.song_lines),
+    )
     return Sources(log, songs, snapshot.log_paths_location)
 
 
+def _read_as_files(archived_lines: DataFrame) -> DataFrame:
+    return files.read_lines(archived_lines.sparkSession, files.restore_files(archived_lines))
+
+
 def _copy_staging(snapshot: Snapshot, warehouse: Warehouse, statistics: bool) -> None:
     warehouse.create(*STAGING_TABLES)
     stage = partial(staging.stage, warehouse, statistics=statistics)
@@ -66,18 +62,32 @@ def _copy_staging(snapshot: Snapshot, warehouse: Warehouse, statistics: bool) ->
     )
 
 
-def _built(star: Star, table: Table, in_catalog: bool = False) -> Warehouse:
-    warehouse = Warehouse.temporary(star.events.sparkSession, table, in_catalog=in_catalog)
-    builds.build_table(warehouse, star, table)
+def _build_and_stage(snapshot: Snapshot, *tables: Table) -> Warehouse:
+    """A warehouse with star ``tables`` from the staged data, and with the delivery in staging."""
+    warehouse = Warehouse.temporary(snapshot.spark, *tables, *STAGING_TABLES)
+    delivery = (snapshot.log_lines, snapshot.song_lines, snapshot.log_paths)
+    run_together(
+        snapshot.spark,
+        partial(builds.build_tables, warehouse, Star.of(snapshot), tables),
+        partial(staging.load_delivery, warehouse, *delivery, statistics=False),
+    )
     return warehouse
 
 
-def _stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return _built(Star.of(Snapshot(spark, folder)), table).read(table)
+def _built(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    warehouse = Warehouse.temporary(spark, table)
+    builds.build_table(warehouse, Star.of(Snapshot(spark, folder)), table)
+    return warehouse.read(table)
+
+
+def _flagged(warehouse: Warehouse, table: Table, commit: Commit) -> DataFrame:
+    """The table with ``is_new``, which tells whether a row was stored by ``commit``."""
+    rows = warehouse.read(table, with_load_id=True)
+    return rows.withColumn("is_new", F.col("load_id") == commit.load_id).drop("load_id")
 
 
 def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset a warehouse that holds the staged data; show each table's declaration and row counts."""
+    """Reset a warehouse that holds the staged data; show each table's declaration and size."""
     warehouse = Config(scratch.new_folder(spark, "warehouse")).open(spark)
     _copy_staging(Snapshot(spark, folder), warehouse, statistics=False)
     warehouse.create(*ALL_TABLES)
@@ -90,7 +100,7 @@ def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         declared = (len(state.columns), required, state.sort_key, state.distribution)
         return (table.name, *declared, rows_before[table], state.stored_rows)
 
-    return _summary(
+    return small_frame(
         spark,
         map(describe, ALL_TABLES),
         "table_name string, column_count int, required_columns int, sort_key string, "
@@ -102,7 +112,7 @@ def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The first three delivered files under the catalogue's prefix and under the log's."""
     snapshot = Snapshot(spark, folder)
     log_lines = snapshot.log_lines.withColumn("raw_line", F.expr("binary(raw_line)"))
-    source = _restored(snapshot.song_lines.unionByName(log_lines))
+    source = files.restore_files(snapshot.song_lines.unionByName(log_lines))
     songs, log = (
         files.list_files(spark, source.folder, prefix, _FILES_LISTED) for prefix in _SOURCE_PREFIXES
     )
@@ -113,16 +123,14 @@ def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered log files; return the staged events with their source lines."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)
-    lines = files.read_lines(spark, _restored(snapshot.log_lines))
-    staging.load_events(warehouse, lines, snapshot.log_paths)
+    staging.load_events(warehouse, _read_as_files(snapshot.log_lines), snapshot.log_paths)
     return warehouse.read(STAGING_EVENTS).select("file_path", "line_no", *STAGING_EVENTS.columns)
 
 
 def load_staging_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered catalogue files; return the staged records with their source lines."""
     warehouse = Warehouse.temporary(spark, STAGING_SONGS)
-    lines = files.read_lines(spark, _restored(Snapshot(spark, folder).song_lines))
-    staging.load_songs(warehouse, lines)
+    staging.load_songs(warehouse, _read_as_files(Snapshot(spark, folder).song_lines))
     return warehouse.read(STAGING_SONGS).select("file_path", "line_no", *STAGING_SONGS.columns)
 
 
@@ -130,8 +138,8 @@ def load_log_files_atomically(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivered log file whole or not at all; return the ledger of files."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)
-    lines = files.read_lines(spark, _restored(snapshot.log_lines))
-    return staging.load_whole_log_files(warehouse, lines, snapshot.log_paths)
+    lines = _read_as_files(snapshot.log_lines)
+    return staging.load_whole_log_files(warehouse, lines, snapshot.log_paths, statistics=False)
 
 
 def staging_column_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,27 +161,27 @@ def staging_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Build and return the fact table: plays matched to the catalogue by artist name and title."""
-    return _stored(spark, folder, SONGPLAYS)
+    return _built(spark, folder, SONGPLAYS)
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
     """Build and return the users dimension."""
-    return _stored(spark, folder, USERS)
+    return _built(spark, folder, USERS)
 
 
 def build_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Build and return the songs dimension."""
-    return _stored(spark, folder, SONGS)
+    return _built(spark, folder, SONGS)
 
 
 def build_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Build and return the artists dimension, with coordinates in whole degrees."""
-    return _stored(spark, folder, ARTISTS)
+    return _built(spark, folder, ARTISTS)
 
 
 def build_time(spark: SparkSession, folder: str) -> DataFrame:
     """Build and return the time dimension, whose ``weekday`` repeats the week number."""
-    return _stored(spark, folder, TIME)
+    return _built(spark, folder, TIME)
 
 
 def time_with_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +207,7 @@ def build_star_strict(spark: SparkSession, folder: str) -> DataFrame:
         return [(on_error, *outcome) for outcome in outcomes]
 
     stopped, continued = run_together(spark, partial(run, "stop"), partial(run, "continue"))
-    return _summary(
+    return small_frame(
         spark,
         stopped + continued,
         "on_error string, table_name string, status string, bad_rows bigint, stored_rows bigint",
@@ -219,18 +227,16 @@ def songplays_second_append(spark: SparkSession, folder: str) -> DataFrame:
     """Build the facts twice into one table; return them with the run that stored each."""
     star = Star.of(Snapshot(spark, folder))
     warehouse = Warehouse.temporary(spark, SONGPLAYS)
-    commits = [builds.build_table(warehouse, star, SONGPLAYS) for _ in range(2)]
-    first, second = (
-        warehouse.read_load(SONGPLAYS, commit.load_id).withColumn("run_no", F.lit(run_no))
-        for run_no, commit in enumerate(commits, start=1)
+    builds.build_table(warehouse, star, SONGPLAYS)
+    second = builds.build_table(warehouse, star, SONGPLAYS)
+    return _flagged(warehouse, SONGPLAYS, second).selectExpr(
+        SONGPLAYS.identity, "if(is_new, 2, 1) AS run_no", *SONGPLAYS.data_columns
     )
-    return first.unionByName(second).select("songplay_id", "run_no", *SONGPLAYS.data_columns)
 
 
 def songplays_user_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts in 16 shards by user; confirm from the files where each user's facts lie."""
-    warehouse = _built(Star.of(Snapshot(spark, folder)), SONGPLAYS)
-    return builds.describe_user_shards(warehouse.read(SONGPLAYS))
+    return builds.describe_user_shards(_built(spark, folder, SONGPLAYS))
 
 
 def songplays_dense_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,67 +248,70 @@ def songplays_dense_ids(spark: SparkSession, folder: str) -> DataFrame:
 def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery and merge it into the stored facts; tell existing from inserted ones."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, SONGPLAYS, *STAGING_TABLES)
-    built, _, _ = run_together(
-        spark,
-        partial(builds.build_table, warehouse, Star.of(snapshot), SONGPLAYS),
-        lambda: staging.load_events(
-            warehouse, snapshot.log_lines, snapshot.log_paths, statistics=False
-        ),
-        lambda: staging.load_songs(warehouse, snapshot.song_lines, statistics=False),
-    )
+    warehouse = _build_and_stage(snapshot, SONGPLAYS)
     new_songs = warehouse.read(STAGING_SONGS).select(*STAGING_SONGS.columns)
     catalogue = snapshot.catalogue.unionByName(new_songs)
     merged = incremental.merge_facts(warehouse, warehouse.read(STAGING_EVENTS), catalogue)
-    existing, inserted = (
-        warehouse.read_load(SONGPLAYS, commit.load_id).withColumn("origin", F.lit(origin))
-        for origin, commit in (("existing", built), ("inserted", merged))
+    return _flagged(warehouse, SONGPLAYS, merged).selectExpr(
+        *SONGPLAYS.columns, "if(is_new, 'inserted', 'existing') AS origin"
     )
-    return existing.unionByName(inserted)
 
 
 def late_song_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the staged plays whose song only the new delivery brings; return the added facts."""
     snapshot = Snapshot(spark, folder)
-    warehouse = _built(Star.of(snapshot), SONGPLAYS)
+    warehouse = Warehouse.temporary(spark, SONGPLAYS)
+    builds.build_table(warehouse, Star.of(snapshot), SONGPLAYS)
     new_songs = records.delivered_songs(snapshot.song_lines)
     added = incremental.backfill_facts(warehouse, snapshot.events, snapshot.catalogue, new_songs)
     return warehouse.read_load(SONGPLAYS, added.load_id)
 
 
+def star_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the whole stored star up to date with the delivery; count each table's new rows."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = _build_and_stage(snapshot, *STAR_TABLES)
+    delivered = builds.staged_star(warehouse)
+    commits = incremental.extend_star(warehouse, Star.of(snapshot), delivered, Mark("delivery", 1))
+    return small_frame(
+        spark,
+        (
+            (table.name, commit.stored_rows, warehouse.state(table).stored_rows)
+            for table, commit in commits.items()
+        ),
+        "table_name string, inserted_rows bigint, stored_rows bigint",
+    )
+
+
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store each user's current state, apply the delivered log, and tell what became of each."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, incremental.CURRENT_USERS)
-    known = incremental.latest_states(incremental.user_states(snapshot.events))
-    warehouse.append(incremental.CURRENT_USERS, known)
+    warehouse = Warehouse.temporary(spark, upserts.CURRENT_USERS)
+    known = upserts.latest_states(upserts.user_states(snapshot.events))
+    warehouse.append(upserts.CURRENT_USERS, known)
     delivered = records.delivered_events(snapshot.log_lines, snapshot.log_paths)
-    return incremental.upsert_users(warehouse, delivered)
+    return upserts.upsert_users(warehouse, delivered)
 
 
 def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per song, apply the delivered catalogue, and tell what became of each."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, incremental.CURRENT_SONGS, STAGING_SONGS)
-    known = incremental.one_row_per_song(Star.of(snapshot).rows(SONGS))
+    warehouse = Warehouse.temporary(spark, upserts.CURRENT_SONGS, STAGING_SONGS)
+    known = upserts.one_row_per_song(Star.of(snapshot).rows(SONGS))
     run_together(
         spark,
-        partial(warehouse.append, incremental.CURRENT_SONGS, known),
+        partial(warehouse.append, upserts.CURRENT_SONGS, known),
         partial(staging.load_songs, warehouse, snapshot.song_lines, statistics=False),
     )
-    return incremental.upsert_songs(warehouse, warehouse.read(STAGING_SONGS))
+    return upserts.upsert_songs(warehouse, warehouse.read(STAGING_SONGS))
 
 
 def daily_plays_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily summary, refresh it from the delivered log, and mark the rewritten dates."""
     snapshot = Snapshot(spark, folder)
-    summary = incremental.DAILY_PLAYS
-    warehouse = Warehouse.temporary(spark, summary)
-    first = warehouse.append(summary, incremental.daily_plays(play_rows(snapshot.events)))
+    warehouse = Warehouse.temporary(spark, upserts.DAILY_PLAYS)
+    warehouse.append(upserts.DAILY_PLAYS, upserts.daily_plays(play_rows(snapshot.events)))
     delivered = records.delivered_events(snapshot.log_lines, snapshot.log_paths)
-    second = incremental.refresh_daily_plays(warehouse, snapshot.events, delivered)
-    untouched, refreshed = (
-        warehouse.read_load(summary, commit.load_id).withColumn("refreshed", F.lit(commit is second))
-        for commit in (first, second)
-    )
-    return untouched.unionByName(refreshed)
+    recounted = upserts.refresh_daily_plays(warehouse, snapshot.events, delivered)
+    summary = _flagged(warehouse, upserts.DAILY_PLAYS, recounted)
+    return summary.withColumnRenamed("is_new", "refreshed")

@@ -15,8 +15,9 @@ from playmart.plans.staging import load_events, load_songs
 from playmart.sources.descriptor import read_descriptor
 from playmart.sources.files import read_lines
 from playmart.warehouse.journal import Journal
+from playmart.warehouse.state import Mark
 from playmart.warehouse.statistics import refresh_statistics, statistics_table
-from playmart.warehouse.store import Mark, Warehouse
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
     STAGING_EVENTS,
@@ -29,6 +30,7 @@ _WRITER = "refresh"
 
 
 def _runs(warehouse: Warehouse) -> Journal:
+    """Counts the runs of the latest refresh that got past the reset."""
     return Journal(warehouse.spark, f"{warehouse.location}/_refresh")
 
 
@@ -44,6 +46,31 @@ def committed_runs(warehouse: Warehouse) -> dict[Table, int]:
     return {table: commit.sequence for table, commit in commits.items() if commit}
 
 
+def _begin_run(warehouse: Warehouse) -> tuple[Mark, list[Table]]:
+    """Reset the warehouse unless an earlier run has; give the run's mark and the tables left."""
+    version, progress = _runs(warehouse).latest()
+    if progress is None:
+        raise LookupError(f"no refresh has been started in {warehouse.location}")
+    if progress["runs"] == 0:
+        reset(warehouse)
+    committed = committed_runs(warehouse)
+    left = [table for table in ALL_TABLES if table not in committed]
+    run = progress["runs"] + 1
+    if left:
+        _runs(warehouse).record(version, {"runs": run})
+    return Mark(_WRITER, run), left
+
+
+def _load(warehouse: Warehouse, sources: Sources, table: Table, strict: bool, mark: Mark) -> None:
+    spark = warehouse.spark
+    options = {"strict": strict, "mark": mark, "statistics": False}
+    if table == STAGING_EVENTS:
+        paths = read_descriptor(spark, sources.log_descriptor)
+        load_events(warehouse, read_lines(spark, sources.log), paths, **options)
+    else:
+        load_songs(warehouse, read_lines(spark, sources.songs), **options)
+
+
 def refresh(warehouse: Warehouse, sources: Sources, **options) -> None:
     """Reset the warehouse, load both staging tables and build the star.
 
@@ -67,37 +94,23 @@ def resume(
     Independent steps run side by side. With ``one_by_one`` the star's tables are built in order,
     and none is begun after a failure.
     """
-    spark = warehouse.spark
-    version, progress = _runs(warehouse).latest()
-    if progress is None:
-        raise LookupError(f"no refresh has been started in {warehouse.location}")
-    if progress["runs"] == 0:
-        reset(warehouse)
-    committed = committed_runs(warehouse)
-    mark = Mark(_WRITER, progress["runs"] + 1)
-    if len(committed) < len(ALL_TABLES):
-        _runs(warehouse).record(version, {"runs": mark.sequence})
-
-    def load(table: Table) -> None:
-        options = {"strict": strict, "mark": mark, "statistics": False}
-        if table == STAGING_EVENTS:
-            paths = read_descriptor(spark, sources.log_descriptor)
-            load_events(warehouse, read_lines(spark, sources.log), paths, **options)
-        else:
-            load_songs(warehouse, read_lines(spark, sources.songs), **options)
-
-    def build(*tables: Table) -> None:
+    mark, left = _begin_run(warehouse)
+    unloaded = [table for table in STAGING_TABLES if table in left]
+    run_together(
+        warehouse.spark,
+        *(partial(_load, warehouse, sources, table, strict, mark) for table in unloaded),
+    )
+
+    star = staged_star(warehouse, true_weekday)
+
+    def build(tables: list[Table]) -> None:
         for table in tables:
             build_table(warehouse, star, table, strict, mark)
 
-    unloaded = [table for table in STAGING_TABLES if table not in committed]
-    run_together(spark, *(partial(load, table) for table in unloaded))
-
-    star = staged_star(warehouse, true_weekday)
-    unbuilt = [table for table in STAR_TABLES if table not in committed]
-    groups = [unbuilt] if one_by_one else [[table] for table in unbuilt]
+    unbuilt = [table for table in STAR_TABLES if table in left]
+    chains = [unbuilt] if one_by_one else [[table] for table in unbuilt]
     run_together(
-        spark,
-        *(partial(build, *tables) for tables in groups),
+        warehouse.spark,
+        *(partial(build, tables) for tables in chains),
         *(partial(refresh_statistics, warehouse, table) for table in STAGING_TABLES),
     )

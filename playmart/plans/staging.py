@@ -6,17 +6,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.concurrency import run_together
 from playmart.functions.json_lines import is_blank
 from playmart.operators.joins import skew_join
 from playmart.sources.records import event_records, song_records, without_blanks
 from playmart.warehouse import rules
+from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.statistics import refresh_statistics
-from playmart.warehouse.store import Commit, Mark, Warehouse
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SOURCE_LINE, STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 LOG_FILES = Table(
@@ -59,8 +62,43 @@ def load_songs(warehouse: Warehouse, lines: DataFrame, **options) -> Commit:
     return stage(warehouse, STAGING_SONGS, song_records(without_blanks(lines)), **options)
 
 
+def load_delivery(
+    warehouse: Warehouse,
+    log_lines: DataFrame,
+    song_lines: DataFrame,
+    log_paths: Sequence[str],
+    **options,
+) -> dict[Table, Commit]:
+    """Load both sources side by side. ``options`` are those of ``stage``."""
+    events, songs = run_together(
+        warehouse.spark,
+        partial(load_events, warehouse, log_lines, log_paths, **options),
+        partial(load_songs, warehouse, song_lines, **options),
+    )
+    return {STAGING_EVENTS: events, STAGING_SONGS: songs}
+
+
+def _ledger(judged_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    files = judged_lines.groupBy("file_path").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count_if(blank) AS blank_lines"),
+        F.expr("count_if(bad) AS bad_lines"),
+        F.expr("min(line_no) FILTER (WHERE bad) AS first_bad_line"),
+    )
+    return files.join(stored.groupBy("file_path").count(), "file_path", "left").selectExpr(
+        *files.columns,
+        "if(bad_lines > 0, 'failed', 'loaded') AS status",
+        "zeroifnull(count) AS stored_rows",
+    )
+
+
 def load_whole_log_files(
-    warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], mark: Mark | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    paths: Sequence[str],
+    *,
+    mark: Mark | None = None,
+    statistics: bool = True,
 ) -> DataFrame:
     """Load only the log files without a faulty line, and return this load's part of the ledger.
 
@@ -68,33 +106,23 @@ def load_whole_log_files(
     With a ``mark``, a rerun after a stop completes the ledger without loading anything twice.
     """
     records = event_records(lines.withColumn("blank", is_blank("raw_line")), paths)
-    screened = scratch.materialize(
-        rules.screen(STAGING_EVENTS, records.drop("raw_line")).withColumn(
-            "bad", F.expr(f"{rules.REASON} IS NOT NULL AND NOT blank")
-        )
+    screened = rules.screen(STAGING_EVENTS, records.drop("raw_line"))
+    judged = scratch.materialize(
+        screened.withColumn("bad", F.expr(f"{rules.REASON} IS NOT NULL AND NOT blank"))
     )
-    failed = screened.where("bad").selectExpr("file_path", "true AS in_failed_file").distinct()
-    offered = skew_join(screened.where("NOT blank"), failed, ["file_path"], "left")
-    commit = stage(warehouse, STAGING_EVENTS, offered.where("bad OR in_failed_file IS NULL"), mark=mark)
-
-    files = screened.groupBy("file_path").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(blank) AS blank_lines"),
-        F.expr("count_if(bad) AS bad_lines"),
-        F.expr("min(line_no) FILTER (WHERE bad) AS first_bad_line"),
-        F.expr("if(any(bad), 'failed', 'loaded') AS status"),
+    failed = judged.where("bad").selectExpr("file_path", "true AS in_failed_file").distinct()
+    offered = skew_join(judged.where("NOT blank"), failed, ["file_path"], "left").where(
+        "bad OR in_failed_file IS NULL"
     )
-    stored = warehouse.read_load(STAGING_EVENTS, commit.load_id).groupBy("file_path").count()
-    ledger = files.join(stored, "file_path", "left")
+    staged = stage(warehouse, STAGING_EVENTS, offered, mark=mark, statistics=statistics)
+
     warehouse.create(LOG_FILES)
-    entered = warehouse.append(
-        LOG_FILES, ledger.withColumn("stored_rows", F.zeroifnull("count")), mark=mark
-    )
-    return warehouse.read_load(LOG_FILES, entered.load_id)
+    ledger = _ledger(judged, warehouse.read_load(STAGING_EVENTS, staged.load_id))
+    return warehouse.read_load(LOG_FILES, warehouse.append(LOG_FILES, ledger, mark=mark).load_id)
 
 
 def first_copies(events: DataFrame) -> DataFrame:
-    """Of events that are equal in all loaded columns, the one with the least id, with ``copies``."""
+    """Of events that are equal in all loaded columns, the one with the least id, and ``copies``."""
     identity = STAGING_EVENTS.identity
     origin = [field.name for field in SOURCE_LINE if field.name in events.columns]
     first = [F.min_by(name, identity).alias(name) for name in origin]

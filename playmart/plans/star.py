@@ -114,6 +114,7 @@ class Star:
         return cls(snapshot.events, snapshot.catalogue)
 
     def candidates(self, table: Table) -> DataFrame:
+        """The distinct rows that a build offers to ``table``."""
         builds = {
             SONGPLAYS: lambda: songplay_candidates(self.events, self.catalogue),
             USERS: lambda: user_candidates(self.events),

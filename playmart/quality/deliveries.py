@@ -57,10 +57,10 @@ def quarantine_errors(
 def encoding_repairs(song_lines: DataFrame) -> DataFrame:
     """The lines that are not valid UTF-8: how many bytes are bad, where, and the repaired text."""
     raw = F.col("raw_line")
-    mark = F.lit(text.BAD_BYTE_MARK)
     # The repair keeps the length, so the bytes it has marked are missing from the unmarked rest.
     before, after = (
-        F.octet_length(F.replace(line, mark)) for line in (raw.cast("string"), F.col("repaired_line"))
+        F.expr(f"octet_length(replace({line}, '{text.BAD_BYTE_MARK}'))")
+        for line in ("string(raw_line)", "repaired_line")
     )
     return (
         song_lines.where("NOT is_valid_utf8(string(raw_line))")
@@ -114,7 +114,7 @@ def delivery_report(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame
 
 
 def schema_drift(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame:
-    """Each top-level key and JSON type in the log, how widespread it is, and whether it is loaded."""
+    """Each top-level key and JSON type in the log, how common it is, and whether it is loaded."""
     mapped_keys = [split_path(path)[0] for path in log_paths]
     # A file's lines come in few outlines, so these are counted before they are taken apart.
     outlines = (

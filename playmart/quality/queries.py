@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.builds import build_tables
 from playmart.plans.star import Star
-from playmart.quality import deliveries, star_checks
+from playmart.quality import deliveries, log_checks, star_checks
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAR_TABLES
@@ -37,6 +38,23 @@ def log_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.schema_drift(snapshot.log_lines, snapshot.log_paths)
 
 
+def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's events against the usual for its weekday, to catch lost or doubled deliveries."""
+    return log_checks.daily_volumes(Snapshot(spark, folder).events)
+
+
+def retried_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's plays are a player's retries, and how many of those count twice."""
+    return log_checks.retries(Snapshot(spark, folder).events)
+
+
+def star_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star; count the rows in its quarantine by table, reason and column."""
+    warehouse = Warehouse.temporary(spark, *STAR_TABLES)
+    build_tables(warehouse, Star.of(Snapshot(spark, folder)))
+    return star_checks.rejections(warehouse, STAR_TABLES)
+
+
 def star_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many candidate rows would break each declared rule of the star."""
     snapshot = Snapshot(spark, folder)

@@ -13,6 +13,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.ranking import top_per_group
 from playmart.plans.star import IS_PLAY, SPELLING, Star, as_logged, songplay_candidates
 from playmart.warehouse import rules
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
     SONGPLAYS,
@@ -49,6 +50,19 @@ def constraint_audit(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _stacked(audit_candidates(table, star.candidates(table)) for table in STAR_TABLES)
 
 
+def rejections(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """The rows in the quarantine of stored ``tables``, counted by the first rule they broke."""
+    quarantined = _stacked(
+        warehouse.rejected(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{rules.REASON} AS reason",
+            f"{rules.COLUMN} AS column_name",
+        )
+        for table in tables
+    )
+    return quarantined.groupBy(*quarantined.columns).agg(F.expr("count(*) AS rejected_rows"))
+
+
 def integrity_check(
     facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
 ) -> DataFrame:
@@ -59,8 +73,9 @@ def integrity_check(
     dimensions = {USERS: users, SONGS: songs, ARTISTS: artists, TIME: time}
 
     def key(table: Table) -> str:
-        values = "string(NULL), start_time" if table == TIME else f"{table.sort_key}, NULL"
-        return f"'{table.name}', {values}::timestamp_ntz"
+        if table == TIME:
+            return f"'{table.name}', string(NULL), {table.sort_key}"
+        return f"'{table.name}', {table.sort_key}, CAST(NULL AS timestamp_ntz)"
 
     def keyed(rows: DataFrame, tables: list[Table], counter: str) -> DataFrame:
         keys = f"stack({len(tables)}, {', '.join(map(key, tables))})"

@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, utc_date, week_start
+from playmart.functions.times import HOUR_MS, MINUTE_MS, period_number, utc_date, week_start
 from playmart.operators.joins import skew_join
 from playmart.operators.sequences import periods_of_equal_value
 from playmart.plans.plays import play_rows
-from playmart.plans.star import IS_PLAY
+from playmart.plans.star import IS_PLAY, play_events
 
 _ACTIVITY_WINDOWS = (1, 7, 28)
 
@@ -67,9 +67,10 @@ def weekly_retention(events: DataFrame) -> DataFrame:
         .select("userid", week_start(utc_date("ts")).alias("week"))
         .distinct()
         .withColumn("cohort_week", F.expr("min(week) OVER (PARTITION BY userid)"))
+        .withColumn("weeks_since", F.expr("int(datediff(week, cohort_week) div 7)"))
     )
     return (
-        users.groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))
+        users.groupBy("cohort_week", "weeks_since")
         .agg(F.expr("count(*) AS active_users"))
         .withColumn("cohort_size", F.expr("max(active_users) OVER (PARTITION BY cohort_week)"))
         .select("cohort_week", "weeks_since", "cohort_size", "active_users")
@@ -92,11 +93,11 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
     )
     longest_streak = """aggregate(
         sort_array(collect_list(day)),
-        struct(int(NULL) AS since, int(NULL) AS until, 1L AS best),
+        struct(int(NULL) AS until, 0L AS days, 1L AS best),
         (run, day) -> if(
             day = run.until + 1,
-            struct(run.since AS since, day AS until, greatest(run.best, day - run.since + 1L) AS best),
-            struct(day AS since, day AS until, run.best AS best))).best"""
+            struct(day AS until, run.days + 1 AS days, greatest(run.best, run.days + 1) AS best),
+            struct(day AS until, 1L AS days, run.best AS best))).best"""
     return per_facet.groupBy("user_id").agg(
         F.expr("sum(plays) FILTER (WHERE day IS NOT NULL) AS plays"),
         F.expr("count(session_id) AS sessions"),
@@ -111,6 +112,32 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
+def simultaneous_use(events: DataFrame, slot_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """The users who played in several sessions within one slot of time, as shared accounts do.
+
+    Counts each one's slots with a play and those with more than one session, and gives the most
+    sessions and places that any slot has seen.
+    """
+    slots = (
+        play_events(events)
+        .where("userid IS NOT NULL")
+        .select("userid", period_number("ts", slot_ms).alias("slot"), "sessionid", "location")
+        .distinct()
+        .groupBy("userid", "slot")
+        .agg(
+            F.expr("count(DISTINCT sessionid) AS sessions"),
+            F.expr("count(DISTINCT location) AS locations"),
+        )
+    )
+    users = slots.groupBy("userid").agg(
+        F.expr("count(*) AS active_slots"),
+        F.expr("count_if(sessions > 1) AS shared_slots"),
+        F.expr("max(sessions) AS peak_sessions"),
+        F.expr("max(locations) AS peak_locations"),
+    )
+    return users.where("shared_slots > 0")
+
+
 def level_history(events: DataFrame) -> DataFrame:
     """Each period in which a user stayed on one plan. Of two plans at once, the greater counts."""
     readings = (
@@ -129,12 +156,16 @@ def level_history(events: DataFrame) -> DataFrame:
 
 
 def weekly_upgrade_funnel(events: DataFrame) -> DataFrame:
-    """By week of the first free play: how many went on to the offer, its confirmation and a paid play."""
+    """By week of the first free play: how many went on to the offer, to confirm it, and to play.
+
+    Each step joins its events to one row per user, so no user's events are ever sorted.
+    """
     signed_in = events.where("userid IS NOT NULL")
     entry, *later_steps = (
         signed_in.where(condition).select("userid", "ts") for condition in _FUNNEL_STEPS.values()
     )
-    reached = [entry.groupBy("userid").agg(F.expr("min(ts) AS entered"), F.expr("min(ts) AS reached"))]
+    entered = entry.groupBy("userid").agg(F.expr("min(ts) AS entered"))
+    reached = [entered.withColumn("reached", F.col("entered"))]
     for step in later_steps:
         reached.append(
             skew_join(step, reached[-1], ["userid"])

@@ -26,7 +26,9 @@ def _least(dimension: DataFrame, key: str, column: str) -> DataFrame:
     return dimension.groupBy(key).agg(F.min(column).alias(column))
 
 
-def wide_facts(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def wide_facts(
+    facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
+) -> DataFrame:
     """Each fact exactly once, with the attributes of its user, song, artist and time.
 
     The time dimension is a function of ``start_time`` and has a row for every fact, so its fields
@@ -48,32 +50,35 @@ def wide_facts(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: Da
     )
 
 
+def _previous_positions(weekly: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each charted song's place a week earlier: the number of songs that were not behind it."""
+    weekly = weekly.withColumn("standing", F.expr("struct(-plays, -listeners, song_id)"))
+    week_before = chart.selectExpr("week_start - 7 AS week_start", "song_id")
+    charted = weekly.join(F.broadcast(week_before), ["week_start", "song_id"]).selectExpr(
+        "week_start", "standing AS charted"
+    )
+    return (
+        weekly.join(F.broadcast(charted), "week_start")
+        .where("standing <= charted")
+        .groupBy(F.expr("week_start + 7 AS week_start"), F.expr("charted.song_id AS song_id"))
+        .agg(F.expr("count(*) AS previous_position"))
+    )
+
+
 def weekly_chart(facts: DataFrame, songs: DataFrame, length: int = 20) -> DataFrame:
     """The most played songs of each week, with their place in the full ranking a week earlier.
 
-    The full ranking is never built: a song's earlier place is the number of songs that were not
-    behind it. The broadcast side has at most ``length`` rows per week.
+    The full ranking is never built. What is broadcast has at most ``length`` rows per week.
     """
     week = week_start(F.col("start_time")).alias("week_start")
-    weekly = scratch.materialize(_plays_and_listeners(facts, week, "song_id")).withColumn(
-        "standing", F.expr("struct(-plays AS plays, -listeners AS listeners, song_id)")
-    )
+    weekly = scratch.materialize(_plays_and_listeners(facts, week, "song_id"))
     order = [F.desc("plays"), F.desc("listeners"), "song_id"]
     chart = top_per_group(weekly, ["week_start"], order, length)
-
-    week_before = chart.selectExpr("week_start - 7 AS week_start", "song_id")
-    earlier = weekly.join(F.broadcast(week_before), ["week_start", "song_id"])
-    previous = (
-        weekly.join(F.broadcast(earlier.selectExpr("week_start", "standing AS charted")), "week_start")
-        .where("standing <= charted")
-        .groupBy(F.expr("week_start + 7 AS week_start"), F.expr("charted.song_id AS song_id"))
-        .agg(F.expr("count(*) AS previous_position"))
-    )
     charted_songs = songs.join(F.broadcast(chart.select("song_id")), "song_id", "left_semi")
-    return (
-        chart.join(previous, ["week_start", "song_id"], "left")
-        .join(_least(charted_songs, "song_id", "title"), "song_id", "left")
-        .select("week_start", "position", "song_id", "title", "plays", "listeners", "previous_position")
+    titled = chart.join(_least(charted_songs, "song_id", "title"), "song_id", "left")
+    previous = _previous_positions(weekly, chart)
+    return titled.join(previous, ["week_start", "song_id"], "left").select(
+        "week_start", "position", "song_id", "title", "plays", "listeners", "previous_position"
     )
 
 
@@ -129,7 +134,8 @@ def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
 
 def reach_by_decade(facts: DataFrame, songs: DataFrame) -> DataFrame:
     """How many songs of each decade of release get played. Decade 0 stands for unknown."""
-    decades = songs.groupBy("song_id").agg(F.expr("int(greatest(max(year), 0) div 10 * 10) AS decade"))
+    decade = F.expr("int(greatest(max(year), 0) div 10 * 10) AS decade")
+    decades = songs.groupBy("song_id").agg(decade)
     return (
         decades.join(facts.groupBy("song_id").count(), "song_id", "left")
         .groupBy("decade")

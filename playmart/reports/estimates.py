@@ -28,7 +28,10 @@ ARTIST_DAYS = Table(
 # 2^13 registers: a sketch of at most 8 KB with a standard error of about 1.2%.
 _LISTENER_SKETCH_BITS = 13
 _QUANTILE_ACCURACY = 2_000
+# Sketches are merged in two levels, so that no task merges those of all scan tasks.
 _SKETCH_SLICES = 128
+# Artist and title as one text that can be taken apart again.
+_SONG_KEY = "concat(length(artist), ':', artist, song)"
 
 
 def artist_days(events: DataFrame) -> DataFrame:
@@ -90,12 +93,12 @@ def hot_songs(events: DataFrame, share: float = 0.001, error: float = 0.0002) ->
     slices = (
         play_events(events)
         .where("artist IS NOT NULL AND song IS NOT NULL")
-        .selectExpr(
-            "concat(length(artist), ':', artist, song) AS item",
-            f"spark_partition_id() % {_SKETCH_SLICES} AS slice",
-        )
+        .selectExpr(f"{_SONG_KEY} AS item", f"spark_partition_id() % {_SKETCH_SLICES} AS slice")
         .groupBy("slice")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS size"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),
+            F.expr("count(*) AS size"),
+        )
     )
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
@@ -118,8 +121,8 @@ def hot_songs(events: DataFrame, share: float = 0.001, error: float = 0.0002) ->
 
 
 def similar_listeners(events: DataFrame, threshold: float = 0.5, min_songs: int = 10) -> DataFrame:
-    """Pairs of users who play largely the same songs. About one such pair in a hundred is missed."""
+    """Pairs of users who play largely the same songs. At most about one in a hundred is missed."""
     heard = play_rows(events).select("userid", *SPELLING).distinct()
-    members = heard.selectExpr("userid AS owner", "concat(length(artist), ':', artist, song) AS element")
+    members = heard.selectExpr("userid AS owner", f"{_SONG_KEY} AS element")
     pairs = similar_sets(members, threshold, min_songs)
     return pairs.toDF("userid_a", "userid_b", "shared_songs", "jaccard")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.builds import build_tables
 from playmart.plans.star import Star
-from playmart.reports import audience, charts, estimates, sessions
+from playmart.reports import analyst_sql, audience, charts, estimates, sessions
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, USERS, Table
+from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 
 def _star(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -46,6 +47,14 @@ def catalog_reach_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     return charts.reach_by_decade(*_star(spark, folder, SONGPLAYS, SONGS))
 
 
+def monthly_hours_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star, publish it in Spark's catalog, and total the listening hours there in SQL."""
+    tables = (SONGPLAYS, SONGS, TIME)
+    warehouse = Warehouse.temporary(spark, *tables, in_catalog=True)
+    build_tables(warehouse, Star.of(Snapshot(spark, folder)), tables)
+    return analyst_sql.monthly_hours(warehouse)
+
+
 def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's volume, variety, favourite artist and longest daily streak."""
     return audience.listening_profiles(*_star(spark, folder, SONGPLAYS))
@@ -61,6 +70,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return audience.weekly_retention(Snapshot(spark, folder).events)
 
 
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that play in several sessions at the same time."""
+    return audience.simultaneous_use(Snapshot(spark, folder).events)
+
+
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's plans, with the period in which each held."""
     return audience.level_history(Snapshot(spark, folder).events)

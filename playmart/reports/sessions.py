@@ -101,7 +101,8 @@ def daily_peak_plays(events: DataFrame) -> DataFrame:
     """
     timed = with_next_instant(plays_with_length(events).where("length_ms IS NOT NULL"), SESSION)
     instants = (
-        timed.selectExpr("stack(2, ts, 1, least(try_add(ts, length_ms), next_ts), -1) AS (at, step)")
+        timed.withColumn("end_ts", F.expr("least(try_add(ts, length_ms), next_ts)"))
+        .selectExpr("stack(2, ts, 1, end_ts, -1) AS (at, step)")
         .where("at IS NOT NULL")
         .groupBy("at")
         .agg(F.expr("sum(step) AS change"), F.expr("max(step) > 0 AS has_start"))

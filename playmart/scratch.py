@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,10 +26,29 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the application or, within a ``scope``, as long as that.
+    """
+    if parent := _scope_folder.get():
+        return filesystem.make_unique_folder(spark, parent, purpose)
     return filesystem.make_temporary_folder(spark, _shared_root(spark), purpose)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes in the ``with`` block when the block ends.
+
+    A job that runs for weeks, such as a stream, wraps each unit of work in one.
+    """
+    with filesystem.short_lived_folder(spark, _shared_root(spark), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored table.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
@@ -15,3 +17,10 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
         if initial.get(key) != value:
             session.conf.set(key, value)
     return session
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame, handed over through Arrow so that no Python worker starts."""
+    fields = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [[] for _ in fields]
+    return spark.createDataFrame(pa.table(columns, names=fields.names), fields)

@@ -1,71 +1,21 @@
-"""The streaming jobs. Each creates its tables if absent and returns a job that is not started yet.
-
-Events can be late by any amount and none may be dropped, so no watermark could ever clear a state
-store. What has been seen is kept in tables instead, of which a batch reads only the days it spans.
-"""
+"""The batch jobs' continuous forms. Each creates its table if absent and is not started yet."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playmart.functions.text import fingerprint
-from playmart.functions.times import DAY_MS, MINUTE_MS, hour_start, period_number, utc_date, week_start
-from playmart.plans import incremental, staging
-from playmart.plans.incremental import CURRENT_USERS, append_unseen
-from playmart.plans.plays import PLAY, play_rows
+from playmart.plans.incremental import merge_facts
+from playmart.plans.plays import PLAY
+from playmart.plans.staging import load_events
 from playmart.plans.star import play_events
+from playmart.plans.upserts import CURRENT_USERS, latest_states, user_states
 from playmart.sources.files import Source, number_lines
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse.layout import Segment
-from playmart.warehouse.store import Mark, Warehouse
-from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, Field, Table
-
-SPELL_GAP_MS = 30 * MINUTE_MS
-
-_TRAFFIC_COUNTS = {
-    "event_count": "true",
-    "play_count": "page = 'NextSong'",
-    "paid_play_count": "page = 'NextSong' AND level = 'paid'",
-    "anonymous_count": "userid IS NULL",
-    "error_count": "status >= 400",
-}
-
-HOURLY_TRAFFIC = Table(
-    "hourly_traffic",
-    (
-        Field("hour_start", "timestamp_ntz", required=True),
-        *(Field(name, "bigint") for name in _TRAFFIC_COUNTS),
-    ),
-)
-
-COUNTED_EVENTS = Table(
-    "counted_events", (Field("fingerprint", "binary"), *HOURLY_TRAFFIC.fields), time_key="hour_start"
-)
-
-COUNTED_PLAYS = Table(
-    "counted_plays",
-    (
-        *(field for field in STAGING_EVENTS.fields if field.name in PLAY),
-        Field("play_date", "date", required=True),
-    ),
-    time_key="play_date",
-)
-
-LISTENING_SPELLS = Table(
-    "listening_spells",
-    (
-        Field("userid", "bigint"),
-        Field("first_ts", "bigint"),
-        Field("last_ts", "bigint"),
-        Field("plays", "bigint"),
-        Field("last_week", "date", required=True),
-    ),
-    partition_by="last_week",
-    time_key="last_week",
-)
+from playmart.warehouse.state import Mark
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
 
 
 def load_log_files(
@@ -74,8 +24,7 @@ def load_log_files(
     """Stage each line of the source's ``line_stream`` once, or quarantine it."""
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        numbered = number_lines(batch, source)
-        staging.load_events(warehouse, numbered, paths, mark=mark, statistics=False)
+        load_events(warehouse, number_lines(batch, source), paths, mark=mark, statistics=False)
 
     warehouse.create(STAGING_EVENTS)
     return StreamJob(lines, apply)
@@ -83,11 +32,13 @@ def load_log_files(
 
 def maintain_facts(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> StreamJob:
     """Match streamed events to a fixed catalogue and store each distinct fact once."""
+
+    def apply(plays: DataFrame, mark: Mark) -> None:
+        merge_facts(warehouse, plays, catalogue, mark)
+
     warehouse.create(SONGPLAYS)
-    return StreamJob(
-        play_events(events).select(*PLAY, "page", "level", "location", "useragent"),
-        lambda batch, mark: incremental.merge_facts(warehouse, batch, catalogue, mark),
-    )
+    needed = [*PLAY, "page", "level", "location", "useragent"]
+    return StreamJob(play_events(events).select(*needed), apply)
 
 
 def maintain_current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -95,86 +46,7 @@ def maintain_current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob
 
     def apply(states: DataFrame, mark: Mark) -> None:
         known = warehouse.read(CURRENT_USERS).unionByName(states)
-        warehouse.replace(CURRENT_USERS, incremental.latest_states(known), mark=mark)
+        warehouse.replace(CURRENT_USERS, latest_states(known), mark=mark)
 
     warehouse.create(CURRENT_USERS)
-    return StreamJob(incremental.user_states(events), apply)
-
-
-def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Count each distinct event once, in the hour in which it happened."""
-    content = F.to_json(F.struct(*STAGING_EVENTS.data_columns))
-    tally = (
-        fingerprint(content).alias("fingerprint"),
-        hour_start("ts").alias("hour_start"),
-        *(F.expr(f"if({counted}, 1L, 0L) AS {name}") for name, counted in _TRAFFIC_COUNTS.items()),
-    )
-
-    def apply(batch: DataFrame, mark: Mark) -> None:
-        distinct = batch.select(*tally).distinct()
-        new = append_unseen(warehouse, COUNTED_EVENTS, distinct, batch, ["fingerprint"], mark)
-        hours = (
-            warehouse.read(HOURLY_TRAFFIC)
-            .unionByName(warehouse.read_load(COUNTED_EVENTS, new.load_id).drop("fingerprint"))
-            .groupBy("hour_start")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in _TRAFFIC_COUNTS))
-        )
-        warehouse.replace(HOURLY_TRAFFIC, hours, mark=mark)
-
-    warehouse.create(COUNTED_EVENTS, HOURLY_TRAFFIC)
-    return StreamJob(events, apply)
-
-
-def extend_spells(spells: DataFrame, new_plays: DataFrame) -> DataFrame:
-    """Merge plays that have not been counted yet into spells ``(userid, first_ts, last_ts, plays)``.
-
-    Plays in the same half hour always share a spell and are combined first, so a user's window
-    holds a bounded number of rows per day.
-    """
-    fragments = (
-        new_plays.groupBy("userid", period_number("ts", SPELL_GAP_MS))
-        .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS plays"))
-        .select(*spells.columns)
-    )
-    in_order = Window.partitionBy("userid").orderBy("first_ts", "last_ts")
-    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.unionByName(fragments)
-        .withColumn("after_gap", F.col("first_ts") - reached > SPELL_GAP_MS)
-        .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("userid", "spell")
-        .agg(
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("sum(plays) AS plays"),
-        )
-        .drop("spell")
-    )
-
-
-def maintain_listening_spells(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Group each user's plays into spells without a gap of more than 30 minutes.
-
-    A late play can join two stored spells. Only the weeks that a batch can reach are rewritten.
-    """
-
-    def apply(batch: DataFrame, mark: Mark) -> None:
-        distinct = batch.distinct().withColumn("play_date", utc_date("ts"))
-        new = append_unseen(warehouse, COUNTED_PLAYS, distinct, batch, PLAY, mark)
-        if not new.stored_rows:
-            return
-        segments = warehouse.state(COUNTED_PLAYS).segments
-        first_day = min(part.first_day for part in segments if part.load_id == new.load_id)
-
-        def within_reach(week: Segment) -> bool:
-            return (week.first_day + 7) * DAY_MS + SPELL_GAP_MS > first_day * DAY_MS
-
-        spells = extend_spells(
-            warehouse.read(LISTENING_SPELLS, within_reach).drop("last_week"),
-            warehouse.read_load(COUNTED_PLAYS, new.load_id),
-        )
-        dated = spells.withColumn("last_week", week_start(utc_date("last_ts")))
-        warehouse.replace(LISTENING_SPELLS, dated, within_reach, mark=mark)
-
-    warehouse.create(COUNTED_PLAYS, LISTENING_SPELLS)
-    return StreamJob(play_rows(events), apply)
+    return StreamJob(user_states(events), apply)

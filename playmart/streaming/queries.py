@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.incremental import CURRENT_USERS
+from playmart.plans.upserts import CURRENT_USERS
 from playmart.sources.files import Source
 from playmart.sources.snapshot import Snapshot
-from playmart.streaming import jobs
+from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.replay import Replay
 from playmart.streaming.runner import StreamJob, event_stream, line_stream
 from playmart.warehouse.store import Warehouse
@@ -48,10 +48,11 @@ def stream_current_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Count events, plays and errors per hour from the event stream, ignoring repeats."""
-    return _replayed(Snapshot(spark, folder), jobs.maintain_hourly_traffic).read(jobs.HOURLY_TRAFFIC)
+    warehouse = _replayed(Snapshot(spark, folder), traffic.maintain_hourly_traffic)
+    return warehouse.read(traffic.HOURLY_TRAFFIC)
 
 
 def stream_listening_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Group each user's streamed plays into spells of continuous listening."""
-    warehouse = _replayed(Snapshot(spark, folder), jobs.maintain_listening_spells)
-    return warehouse.read(jobs.LISTENING_SPELLS).drop("last_week")
+    warehouse = _replayed(Snapshot(spark, folder), spells.maintain_listening_spells)
+    return warehouse.read(spells.LISTENING_SPELLS).drop("last_week")

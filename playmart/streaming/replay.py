@@ -1,62 +1,54 @@
 """Send stored data through a streaming job, to fill its tables from history.
 
-The data arrives in waves, and the job is stopped and started again for each of them.
+Every row is delivered once and unchanged. The data arrives in waves, and the job is stopped and
+started again from its checkpoint for each of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
 from playmart.operators.sizing import use_all_cores
-from playmart.sources.files import as_pieces
+from playmart.sources.pieces import as_pieces, write_pieces
 from playmart.streaming.runner import StreamJob
 
 WAVES = 3
 
 
-@dataclass(frozen=True)
 class Replay:
     """Files that wait in a temporary folder until ``run`` moves them to the ``inbox``."""
 
-    spark: SparkSession
-    folder: str
-    inbox: str
-    waves: int
-
-    @classmethod
-    def _empty(cls, spark: SparkSession, waves: int) -> Replay:
-        return cls(spark, scratch.new_folder(spark, "replay"), scratch.new_folder(spark, "inbox"), waves)
+    def __init__(self, spark: SparkSession, waves: int):
+        self.spark = spark
+        self.waves = waves
+        self.inbox = scratch.new_folder(spark, "inbox")
+        folder = scratch.new_folder(spark, "replay")
+        self.waiting = f"{folder}/waiting"
+        self.checkpoint = f"{folder}/checkpoint"
 
     @classmethod
     def of_events(cls, events: DataFrame, waves: int = WAVES) -> Replay:
         """All staged events as Parquet files, in waves of even size."""
-        replay = cls._empty(events.sparkSession, waves)
+        replay = cls(events.sparkSession, waves)
         wave = F.pmod(F.xxhash64("staging_events_id"), F.lit(waves))
         in_waves = use_all_cores(events, "sessionid", "ts").withColumn("wave", wave)
-        in_waves.write.partitionBy("wave").parquet(replay._waiting)
+        in_waves.write.partitionBy("wave").parquet(replay.waiting)
         return replay
 
     @classmethod
     def of_lines(cls, lines: DataFrame, waves: int = WAVES) -> Replay:
         """All files of an archived delivery."""
-        replay = cls._empty(lines.sparkSession, waves)
-        in_waves = as_pieces(lines).withColumn("wave", F.pmod(F.hash("piece"), F.lit(waves)))
-        ordered = in_waves.sortWithinPartitions("wave", "piece", "line_no").drop("line_no")
-        ordered.write.partitionBy("wave", "piece").text(replay._waiting, lineSep="\n")
+        replay = cls(lines.sparkSession, waves)
+        wave = F.pmod(F.hash("piece"), F.lit(waves))
+        write_pieces(as_pieces(lines).withColumn("wave", wave), replay.waiting, "wave")
         return replay
 
-    @property
-    def _waiting(self) -> str:
-        return f"{self.folder}/waiting"
-
     def run(self, job: StreamJob) -> None:
         """Deliver wave after wave to ``job``, which must read the ``inbox``."""
         for wave in range(self.waves):
-            files = f"{self._waiting}/wave={wave}"
-            if filesystem.last_match(self.spark, filesystem.escape_glob(files)):
+            files = f"{self.waiting}/wave={wave}"
+            if filesystem.exists(self.spark, files):
                 filesystem.move(self.spark, files, f"{self.inbox}/wave-{wave}")
-                job.catch_up(f"{self.folder}/checkpoint")
+                job.catch_up(self.checkpoint)

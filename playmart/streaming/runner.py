@@ -1,4 +1,8 @@
-"""Exactly-once delivery of a stream's batches to the warehouse."""
+"""Exactly-once delivery of a stream's batches to the warehouse.
+
+Events can be late by any amount and none may be dropped, so no watermark could ever clear a state
+store. The jobs keep what they have seen in tables instead, of which a batch reads only its days.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from playmart import scratch
 from playmart.sources.files import Source, scan_splits
-from playmart.warehouse.store import Mark
+from playmart.warehouse.state import Mark
 from playmart.warehouse.tables import STAGING_EVENTS, schema_of
 
 
@@ -24,7 +29,9 @@ def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(Source(folder).pattern, recursiveFileLookup=True)
 
 
-def line_stream(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, source: Source, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the files that appear in ``source``, as ``scan_splits`` gives them."""
     return scan_splits(_reader(spark, files_per_batch), source)
 
@@ -42,12 +49,13 @@ class StreamJob:
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Take a batch at each interval such as '1 minute' or, without one, catch up and end."""
-        context = self.rows.sparkSession.sparkContext
+        spark = self.rows.sparkSession
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers belong to a checkpoint, and so does the query's id.
-            query_id = context.getLocalProperty("sql.streaming.queryId")
-            self.apply(batch, Mark(f"stream {query_id}", batch_id))
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch.scope(spark):
+                self.apply(batch, Mark(f"stream {query_id}", batch_id))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(on_batch).trigger(**trigger)

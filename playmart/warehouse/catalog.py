@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from playmart.warehouse.layout import Segment
+from playmart.warehouse.layout import LOAD_ID, Segment
 from playmart.warehouse.tables import Field, Table
 
 
@@ -19,13 +19,17 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _column_ddl(field: Field) -> str:
     sql_type = f"varchar({field.max_bytes})" if field.max_bytes else field.type
     return f"`{field.name}` {sql_type}{' NOT NULL' if field.required else ''}"
 
 
 def _partition_name(table: Table, segment: Segment) -> str:
-    name = f"load_id={segment.load_id}"
+    name = f"{LOAD_ID.name}={segment.load_id}"
     return f"{name}/{table.partition_by}={segment.partition}" if table.partition_by else name
 
 
@@ -43,18 +47,19 @@ class Catalog:
     location: str
 
     def name(self, table: Table) -> str:
-        return f"`{self.database.replace('`', '``')}`.`{table.name}`"
+        """The table's name as SQL spells it."""
+        return f"{_identifier(self.database)}.{_identifier(table.name)}"
 
     def create_database(self) -> None:
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database.replace('`', '``')}` "
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {_quoted(f'{self.location}/_database')}"
         )
 
     def create(self, table: Table, folder: str, shards: int) -> None:
         """Declare the table unless the catalog has it."""
-        columns = ", ".join(map(_column_ddl, (*table.stored_fields, Field("load_id"))))
-        partitions = ", ".join(f"`{name}`" for name in ("load_id", table.partition_by) if name)
+        columns = ", ".join(map(_column_ddl, (*table.stored_fields, LOAD_ID)))
+        partitions = ", ".join(f"`{name}`" for name in (LOAD_ID.name, table.partition_by) if name)
         buckets = ""
         if table.shard_key:
             buckets = (
@@ -81,9 +86,11 @@ class Catalog:
             added = (f"{_partition_ddl(part)} LOCATION {_quoted(wanted[part])}" for part in missing)
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
-    def analyze(self, table: Table) -> None:
-        """Give Spark's optimizer the table's size and column statistics.
+    def analyze(self, table: Table, columns: bool = False) -> None:
+        """Tell Spark's optimizer the table's size and, if asked, its column statistics.
 
-        With them it broadcasts the dimensions that are small enough, and no others.
+        Knowing the sizes, it broadcasts the dimensions that are small enough, and no others.
+        Only the column statistics need a pass over the data.
         """
-        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        extent = "FOR ALL COLUMNS" if columns else "NOSCAN"
+        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS {extent}")

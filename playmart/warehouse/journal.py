@@ -29,11 +29,10 @@ class Journal:
         text = filesystem.read_text(self.spark, f"{self.folder}/{name}")
         return int(name.removesuffix(".json")), json.loads(text)
 
-    def record(self, after: int, entry: dict | None) -> int:
-        """Add ``entry`` as the successor of version ``after``, and return its own version."""
+    def record(self, after: int, entry: dict | None) -> None:
+        """Add ``entry`` as the successor of version ``after``."""
         path = f"{self.folder}/{after + 1:012d}.json"
         try:
             filesystem.publish_text(self.spark, path, json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"another writer has committed {path}") from error
-        return after + 1

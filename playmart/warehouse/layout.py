@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.warehouse import rules
-from playmart.warehouse.tables import Table, schema_of
+from playmart.warehouse.tables import Field, Table, schema_of
+
+LOAD_ID = Field("load_id")
 
-ACCEPTED = "accepted"
-REJECTED = "rejected"
 _VERDICT = "verdict"
+_ACCEPTED = "accepted"
+_REJECTED = "rejected"
 _SALTS = 4
 
 
@@ -39,9 +41,12 @@ class Segment:
             return folder
         return f"{folder}/{table.partition_by}={self.partition}"
 
+    def overlaps(self, first_day: int, last_day: int) -> bool:
+        return self.first_day <= last_day and self.last_day >= first_day
+
 
 def _load_folder(table_folder: str, load_id: str) -> str:
-    return f"{table_folder}/load_id={load_id}"
+    return f"{table_folder}/{LOAD_ID.name}={load_id}"
 
 
 def day_of(table: Table) -> str:
@@ -51,7 +56,7 @@ def day_of(table: Table) -> str:
 
 def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
     given = set(screened.columns)
-    columns = [f"if({rules.REASON} IS NULL, '{ACCEPTED}', '{REJECTED}') AS {_VERDICT}"]
+    columns = [f"if({rules.REASON} IS NULL, '{_ACCEPTED}', '{_REJECTED}') AS {_VERDICT}"]
     for field in table.stored_fields + rules.REJECTION:
         name = f"`{field.name}`"
         if field.name in (table.shard_key, table.partition_by):
@@ -75,10 +80,24 @@ def _spread(table: Table, rows: DataFrame, shards: int) -> DataFrame:
     if table.partition_by:
         return rows.hint("rebalance", table.partition_by)
     if table.sort_key:
+        # The hash lets a range end in the middle of a key that has very many rows.
         return rows.repartitionByRange(table.sort_key, F.xxhash64(*table.data_columns))
     return rows
 
 
+def _write_buckets(
+    table: Table, rows: DataFrame, levels: list[str], shards: int, folder: str
+) -> None:
+    # Spark writes buckets only through a table. It is external, so its files outlive it.
+    carrier = f"playmart_load_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").partitionBy(*levels).option("path", folder)
+    writer = writer.bucketBy(shards, table.shard_key).sortBy(table.sort_key or table.shard_key)
+    try:
+        writer.saveAsTable(carrier)
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {carrier}")
+
+
 def write_load(
     table: Table, table_folder: str, screened: DataFrame, shards: int, first_id: int
 ) -> str:
@@ -93,33 +112,30 @@ def write_load(
     if table.identity and table.identity not in screened.columns:
         rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
 
-    folders = [name for name in (_VERDICT, table.partition_by) if name]
-    if not table.shard_key:
-        if table.sort_key:
-            rows = rows.sortWithinPartitions(*folders, table.sort_key)
-        rows.write.partitionBy(*folders).parquet(folder)
-        return load_id
-
-    # Spark writes buckets only through a table. It is external, so its files outlive it.
-    carrier = f"playmart_load_{load_id}"
-    writer = rows.write.format("parquet").partitionBy(*folders).option("path", folder)
-    writer = writer.bucketBy(shards, table.shard_key).sortBy(table.sort_key or table.shard_key)
-    try:
-        writer.saveAsTable(carrier)
-    finally:
-        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {carrier}")
+    levels = [name for name in (_VERDICT, table.partition_by) if name]
+    if table.shard_key:
+        _write_buckets(table, rows, levels, shards, folder)
+    else:
+        ordered = rows.sortWithinPartitions(*levels, table.sort_key) if table.sort_key else rows
+        ordered.write.partitionBy(*levels).parquet(folder)
     return load_id
 
 
-def inspect_load(spark: SparkSession, table: Table, table_folder: str, load_id: str) -> list[Segment]:
-    """Describe a load from the files that were really written."""
+def inspect_load(
+    spark: SparkSession, table: Table, table_folder: str, load_id: str
+) -> tuple[list[Segment], list[Segment]]:
+    """The accepted and the rejected segments of a load, from the files that were really written."""
     partition = f"string(`{table.partition_by}`)" if table.partition_by else "string(NULL)"
     day = day_of(table) if table.time_key else "int(NULL)"
     identity = f"`{table.identity}`" if table.identity else "bigint(NULL)"
-    found = (
+    leaves = (
         spark.read.schema(f"{schema_of(table.fields)}, {_VERDICT} string")
         .parquet(_load_folder(table_folder, load_id))
-        .groupBy(_VERDICT, F.expr(f"if({_VERDICT} = '{ACCEPTED}', {partition}, NULL)"))
+        .groupBy(_VERDICT, F.expr(f"if({_VERDICT} = '{_ACCEPTED}', {partition}, NULL)"))
         .agg(*map(F.expr, ("count(*)", f"max({identity})", f"min({day})", f"max({day})")))
     )
-    return [Segment(load_id, *folder) for folder in found.collect()]
+    segments = [Segment(load_id, *leaf) for leaf in leaves.collect()]
+    return (
+        [segment for segment in segments if segment.verdict == _ACCEPTED],
+        [segment for segment in segments if segment.verdict == _REJECTED],
+    )

@@ -5,8 +5,6 @@ They are stored per load, in a form that can be merged, so a refresh reads only
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,10 @@ from playmart.warehouse.tables import Field, Table
 
 # A load is summarized in at most this many slices, so that no task merges all scan tasks' sketches.
 _SLICES = 256
+_WHOLE_NUMBER_TYPES = ("smallint", "int", "bigint", "decimal(9,0)")
 
 _FIELDS = (
-    Field("profiled_load"),
+    Field("profiled_load", required=True),
     Field("column_name"),
     Field("row_count", "bigint"),
     Field("null_count", "bigint"),
@@ -30,65 +29,55 @@ _FIELDS = (
 
 def statistics_table(table: Table) -> Table:
     """The table that holds the statistics of ``table``."""
-    return Table(f"{table.name}_statistics", _FIELDS)
+    return Table(f"{table.name}_statistics", _FIELDS, partition_by="profiled_load")
 
 
 def _measures(field: Field) -> str:
     value = f"`{field.name}`"
-    is_text = field.type == "string"
-    number = f"bigint({value if field.type.endswith(('int', ',0)')) else 'NULL'})"
-    size = f"bigint({f'octet_length({value})' if is_text else 'NULL'})"
+    number = value if field.type in _WHOLE_NUMBER_TYPES else "NULL"
+    size = f"octet_length({value})" if field.type == "string" else "NULL"
     return f"""named_struct(
         'column_name', '{field.name}',
         'row_count', count(*),
         'null_count', count(*) - count({value}),
-        'min_value', min({number}),
-        'max_value', max({number}),
-        'max_bytes', max({size}),
+        'min_value', min(bigint({number})),
+        'max_value', max(bigint({number})),
+        'max_bytes', max(bigint({size})),
         'distinct_sketch', hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value}))))"""
 
 
-def _profile(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+def _profile(table: Table, rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("slice", F.spark_partition_id() % _SLICES)
-        .groupBy("slice")
+        .groupBy("load_id", "slice")
         .agg(F.expr(f"array({', '.join(map(_measures, table.fields))}) AS measures"))
-        .selectExpr(f"'{load_id}' AS profiled_load", "inline(measures)")
+        .selectExpr("load_id AS profiled_load", "inline(measures)")
     )
 
 
-def _live_loads(warehouse: Warehouse, table: Table) -> set[str]:
-    return {segment.load_id for segment in warehouse.state(table).segments}
-
-
 def refresh_statistics(warehouse: Warehouse, table: Table) -> None:
-    """Profile those loads of ``table`` that have no statistics yet."""
+    """Profile the loads of ``table`` that have no statistics yet; forget those that are gone."""
     statistics = statistics_table(table)
     warehouse.create(statistics)
-    profiled = warehouse.read(statistics).select("profiled_load").distinct().collect()
-    pending = _live_loads(warehouse, table) - {load_id for (load_id,) in profiled}
-    profiles = [_profile(table, warehouse.read_load(table, load), load) for load in pending]
-    if profiles:
-        warehouse.append(statistics, reduce(DataFrame.unionByName, profiles))
+    loads = warehouse.state(table).load_ids
+    profiled = {segment.partition for segment in warehouse.state(statistics).segments}
+    if loads != profiled:
+        new_rows = warehouse.read(table, lambda new: new.load_id not in profiled, with_load_id=True)
+        profiles = _profile(table, new_rows)
+        warehouse.replace(statistics, profiles, lambda old: old.partition not in loads)
 
 
 def column_statistics(warehouse: Warehouse, table: Table) -> DataFrame:
-    """One row per declared column, from the stored statistics.
+    """One row per declared column, as of the last refresh.
 
     Counts, extremes of numeric columns and the longest text in bytes are exact;
     ``distinct_estimate`` has a standard error of about 2%.
     """
-    merged = (
-        warehouse.read(statistics_table(table))
-        .where(F.col("profiled_load").isin(list(_live_loads(warehouse, table))))
-        .unionByName(
-            warehouse.spark.range(1).select(F.explode(F.lit(table.columns)).alias("column_name")),
-            allowMissingColumns=True,
-        )
-    )
-    return merged.groupBy(F.lit(table.name).alias("table_name"), "column_name").agg(
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        F.expr("coalesce(sum(null_count), 0) AS null_count"),
+    names = warehouse.spark.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    slices = warehouse.read(statistics_table(table)).unionByName(names, allowMissingColumns=True)
+    return slices.groupBy(F.lit(table.name).alias("table_name"), "column_name").agg(
+        F.expr("zeroifnull(sum(row_count)) AS row_count"),
+        F.expr("zeroifnull(sum(null_count)) AS null_count"),
         F.expr("min(min_value) AS min_value"),
         F.expr("max(max_value) AS max_value"),
         F.expr("max(max_bytes) AS max_bytes"),

@@ -1,16 +1,15 @@
 """Validated, all-or-nothing writes to the warehouse's Parquet tables.
 
-Every change is written to a new folder, checked there, and published by one entry in the table's
-journal. Readers see published folders only, so a failed write leaves no trace in the table, and
-a DataFrame keeps showing the table as it was when it was read. No data file is ever deleted.
+Spark's own append to a Parquet table can stop half way and leave some of its files visible. So
+every change is written to a new folder, checked there, and published by one entry in the table's
+journal. Readers see published folders only: a failed write leaves no trace in the table, and a
+DataFrame keeps showing the table as it was when it was read. No data file is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,27 +18,12 @@ from playmart.warehouse import layout, rules
 from playmart.warehouse.catalog import Catalog
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import Segment
+from playmart.warehouse.state import Commit, Mark, SegmentFilter, TableState, row_count
 from playmart.warehouse.tables import Field, Table, schema_of
 
 DEFAULT_SHARDS = 16
 
 
-class Mark(NamedTuple):
-    """Names a write, so that it is skipped when repeated. A writer's sequence numbers must rise."""
-
-    writer: str
-    sequence: int = 0
-
-
-class Commit(NamedTuple):
-    """What one write did."""
-
-    load_id: str
-    stored_rows: int
-    rejected_rows: int
-    sequence: int | None = None
-
-
 class MissingTableError(LookupError):
     """The table has not been created, or has been dropped."""
 
@@ -53,50 +37,12 @@ class RejectedRowsError(ValueError):
         self.rejected = rejected
 
 
-@dataclass(frozen=True)
-class TableState:
-    """A table as its journal records it."""
-
-    columns: list[dict]
-    sort_key: str | None
-    distribution: str | None
-    shards: int
-    segments: list[Segment] = field(default_factory=list)
-    quarantine: list[Segment] = field(default_factory=list)
-    next_id: int = 0
-    last_commits: dict[str, Commit] = field(default_factory=dict)
-
-    @classmethod
-    def empty(cls, table: Table, shards: int) -> TableState:
-        recorded = ("name", "type", "required", "max_bytes")
-        columns = [{key: getattr(column, key) for key in recorded} for column in table.fields]
-        return cls(columns, table.sort_key, table.distribution, shards)
-
-    @classmethod
-    def from_entry(cls, entry: dict) -> TableState:
-        nested = {
-            "segments": [Segment(**segment) for segment in entry["segments"]],
-            "quarantine": [Segment(**segment) for segment in entry["quarantine"]],
-            "last_commits": {name: Commit(*last) for name, last in entry["last_commits"].items()},
-        }
-        return cls(**entry | nested)
-
-    @property
-    def stored_rows(self) -> int:
-        return _row_count(self.segments)
-
-    @property
-    def rejected_rows(self) -> int:
-        return _row_count(self.quarantine)
-
-    def commit_covering(self, mark: Mark | None) -> Commit | None:
-        """The last commit of the mark's writer, if the writer has reached the mark."""
-        last = self.last_commits.get(mark.writer) if mark else None
-        return last if last and last.sequence >= mark.sequence else None
+def _every_segment(segment: Segment) -> bool:
+    return True
 
 
-def _row_count(segments: Sequence[Segment]) -> int:
-    return sum(segment.rows for segment in segments)
+def _no_segment(segment: Segment) -> bool:
+    return False
 
 
 class Warehouse:
@@ -132,10 +78,10 @@ class Warehouse:
         """Create those of ``tables`` that are absent. The others keep their rows."""
         for table in tables:
             version, entry = self._journal(table).latest()
-            state = TableState.from_entry(entry) if entry else TableState.empty(table, self.shards)
             if entry is None:
-                self._journal(table).record(version, asdict(state))
-            self._show_in_catalog(table, state)
+                self._publish(table, version, TableState.empty(table, self.shards))
+            else:
+                self._show_in_catalog(table, TableState.from_entry(entry))
 
     def drop(self, *tables: Table) -> None:
         """Drop those of ``tables`` that are present, with their rejected rows."""
@@ -155,10 +101,13 @@ class Warehouse:
     def folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
-    def read(self, table: Table, only: Callable[[Segment], bool] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, only: SegmentFilter = _every_segment, *, with_load_id: bool = False
+    ) -> DataFrame:
         """The table's committed rows, or those of the segments that ``only`` picks."""
         segments = list(filter(only, self.state(table).segments))
-        return self._scan(table, segments, table.stored_fields)
+        load_id = (layout.LOAD_ID,) if with_load_id else ()
+        return self._scan(table, segments, table.stored_fields + load_id)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one write stored."""
@@ -166,7 +115,7 @@ class Warehouse:
 
     def read_days(self, table: Table, first_day: int, last_day: int) -> DataFrame:
         """The rows whose ``time_key`` lies in these days. Loads of other days are not opened."""
-        rows = self.read(table, lambda part: part.first_day <= last_day and part.last_day >= first_day)
+        rows = self.read(table, lambda segment: segment.overlaps(first_day, last_day))
         return rows.where(f"{layout.day_of(table)} BETWEEN {first_day} AND {last_day}")
 
     def rejected(self, table: Table) -> DataFrame:
@@ -181,56 +130,44 @@ class Warehouse:
         Rows that break a rule go to the quarantine; with ``strict`` they fail the write instead.
         If the identity column is left out, each row gets an id that the table has never used.
         """
-        return self._commit(table, rows, lambda old, new: True, strict, mark)
+        return self._commit(table, rows, _no_segment, strict, mark)
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
-        only: Callable[[Segment], bool] | None = None,
+        only: SegmentFilter = _every_segment,
         *,
         mark: Mark | None = None,
     ) -> Commit:
         """Put ``rows`` in place of the table, or of the segments ``only`` picks, in one commit."""
-        return self._commit(table, rows, lambda old, new: bool(only) and not only(old), False, mark)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> Commit:
-        """Replace the partitions for which ``rows`` holds anything, in one commit."""
-        return self._commit(table, rows, lambda old, new: old.partition not in new, False, None)
+        return self._commit(table, rows, only, False, mark)
 
     def _commit(
         self,
         table: Table,
         rows: DataFrame,
-        stays: Callable[[Segment, set[str | None]], bool],
+        replaces: SegmentFilter,
         strict: bool,
         mark: Mark | None,
     ) -> Commit:
         version, state = self._latest(table)
         if earlier := state.commit_covering(mark):
+            self._show_in_catalog(table, state)
             return earlier
 
         folder = self.folder(table)
         screened = rules.screen(table, rows)
         load_id = layout.write_load(table, folder, screened, state.shards, state.next_id)
-        written = layout.inspect_load(self.spark, table, folder, load_id)
-        good = [segment for segment in written if segment.verdict == layout.ACCEPTED]
-        bad = [segment for segment in written if segment.verdict == layout.REJECTED]
-        if strict and bad:
-            raise RejectedRowsError(table, _row_count(bad), self._scan_rejected(table, bad))
-
-        commit = Commit(load_id, _row_count(good), _row_count(bad), mark.sequence if mark else None)
-        partitions = {segment.partition for segment in good}
-        unused_ids = [segment.last_id + 1 for segment in good if segment.last_id is not None]
-        state = replace(
-            state,
-            segments=[old for old in state.segments if stays(old, partitions)] + good,
-            quarantine=state.quarantine + bad,
-            next_id=max([state.next_id, *unused_ids]),
-            last_commits=state.last_commits | ({mark.writer: commit} if mark else {}),
-        )
-        self._journal(table).record(version, asdict(state))
-        self._show_in_catalog(table, state)
+        accepted, rejected = layout.inspect_load(self.spark, table, folder, load_id)
+        if strict and rejected:
+            bad_rows = self._scan_rejected(table, rejected)
+            raise RejectedRowsError(table, row_count(rejected), bad_rows)
+
+        sequence = mark.sequence if mark else None
+        commit = Commit(load_id, row_count(accepted), row_count(rejected), sequence)
+        state = state.with_load(accepted, rejected, replaces).with_mark(mark, commit)
+        self._publish(table, version, state)
         return commit
 
     def _journal(self, table: Table) -> Journal:
@@ -242,10 +179,15 @@ class Warehouse:
             raise MissingTableError(f"there is no table {table.name} in {self.location}")
         return version, TableState.from_entry(entry)
 
+    def _publish(self, table: Table, after_version: int, state: TableState) -> None:
+        self._journal(table).record(after_version, state.to_entry())
+        self._show_in_catalog(table, state)
+
     def _show_in_catalog(self, table: Table, state: TableState) -> None:
         if self.catalog:
             self.catalog.create(table, self.folder(table), state.shards)
             self.catalog.show_only(table, self.folder(table), state.segments)
+            self.catalog.analyze(table)
 
     def _scan_rejected(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         return self._scan(table, segments, table.lineage + rules.REJECTION)

@@ -23,11 +23,15 @@ NAMED_AFTER_THEIR_SQL = [
     quality.star_integrity_check,
     quality.play_reconciliation,
     quality.distribution_key_skew,
+    quality.star_rejections,
+    quality.daily_volume_alerts,
+    quality.retried_plays,
     matching.unmatched_plays,
     matching.ambiguous_catalog_pairs,
     matching.song_match_normalized,
     matching.song_match_fuzzy,
     matching.song_match_by_duration,
+    matching.song_match_coverage,
     matching.artists_one_row_each,
     matching.artist_identity_groups,
     reports.songplays_wide,
@@ -39,6 +43,8 @@ NAMED_AFTER_THEIR_SQL = [
     reports.user_listening_profile,
     reports.active_listeners,
     reports.cohort_retention,
+    reports.shared_accounts,
+    reports.monthly_hours_by_plan,
     reports.user_level_history,
     reports.upgrade_funnel,
     reports.session_summary,
@@ -61,6 +67,7 @@ FIXED = {query: query.__name__ for query in NAMED_AFTER_THEIR_SQL} | {
     plans.build_star: "star_contents",
     plans.build_star_strict: "strict_build_outcomes",
     plans.full_refresh: "refreshed_contents",
+    plans.star_incremental_update: "updated_star_sizes",
     plans.users_upsert: "upserted_users",
     plans.songs_upsert: "upserted_songs",
     plans.daily_plays_refresh: "refreshed_daily_plays",
