@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,16 +9,19 @@ from pyspark.sql import SparkSession
 
 from playmart.warehouse.store import Warehouse
 from tests import samples
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        # Each task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
@@ -34,9 +38,10 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    """Snapshots by kind: realistic data, a small one full of awkward rows, and one without rows."""
+    """Snapshots by kind: two realistic ones, one full of awkward rows, and one without rows."""
     return {
         "realistic": str(data_dir / "sf0.01"),
+        "large": str(data_dir / "sf0.1"),
         "awkward": samples.write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),
         "empty": samples.write_snapshot(tmp_path_factory.mktemp("empty")),
     }
@@ -44,9 +49,19 @@ def folders(data_dir, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(params=["realistic", "awkward", "empty"])
 def folder(request, folders) -> str:
+    """Each kind of snapshot. The awkward one also takes the plans that very large tables get."""
+    if request.param == "awkward":
+        request.getfixturevalue("large_tables")
     return folders[request.param]
 
 
+@pytest.fixture
+def large_tables(spark) -> Iterator[None]:
+    """Makes Spark and the jobs treat every table as too large to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), shards=4)

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.config import Sources
+from playmart.sources.files import Source
 from playmart.warehouse.tables import SOURCE_LINE, STAGING_EVENTS, STAGING_SONGS, Field
 
 MONDAY_MS = 1_735_516_800_000  # 2024-12-30, which lies in week 1 of 2025
@@ -41,8 +43,8 @@ def _table(rows: Iterable[dict], fields: Iterable[Field]) -> pa.Table:
 
 def event(**values) -> dict:
     """A play of the song that ``song()`` describes, unless ``values`` say otherwise."""
-    usual = {"artist": "Ann", "song": "Blue", "page": "NextSong", "level": "free", "length": "200.0"}
-    return usual | {"userid": 1, "sessionid": 1, "ts": MONDAY_MS, "status": 200} | values
+    played = {"artist": "Ann", "song": "Blue", "length": "200.0", "page": "NextSong", "status": 200}
+    return played | {"userid": 1, "level": "free", "sessionid": 1, "ts": MONDAY_MS} | values
 
 
 def song(**values) -> dict:
@@ -81,20 +83,34 @@ def songs_frame(spark: SparkSession, songs: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_table(songs, STAGING_SONGS.fields))
 
 
+def _as_bytes(lines: list) -> list[bytes]:
+    return [line.encode() if isinstance(line, str) else line for line in lines]
+
+
 def lines_frame(spark: SparkSession, lines: list, file_path: str = "f.json") -> DataFrame:
-    raw = [line.encode() if isinstance(line, str) else line for line in lines]
     fields = (*SOURCE_LINE, Field("raw_line", "binary"))
-    return spark.createDataFrame(_table(lines_of({file_path: raw}), fields))
+    return spark.createDataFrame(_table(lines_of({file_path: _as_bytes(lines)}), fields))
+
+
+def write_events(path: Path, events: Iterable[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_events_table(events), path)
 
 
 def write_files(folder: Path, files: dict[str, list]) -> str:
     for path, lines in files.items():
-        raw = [line.encode() if isinstance(line, str) else line for line in lines]
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(b"".join(line + b"\n" for line in raw))
+        (folder / path).write_bytes(b"".join(line + b"\n" for line in _as_bytes(lines)))
     return str(folder)
 
 
+def write_sources(folder: Path, log: list, songs: list) -> Sources:
+    """A delivery of one log file and one catalogue file, with its descriptor."""
+    descriptor = json.dumps({"jsonpaths": LOG_PATHS})
+    write_files(folder, {"log/1.json": log, "songs/1.json": songs, "paths.json": [descriptor]})
+    return Sources(Source(str(folder), "log"), Source(str(folder), "songs"), f"{folder}/paths.json")
+
+
 def write_snapshot(folder: Path, events=(), songs=(), log_lines=(), song_lines=()) -> str:
     paths = [{"column_no": number, "json_path": path} for number, path in enumerate(LOG_PATHS, 1)]
     tables = {
@@ -111,6 +127,7 @@ def write_snapshot(folder: Path, events=(), songs=(), log_lines=(), song_lines=(
 
 _ARTISTS = ["Ann", "Ann", "Ann", "Bö", "Bö", "ANN ", "Cy\tDee", "cy dee", "😀", "～", "", None]
 _TITLES = ["Blue", "Blue", "Blue", "Blüe", "blue", "Bleu", "B", "Red Sky", " red  sky", "", None]
+_PAGES = ["NextSong"] * 9 + ["Upgrade", "ConfirmUpgrade", "Home", "nextsong", None]
 _COORDINATES = [None, None, "35.5", "35.50", "35.49", "-0.5", " 1e1 ", "91", "", "12,5", "1e10"]
 
 
@@ -120,7 +137,7 @@ def _awkward_event(pick: random.Random) -> dict:
     return event(
         artist=pick.choice(_ARTISTS + ["Unlisted"]),
         song=pick.choice(_TITLES + ["BLUE", "Red Skyyy", "Green"]),
-        page=pick.choice(["NextSong"] * 9 + ["Upgrade", "ConfirmUpgrade", "Home", "nextsong", None]),
+        page=pick.choice(_PAGES),
         level=pick.choice(["free", "free", "paid", "paid", "", None]),
         length=pick.choice(["200.0", "200.5", "200.0001", "90000", "0.0", "-1.0", "NaN", "", None]),
         userid=pick.choice([1, 1, 1, 9, 10, -5, 2**40, None]),

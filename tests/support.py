@@ -5,18 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from playmart.session import small_frame
 from playmart.sql_specs import sql_spec
+from playmart.warehouse import layout
+from playmart.warehouse.tables import Table
 
 _TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "log_paths")
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as database:
@@ -67,10 +73,26 @@ def assert_valid_ids(frame: DataFrame, column: str) -> None:
     assert len(set(ids)) == len(ids) and min(ids, default=0) >= 0
 
 
-def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [[] for _ in fields]
-    return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
+def evaluate(spark: SparkSession, expression: Column, inputs: list, sql_type="string") -> list:
+    """The value of ``expression`` for each of the ``inputs``, which it knows as ``x``."""
+    rows = small_frame(spark, enumerate(inputs), f"position bigint, x {sql_type}")
+    # The shuffle keeps Spark from folding the expression, so the generated code is what runs.
+    results = rows.repartition(2).select("position", expression).collect()
+    return [value for _, value in sorted(results, key=lambda row: row.position)]
+
+
+@contextmanager
+def stopping_before_commit(table: Table) -> Iterator[None]:
+    """Makes each write to ``table`` raise ``Stopped`` once its files are on storage."""
+    inspect_load = layout.inspect_load
+
+    def stop_or_inspect(spark, written_table, *arguments):
+        if written_table == table:
+            raise Stopped(table.name)
+        return inspect_load(spark, written_table, *arguments)
+
+    with mock.patch.object(layout, "inspect_load", stop_or_inspect):
+        yield
 
 
 def final_plan(frame: DataFrame) -> str:
