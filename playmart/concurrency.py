@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run all ``jobs`` to their end and return their results in order, or raise the first error.
 
-    The jobs inherit the caller's job group, tags and scheduler pool.
+    The jobs inherit the caller's job group, tags, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]

@@ -61,13 +61,14 @@ def append_unseen(
     """
     key = key or table.data_columns
     state = warehouse.state(table)
-    if state.stored_rows and not state.commit_covering(mark):
-        stored = warehouse.read(table)
+    if not state.stored_rows or state.commit_covering(mark):
+        return warehouse.append(table, rows, mark=mark)
+    stored = warehouse.read(table)
+    with scratch.scope(warehouse.spark):
         if not fits_broadcast(stored):
             rows = scratch.materialize(rows)
             stored = _stored_near(warehouse, table, rows, key)
-        rows = absent_from(rows, stored, key)
-    return warehouse.append(table, rows, mark=mark)
+        return warehouse.append(table, absent_from(rows, stored, key), mark=mark)
 
 
 def merge_facts(

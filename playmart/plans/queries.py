@@ -123,14 +123,16 @@ def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered log files; return the staged events with their source lines."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)
-    staging.load_events(warehouse, _read_as_files(snapshot.log_lines), snapshot.log_paths)
+    with scratch.scope(spark):
+        staging.load_events(warehouse, _read_as_files(snapshot.log_lines), snapshot.log_paths)
     return warehouse.read(STAGING_EVENTS).select("file_path", "line_no", *STAGING_EVENTS.columns)
 
 
 def load_staging_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered catalogue files; return the staged records with their source lines."""
     warehouse = Warehouse.temporary(spark, STAGING_SONGS)
-    staging.load_songs(warehouse, _read_as_files(Snapshot(spark, folder).song_lines))
+    with scratch.scope(spark):
+        staging.load_songs(warehouse, _read_as_files(Snapshot(spark, folder).song_lines))
     return warehouse.read(STAGING_SONGS).select("file_path", "line_no", *STAGING_SONGS.columns)
 
 
@@ -138,8 +140,9 @@ def load_log_files_atomically(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivered log file whole or not at all; return the ledger of files."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)
-    lines = _read_as_files(snapshot.log_lines)
-    return staging.load_whole_log_files(warehouse, lines, snapshot.log_paths, statistics=False)
+    with scratch.scope(spark):
+        lines = _read_as_files(snapshot.log_lines)
+        return staging.load_whole_log_files(warehouse, lines, snapshot.log_paths, statistics=False)
 
 
 def staging_column_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,10 +219,11 @@ def build_star_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Reset, load the delivered files and build the star; report what all seven tables hold."""
-    sources = restore_sources(Snapshot(spark, folder))
-    config = Config(scratch.new_folder(spark, "warehouse"), sources=sources)
-    warehouse = config.open(spark)
-    refresh.refresh(warehouse, config.sources)
+    location = scratch.new_folder(spark, "warehouse")
+    with scratch.scope(spark):
+        config = Config(location, sources=restore_sources(Snapshot(spark, folder)))
+        warehouse = config.open(spark)
+        refresh.refresh(warehouse, config.require_sources())
     return builds.describe_contents(warehouse, ALL_TABLES)
 
 

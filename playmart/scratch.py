@@ -37,9 +37,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that this thread takes in the ``with`` block when the block ends.
+    """Free the scratch space that the ``with`` block takes as soon as the block ends.
 
-    A job that runs for weeks, such as a stream, wraps each unit of work in one.
+    What is to last must be written elsewhere, such as to a warehouse that was opened before.
     """
     with filesystem.short_lived_folder(spark, _shared_root(spark), "scope") as folder:
         outer = _scope_folder.set(folder)

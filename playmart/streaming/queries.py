@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import scratch
 from playmart.plans.upserts import CURRENT_USERS
 from playmart.sources.files import Source
 from playmart.sources.snapshot import Snapshot
@@ -19,8 +20,9 @@ from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
 
 def _replayed(snapshot: Snapshot, job: Callable[[Warehouse, DataFrame], StreamJob]) -> Warehouse:
     warehouse = Warehouse.temporary(snapshot.spark)
-    replay = Replay.of_events(snapshot.events)
-    replay.run(job(warehouse, event_stream(snapshot.spark, replay.inbox)))
+    with scratch.scope(snapshot.spark):
+        replay = Replay.of_events(snapshot.events)
+        replay.run(job(warehouse, event_stream(snapshot.spark, replay.inbox)))
     return warehouse
 
 
@@ -28,9 +30,11 @@ def stream_load_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the log files as they arrive, each line exactly once."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.temporary(spark)
-    replay = Replay.of_lines(snapshot.log_lines)
-    inbox = Source(replay.inbox)
-    replay.run(jobs.load_log_files(warehouse, line_stream(spark, inbox), inbox, snapshot.log_paths))
+    with scratch.scope(spark):
+        replay = Replay.of_lines(snapshot.log_lines)
+        inbox = Source(replay.inbox)
+        lines = line_stream(spark, inbox)
+        replay.run(jobs.load_log_files(warehouse, lines, inbox, snapshot.log_paths))
     return warehouse.read(STAGING_EVENTS).select("file_path", "line_no", *STAGING_EVENTS.columns)
 
 

@@ -33,7 +33,7 @@ class Replay:
         """All staged events as Parquet files, in waves of even size."""
         replay = cls(events.sparkSession, waves)
         wave = F.pmod(F.xxhash64("staging_events_id"), F.lit(waves))
-        in_waves = use_all_cores(events, "sessionid", "ts").withColumn("wave", wave)
+        in_waves = use_all_cores(events, "staging_events_id").withColumn("wave", wave)
         in_waves.write.partitionBy("wave").parquet(replay.waiting)
         return replay
 
