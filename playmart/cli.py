@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playmart import commands
 from playmart.config import Config, ConfigError
+from playmart.plans.refresh import NothingToResumeError
 from playmart.report_index import REPORTS
+from playmart.session import start_session
+from playmart.warehouse.catalog import ForeignTableError
+from playmart.warehouse.journal import ConcurrentCommitError
 from playmart.warehouse.store import MissingTableError, RejectedRowsError
 
 _ROWS_SHOWN = 40
 
+# What the user can put right. These get a message instead of a traceback.
+_EXPECTED_ERRORS = (
+    commands.BuildFailedError,
+    ConcurrentCommitError,
+    ConfigError,
+    FileNotFoundError,
+    ForeignTableError,
+    MissingTableError,
+    NothingToResumeError,
+    RejectedRowsError,
+)
+
 _SWITCHES = {
     "strict": "fail a table's write on its first bad row, instead of quarantining the row",
     "keep-going": "with --strict, try the remaining tables after a failure",
@@ -49,8 +66,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--checkpoint", required=True, help="the job's own shared folder")
     stream.add_argument("--every", help="keep running, with a batch each interval: '1 minute'")
+    add(commands.summarize)
+    add(commands.verify, "true-weekday")
     add(commands.dedup)
     add(commands.compact)
+    add(commands.unused)
     add(commands.status)
     add(commands.statistics)
     add(commands.rejected).add_argument("table", choices=commands.TABLES)
@@ -70,11 +90,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if it was refused or a write failed."""
     options = vars(_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         config = Config.from_toml(options.pop("config"))
-        spark = SparkSession.builder.appName("playmart").getOrCreate()
+        spark = start_session(config.spark_settings)
         _deliver(command(config.open(spark), config, **options), output)
-    except (ConfigError, MissingTableError, RejectedRowsError, commands.BuildFailedError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from playmart.concurrency import run_together
 from playmart.config import Config, ConfigError
-from playmart.plans import builds, incremental, staging
+from playmart.plans import builds, incremental, staging, summaries
 from playmart.plans import refresh as full_refresh
-from playmart.plans.upserts import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
-from playmart.quality import deliveries
+from playmart.quality import deliveries, star_checks
 from playmart.report_index import run_report
 from playmart.session import small_frame
 from playmart.sources import files
@@ -18,7 +18,7 @@ from playmart.sources.descriptor import read_descriptor
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.runner import StreamJob, event_stream, line_stream
 from playmart.warehouse import maintenance
-from playmart.warehouse.statistics import column_statistics, refresh_statistics
+from playmart.warehouse.statistics import column_statistics, refresh_statistics, statistics_table
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import ALL_TABLES, STAGING_SONGS, STAGING_TABLES, Table
 
@@ -28,9 +28,7 @@ TABLES = {
         *ALL_TABLES,
         staging.LOG_FILES,
         deliveries.LOAD_ERRORS,
-        CURRENT_USERS,
-        CURRENT_SONGS,
-        DAILY_PLAYS,
+        *summaries.SUMMARY_TABLES,
         traffic.HOURLY_TRAFFIC,
         traffic.COUNTED_EVENTS,
         spells.LISTENING_SPELLS,
@@ -132,12 +130,25 @@ def refresh(
 
 
 def update(warehouse: Warehouse, config: Config, number: int, true_weekday: bool) -> DataFrame:
-    """Stage the delivery with this number and add only what is new to the star."""
+    """Stage the delivery with this number and add only what is new to star and summaries."""
     (log_lines, paths), song_lines = _log(warehouse, config), _song_lines(warehouse, config)
     incremental.apply_delivery(warehouse, number, log_lines, song_lines, paths, true_weekday)
     return status(warehouse, config)
 
 
+def summarize(warehouse: Warehouse, config: Config) -> DataFrame:
+    """Build the current users and songs and the daily summaries, for updates to maintain."""
+    store = partial(summaries.store_summary, warehouse, builds.staged_star(warehouse))
+    run_together(warehouse.spark, *(partial(store, table) for table in summaries.SUMMARY_TABLES))
+    return status(warehouse, config)
+
+
+def verify(warehouse: Warehouse, config: Config, true_weekday: bool) -> DataFrame:
+    """Count the rows by which the stored star differs from a rebuild. Nothing is changed."""
+    rebuilt = builds.staged_star(warehouse, true_weekday)
+    return star_checks.differences_from_rebuild(warehouse, rebuilt)
+
+
 def _stream_job(warehouse: Warehouse, config: Config, job: str) -> StreamJob:
     spark = warehouse.spark
     if job == "log-files":
@@ -178,6 +189,17 @@ def compact(warehouse: Warehouse, config: Config) -> DataFrame:
     return status(warehouse, config)
 
 
+def unused(warehouse: Warehouse, config: Config) -> DataFrame:
+    """List the folders of dropped, replaced and unfinished loads. Nothing is removed."""
+    tables = (*TABLES.values(), *map(statistics_table, STAGING_TABLES))
+    folders = [
+        (table.name, folder)
+        for table in tables
+        for folder in maintenance.unused_folders(warehouse, table)
+    ]
+    return small_frame(warehouse.spark, folders, "table_name string, folder string")
+
+
 def statistics(warehouse: Warehouse, config: Config) -> DataFrame:
     """Bring the column statistics of the staging tables up to date and show them."""
     for table in STAGING_TABLES:

@@ -31,11 +31,17 @@ def depth(spark: SparkSession, path: str) -> int:
     return files.makeQualified(hadoop_path).depth()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Name of the alphabetically last path that matches ``pattern``, if there is one."""
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``."""
     files, hadoop_path = _resolve(spark, pattern)
-    matches = files.globStatus(hadoop_path)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return bool(files.globStatus(hadoop_path))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``; none if it is absent."""
+    files, hadoop_path = _resolve(spark, folder)
+    entries = files.listStatus(hadoop_path) if files.exists(hadoop_path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

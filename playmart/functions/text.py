@@ -64,8 +64,3 @@ def bare_words(text: Column) -> Column:
     lowered = _lower(_normalized(text, "decompose", compatibility=True))
     unaccented = F.regexp_replace(lowered, r"\p{InCombiningDiacriticalMarks}+", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
-
-
-def fingerprint(text: Column) -> Column:
-    """The 32 bytes of SHA-256, to shuffle or store in place of a long value."""
-    return F.unhex(F.sha2(text, 256))

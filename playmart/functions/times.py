@@ -31,6 +31,11 @@ def from_epoch_seconds(seconds: str) -> Column:
     )
 
 
+def epoch_seconds(time: str) -> Column:
+    """Whole seconds from the epoch to the zone-free timestamp ``time``."""
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+
+
 def whole_second(ts: str) -> Column:
     """``ts`` as a timestamp, with the milliseconds cut toward zero."""
     return from_epoch_seconds(f"({ts}) div 1000")
@@ -51,6 +56,11 @@ def week_start(date: Column) -> Column:
     return F.trunc(date.cast("date"), "week")
 
 
+def month_start(date: Column) -> Column:
+    """First day of the month of ``date``."""
+    return F.trunc(date.cast("date"), "month")
+
+
 def day_of_week(time: Column | str) -> Column:
     """Day of the week, from 0 for Sunday to 6 for Saturday."""
     return F.dayofweek(time) - 1

@@ -27,7 +27,8 @@ def with_listing(spellings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def unlisted_spellings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The played spellings that the catalogue does not have."""
-    return played_spellings(events).join(_listed_spellings(catalogue), SPELLING, "left_anti")
+    # Spark would move an anti join below the count, and send all plays of a hit to one task.
+    return with_listing(played_spellings(events), catalogue).where("NOT listed").drop("listed")
 
 
 def lost_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import artists, gaps, recordings, songs
+from playmart.plans.star import Star
 from playmart.sources.snapshot import Snapshot
 
 
@@ -38,6 +39,12 @@ def song_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return songs.match_coverage(*_staged(spark, folder))
 
 
+def recovered_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that the star lacks only because their plays are misspelt."""
+    star = Star.of(Snapshot(spark, folder))
+    return songs.recovered_facts(star.events, star.catalogue, star.facts)
+
+
 def song_match_by_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one song for each matching play, chosen by its length."""
     return songs.match_by_duration(*_staged(spark, folder))

@@ -11,10 +11,12 @@ from playmart import scratch
 from playmart.functions.numbers import length_seconds
 from playmart.functions.text import normal_form
 from playmart.matching.gaps import played_spellings, unlisted_spellings, with_listing
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import absent_from, skew_join
 from playmart.operators.ranking import least_per_group
 from playmart.operators.typos import within_two_edits
-from playmart.plans.star import SPELLING, as_logged, play_events
+from playmart.plans.star import SPELLING, as_logged, play_events, songplay_candidates
+from playmart.warehouse import rules
+from playmart.warehouse.tables import SONGPLAYS
 
 _NORMAL = ["normal_artist", "normal_song"]
 _NAMED = "artist IS NOT NULL AND song IS NOT NULL"
@@ -86,6 +88,25 @@ def match_coverage(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _aliases(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A catalogue of the misspellings: one song for each, by normal form or else despite a typo."""
+    unlisted = scratch.materialize(unlisted_spellings(events, catalogue))
+    found = (
+        match(unlisted, catalogue).selectExpr(*SPELLING, f"{rank} AS rank", "song_id")
+        for rank, match in enumerate((_by_normal_form, _by_closest_title))
+    )
+    chosen = least_per_group(reduce(DataFrame.union, found), SPELLING, ["rank", "song_id"])
+    artists = catalogue.groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
+    return skew_join(chosen, artists, ["song_id"])
+
+
+def recovered_facts(events: DataFrame, catalogue: DataFrame, facts: DataFrame) -> DataFrame:
+    """The further facts that misspelt plays would give if the looser matches were trusted."""
+    aliases = scratch.materialize(_aliases(events, catalogue))
+    found = scratch.materialize(rules.accepted(SONGPLAYS, songplay_candidates(events, aliases)))
+    return absent_from(found, facts, SONGPLAYS.data_columns)
+
+
 def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     """For each asked ``(artist, song, second)``, the best record ``below`` or at it and ``above``.
 

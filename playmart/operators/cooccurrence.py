@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.sets import set_fingerprint
+from playmart.functions.digests import set_digest
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import in_both_directions, tiled_pairs
 from playmart.operators.ranking import top_per_group
@@ -42,7 +42,7 @@ def _class_overlaps(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _with_large_baskets(counts: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Add the large baskets of ``members`` to ``counts``, and the pairs they alone could rank."""
     classes = scratch.materialize(
-        members.groupBy("item").agg(set_fingerprint("basket").alias("class"))
+        members.groupBy("item").agg(set_digest("basket").alias("class"))
     )
     overlaps = scratch.materialize(_class_overlaps(members, classes))
     firsts, seconds = (classes.toDF(side, f"{side}_class") for side in ("first", "second"))

@@ -18,6 +18,19 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], block_ms: int) -> DataFrame
     return rows.withColumn("_block", period_number("ts", block_ms)).repartition(*keys, "_block")
 
 
+def _with_link(
+    blocked: DataFrame, links: DataFrame, keys: Sequence[str], within_block: Column, name: str
+) -> DataFrame:
+    """Add ``name``: what the row finds ``within_block`` or else its block's ``_linked`` value."""
+    # The rows are already partitioned and sorted for this join, so a broadcast would gain nothing.
+    return (
+        blocked.withColumn("_within", within_block)
+        .join(links.where("_linked IS NOT NULL").hint("merge"), [*keys, "_block"], "left")
+        .withColumn(name, F.coalesce("_within", "_linked"))
+        .drop("_block", "_within", "_linked")
+    )
+
+
 def _with_successor(
     blocked: DataFrame, keys: Sequence[str], value: Column, within_block: Column, name: str
 ) -> DataFrame:
@@ -27,15 +40,8 @@ def _with_successor(
         blocked.groupBy(*keys, "_block")
         .agg(F.min(value).alias("_least"))
         .select(*keys, "_block", next_block.alias("_linked"))
-        .where("_linked IS NOT NULL")
-    )
-    # The rows are already partitioned and sorted for this join, so a broadcast would gain nothing.
-    return (
-        blocked.withColumn("_within", within_block)
-        .join(links.hint("merge"), [*keys, "_block"], "left")
-        .withColumn(name, F.coalesce("_within", "_linked"))
-        .drop("_block", "_within", "_linked")
     )
+    return _with_link(blocked, links, keys, within_block, name)
 
 
 def with_next_row(
@@ -54,6 +60,31 @@ def with_next_instant(rows: DataFrame, keys: Sequence[str], block_ms: int = HOUR
     return _with_successor(_in_blocks(rows, keys, block_ms), keys, F.col("ts"), later, "next_ts")
 
 
+def as_of_join(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], block_ms: int = HOUR_MS
+) -> DataFrame:
+    """Add ``change``: the key's latest row of ``changes`` at or before the row's ``ts``, or null.
+
+    Of changes at one time the greatest counts. A row is never paired with all changes of its key:
+    both inputs go into one timeline, along which the latest change is carried forward. They are
+    read twice.
+    """
+    values = [name for name in changes.columns if name not in (*keys, "ts")]
+    marks = changes.select(*keys, "ts", F.struct("ts", *values).alias("_change"))
+    timeline = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), keys, block_ms)
+
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    before_block = F.max("_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    links = (
+        timeline.groupBy(*keys, "_block")
+        .agg(F.max("_change").alias("_last"))
+        .select(*keys, "_block", before_block.alias("_linked"))
+    )
+    within_block = F.max("_change").over(Window.partitionBy(*keys, "_block").orderBy("ts"))
+    joined = _with_link(timeline, links, keys, within_block, "change")
+    return joined.where("_change IS NULL").select(*rows.columns, "change")
+
+
 def periods_of_equal_value(
     rows: DataFrame, keys: Sequence[str], value: str, block_ms: int = HOUR_MS
 ) -> DataFrame:

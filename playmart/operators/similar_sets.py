@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.sets import set_fingerprint
+from playmart.functions.digests import set_digest
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import tiled_pairs
 
@@ -75,7 +75,7 @@ def similar_sets(
     members = scratch.materialize(members)
     sets = (
         members.groupBy("owner")
-        .agg(F.expr("count(*) AS size"), set_fingerprint("element").alias("content"))
+        .agg(F.expr("count(*) AS size"), set_digest("element").alias("content"))
         .where(f"size >= {min_size}")
     )
     delegates = sets.groupBy("content").agg(F.expr("min(owner) AS delegate"))

@@ -8,11 +8,13 @@ texts share a third, the rest of them is again at most two edits apart, and is d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.concurrency import run_together
 from playmart.operators.joins import skew_join, splittable_join
 
 MAX_EDITS = 2
@@ -51,31 +53,37 @@ def _divided(rows: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
     )
 
 
+def _paired(probes: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Size estimates overlook that rows have been multiplied, so a broadcast is ruled out.
+    entries = index.drop("_rest").hint("merge")
+    return splittable_join(probes.drop("_rest"), entries, ["_bucket", *keys]).drop("_bucket")
+
+
+def _set_apart(rows: DataFrame, buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` outside and inside ``buckets``, from one pass over them."""
+    marked = skew_join(rows, buckets.withColumn("_inside", F.lit(True)), ["_bucket"], "left")
+    stored = scratch.materialize(marked)
+    return stored.where("_inside IS NULL").drop("_inside"), stored.where("_inside").drop("_inside")
+
+
 def _bucket_mates(
     probes: DataFrame, index: DataFrame, keys: Sequence[str], small_bucket: int
 ) -> DataFrame:
     """Pair the rows that share a bucket, once no bucket of the index is crowded."""
-
-    def paired(entries: DataFrame) -> DataFrame:
-        # Size estimates overlook that rows have been multiplied, so a broadcast is ruled out.
-        entries = entries.drop("_rest").hint("merge")
-        return splittable_join(probes.drop("_rest"), entries, ["_bucket", *keys]).drop("_bucket")
-
-    crowded = (
+    crowded = scratch.materialize(
         index.groupBy("_bucket")
         .agg(F.expr("count(*) AS size"), F.expr("max(length(_rest)) AS longest"))
         .where(f"size > {small_bucket} AND longest > {MAX_EDITS}")
         .select("_bucket")
     )
     if crowded.isEmpty():
-        return paired(index)
-    crowded = scratch.materialize(crowded)
-    finer_probes, finer_index = (
-        _divided(scratch.materialize(skew_join(rows, crowded, ["_bucket"], "left_semi")), shifts)
-        for rows, shifts in ((probes, _POSSIBLE_SHIFTS), (index, _UNSHIFTED))
+        return _paired(probes, index, keys)
+    (settled_probes, crowded_probes), (settled_index, crowded_index) = run_together(
+        index.sparkSession, *(partial(_set_apart, rows, crowded) for rows in (probes, index))
     )
-    settled = paired(skew_join(index, crowded, ["_bucket"], "left_anti"))
-    return settled.unionByName(_bucket_mates(finer_probes, finer_index, keys, small_bucket))
+    finer = _divided(crowded_probes, _POSSIBLE_SHIFTS), _divided(crowded_index, _UNSHIFTED)
+    settled = _paired(settled_probes, settled_index, keys)
+    return settled.unionByName(_bucket_mates(*finer, keys, small_bucket))
 
 
 def within_two_edits(
@@ -89,8 +97,8 @@ def within_two_edits(
     """Join rows with equal ``keys`` whose texts are at most two edits apart, adding ``distance``.
 
     An edit inserts, deletes or replaces one code point. No such pair is missed, but a pair appears
-    once for each bucket it shares, so the caller aggregates or removes repeats. Both inputs are
-    read more than once. A bucket of at most ``small_bucket`` known texts is not divided further.
+    once for each bucket it shares, so the caller aggregates or removes repeats. ``known`` is read
+    twice. A bucket of at most ``small_bucket`` known texts is not divided further.
     """
     probes, index = (
         rows.withColumns({"_bucket": F.xxhash64(*keys), "_rest": F.col(text)})

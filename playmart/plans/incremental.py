@@ -16,6 +16,7 @@ from playmart.operators.joins import absent_from, possible_matches, skew_join
 from playmart.operators.sizing import fits_broadcast
 from playmart.plans.staging import load_delivery
 from playmart.plans.star import SPELLING, Star, as_logged, songplay_candidates
+from playmart.plans.summaries import update_summaries
 from playmart.warehouse.layout import day_of
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.store import Warehouse
@@ -114,7 +115,8 @@ def extend_star(
         new = absent_from(delivered.candidates(table), known.candidates(table), ARTISTS.columns)
         return warehouse.append(table, new, mark=mark)
 
-    commits = run_together(warehouse.spark, *(partial(extend, table) for table in STAR_TABLES))
+    with scratch.scope(warehouse.spark):
+        commits = run_together(warehouse.spark, *(partial(extend, table) for table in STAR_TABLES))
     return dict(zip(STAR_TABLES, commits))
 
 
@@ -126,7 +128,7 @@ def apply_delivery(
     log_paths: Sequence[str],
     true_weekday: bool = False,
 ) -> dict[Table, Commit]:
-    """Stage a delivery and bring all five star tables up to date with it.
+    """Stage a delivery and bring all five star tables, and any summaries, up to date with it.
 
     Deliveries are applied in the order of their ``number``. Run again with the same number, after
     a stop or by mistake, the job skips the tables that have taken the delivery.
@@ -142,4 +144,6 @@ def apply_delivery(
 
     known = Star(earlier(STAGING_EVENTS), earlier(STAGING_SONGS), true_weekday)
     delivered = Star(arrived(STAGING_EVENTS), arrived(STAGING_SONGS), true_weekday)
-    return staged | extend_star(warehouse, known, delivered, mark)
+    extended = extend_star(warehouse, known, delivered, mark)
+    update_summaries(warehouse, known, delivered)
+    return staged | extended

@@ -11,8 +11,7 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.config import Config, Sources
 from playmart.operators.ranking import number_in_order
-from playmart.plans import builds, incremental, refresh, staging, upserts
-from playmart.plans.plays import play_rows
+from playmart.plans import builds, incremental, refresh, staging, summaries, upserts
 from playmart.plans.star import Star
 from playmart.session import small_frame
 from playmart.sources import files, records
@@ -62,7 +61,7 @@ def _copy_staging(snapshot: Snapshot, warehouse: Warehouse, statistics: bool) ->
     )
 
 
-def _build_and_stage(snapshot: Snapshot, *tables: Table) -> Warehouse:
+def build_and_stage(snapshot: Snapshot, *tables: Table) -> Warehouse:
     """A warehouse with star ``tables`` from the staged data, and with the delivery in staging."""
     warehouse = Warehouse.temporary(snapshot.spark, *tables, *STAGING_TABLES)
     delivery = (snapshot.log_lines, snapshot.song_lines, snapshot.log_paths)
@@ -252,10 +251,10 @@ def songplays_dense_ids(spark: SparkSession, folder: str) -> DataFrame:
 def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery and merge it into the stored facts; tell existing from inserted ones."""
     snapshot = Snapshot(spark, folder)
-    warehouse = _build_and_stage(snapshot, SONGPLAYS)
-    new_songs = warehouse.read(STAGING_SONGS).select(*STAGING_SONGS.columns)
-    catalogue = snapshot.catalogue.unionByName(new_songs)
-    merged = incremental.merge_facts(warehouse, warehouse.read(STAGING_EVENTS), catalogue)
+    warehouse = build_and_stage(snapshot, SONGPLAYS)
+    delivered = builds.staged_star(warehouse)
+    catalogue = Star.of(snapshot).including(delivered).catalogue
+    merged = incremental.merge_facts(warehouse, delivered.events, catalogue)
     return _flagged(warehouse, SONGPLAYS, merged).selectExpr(
         *SONGPLAYS.columns, "if(is_new, 'inserted', 'existing') AS origin"
     )
@@ -274,7 +273,7 @@ def late_song_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def star_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the whole stored star up to date with the delivery; count each table's new rows."""
     snapshot = Snapshot(spark, folder)
-    warehouse = _build_and_stage(snapshot, *STAR_TABLES)
+    warehouse = build_and_stage(snapshot, *STAR_TABLES)
     delivered = builds.staged_star(warehouse)
     commits = incremental.extend_star(warehouse, Star.of(snapshot), delivered, Mark("delivery", 1))
     return small_frame(
@@ -290,9 +289,8 @@ def star_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store each user's current state, apply the delivered log, and tell what became of each."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, upserts.CURRENT_USERS)
-    known = upserts.latest_states(upserts.user_states(snapshot.events))
-    warehouse.append(upserts.CURRENT_USERS, known)
+    warehouse = Warehouse.temporary(spark)
+    summaries.store_summary(warehouse, Star.of(snapshot), upserts.CURRENT_USERS)
     delivered = records.delivered_events(snapshot.log_lines, snapshot.log_paths)
     return upserts.upsert_users(warehouse, delivered)
 
@@ -300,11 +298,10 @@ def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per song, apply the delivered catalogue, and tell what became of each."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, upserts.CURRENT_SONGS, STAGING_SONGS)
-    known = upserts.one_row_per_song(Star.of(snapshot).rows(SONGS))
+    warehouse = Warehouse.temporary(spark, STAGING_SONGS)
     run_together(
         spark,
-        partial(warehouse.append, upserts.CURRENT_SONGS, known),
+        partial(summaries.store_summary, warehouse, Star.of(snapshot), upserts.CURRENT_SONGS),
         partial(staging.load_songs, warehouse, snapshot.song_lines, statistics=False),
     )
     return upserts.upsert_songs(warehouse, warehouse.read(STAGING_SONGS))
@@ -313,9 +310,9 @@ def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def daily_plays_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily summary, refresh it from the delivered log, and mark the rewritten dates."""
     snapshot = Snapshot(spark, folder)
-    warehouse = Warehouse.temporary(spark, upserts.DAILY_PLAYS)
-    warehouse.append(upserts.DAILY_PLAYS, upserts.daily_plays(play_rows(snapshot.events)))
+    warehouse = Warehouse.temporary(spark)
+    summaries.store_summary(warehouse, Star.of(snapshot), summaries.DAILY_PLAYS)
     delivered = records.delivered_events(snapshot.log_lines, snapshot.log_paths)
-    recounted = upserts.refresh_daily_plays(warehouse, snapshot.events, delivered)
-    summary = _flagged(warehouse, upserts.DAILY_PLAYS, recounted)
+    recounted = summaries.refresh_daily_plays(warehouse, snapshot.events, delivered)
+    summary = _flagged(warehouse, summaries.DAILY_PLAYS, recounted)
     return summary.withColumnRenamed("is_new", "refreshed")

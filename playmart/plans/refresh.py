@@ -6,6 +6,7 @@ therefore be read from the tables themselves, and can never disagree with them.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from playmart import scratch
@@ -29,6 +30,12 @@ from playmart.warehouse.tables import (
 
 _WRITER = "refresh"
 
+_log = logging.getLogger(__name__)
+
+
+class NothingToResumeError(LookupError):
+    """No refresh has been started in this warehouse."""
+
 
 def _runs(warehouse: Warehouse) -> Journal:
     """Counts the runs of the latest refresh that got past the reset."""
@@ -51,12 +58,13 @@ def _begin_run(warehouse: Warehouse) -> tuple[Mark, list[Table]]:
     """Reset the warehouse unless an earlier run has; give the run's mark and the tables left."""
     version, progress = _runs(warehouse).latest()
     if progress is None:
-        raise LookupError(f"no refresh has been started in {warehouse.location}")
+        raise NothingToResumeError(f"no refresh has been started in {warehouse.location}")
     if progress["runs"] == 0:
         reset(warehouse)
     committed = committed_runs(warehouse)
     left = [table for table in ALL_TABLES if table not in committed]
     run = progress["runs"] + 1
+    _log.info("refresh, run %d: %d of %d tables are left", run, len(left), len(ALL_TABLES))
     if left:
         _runs(warehouse).record(version, {"runs": run})
     return Mark(_WRITER, run), left

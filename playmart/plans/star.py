@@ -113,6 +113,12 @@ class Star:
     def of(cls, snapshot: Snapshot) -> Star:
         return cls(snapshot.events, snapshot.catalogue)
 
+    def including(self, other: Star) -> Star:
+        """The star of this one's staged data and the ``other``'s together."""
+        events = self.events.unionByName(other.events, allowMissingColumns=True)
+        catalogue = self.catalogue.unionByName(other.catalogue, allowMissingColumns=True)
+        return Star(events, catalogue, self.true_weekday)
+
     def candidates(self, table: Table) -> DataFrame:
         """The distinct rows that a build offers to ``table``."""
         builds = {

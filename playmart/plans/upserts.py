@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.times import DAY_MS, period_number, utc_date
 from playmart.operators.ranking import greatest_per_group
-from playmart.plans.plays import SESSION, play_rows
 from playmart.plans.star import play_events
 from playmart.warehouse import rules
-from playmart.warehouse.state import Commit
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGS, Field, Table
 
@@ -32,17 +29,8 @@ CURRENT_USERS = Table(
 
 CURRENT_SONGS = Table("current_songs", SONGS.fields)
 
-DAILY_PLAYS = Table(
-    "daily_plays",
-    (
-        Field("play_date", "date", required=True),
-        Field("plays", "bigint"),
-        Field("listeners", "bigint"),
-        Field("sessions", "bigint"),
-    ),
-    partition_by="play_date",
-    time_key="play_date",
-)
+# The event columns that give a row of ``CURRENT_USERS``.
+USER_STATE = ["userid", "firstname", "lastname", "gender", "level", "ts"]
 
 # Of two states of a user, or two descriptions of a song, the greater in these columns holds.
 _USER_PRECEDENCE = ["state_ts", "level", "first_name", "last_name", "gender"]
@@ -79,7 +67,8 @@ def user_states(events: DataFrame) -> DataFrame:
     return (
         play_events(events)
         .where("userid IS NOT NULL")
-        .selectExpr("string(userid)", "firstname", "lastname", "gender", "level", "ts")
+        .withColumn("userid", F.expr("string(userid)"))
+        .select(*USER_STATE)
         .toDF(*CURRENT_USERS.columns)
     )
 
@@ -109,25 +98,3 @@ def upsert_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     valid = rules.accepted(CURRENT_SONGS, records)
     incoming = greatest_per_group(valid, ["song_id"], _ARRIVAL + _SONG_PRECEDENCE)
     return _upsert(warehouse, CURRENT_SONGS, incoming, "new != old", "confirmed")
-
-
-def daily_plays(plays: DataFrame) -> DataFrame:
-    """Distinct plays, listeners and sessions per UTC date. ``plays`` may hold repeats."""
-    sessions = plays.distinct().groupBy(utc_date("ts").alias("play_date"), *SESSION).count()
-    return sessions.groupBy("play_date").agg(
-        F.expr("sum(count) AS plays"),
-        F.expr("count(DISTINCT userid) AS listeners"),
-        F.expr("count(*) AS sessions"),
-    )
-
-
-def refresh_daily_plays(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
-    """Recount and replace only the dates on which the ``delivered`` events hold a play."""
-    day = period_number("ts", DAY_MS)
-    new_plays = scratch.materialize(play_rows(delivered))
-    days = [number for (number,) in new_plays.select(day).distinct().collect()]
-    first_ts, end_ts = min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS
-    # The plain range reaches the Parquet scan; the list then picks the exact days.
-    known = play_rows(staged).where(f"ts >= {first_ts} AND ts < {end_ts}").where(day.isin(days))
-    recounted = daily_plays(known.unionByName(new_plays))
-    return warehouse.replace(DAILY_PLAYS, recounted, lambda date: date.first_day in days)

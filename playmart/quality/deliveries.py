@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_lines, text
+from playmart.functions.digests import row_digest
 from playmart.functions.times import HOUR_MS
 from playmart.operators.sizing import use_all_cores
 from playmart.sources.descriptor import split_path
@@ -81,7 +82,7 @@ def delivery_report(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame
         F.expr("count(*) AS line_count"), F.expr("sum(octet_length(raw_line) + 1) AS byte_count")
     )
     first_sent = (
-        log_lines.groupBy(text.fingerprint(F.col("raw_line")))
+        log_lines.groupBy(row_digest("raw_line"))
         .agg(F.expr("min(struct(delivered_at, file_path)).file_path AS file_path"))
         .groupBy("file_path")
         .agg(F.expr("count(*) AS new_lines"))

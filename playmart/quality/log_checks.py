@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
+from playmart.functions.numbers import integer
 from playmart.functions.times import utc_date
 from playmart.operators.sequences import with_next_instant
 from playmart.plans.plays import SESSION, plays
@@ -12,6 +16,9 @@ from playmart.plans.star import SPELLING
 
 RETRY_WITHIN_MS = 1_000
 
+# The event columns whose mix of values should change only slowly.
+STEADY_COLUMNS = ("auth", "gender", "level", "method", "page", "status")
+
 
 def daily_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
     """Each day's rows against the median of the same weekday in the ``weeks`` before.
@@ -54,3 +61,60 @@ def retries(events: DataFrame) -> DataFrame:
             F.expr(f"count_if({retried} AND next_ts div 1000 != ts div 1000) AS counted_twice"),
         )
     )
+
+
+def numbering_gaps(events: DataFrame) -> DataFrame:
+    """By the day on which sessions begin, the positions that their numbering skips.
+
+    A player numbers a session's events from 0, so a skipped position is an event that was lost or
+    is still on its way, unless one of the ``unnumbered_rows`` stands for it.
+    """
+    number = integer(F.col("iteminsession"), "int")
+    sessions = (
+        events.withColumn("position", F.when(number >= 0, number))
+        .groupBy("sessionid")
+        .agg(
+            F.expr("min(ts) AS first_ts"),
+            F.expr("zeroifnull(max(position) + 1L - count(DISTINCT position)) AS skipped"),
+            F.expr("count_if(position IS NULL) AS unnumbered"),
+        )
+    )
+    return sessions.groupBy(utc_date("first_ts").alias("start_date")).agg(
+        F.expr("count(*) AS sessions"),
+        F.expr("count_if(skipped > 0) AS sessions_with_gaps"),
+        F.expr("sum(skipped) AS skipped_positions"),
+        F.expr("sum(unnumbered) AS unnumbered_rows"),
+    )
+
+
+def value_drift(
+    staged: DataFrame, delivered: DataFrame, columns: Sequence[str] = STEADY_COLUMNS
+) -> DataFrame:
+    """How far the mix of values in each of the ``columns`` has moved in the ``delivered`` events.
+
+    ``distance`` is the share of delivered rows that would have to change to restore the staged mix,
+    or null if a side is empty. Null counts as a value. ``top_new_value`` is the most frequent of
+    those never staged before, such as a page that a new player version has renamed.
+    """
+    cells = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
+    unpivoted = f"stack({len(columns)}, {cells}) AS (column_name, value)"
+    counts = scratch.materialize(
+        staged.selectExpr(unpivoted, "true AS is_staged")
+        .union(delivered.selectExpr(unpivoted, "false"))
+        .groupBy("column_name", "value")
+        .agg(F.expr("count_if(is_staged) AS before"), F.expr("count_if(NOT is_staged) AS now"))
+    )
+    # The totals have one row per column.
+    totals = counts.groupBy("column_name").agg(
+        F.expr("sum(before) AS staged_rows"), F.expr("sum(now) AS delivered_rows")
+    )
+    shift = "try_divide(now, delivered_rows) - try_divide(before, staged_rows)"
+    return (
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy("column_name", "staged_rows", "delivered_rows")
+        .agg(
+            F.expr(f"sum(abs({shift})) / 2 AS distance"),
+            F.expr("count_if(before = 0) AS new_values"),
+            F.expr("(min(struct(-now, value)) FILTER (WHERE before = 0)).value AS top_new_value"),
+        )
+    )

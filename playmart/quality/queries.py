@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.builds import build_tables
+from playmart.plans.builds import build_tables, staged_star
+from playmart.plans.queries import build_and_stage
 from playmart.plans.star import Star
 from playmart.quality import deliveries, log_checks, star_checks
+from playmart.sources.records import delivered_events
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAR_TABLES
@@ -48,6 +50,26 @@ def retried_plays(spark: SparkSession, folder: str) -> DataFrame:
     return log_checks.retries(Snapshot(spark, folder).events)
 
 
+def session_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's sessions skip a position, which is how lost events show."""
+    return log_checks.numbering_gaps(Snapshot(spark, folder).events)
+
+
+def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the delivered log's mix of pages, plans and codes is from the staged one."""
+    snapshot = Snapshot(spark, folder)
+    delivered = delivered_events(snapshot.log_lines, snapshot.log_paths)
+    return log_checks.value_drift(snapshot.events, delivered)
+
+
+def star_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, then load the delivery; count the rows by which a rebuild now differs."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = build_and_stage(snapshot, *STAR_TABLES)
+    rebuilt = Star.of(snapshot).including(staged_star(warehouse))
+    return star_checks.differences_from_rebuild(warehouse, rebuilt)
+
+
 def star_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star; count the rows in its quarantine by table, reason and column."""
     warehouse = Warehouse.temporary(spark, *STAR_TABLES)

@@ -63,6 +63,35 @@ def rejections(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return quarantined.groupBy(*quarantined.columns).agg(F.expr("count(*) AS rejected_rows"))
 
 
+def differences(table: Table, stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Count the rows that a stored table lacks and has too many, repeats included, ids aside."""
+    sides = (
+        stored.selectExpr(*table.data_columns, "1 AS _stored"),
+        expected.selectExpr(*table.data_columns, "1 AS _expected"),
+    )
+    return (
+        _stacked(sides)
+        .groupBy(*table.data_columns)
+        .agg(F.expr("count(_stored) AS stored"), F.expr("count(_expected) AS expected"))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            "zeroifnull(sum(stored)) AS stored_rows",
+            "zeroifnull(sum(greatest(expected - stored, 0))) AS missing_rows",
+            "zeroifnull(sum(greatest(stored - expected, 0))) AS surplus_rows",
+        )
+    )
+
+
+def differences_from_rebuild(warehouse: Warehouse, rebuilt: Star) -> DataFrame:
+    """Compare each stored star table, row by row, with what a rebuild would store.
+
+    Missing rows tell of a load that was never built, surplus rows of a build that ran twice.
+    """
+    return _stacked(
+        differences(table, warehouse.read(table), rebuilt.rows(table)) for table in STAR_TABLES
+    )
+
+
 def integrity_check(
     facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
 ) -> DataFrame:

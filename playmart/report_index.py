@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from playmart.matching import artists, gaps, recordings, songs
 from playmart.models import artist_flow, embeddings, forecast, lapse, recommendations, segments
+from playmart.plans.summaries import ARTIST_DAYS
 from playmart.quality import log_checks, star_checks
-from playmart.reports import audience, charts, estimates, sessions
+from playmart.reports import audience, charts, estimates, sessions, subscriptions
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
@@ -27,12 +28,14 @@ REPORTS = {
     "distribution_key_skew": (star_checks.distribution_skew, [*STAGING_TABLES, SONGPLAYS]),
     "daily_volume_alerts": (log_checks.daily_volumes, [STAGING_EVENTS]),
     "retried_plays": (log_checks.retries, [STAGING_EVENTS]),
+    "session_numbering_gaps": (log_checks.numbering_gaps, [STAGING_EVENTS]),
     "unmatched_plays": (gaps.lost_plays, STAGING_TABLES),
     "ambiguous_catalog_pairs": (gaps.ambiguous_spellings, STAGING_TABLES),
     "song_match_normalized": (songs.match_normalized, STAGING_TABLES),
     "song_match_fuzzy": (songs.match_fuzzy, STAGING_TABLES),
     "song_match_by_duration": (songs.match_by_duration, STAGING_TABLES),
     "song_match_coverage": (songs.match_coverage, STAGING_TABLES),
+    "recovered_songplays": (songs.recovered_facts, [*STAGING_TABLES, SONGPLAYS]),
     "link_same_recordings": (recordings.link_recordings, STAGING_TABLES),
     "artists_one_row_each": (artists.one_row_per_artist, [STAGING_SONGS]),
     "artist_identity_groups": (artists.identity_groups, [STAGING_SONGS]),
@@ -44,15 +47,19 @@ REPORTS = {
     "catalog_reach_by_decade": (charts.reach_by_decade, [SONGPLAYS, SONGS]),
     "user_listening_profile": (audience.listening_profiles, [SONGPLAYS]),
     "active_listeners": (audience.rolling_listeners, [STAGING_EVENTS]),
+    "weekly_listener_growth": (audience.weekly_growth, [STAGING_EVENTS]),
     "cohort_retention": (audience.weekly_retention, [STAGING_EVENTS]),
     "shared_accounts": (audience.simultaneous_use, [STAGING_EVENTS]),
-    "user_level_history": (audience.level_history, [STAGING_EVENTS]),
-    "upgrade_funnel": (audience.weekly_upgrade_funnel, [STAGING_EVENTS]),
+    "user_level_history": (subscriptions.level_history, [STAGING_EVENTS]),
+    "upgrade_funnel": (subscriptions.weekly_upgrade_funnel, [STAGING_EVENTS]),
+    "songplays_plan_periods": (subscriptions.facts_in_plan_periods, [SONGPLAYS, STAGING_EVENTS]),
+    "artist_royalty_shares": (subscriptions.royalty_shares, [SONGPLAYS]),
     "session_summary": (sessions.summarize_sessions, [STAGING_EVENTS]),
     "song_skip_rates": (sessions.skip_rates, [STAGING_EVENTS]),
     "next_song_transitions": (sessions.top_next_songs, [STAGING_EVENTS]),
     "artists_heard_together": (sessions.companion_artists, [STAGING_EVENTS]),
     "peak_concurrent_plays": (sessions.daily_peak_plays, [STAGING_EVENTS]),
+    "approx_artist_listeners": (estimates.listeners_by_period, [ARTIST_DAYS]),
     "approx_session_quantiles": (estimates.session_length_quantiles, [STAGING_EVENTS]),
     "approx_hot_songs": (estimates.hot_songs, [STAGING_EVENTS]),
     "approx_similar_listeners": (estimates.similar_listeners, [STAGING_EVENTS]),

@@ -1,4 +1,4 @@
-"""Reports on listeners: activity, retention, habits and plans.
+"""Reports on listeners: activity, growth, retention and habits.
 
 Where a user's rows are collected or sorted, they have been reduced to one per day or week first,
 so the calendar bounds them however much the user listens.
@@ -6,26 +6,15 @@ so the calendar bounds them however much the user listens.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, MINUTE_MS, period_number, utc_date, week_start
-from playmart.operators.joins import skew_join
-from playmart.operators.sequences import periods_of_equal_value
+from playmart.functions.times import MINUTE_MS, period_number, utc_date, week_start
 from playmart.plans.plays import play_rows
-from playmart.plans.star import IS_PLAY, play_events
+from playmart.plans.star import play_events
 
 _ACTIVITY_WINDOWS = (1, 7, 28)
 
-_FUNNEL_STEPS = {
-    "free_listeners": f"{IS_PLAY} AND level = 'free'",
-    "saw_offer": "page = 'Upgrade'",
-    "confirmed": "page = 'ConfirmUpgrade'",
-    "played_paid": f"{IS_PLAY} AND level = 'paid'",
-}
-
 
 def rolling_listeners(events: DataFrame) -> DataFrame:
     """Exact distinct listeners of the last 1, 7 and 28 days, and first-time listeners, per date.
@@ -60,12 +49,43 @@ def rolling_listeners(events: DataFrame) -> DataFrame:
     )
 
 
+def _active_weeks(events: DataFrame) -> DataFrame:
+    return play_rows(events).select("userid", week_start(utc_date("ts")).alias("week")).distinct()
+
+
+def weekly_growth(events: DataFrame) -> DataFrame:
+    """Explain each week's listeners by those of the week before.
+
+    A listener is new, retained from the week before, or has returned after a pause. ``lost``
+    counts those of the week before who play nothing now. Only weeks with a play have a row.
+    """
+    week_before = F.lag("week").over(Window.partitionBy("userid").orderBy("week"))
+    weeks = (
+        _active_weeks(events)
+        .withColumn("days_away", F.datediff("week", week_before))
+        .groupBy("week", "days_away")
+        .count()
+        .selectExpr("*", "stack(2, week, true, week + 7, false) AS (week_start, is_own)")
+    )
+    return (
+        weeks.groupBy("week_start")
+        .agg(
+            F.expr("sum(if(is_own, count, 0)) AS listeners"),
+            F.expr("sum(if(is_own AND days_away IS NULL, count, 0)) AS new_listeners"),
+            F.expr("sum(if(is_own AND days_away = 7, count, 0)) AS retained"),
+            F.expr("sum(if(is_own AND days_away > 7, count, 0)) AS returned"),
+            F.expr("sum(if(is_own, 0, count)) AS listeners_before"),
+        )
+        .where("listeners > 0")
+        .withColumn("lost", F.col("listeners_before") - F.col("retained"))
+        .drop("listeners_before")
+    )
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For the listeners who began in each week, how many played in each later week."""
     users = (
-        play_rows(events)
-        .select("userid", week_start(utc_date("ts")).alias("week"))
-        .distinct()
+        _active_weeks(events)
         .withColumn("cohort_week", F.expr("min(week) OVER (PARTITION BY userid)"))
         .withColumn("weeks_since", F.expr("int(datediff(week, cohort_week) div 7)"))
     )
@@ -136,50 +156,3 @@ def simultaneous_use(events: DataFrame, slot_ms: int = 10 * MINUTE_MS) -> DataFr
         F.expr("max(locations) AS peak_locations"),
     )
     return users.where("shared_slots > 0")
-
-
-def level_history(events: DataFrame) -> DataFrame:
-    """Each period in which a user stayed on one plan. Of two plans at once, the greater counts."""
-    readings = (
-        events.where("userid IS NOT NULL AND level IS NOT NULL")
-        .groupBy("userid", "ts")
-        .agg(F.expr("max(level) AS level"))
-    )
-    return periods_of_equal_value(readings, ["userid"], "level").selectExpr(
-        "userid",
-        "int(period) AS version",
-        "level",
-        "from_ts AS valid_from_ts",
-        "to_ts AS valid_to_ts",
-        "to_ts IS NULL AS is_current",
-    )
-
-
-def weekly_upgrade_funnel(events: DataFrame) -> DataFrame:
-    """By week of the first free play: how many went on to the offer, to confirm it, and to play.
-
-    Each step joins its events to one row per user, so no user's events are ever sorted.
-    """
-    signed_in = events.where("userid IS NOT NULL")
-    entry, *later_steps = (
-        signed_in.where(condition).select("userid", "ts") for condition in _FUNNEL_STEPS.values()
-    )
-    entered = entry.groupBy("userid").agg(F.expr("min(ts) AS entered"))
-    reached = [entered.withColumn("reached", F.col("entered"))]
-    for step in later_steps:
-        reached.append(
-            skew_join(step, reached[-1], ["userid"])
-            .where("ts >= reached")
-            .groupBy("userid", "entered")
-            .agg(F.expr("min(ts) AS reached"))
-        )
-    named = (users.withColumn("step", F.lit(name)) for name, users in zip(_FUNNEL_STEPS, reached))
-    hours = f"avg((reached - entered) / {HOUR_MS}) FILTER (WHERE step = 'confirmed')"
-    return (
-        reduce(DataFrame.unionByName, named)
-        .groupBy(week_start(utc_date("entered")).alias("entry_week"))
-        .agg(
-            *(F.expr(f"count_if(step = '{name}') AS {name}") for name in _FUNNEL_STEPS),
-            F.expr(f"{hours} AS mean_hours_to_confirm"),
-        )
-    )

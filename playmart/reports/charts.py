@@ -84,7 +84,8 @@ def weekly_chart(facts: DataFrame, songs: DataFrame, length: int = 20) -> DataFr
 
 def top_artists_per_location(facts: DataFrame, artists: DataFrame, length: int = 5) -> DataFrame:
     """The most played artists of each listener location, with their share of its plays."""
-    counts = _plays_and_listeners(facts.where("location IS NOT NULL"), "location", "artist_id")
+    located = facts.where("location IS NOT NULL")
+    counts = scratch.materialize(_plays_and_listeners(located, "location", "artist_id"))
     totals = counts.groupBy("location").agg(F.expr("sum(plays) AS total"))
     top = top_per_group(counts, ["location"], [F.desc("plays"), "artist_id"], length)
     names = _least(artists, "artist_id", "name")

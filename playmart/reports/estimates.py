@@ -9,24 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date, week_start
 from playmart.operators.similar_sets import similar_sets
-from playmart.plans.plays import SESSION, play_rows, plays
+from playmart.plans.plays import SESSION, play_rows
 from playmart.plans.star import SPELLING, play_events
-from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import Field, Table
 
-ARTIST_DAYS = Table(
-    "artist_days",
-    (
-        Field("artist", required=True),
-        Field("play_date", "date", required=True),
-        Field("plays", "bigint"),
-        Field("listener_sketch", "binary"),
-    ),
-    time_key="play_date",
-)
-
-# 2^13 registers: a sketch of at most 8 KB with a standard error of about 1.2%.
-_LISTENER_SKETCH_BITS = 13
 _QUANTILE_ACCURACY = 2_000
 # Sketches are merged in two levels, so that no task merges those of all scan tasks.
 _SKETCH_SLICES = 128
@@ -34,29 +19,11 @@ _SKETCH_SLICES = 128
 _SONG_KEY = "concat(length(artist), ':', artist, song)"
 
 
-def artist_days(events: DataFrame) -> DataFrame:
-    """Per artist and day, the number of plays and a HyperLogLog sketch of the listeners."""
-    return (
-        plays(events)
-        .groupBy("artist", utc_date("ts").alias("play_date"))
-        .agg(
-            F.expr("count(*) AS plays"),
-            F.hll_sketch_agg("userid", _LISTENER_SKETCH_BITS).alias("listener_sketch"),
-        )
-    )
-
-
-def store_artist_days(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Replace the warehouse's daily artist summaries with those of ``events``, and return them."""
-    warehouse.create(ARTIST_DAYS)
-    warehouse.replace(ARTIST_DAYS, artist_days(events))
-    return warehouse.read(ARTIST_DAYS)
-
-
-def listeners_by_period(days: DataFrame) -> DataFrame:
+def listeners_by_period(artist_days: DataFrame) -> DataFrame:
     """Combine daily artist summaries into each month's ('2024-11') and all-time ('all') figures."""
+    month = "regexp_replace(play_date, '-[0-9]+$', '')"
     return (
-        days.selectExpr("*", "stack(2, regexp_replace(play_date, '-[0-9]+$', ''), 'all') AS period")
+        artist_days.selectExpr("*", f"stack(2, {month}, 'all') AS period")
         .groupBy("artist", "period")
         .agg(
             F.expr("sum(plays) AS plays"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.builds import build_tables
 from playmart.plans.star import Star
-from playmart.reports import analyst_sql, audience, charts, estimates, sessions
+from playmart.plans.summaries import ARTIST_DAYS, store_summary
+from playmart.reports import analyst_sql, audience, charts, estimates, sessions, subscriptions
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -65,6 +66,11 @@ def active_listeners(spark: SparkSession, folder: str) -> DataFrame:
     return audience.rolling_listeners(Snapshot(spark, folder).events)
 
 
+def weekly_listener_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's new, retained, returned and lost listeners."""
+    return audience.weekly_growth(Snapshot(spark, folder).events)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many listeners come back in each week after their first play."""
     return audience.weekly_retention(Snapshot(spark, folder).events)
@@ -77,12 +83,23 @@ def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's plans, with the period in which each held."""
-    return audience.level_history(Snapshot(spark, folder).events)
+    return subscriptions.level_history(Snapshot(spark, folder).events)
+
+
+def songplays_plan_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact with the period of its user's plan history in which it was played."""
+    star = Star.of(Snapshot(spark, folder))
+    return subscriptions.facts_in_plan_periods(star.facts, star.events)
+
+
+def artist_royalty_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's share of a month's subscription fees, pro rata and user-centric."""
+    return subscriptions.royalty_shares(*_star(spark, folder, SONGPLAYS))
 
 
 def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Free listeners on their way through the upgrade offer to their first paid play."""
-    return audience.weekly_upgrade_funnel(Snapshot(spark, folder).events)
+    return subscriptions.weekly_upgrade_funnel(Snapshot(spark, folder).events)
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +129,9 @@ def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's monthly and all-time listeners, estimated from stored daily sketches."""
-    days = estimates.store_artist_days(Warehouse.temporary(spark), Snapshot(spark, folder).events)
-    return estimates.listeners_by_period(days)
+    warehouse = Warehouse.temporary(spark)
+    store_summary(warehouse, Star.of(Snapshot(spark, folder)), ARTIST_DAYS)
+    return estimates.listeners_by_period(warehouse.read(ARTIST_DAYS))
 
 
 def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:

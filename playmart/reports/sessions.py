@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.digests import row_digest
 from playmart.functions.times import HOUR_MS, period_number, utc_date
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.joins import skew_join
@@ -18,9 +19,13 @@ from playmart.warehouse.tables import STAGING_EVENTS
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Span, events, plays, artists and first and last page of each session, repeats removed."""
+    used = [*SESSION, "ts", "page", "artist"]
+    # The other columns only tell events apart, which their digest does in a third of the shuffle.
+    others = row_digest(*(name for name in STAGING_EVENTS.data_columns if name not in used))
     pages = (
         events.where("userid IS NOT NULL")
-        .select(*STAGING_EVENTS.data_columns)
+        .withColumn("others", others)
+        .select(*used, "others.*")
         .distinct()
         .groupBy(*SESSION, "page")
         .agg(

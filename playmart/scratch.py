@@ -6,10 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
+from playmart.concurrency import run_together
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -58,3 +60,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = f"{new_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent ``tables`` side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -8,6 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+DEFAULT_SETTINGS = {
+    "spark.app.name": "playmart",
+    "spark.ui.enabled": False,
+    # A job is many similar queries. These let each generated class be compiled only once.
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+}
+
+
+def start_session(settings: Mapping[str, object]) -> SparkSession:
+    """A session for an application of the library's own. ``settings`` override the defaults."""
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **settings}).getOrCreate()
+
 
 def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session on the same cluster, with the caller's settings except for ``settings``."""

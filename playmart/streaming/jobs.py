@@ -17,6 +17,9 @@ from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
 
+# The event columns on which a fact depends.
+FACT_INPUTS = [*PLAY, "page", "level", "location", "useragent"]
+
 
 def load_log_files(
     warehouse: Warehouse, lines: DataFrame, source: Source, paths: Sequence[str]
@@ -37,8 +40,7 @@ def maintain_facts(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame
         merge_facts(warehouse, plays, catalogue, mark)
 
     warehouse.create(SONGPLAYS)
-    needed = [*PLAY, "page", "level", "location", "useragent"]
-    return StreamJob(play_events(events).select(*needed), apply)
+    return StreamJob(play_events(events).select(*FACT_INPUTS), apply)
 
 
 def maintain_current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import scratch
-from playmart.plans.upserts import CURRENT_USERS
+from playmart.plans.plays import PLAY
+from playmart.plans.upserts import CURRENT_USERS, USER_STATE
 from playmart.sources.files import Source
 from playmart.sources.snapshot import Snapshot
 from playmart.streaming import jobs, spells, traffic
@@ -18,10 +19,13 @@ from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
 
 
-def _replayed(snapshot: Snapshot, job: Callable[[Warehouse, DataFrame], StreamJob]) -> Warehouse:
+def _replayed(
+    snapshot: Snapshot, job: Callable[[Warehouse, DataFrame], StreamJob], columns: Sequence[str]
+) -> Warehouse:
+    """A new warehouse after ``job``, which reads these event ``columns``, has seen all events."""
     warehouse = Warehouse.temporary(snapshot.spark)
     with scratch.scope(snapshot.spark):
-        replay = Replay.of_events(snapshot.events)
+        replay = Replay.of_events(snapshot.events, columns)
         replay.run(job(warehouse, event_stream(snapshot.spark, replay.inbox)))
     return warehouse
 
@@ -42,21 +46,25 @@ def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fact table current from the event stream."""
     snapshot = Snapshot(spark, folder)
     job = partial(jobs.maintain_facts, catalogue=snapshot.catalogue)
-    return _replayed(snapshot, job).read(SONGPLAYS)
+    return _replayed(snapshot, job, jobs.FACT_INPUTS).read(SONGPLAYS)
 
 
 def stream_current_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's current name and plan from the event stream."""
-    return _replayed(Snapshot(spark, folder), jobs.maintain_current_users).read(CURRENT_USERS)
+    snapshot = Snapshot(spark, folder)
+    warehouse = _replayed(snapshot, jobs.maintain_current_users, ["page", *USER_STATE])
+    return warehouse.read(CURRENT_USERS)
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Count events, plays and errors per hour from the event stream, ignoring repeats."""
-    warehouse = _replayed(Snapshot(spark, folder), traffic.maintain_hourly_traffic)
+    snapshot = Snapshot(spark, folder)
+    warehouse = _replayed(snapshot, traffic.maintain_hourly_traffic, STAGING_EVENTS.data_columns)
     return warehouse.read(traffic.HOURLY_TRAFFIC)
 
 
 def stream_listening_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Group each user's streamed plays into spells of continuous listening."""
-    warehouse = _replayed(Snapshot(spark, folder), spells.maintain_listening_spells)
+    snapshot = Snapshot(spark, folder)
+    warehouse = _replayed(snapshot, spells.maintain_listening_spells, ["page", *PLAY])
     return warehouse.read(spells.LISTENING_SPELLS).drop("last_week")

@@ -6,6 +6,8 @@ started again from its checkpoint for each of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,12 @@ class Replay:
         self.checkpoint = f"{folder}/checkpoint"
 
     @classmethod
-    def of_events(cls, events: DataFrame, waves: int = WAVES) -> Replay:
-        """All staged events as Parquet files, in waves of even size."""
+    def of_events(cls, events: DataFrame, columns: Sequence[str], waves: int = WAVES) -> Replay:
+        """All staged events in waves of even size, as Parquet files of the ``columns`` needed."""
         replay = cls(events.sparkSession, waves)
         wave = F.pmod(F.xxhash64("staging_events_id"), F.lit(waves))
         in_waves = use_all_cores(events, "staging_events_id").withColumn("wave", wave)
-        in_waves.write.partitionBy("wave").parquet(replay.waiting)
+        in_waves.select(*columns, "wave").write.partitionBy("wave").parquet(replay.waiting)
         return replay
 
     @classmethod

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import fingerprint
+from playmart.functions.digests import HALVES, row_digest
 from playmart.functions.times import hour_start
 from playmart.plans.incremental import append_unseen
 from playmart.plans.star import IS_PLAY
@@ -33,16 +33,15 @@ HOURLY_TRAFFIC = Table(
 
 COUNTED_EVENTS = Table(
     "counted_events",
-    (Field("fingerprint", "binary"), *HOURLY_TRAFFIC.fields),
+    (*(Field(half, "bigint") for half in HALVES), *HOURLY_TRAFFIC.fields),
     time_key="hour_start",
 )
 
 
 def _tallies(events: DataFrame) -> DataFrame:
-    """Each event as the fingerprint of its content, its hour, and what it adds to each count."""
-    content = F.to_json(F.struct(*STAGING_EVENTS.data_columns))
-    return events.select(
-        fingerprint(content).alias("fingerprint"),
+    """Each event as the digest of its content, its hour, and what it adds to each count."""
+    return events.withColumn("content", row_digest(*STAGING_EVENTS.data_columns)).select(
+        "content.*",
         hour_start("ts").alias("hour_start"),
         *(F.expr(f"if({counted}, 1L, 0L) AS {name}") for name, counted in _COUNTS.items()),
     )
@@ -52,10 +51,10 @@ def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJo
     """Count each distinct event once, in the hour in which it happened."""
 
     def apply(tallies: DataFrame, mark: Mark) -> None:
-        new = append_unseen(warehouse, COUNTED_EVENTS, tallies.distinct(), ["fingerprint"], mark)
+        new = append_unseen(warehouse, COUNTED_EVENTS, tallies.distinct(), HALVES, mark)
         hours = (
             warehouse.read(HOURLY_TRAFFIC)
-            .unionByName(warehouse.read_load(COUNTED_EVENTS, new.load_id).drop("fingerprint"))
+            .unionByName(warehouse.read_load(COUNTED_EVENTS, new.load_id).drop(*HALVES))
             .groupBy("hour_start")
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
         )

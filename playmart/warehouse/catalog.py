@@ -15,6 +15,10 @@ from playmart.warehouse.layout import LOAD_ID, Segment
 from playmart.warehouse.tables import Field, Table
 
 
+class ForeignTableError(RuntimeError):
+    """The database has a table of the same name that is not the warehouse's."""
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -58,6 +62,8 @@ class Catalog:
 
     def create(self, table: Table, folder: str, shards: int) -> None:
         """Declare the table unless the catalog has it."""
+        if self._has(table):
+            return
         columns = ", ".join(map(_column_ddl, (*table.stored_fields, LOAD_ID)))
         partitions = ", ".join(f"`{name}`" for name in (LOAD_ID.name, table.partition_by) if name)
         buckets = ""
@@ -73,7 +79,17 @@ class Catalog:
         )
 
     def drop(self, table: Table) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if self._has(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def _has(self, table: Table) -> bool:
+        """Whether the table is declared. A managed one is refused: a drop would take its files."""
+        name = self.name(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ForeignTableError(f"{name} is not this warehouse's; choose another database")
+        return True
 
     def show_only(self, table: Table, folder: str, segments: Sequence[Segment]) -> None:
         """Make ``segments`` the table's partitions."""
@@ -86,11 +102,9 @@ class Catalog:
             added = (f"{_partition_ddl(part)} LOCATION {_quoted(wanted[part])}" for part in missing)
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
-    def analyze(self, table: Table, columns: bool = False) -> None:
-        """Tell Spark's optimizer the table's size and, if asked, its column statistics.
+    def analyze(self, table: Table) -> None:
+        """Tell Spark's optimizer the table's size, without a pass over the data.
 
         Knowing the sizes, it broadcasts the dimensions that are small enough, and no others.
-        Only the column statistics need a pass over the data.
         """
-        extent = "FOR ALL COLUMNS" if columns else "NOSCAN"
-        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS {extent}")
+        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS NOSCAN")

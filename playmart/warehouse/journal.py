@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -14,25 +13,43 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed since this one read the journal."""
 
 
-@dataclass(frozen=True)
 class Journal:
     """A sequence of entries in ``folder``, of which the last one holds."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._last_read: tuple[int, dict | None] = (0, None)
 
     def latest(self) -> tuple[int, dict | None]:
         """The last entry with its version; ``(0, None)`` before the first."""
-        name = filesystem.last_match(self.spark, f"{filesystem.escape_glob(self.folder)}/*.json")
-        if name is None:
-            return 0, None
-        text = filesystem.read_text(self.spark, f"{self.folder}/{name}")
-        return int(name.removesuffix(".json")), json.loads(text)
+        known, entry = self._last_read
+        version = self._last_version(known)
+        if version != known:
+            entry = json.loads(filesystem.read_text(self.spark, self._path(version)))
+            self._last_read = (version, entry)
+        return version, entry
 
     def record(self, after: int, entry: dict | None) -> None:
         """Add ``entry`` as the successor of version ``after``."""
-        path = f"{self.folder}/{after + 1:012d}.json"
+        path = self._path(after + 1)
         try:
             filesystem.publish_text(self.spark, path, json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"another writer has committed {path}") from error
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:012d}.json"
+
+    def _last_version(self, known: int) -> int:
+        """Search on from a ``known`` version in growing, then shrinking steps.
+
+        A stream adds an entry with every batch, so listing the folder would get ever slower.
+        """
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._path(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known

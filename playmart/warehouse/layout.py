@@ -16,6 +16,9 @@ from playmart.warehouse import rules
 from playmart.warehouse.tables import Field, Table, schema_of
 
 LOAD_ID = Field("load_id")
+# Stored beside a ``time_key``: Parquet pages can be skipped by an integer, but not by a zone-free
+# timestamp.
+EPOCH_DAY = Field("epoch_day", "int")
 
 _VERDICT = "verdict"
 _ACCEPTED = "accepted"
@@ -36,7 +39,7 @@ class Segment:
     last_day: int | None
 
     def path(self, table: Table, table_folder: str) -> str:
-        folder = f"{_load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
+        folder = f"{load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
         if self.partition is None:
             return folder
         return f"{folder}/{table.partition_by}={self.partition}"
@@ -45,7 +48,7 @@ class Segment:
         return self.first_day <= last_day and self.last_day >= first_day
 
 
-def _load_folder(table_folder: str, load_id: str) -> str:
+def load_folder(table_folder: str, load_id: str) -> str:
     return f"{table_folder}/{LOAD_ID.name}={load_id}"
 
 
@@ -66,16 +69,22 @@ def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
             columns.append(name)
         elif field.name != table.identity:
             columns.append(f"CAST(NULL AS {field.type}) AS {name}")
+    if table.time_key:
+        columns.append(f"{day_of(table)} AS {EPOCH_DAY.name}")
     return screened.selectExpr(*columns)
 
 
+def _shard_of(table: Table, shards: int) -> str:
+    """SQL for a row's shard, which is Spark's bucket number."""
+    return f"pmod(hash(`{table.shard_key}`), {shards})" if table.shard_key else "0"
+
+
 def _spread(table: Table, rows: DataFrame, shards: int) -> DataFrame:
     """Bring the rows of each file together, without sending a hot key to a single task."""
     if table.shard_key:
-        # The shard is Spark's bucket number. The salt evens out the tasks, and rebalancing splits
-        # what is still too large, so a heavy shard becomes many files of the usual size.
-        shard = f"pmod(hash(`{table.shard_key}`), {shards})"
-        part = F.expr(f"{shard} * {_SALTS} + pmod(xxhash64(*), {_SALTS})")
+        # The salt evens out the tasks, and rebalancing splits what is still too large, so a heavy
+        # shard becomes many files of the usual size.
+        part = F.expr(f"{_shard_of(table, shards)} * {_SALTS} + pmod(xxhash64(*), {_SALTS})")
         return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
     if table.partition_by:
         return rows.hint("rebalance", table.partition_by)
@@ -85,6 +94,19 @@ def _spread(table: Table, rows: DataFrame, shards: int) -> DataFrame:
     return rows
 
 
+def _with_ids(table: Table, rows: DataFrame, shards: int, first_id: int) -> DataFrame:
+    """Number each task's rows, day by day if they have one: a file in id order is then dated too.
+
+    The ids are drawn in the writing tasks, whose output is committed once each, so a retry cannot
+    repeat an id.
+    """
+    if table.time_key:
+        # Sorting by one number is much the quickest, and leaves the writer's own sort little to do.
+        shard_then_day = f"shiftleft(bigint({_shard_of(table, shards)}), 32) + {EPOCH_DAY.name}"
+        rows = rows.sortWithinPartitions(F.expr(shard_then_day))
+    return rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
+
+
 def _write_buckets(
     table: Table, rows: DataFrame, levels: list[str], shards: int, folder: str
 ) -> None:
@@ -103,20 +125,20 @@ def write_load(
 ) -> str:
     """Write screened rows as a new load in the table's layout, and return the load's id.
 
-    Rows that come without their identity column get ids from ``first_id`` up. These are drawn in
-    the writing tasks, whose output is committed once each, so a retry cannot repeat an id.
+    Rows that come without their identity column get ids from ``first_id`` up.
     """
     load_id = uuid.uuid4().hex
-    folder = _load_folder(table_folder, load_id)
+    folder = load_folder(table_folder, load_id)
     rows = _spread(table, _stored_columns(table, screened), shards)
     if table.identity and table.identity not in screened.columns:
-        rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
+        rows = _with_ids(table, rows, shards, first_id)
 
     levels = [name for name in (_VERDICT, table.partition_by) if name]
     if table.shard_key:
         _write_buckets(table, rows, levels, shards, folder)
     else:
-        ordered = rows.sortWithinPartitions(*levels, table.sort_key) if table.sort_key else rows
+        order = table.sort_key or (EPOCH_DAY.name if table.time_key else None)
+        ordered = rows.sortWithinPartitions(*levels, order) if order else rows
         ordered.write.partitionBy(*levels).parquet(folder)
     return load_id
 
@@ -126,11 +148,11 @@ def inspect_load(
 ) -> tuple[list[Segment], list[Segment]]:
     """The accepted and the rejected segments of a load, from the files that were really written."""
     partition = f"string(`{table.partition_by}`)" if table.partition_by else "string(NULL)"
-    day = day_of(table) if table.time_key else "int(NULL)"
+    day = EPOCH_DAY.name
     identity = f"`{table.identity}`" if table.identity else "bigint(NULL)"
     leaves = (
-        spark.read.schema(f"{schema_of(table.fields)}, {_VERDICT} string")
-        .parquet(_load_folder(table_folder, load_id))
+        spark.read.schema(schema_of((*table.fields, EPOCH_DAY, Field(_VERDICT))))
+        .parquet(load_folder(table_folder, load_id))
         .groupBy(_VERDICT, F.expr(f"if({_VERDICT} = '{_ACCEPTED}', {partition}, NULL)"))
         .agg(*map(F.expr, ("count(*)", f"max({identity})", f"min({day})", f"max({day})")))
     )

@@ -1,10 +1,11 @@
-"""Upkeep of tables that receive many small loads, as those of a stream do."""
+"""Upkeep of stored tables: combining small loads, and finding folders that are no longer used."""
 
 from __future__ import annotations
 
 from collections import Counter
 
-from playmart.warehouse.layout import Segment
+from playmart import filesystem
+from playmart.warehouse.layout import LOAD_ID, Segment, load_folder
 from playmart.warehouse.state import Commit
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
@@ -34,3 +35,19 @@ def compact(
         return segment.load_id in small
 
     return warehouse.replace(table, warehouse.read(table, is_small), is_small)
+
+
+def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
+    """The folders of loads that were dropped, replaced or never committed.
+
+    They are only named: a reader may still hold an earlier version, and a write may be under way.
+    Once neither is so, the owner of the storage can remove them.
+    """
+    used = set()
+    if warehouse.exists(table):
+        state = warehouse.state(table)
+        used = {segment.load_id for segment in (*state.segments, *state.quarantine)}
+    folder, prefix = warehouse.folder(table), f"{LOAD_ID.name}="
+    names = filesystem.names_in(warehouse.spark, folder)
+    stored = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return [load_folder(folder, load_id) for load_id in stored if load_id not in used]

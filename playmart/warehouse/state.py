@@ -27,6 +27,9 @@ class Commit(NamedTuple):
     rejected_rows: int
     sequence: int | None = None
 
+    def __str__(self) -> str:
+        return f"load {self.load_id} stored {self.stored_rows} rows, rejected {self.rejected_rows}"
+
 
 def row_count(segments: Iterable[Segment]) -> int:
     return sum(segment.rows for segment in segments)

@@ -8,6 +8,7 @@ DataFrame keeps showing the table as it was when it was read. No data file is ev
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ from playmart.warehouse.tables import Field, Table, schema_of
 
 DEFAULT_SHARDS = 16
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The table has not been created, or has been dropped."""
@@ -62,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.shards = shards
+        self._journals: dict[str, Journal] = {}
         self.catalog = Catalog(spark, database, self.location) if database else None
         if self.catalog:
             self.catalog.create_database()
@@ -89,6 +93,7 @@ class Warehouse:
             version, entry = self._journal(table).latest()
             if entry is not None:
                 self._journal(table).record(version, None)
+                _log.info("%s: dropped", table.name)
             if self.catalog:
                 self.catalog.drop(table)
 
@@ -114,9 +119,14 @@ class Warehouse:
         return self.read(table, lambda segment: segment.load_id == load_id)
 
     def read_days(self, table: Table, first_day: int, last_day: int) -> DataFrame:
-        """The rows whose ``time_key`` lies in these days. Loads of other days are not opened."""
-        rows = self.read(table, lambda segment: segment.overlaps(first_day, last_day))
-        return rows.where(f"{layout.day_of(table)} BETWEEN {first_day} AND {last_day}")
+        """The rows whose ``time_key`` lies in these days, counted from the epoch.
+
+        Loads of other days are not opened, and within a load their Parquet pages are skipped.
+        """
+        day = layout.EPOCH_DAY
+        near = [part for part in self.state(table).segments if part.overlaps(first_day, last_day)]
+        rows = self._scan(table, near, (*table.stored_fields, day))
+        return rows.where(rows[day.name].between(first_day, last_day)).drop(day.name)
 
     def rejected(self, table: Table) -> DataFrame:
         """The table's quarantine: each rejected row with its origin, reason and raw content."""
@@ -153,6 +163,7 @@ class Warehouse:
     ) -> Commit:
         version, state = self._latest(table)
         if earlier := state.commit_covering(mark):
+            _log.info("%s: %s %d is committed already", table.name, *mark)
             self._show_in_catalog(table, state)
             return earlier
 
@@ -168,10 +179,12 @@ class Warehouse:
         commit = Commit(load_id, row_count(accepted), row_count(rejected), sequence)
         state = state.with_load(accepted, rejected, replaces).with_mark(mark, commit)
         self._publish(table, version, state)
+        _log.info("%s: %s", table.name, commit)
         return commit
 
     def _journal(self, table: Table) -> Journal:
-        return Journal(self.spark, f"{self.folder(table)}/_journal")
+        journal = Journal(self.spark, f"{self.folder(table)}/_journal")
+        return self._journals.setdefault(table.name, journal)
 
     def _latest(self, table: Table) -> tuple[int, TableState]:
         version, entry = self._journal(table).latest()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.session import start_session
 from playmart.warehouse.store import Warehouse
 from tests import samples
 from tests.support import settings
@@ -14,18 +15,22 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = (
-        # Each task gets a second attempt, as it would on a cluster.
-        SparkSession.builder.master("local[*,2]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # Far from UTC and with summer time, so that any dependence on the zone shows.
-        .config("spark.sql.session.timeZone", "Australia/Adelaide")
-        .getOrCreate()
+    session = start_session(
+        {
+            # Each task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.sql.shuffle.partitions": 8,
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.ui.enabled": False,
+            "spark.ui.showConsoleProgress": False,
+            "spark.sql.ui.explainMode": "simple",
+            "spark.python.sql.dataFrameDebugging.enabled": False,
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("scratch"),
+            "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog"),
+            # Far from UTC and with summer time, so that any dependence on the zone shows.
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans import builds, incremental, upserts
+from playmart.plans import builds, incremental, summaries, upserts
 from playmart.plans.plays import play_rows
 from playmart.plans.star import Star
 from playmart.sources import records
@@ -104,11 +104,11 @@ def test_upserts_change_nothing_the_second_time(warehouse, snapshot):
 def test_daily_summary_rewrites_only_the_delivered_dates(spark, warehouse):
     staged = events_frame(spark, [event(ts=day * DAY_MS) for day in range(3)])
     delivered = events_frame(spark, [event(ts=0), event(ts=2 * DAY_MS + 1), event(ts=-1)])
-    warehouse.create(upserts.DAILY_PLAYS)
-    warehouse.append(upserts.DAILY_PLAYS, upserts.daily_plays(play_rows(staged)))
-    untouched = warehouse.read_days(upserts.DAILY_PLAYS, 1, 1).inputFiles()
+    warehouse.create(summaries.DAILY_PLAYS)
+    warehouse.append(summaries.DAILY_PLAYS, summaries.daily_plays(play_rows(staged)))
+    untouched = warehouse.read_days(summaries.DAILY_PLAYS, 1, 1).inputFiles()
     for _ in range(2):
-        upserts.refresh_daily_plays(warehouse, staged, delivered)
-        summary = warehouse.read(upserts.DAILY_PLAYS).orderBy("play_date").collect()
+        summaries.refresh_daily_plays(warehouse, staged, delivered)
+        summary = warehouse.read(summaries.DAILY_PLAYS).orderBy("play_date").collect()
         assert [day.plays for day in summary] == [1, 1, 1, 2]
-    assert warehouse.read_days(upserts.DAILY_PLAYS, 1, 1).inputFiles() == untouched
+    assert warehouse.read_days(summaries.DAILY_PLAYS, 1, 1).inputFiles() == untouched

@@ -26,12 +26,16 @@ NAMED_AFTER_THEIR_SQL = [
     quality.star_rejections,
     quality.daily_volume_alerts,
     quality.retried_plays,
+    quality.star_rebuild_diff,
+    quality.session_numbering_gaps,
+    quality.delivery_value_drift,
     matching.unmatched_plays,
     matching.ambiguous_catalog_pairs,
     matching.song_match_normalized,
     matching.song_match_fuzzy,
     matching.song_match_by_duration,
     matching.song_match_coverage,
+    matching.recovered_songplays,
     matching.artists_one_row_each,
     matching.artist_identity_groups,
     reports.songplays_wide,
@@ -47,6 +51,9 @@ NAMED_AFTER_THEIR_SQL = [
     reports.monthly_hours_by_plan,
     reports.user_level_history,
     reports.upgrade_funnel,
+    reports.songplays_plan_periods,
+    reports.artist_royalty_shares,
+    reports.weekly_listener_growth,
     reports.session_summary,
     reports.song_skip_rates,
     reports.next_song_transitions,
