@@ -61,11 +61,15 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.load, "strict", "whole-files")
     add(commands.build, "strict", "keep-going", "true-weekday")
     add(commands.refresh, "resume", "strict", "true-weekday")
-    add(commands.update, "true-weekday").add_argument("number", type=int)
+    update = add(commands.update, "true-weekday")
+    update.add_argument("number", type=int, help="greater than that of any earlier delivery")
+    update.add_argument("--log-prefix", help="this delivery's log files, if not all of them")
+    update.add_argument("--song-prefix", help="its catalogue files, of which it may have none")
     stream = add(commands.stream)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--checkpoint", required=True, help="the job's own shared folder")
     stream.add_argument("--every", help="keep running, with a batch each interval: '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     add(commands.summarize)
     add(commands.verify, "true-weekday")
     add(commands.dedup)

@@ -70,11 +70,8 @@ def status(warehouse: Warehouse, config: Config) -> DataFrame:
 def list_files(warehouse: Warehouse, config: Config, limit: int) -> DataFrame:
     """List the first files of both sources, to check that they can be reached."""
     sources = config.require_sources()
-    songs, log = (
-        files.list_files(warehouse.spark, source.folder, source.prefix, limit)
-        for source in (sources.songs, sources.log)
-    )
-    return songs.unionByName(log)
+    songs = files.list_files(warehouse.spark, sources.songs, limit)
+    return songs.unionByName(files.list_files(warehouse.spark, sources.log, limit))
 
 
 def inspect_delivery(warehouse: Warehouse, config: Config, check: str) -> DataFrame:
@@ -129,10 +126,24 @@ def refresh(
     return status(warehouse, config)
 
 
-def update(warehouse: Warehouse, config: Config, number: int, true_weekday: bool) -> DataFrame:
-    """Stage the delivery with this number and add only what is new to star and summaries."""
-    (log_lines, paths), song_lines = _log(warehouse, config), _song_lines(warehouse, config)
-    incremental.apply_delivery(warehouse, number, log_lines, song_lines, paths, true_weekday)
+def update(
+    warehouse: Warehouse,
+    config: Config,
+    number: int,
+    log_prefix: str | None,
+    song_prefix: str | None,
+    true_weekday: bool,
+) -> DataFrame:
+    """Stage the delivery with this number and add only what is new to star and summaries.
+
+    Where earlier deliveries lie in the same folders, the prefixes pick this one's files.
+    """
+    spark, sources = warehouse.spark, config.require_sources()
+    log = files.Source(sources.log.folder, log_prefix or sources.log.prefix)
+    songs = files.Source(sources.songs.folder, song_prefix or sources.songs.prefix)
+    paths = read_descriptor(spark, sources.log_descriptor)
+    lines = files.read_lines(spark, log), files.read_lines(spark, songs, may_be_empty=True)
+    incremental.apply_delivery(warehouse, number, *lines, paths, true_weekday)
     return status(warehouse, config)
 
 
@@ -149,15 +160,18 @@ def verify(warehouse: Warehouse, config: Config, true_weekday: bool) -> DataFram
     return star_checks.differences_from_rebuild(warehouse, rebuilt)
 
 
-def _stream_job(warehouse: Warehouse, config: Config, job: str) -> StreamJob:
+def _stream_job(
+    warehouse: Warehouse, config: Config, job: str, files_per_batch: int | None
+) -> StreamJob:
     spark = warehouse.spark
     if job == "log-files":
         sources = config.require_sources()
         paths = read_descriptor(spark, sources.log_descriptor)
-        return jobs.load_log_files(warehouse, line_stream(spark, sources.log), sources.log, paths)
+        lines = line_stream(spark, sources.log, files_per_batch)
+        return jobs.load_log_files(warehouse, lines, sources.log, paths)
     if config.event_inbox is None:
         raise ConfigError("this job needs event_inbox in the [warehouse] section")
-    events = event_stream(spark, config.event_inbox)
+    events = event_stream(spark, config.event_inbox, files_per_batch)
     if job == "facts":
         return jobs.maintain_facts(warehouse, events, warehouse.read(STAGING_SONGS))
     maintain = {
@@ -169,10 +183,15 @@ def _stream_job(warehouse: Warehouse, config: Config, job: str) -> StreamJob:
 
 
 def stream(
-    warehouse: Warehouse, config: Config, job: str, checkpoint: str, every: str | None
+    warehouse: Warehouse,
+    config: Config,
+    job: str,
+    checkpoint: str,
+    every: str | None,
+    files_per_batch: int | None,
 ) -> DataFrame:
     """Run a streaming job until it has caught up or, with an interval, for good."""
-    _stream_job(warehouse, config, job).start(checkpoint, every).awaitTermination()
+    _stream_job(warehouse, config, job, files_per_batch).start(checkpoint, every).awaitTermination()
     return status(warehouse, config)
 
 

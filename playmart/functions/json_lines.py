@@ -20,7 +20,9 @@ from playmart.functions.numbers import JSON_NUMBER
 
 _WHITE_SPACE = r"' \t\r\n'"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A piece of a line: one bracket, or all that lies between two. Brackets in strings do not count.
 _RUN_OR_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'
+# A key and its value in a flat object. Captures the key and, but for a string, the value's initial.
 _MEMBER = rf"({_STRING})\s*+:\s*+(?:{_STRING}|([^,])[^,}}]*+)"
 
 # Two ways to find the numbers. The first walks through the line, string by string. The second is
@@ -48,17 +50,24 @@ def _is_flat(line: str) -> str:
     return f"NOT contains({line}, '[') AND btrim(string({rest}), {_WHITE_SPACE}) = '}}'"
 
 
+def _starts_with_object(line: str) -> str:
+    """SQL: the line begins with a valid object, whatever follows that."""
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    parsed = f"from_json({line}, '_ string, {_MALFORMED} string', map({options}))"
+    return f"startswith(btrim({line}, {_WHITE_SPACE}), '{{') AND {parsed}.{_MALFORMED} IS NULL"
+
+
 def _rewritten(line: str, outer: str, nested: str) -> str:
     """SQL that rebuilds a line; the result is null unless the line is exactly one valid object.
 
-    ``outer`` is SQL for what becomes of a ``piece`` of the top level, and ``nested`` for what
-    becomes of a whole nested value, ``seen.held || piece``.
+    It goes through the line piece by piece, keeping the bracket ``depth``, the text that is
+    ``done``, and what it has ``held`` back of a nested value that is still open. ``outer`` is SQL
+    for what becomes of a ``piece`` of the top level, and ``nested`` for what becomes of a whole
+    nested value, ``seen.held || piece``. A piece after the object's end turns ``done`` into null.
     """
-    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
-    first_object = f"from_json({line}, '_ string, {_MALFORMED} string', map({options}))"
     trimmed = f"btrim({line}, {_WHITE_SPACE})"
     depth = "(seen.depth + int(piece IN ('{', '[')) - int(piece IN ('}', ']')))"
-    return f"""CASE WHEN startswith({trimmed}, '{{') AND {first_object}.{_MALFORMED} IS NULL THEN
+    return f"""CASE WHEN {_starts_with_object(line)} THEN
         aggregate(
             regexp_extract_all({trimmed}, r'{_RUN_OR_BRACKET}', 0),
             struct(0 AS depth, '' AS done, '' AS held),
@@ -101,7 +110,8 @@ def outline(line: str) -> Column:
     Each value becomes a string that is empty for a string, ``0`` for a number, and otherwise holds
     the value's first character. So lines that differ only in their values have the same outline.
     """
-    flat = _rewritten(line, "piece", "left(seen.held, 1)")
+    flattened = _rewritten(line, "piece", "left(seen.held, 1)")
+    flat = f"if({_is_flat(line)}, if({_starts_with_object(line)}, {line}, NULL), {flattened})"
     initials = F.regexp_replace(F.expr(flat), _MEMBER, '$1:"$2"')
     return F.regexp_replace(initials, r'":"[-1-9]"', '":"0"')
 
@@ -109,6 +119,7 @@ def outline(line: str) -> Column:
 def types_in_outline(outlined: str) -> Column:
     """An array of ``(json_key, json_type)``. A repeated key appears once, with its last type."""
     last_first = f"reverse(map_entries(from_json({outlined}, 'map<string, string>')))"
+    # The outer transform only gives the members a name, so that they are parsed once.
     return F.expr(f"""transform(array({last_first}), members -> transform(
         array_distinct(members.key),
         key -> struct(

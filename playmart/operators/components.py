@@ -7,8 +7,11 @@ constant factor, so even a very long chain takes only a logarithmic number of pa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,29 +23,33 @@ from playmart.operators.pairs import in_both_directions
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node of ``edges`` to a node of the same component, as ``(node, parent)``."""
 
-    def join_up(batches):
-        import numpy as np
-        import pyarrow as pa
+    # Nested functions travel with the task, so the executors need not import this package.
+    def least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+        """For nodes numbered from 0, the least node that the edges lead to from each."""
+        parent = np.arange(size)
+        while (parent[first] != parent[second]).any():
+            # Hang each edge's greater root under its lesser one, then flatten the trees.
+            roots = parent[first], parent[second]
+            np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+        return parent
 
-        batches = list(batches)
-        if not batches:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each node of a task's edges the connected node of least rank."""
+        own_batches = list(batches)
+        if not own_batches:
             return
-        table = pa.Table.from_batches(batches)
-        ends = pa.chunked_array(table["first"].chunks + table["second"].chunks)
+        own = pa.Table.from_batches(own_batches)
+        ends = pa.chunked_array(own["first"].chunks + own["second"].chunks)
         coded = ends.combine_chunks().dictionary_encode()
         nodes, codes = coded.dictionary, coded.indices.to_numpy()
+
         ranks = np.empty(len(nodes), dtype=np.int64)
-        ranks[codes] = np.concatenate([table["first_rank"], table["second_rank"]])
+        ranks[codes] = np.concatenate([own["first_rank"], own["second_rank"]])
         by_rank = np.argsort(ranks)
-        first, second = np.split(np.argsort(by_rank)[codes], 2)
-
-        parent = np.arange(len(nodes))
-        while (parent[first] != parent[second]).any():
-            roots = parent[first], parent[second]
-            np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        root = by_rank[parent]
+        places = np.argsort(by_rank)
+        root = by_rank[least_connected(*np.split(places[codes], 2), len(nodes))]
         yield pa.record_batch(
             {"node": nodes.take(by_rank), "rank": ranks[root], "parent": nodes.take(root)}
         )
@@ -61,6 +68,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _moved(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` with their parents, where they have one."""
     joined = skew_join(rows, parents.toDF(column, "_parent"), [column], "left")
     return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 

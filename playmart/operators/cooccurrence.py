@@ -3,7 +3,7 @@
 Small baskets are counted directly, at a bounded cost per row. A large basket is never paired out.
 Instead, the items that lie in exactly the same large baskets form a class. Large baskets add the
 same count to every pair from two classes, so only the first few items of a class can reach anyone's
-top list without also sharing a small basket.
+top list without also sharing a small basket. Baskets of middle size go whichever way is less work.
 """
 
 from __future__ import annotations
@@ -19,14 +19,43 @@ from playmart.operators.ranking import top_per_group
 
 SMALL_BASKET = 256
 
+# So few baskets form at most 2^10 classes, which are always cheap to pair.
+_FEW_BASKETS = 10
+# The sizes from which a basket may count as large, as multiples of a small one.
+_LARGE_FROM = (1, 4, 16, 64)
 
-def _small_basket_counts(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    return in_both_directions(
-        baskets.selectExpr("items", "posexplode(items) AS (at, first)")
+
+def _small_basket_pairs(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("basket")
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .selectExpr("items", "posexplode(items) AS (at, first)")
         .selectExpr("first", "explode(slice(items, at + 2, size(items))) AS second")
-        .groupBy("first", "second")
-        .agg(F.expr("count(*) AS shared"))
+    )
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return in_both_directions(pairs.groupBy("first", "second").agg(F.expr("count(*) AS shared")))
+
+
+def _cheapest_boundary(members: DataFrame, small_basket: int) -> int:
+    """The basket ``size`` above which classes take over, chosen to give the fewest pairs.
+
+    Each basket can double the number of classes, so many of middle size would break a huge one up
+    into its single items again.
+    """
+    boundaries = F.lit([small_basket * factor for factor in _LARGE_FROM])
+    tried = members.withColumn("boundary", F.explode(boundaries))
+    in_large = tried.where("size > boundary")
+    classes = in_large.groupBy("item", "boundary").agg(set_digest("basket").alias("class"))
+    return (
+        skew_join(tried, classes, ["item", "boundary"], "left")
+        .groupBy("boundary", "basket", "size")
+        .agg(F.expr("count(DISTINCT class) AS classes"))
+        .groupBy("boundary")
+        .agg(F.expr("sum(pow(if(size > boundary, classes, size), 2)) AS pairs"))
+        .orderBy("pairs", "boundary")
+        .first()["boundary"]
     )
 
 
@@ -64,6 +93,23 @@ def _with_large_baskets(counts: DataFrame, members: DataFrame, limit: int) -> Da
     )
 
 
+def _contending_pairs(members: DataFrame, limit: int, small_basket: int) -> DataFrame:
+    """``(first, second, shared)`` for all pairs that can be among an item's best ``limit``."""
+    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
+    larger = scratch.materialize(sizes.where(f"size > {small_basket}"))
+    larger_count = larger.count()
+    if not larger_count:
+        return _counted(_small_basket_pairs(members))
+
+    sized = scratch.materialize(skew_join(members, larger, ["basket"], "left"))
+    pairs, in_large = _small_basket_pairs(sized.where("size IS NULL")), sized.where("size > 0")
+    if larger_count > _FEW_BASKETS:
+        is_large = F.col("size") > _cheapest_boundary(in_large, small_basket)
+        pairs = pairs.union(tiled_pairs(in_large.where(~is_large), ["basket"], "item"))
+        in_large = in_large.where(is_large)
+    return _with_large_baskets(_counted(pairs), in_large, limit)
+
+
 def top_companions(
     members: DataFrame, limit: int, min_shared: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
@@ -72,15 +118,5 @@ def top_companions(
     ``members`` is a stored table of distinct ``(basket, item)``. Gives ``(first, second, shared,
     position)`` for pairs that share at least ``min_shared`` baskets.
     """
-    large = members.groupBy("basket").count().where(f"count > {small_basket}").select("basket")
-    if large.isEmpty():
-        counts = _small_basket_counts(members)
-    else:
-        large = scratch.materialize(large)
-        counts = _with_large_baskets(
-            _small_basket_counts(skew_join(members, large, ["basket"], "left_anti")),
-            skew_join(members, large, ["basket"], "left_semi"),
-            limit,
-        )
-    frequent = counts.where(f"shared >= {min_shared}")
+    frequent = _contending_pairs(members, limit, small_basket).where(f"shared >= {min_shared}")
     return top_per_group(frequent, ["first"], [F.desc("shared"), "second"], limit)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,33 @@ _MOVES_PER_TASK = 5_000_000
 _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 100
 
+_log = logging.getLogger(__name__)
+
+
+class _Graph(NamedTuple):
+    """A graph in figures. A node's first guess of a score goes by its incoming weight."""
+
+    nodes: int
+    edges: int
+    most_exits: int
+    all_guesses: int
+    guesses_with_exit: int
+
+    @classmethod
+    def of(cls, numbered: DataFrame) -> _Graph:
+        figures = numbered.selectExpr(
+            "count(*) AS nodes",
+            "sum(exits) AS edges",
+            "max(exits) AS most_exits",
+            "sum(guess) AS all_guesses",
+            "sum(if(exits > 0, guess, 0)) AS guesses_with_exit",
+        )
+        return cls(**figures.first().asDict())
+
+    @property
+    def has_hub(self) -> bool:
+        return self.most_exits > _MOVES_PER_ROW
+
 
 def _numbered(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node with its weights, its number of outgoing edges, and a number to shuffle it by."""
@@ -26,6 +56,7 @@ def _numbered(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.expr("sum(arriving) AS in_weight"),
             F.expr("sum(leaving) AS out_weight"),
             F.expr("count_if(leaving > 0) AS exits"),
+            F.expr("sum(arriving) + 1 AS guess"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -47,7 +78,7 @@ def _move_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
         "0L AS guess",
     )
     return (
-        moves.union(numbered.selectExpr("id", "0", "id", "0D", "in_weight + 1"))
+        moves.union(numbered.selectExpr("id", "0", "id", "0D", "guess"))
         .groupBy("id", "part")
         .agg(
             F.expr("collect_list(struct(target_id, chance)) AS moves"),
@@ -57,18 +88,18 @@ def _move_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _session_for_steps(spark: SparkSession, moves: int, has_hub: bool) -> SparkSession:
+def _session_for_steps(spark: SparkSession, graph: _Graph) -> SparkSession:
     """All steps are alike and of known size, so they share one plan and one compiled class.
 
     Planning anew after each shuffle is kept only where a hub has to be split among tasks.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores, moves = spark.sparkContext.defaultParallelism, graph.nodes + graph.edges
     tasks = 1 + max(moves // _MOVES_PER_TASK, min(moves // _MOVES_PER_ROW, cores - 1))
     return side_session(
         spark,
         {
             "spark.sql.shuffle.partitions": tasks,
-            "spark.sql.adaptive.enabled": has_hub,
+            "spark.sql.adaptive.enabled": graph.has_hub,
             "spark.sql.codegen.useIdInClassName": False,
         },
     )
@@ -93,6 +124,31 @@ def _walk(
     return lists.sparkSession.sql(walked, lists=lists, scores=scores)
 
 
+def _steady_scores(lists: DataFrame, graph: _Graph, damping: float, tolerance: float) -> DataFrame:
+    """Walk until a step hardly moves the scores. Gives ``(id, score)``.
+
+    The share of walkers that has not ``followed`` an edge comes back as jumps. That depends on the
+    score at dead ends, so it is held fixed during a walk, which saves a job per step, and is
+    measured anew afterwards.
+    """
+    scores = lists.where("guess > 0").selectExpr("id", f"guess / {graph.all_guesses} AS score")
+    followed = damping * graph.guesses_with_exit / graph.all_guesses
+    for check in range(1, _MAX_CHECKS + 1):
+        jumps = 1 - followed
+        walk = _walk(lists, scores, damping, jumps / graph.nodes, graph.has_hub)
+        walked = scratch.materialize(walk)
+        total, total_before, change = walked.selectExpr(
+            "sum(score)", "sum(previous)", "sum(abs(score - previous))"
+        ).first()
+        followed = (total - jumps) / total_before
+        error = (change + abs(total * (1 - followed) - jumps)) / total
+        _log.info("PageRank: error %.1e after %d steps", error, check * _STEPS_PER_CHECK)
+        scores = walked.select("id", (F.col("score") / total).alias("score"))
+        if error < tolerance:
+            return scores
+    raise RuntimeError(f"PageRank has not converged to {tolerance}")
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -103,33 +159,12 @@ def pagerank(
     step would move them by less than ``tolerance`` in all. Both inputs are read several times.
     """
     numbered = scratch.materialize(_numbered(nodes, edges))
-    size, all_exits, most_exits, weight, weight_with_exit = numbered.selectExpr(
-        "count(*)",
-        "sum(exits)",
-        "max(exits)",
-        "sum(in_weight + 1)",
-        "sum(if(exits > 0, in_weight + 1, 0))",
-    ).first()
-    if size == 0:
-        return numbered.drop("id", "exits").withColumn("score", F.lit(0.0))
-    has_hub = most_exits > _MOVES_PER_ROW
-    session = _session_for_steps(edges.sparkSession, size + all_exits, has_hub)
-    lists = scratch.materialize(_move_lists(numbered, edges), session)
-
-    # The incoming weight is a good first guess. What is not ``followed`` along an edge comes back
-    # as jumps. That depends on the score at dead ends, so it is renewed after each walk.
-    scores = lists.where("guess > 0").selectExpr("id", f"guess / {weight} AS score")
-    followed = damping * weight_with_exit / weight
-    for _ in range(_MAX_CHECKS):
-        jump = (1 - followed) / size
-        walked = scratch.materialize(_walk(lists, scores, damping, jump, has_hub))
-        total, before, change = walked.selectExpr(
-            "sum(score)", "sum(previous)", "sum(abs(score - previous))"
-        ).first()
-        followed = (total - jump * size) / before
-        jump_error = abs(total * (1 - followed) - jump * size)
-        scores = walked.selectExpr("id", f"score / {total!r}D AS score")
-        if change + jump_error < tolerance * total:
-            final = scratch.materialize(scores, edges.sparkSession)
-            return numbered.join(final, "id").drop("id", "exits")
-    raise RuntimeError(f"PageRank has not converged to {tolerance}")
+    graph = _Graph.of(numbered)
+    if graph.nodes:
+        session = _session_for_steps(edges.sparkSession, graph)
+        lists = scratch.materialize(_move_lists(numbered, edges), session)
+        scores = _steady_scores(lists, graph, damping, tolerance)
+        scored = numbered.join(scratch.materialize(scores, edges.sparkSession), "id")
+    else:
+        scored = numbered.withColumn("score", F.lit(0.0))
+    return scored.select("node", "in_weight", "out_weight", "score")

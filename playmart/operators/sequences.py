@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from playmart.functions.times import HOUR_MS, period_number
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], block_ms: int) -> DataFrame:
-    return rows.withColumn("_block", period_number("ts", block_ms)).repartition(*keys, "_block")
+def _in_blocks(rows: DataFrame, block_ms: int) -> DataFrame:
+    return rows.withColumn("_block", period_number("ts", block_ms))
 
 
 def _with_link(
@@ -50,14 +50,16 @@ def with_next_row(
     """Add ``next``: ``ts`` and ``tie_breakers`` of the key's following row in that order."""
     value = F.struct("ts", *tie_breakers)
     following = F.lead(value).over(Window.partitionBy(*keys, "_block").orderBy("ts", *tie_breakers))
-    return _with_successor(_in_blocks(rows, keys, block_ms), keys, value, following, "next")
+    # Rows and summaries need the same columns here, so one shuffle serves both.
+    blocked = _in_blocks(rows, block_ms).repartition(*keys, "_block")
+    return _with_successor(blocked, keys, value, following, "next")
 
 
 def with_next_instant(rows: DataFrame, keys: Sequence[str], block_ms: int = HOUR_MS) -> DataFrame:
     """Add ``next_ts``: the least ``ts`` of the key that is strictly greater than the row's."""
     latest_first = Window.partitionBy(*keys, "_block").orderBy(F.desc("ts"))
     later = F.min("ts").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
-    return _with_successor(_in_blocks(rows, keys, block_ms), keys, F.col("ts"), later, "next_ts")
+    return _with_successor(_in_blocks(rows, block_ms), keys, F.col("ts"), later, "next_ts")
 
 
 def as_of_join(
@@ -71,7 +73,7 @@ def as_of_join(
     """
     values = [name for name in changes.columns if name not in (*keys, "ts")]
     marks = changes.select(*keys, "ts", F.struct("ts", *values).alias("_change"))
-    timeline = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), keys, block_ms)
+    timeline = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), block_ms)
 
     by_block = Window.partitionBy(*keys).orderBy("_block")
     before_block = F.max("_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
@@ -95,7 +97,7 @@ def periods_of_equal_value(
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy("ts")
     starts = (
-        _in_blocks(rows.select(*keys, "ts", value), keys, block_ms)
+        _in_blocks(rows.select(*keys, "ts", value), block_ms)
         .withColumn("_before", F.lag(value).over(in_block))
         .where(f"NOT `{value}` <=> _before")
         .withColumns({"_nth": F.row_number().over(in_block), "_until": F.lead("ts").over(in_block)})

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
+from playmart.warehouse import rules
 from playmart.warehouse.state import Commit, Mark
-from playmart.warehouse.store import RejectedRowsError, Warehouse
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
 
 
@@ -61,10 +62,10 @@ def build_strictly(warehouse: Warehouse, star: Star, keep_going: bool) -> list[S
         return StrictOutcome(table.name, status, bad_rows, warehouse.state(table).stored_rows)
 
     def attempt(table: Table) -> StrictOutcome:
-        try:
-            build_table(warehouse, star, table, strict=True)
-        except RejectedRowsError as error:
-            return outcome(table, "failed", error.bad_rows)
+        # The write would fail by itself, but only after it had filled the storage for nothing.
+        if bad_rows := rules.refused(table, star.candidates(table)).count():
+            return outcome(table, "failed", bad_rows)
+        build_table(warehouse, star, table, strict=True)
         return outcome(table, "committed", 0)
 
     if keep_going:

@@ -15,6 +15,7 @@ from playmart.plans import builds, incremental, refresh, staging, summaries, ups
 from playmart.plans.star import Star
 from playmart.session import small_frame
 from playmart.sources import files, records
+from playmart.sources.archive import RestoredSource, restore_files
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.statistics import column_statistics
@@ -41,14 +42,14 @@ def restore_sources(snapshot: Snapshot) -> Sources:
     """Turn the snapshot's archived delivery back into two temporary folders of JSON files."""
     log, songs = run_together(
         snapshot.spark,
-        partial(files.restore_files, snapshot.log_lines),
-        partial(files.restore_files, snapshot.song_lines),
+        partial(restore_files, snapshot.log_lines),
+        partial(restore_files, snapshot.song_lines),
     )
     return Sources(log, songs, snapshot.log_paths_location)
 
 
 def _read_as_files(archived_lines: DataFrame) -> DataFrame:
-    return files.read_lines(archived_lines.sparkSession, files.restore_files(archived_lines))
+    return files.read_lines(archived_lines.sparkSession, restore_files(archived_lines))
 
 
 def _copy_staging(snapshot: Snapshot, warehouse: Warehouse, statistics: bool) -> None:
@@ -111,9 +112,10 @@ def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The first three delivered files under the catalogue's prefix and under the log's."""
     snapshot = Snapshot(spark, folder)
     log_lines = snapshot.log_lines.withColumn("raw_line", F.expr("binary(raw_line)"))
-    source = files.restore_files(snapshot.song_lines.unionByName(log_lines))
+    restored = restore_files(snapshot.song_lines.unionByName(log_lines))
     songs, log = (
-        files.list_files(spark, source.folder, prefix, _FILES_LISTED) for prefix in _SOURCE_PREFIXES
+        files.list_files(spark, RestoredSource(restored.folder, prefix), _FILES_LISTED)
+        for prefix in _SOURCE_PREFIXES
     )
     return songs.unionByName(log)
 

@@ -102,6 +102,7 @@ def integrity_check(
     dimensions = {USERS: users, SONGS: songs, ARTISTS: artists, TIME: time}
 
     def key(table: Table) -> str:
+        """SQL for a dimension's name and key. Keys of the two types have a column each."""
         if table == TIME:
             return f"'{table.name}', string(NULL), {table.sort_key}"
         return f"'{table.name}', {table.sort_key}, CAST(NULL AS timestamp_ntz)"
@@ -112,6 +113,7 @@ def integrity_check(
 
     names = ", ".join(f"'{table.name}'" for table in dimensions)
     entries = [
+        # Counts as neither fact nor member, but gives an empty dimension its row.
         facts.sparkSession.sql(f"SELECT explode(array({names})) AS dimension"),
         keyed(facts, list(dimensions), "fact"),
         *(keyed(rows, [table], "member") for table, rows in dimensions.items()),

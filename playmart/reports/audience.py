@@ -6,7 +6,7 @@ so the calendar bounds them however much the user listens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import MINUTE_MS, period_number, utc_date, week_start
@@ -98,8 +98,26 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def _longest_run(days: Column) -> Column:
+    """The most consecutive numbers in an ascending array without repeats."""
+
+    def run(until: Column, length: Column, longest: Column) -> Column:
+        return F.struct(until.alias("until"), length.alias("length"), longest.alias("longest"))
+
+    def extended(so_far: Column, day: Column) -> Column:
+        length = F.when(day == so_far["until"] + 1, so_far["length"] + 1).otherwise(1)
+        return run(day, length, F.greatest(so_far["longest"], length))
+
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(days, run(F.lit(None).cast("int"), zero, zero), extended)["longest"]
+
+
 def listening_profiles(facts: DataFrame) -> DataFrame:
-    """Per user: volume, variety, favourite artist and longest run of days with a play."""
+    """Per user: volume, variety, favourite artist and longest run of days with a play.
+
+    One pass gives a row for each of a user's sessions, songs, artists and days, in which the other
+    three facets are null. Counting those rows then counts distinct values.
+    """
     facets = ["session_id", "song_id", "artist_id", "day"]
     per_facet = (
         facts.withColumn("day", F.expr("unix_date(date(start_time))"))
@@ -111,13 +129,6 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
             F.expr("max(start_time) AS last_play"),
         )
     )
-    longest_streak = """aggregate(
-        sort_array(collect_list(day)),
-        struct(int(NULL) AS until, 0L AS days, 1L AS best),
-        (run, day) -> if(
-            day = run.until + 1,
-            struct(day AS until, run.days + 1 AS days, greatest(run.best, run.days + 1) AS best),
-            struct(day AS until, 1L AS days, run.best AS best))).best"""
     return per_facet.groupBy("user_id").agg(
         F.expr("sum(plays) FILTER (WHERE day IS NOT NULL) AS plays"),
         F.expr("count(session_id) AS sessions"),
@@ -126,7 +137,7 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
         F.expr("min(first_play) AS first_play"),
         F.expr("max(last_play) AS last_play"),
         F.expr("count(day) AS active_days"),
-        F.expr(f"{longest_streak} AS longest_streak"),
+        _longest_run(F.sort_array(F.collect_list("day"))).alias("longest_streak"),
         F.expr("sum(paid) / sum(plays) AS paid_share"),
         F.expr("min(struct(artist_id IS NULL, -plays, artist_id)).artist_id AS top_artist_id"),
     )

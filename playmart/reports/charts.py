@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.times import day_of_week, week_start
+from playmart.functions.times import day_of_week, month_start, week_start
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import least_per_group, top_per_group
 
@@ -111,12 +111,8 @@ def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
     member = ["is_listener", "member"]
     cells = (
         skew_join(facts, _least(users, "user_id", "gender"), ["user_id"], "left")
-        .selectExpr(
-            "trunc(date(start_time), 'month') AS month_start",
-            "level",
-            "gender",
-            "stack(2, true, user_id, false, song_id) AS (is_listener, member)",
-        )
+        .withColumn("month_start", month_start(F.col("start_time")))
+        .selectExpr(*attributes, "stack(2, true, user_id, false, song_id) AS (is_listener, member)")
         .groupBy(*attributes, *member)
         .count()
     )

@@ -23,11 +23,12 @@ def _records(lines: DataFrame, text: Column, table: Table, paths: Sequence[str])
     steps = [split_path(path) for path in paths]
     keys = list(dict.fromkeys(key for key, _ in steps))
 
-    # A generator is evaluated once per line, however many filters and columns use its output.
+    # Spark moves no filter below a generator, so a line is parsed once however many filters follow.
     parsed = (
         use_all_cores(lines, "file_path", "line_no")
         .withColumn("_text", text)
-        .select("*", F.inline_outer(F.array(top_level_values("_text", keys))))
+        .withColumn("_values", top_level_values("_text", keys))
+        .select(*lines.columns, F.inline_outer(F.array("_values")))
     )
     columns = []
     for field, (key, deeper) in zip(fields, steps):

@@ -13,6 +13,7 @@ from playmart.plans.star import play_events
 from playmart.plans.upserts import CURRENT_USERS, latest_states, user_states
 from playmart.sources.files import Source, number_lines
 from playmart.streaming.runner import StreamJob
+from playmart.warehouse.maintenance import compact_if_fragmented
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
@@ -28,6 +29,7 @@ def load_log_files(
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         load_events(warehouse, number_lines(batch, source), paths, mark=mark, statistics=False)
+        compact_if_fragmented(warehouse, STAGING_EVENTS)
 
     warehouse.create(STAGING_EVENTS)
     return StreamJob(lines, apply)
@@ -38,6 +40,7 @@ def maintain_facts(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame
 
     def apply(plays: DataFrame, mark: Mark) -> None:
         merge_facts(warehouse, plays, catalogue, mark)
+        compact_if_fragmented(warehouse, SONGPLAYS)
 
     warehouse.create(SONGPLAYS)
     return StreamJob(play_events(events).select(*FACT_INPUTS), apply)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import scratch
 from playmart.plans.plays import PLAY
 from playmart.plans.upserts import CURRENT_USERS, USER_STATE
-from playmart.sources.files import Source
+from playmart.sources.archive import RestoredSource
 from playmart.sources.snapshot import Snapshot
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.replay import Replay
@@ -36,7 +36,7 @@ def stream_load_events(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with scratch.scope(spark):
         replay = Replay.of_lines(snapshot.log_lines)
-        inbox = Source(replay.inbox)
+        inbox = RestoredSource(replay.inbox)
         lines = line_stream(spark, inbox)
         replay.run(jobs.load_log_files(warehouse, lines, inbox, snapshot.log_paths))
     return warehouse.read(STAGING_EVENTS).select("file_path", "line_no", *STAGING_EVENTS.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
 from playmart.operators.sizing import use_all_cores
-from playmart.sources.pieces import as_pieces, write_pieces
+from playmart.sources.archive import as_pieces, write_pieces
 from playmart.streaming.runner import StreamJob
 
 WAVES = 3

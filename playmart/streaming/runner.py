@@ -19,7 +19,8 @@ from playmart.warehouse.tables import STAGING_EVENTS, schema_of
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark passes over a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -10,6 +10,7 @@ from playmart.plans.incremental import append_unseen
 from playmart.plans.plays import PLAY, play_rows
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse.layout import Segment
+from playmart.warehouse.maintenance import compact_if_fragmented
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Field, Table
@@ -83,6 +84,7 @@ def maintain_listening_spells(warehouse: Warehouse, events: DataFrame) -> Stream
         )
         dated = spells.withColumn("last_week", week_start(utc_date("last_ts")))
         warehouse.replace(LISTENING_SPELLS, dated, within_reach, mark=mark)
+        compact_if_fragmented(warehouse, COUNTED_PLAYS)
 
     warehouse.create(COUNTED_PLAYS, LISTENING_SPELLS)
     return StreamJob(play_rows(events), apply)

@@ -10,6 +10,7 @@ from playmart.functions.times import hour_start
 from playmart.plans.incremental import append_unseen
 from playmart.plans.star import IS_PLAY
 from playmart.streaming.runner import StreamJob
+from playmart.warehouse.maintenance import compact_if_fragmented
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Field, Table
@@ -59,6 +60,7 @@ def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJo
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
         )
         warehouse.replace(HOURLY_TRAFFIC, hours, mark=mark)
+        compact_if_fragmented(warehouse, COUNTED_EVENTS)
 
     warehouse.create(COUNTED_EVENTS, HOURLY_TRAFFIC)
     return StreamJob(_tallies(events), apply)

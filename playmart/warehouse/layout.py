@@ -39,7 +39,7 @@ class Segment:
     last_day: int | None
 
     def path(self, table: Table, table_folder: str) -> str:
-        folder = f"{load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
+        folder = f"{_load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
         if self.partition is None:
             return folder
         return f"{folder}/{table.partition_by}={self.partition}"
@@ -48,7 +48,7 @@ class Segment:
         return self.first_day <= last_day and self.last_day >= first_day
 
 
-def load_folder(table_folder: str, load_id: str) -> str:
+def _load_folder(table_folder: str, load_id: str) -> str:
     return f"{table_folder}/{LOAD_ID.name}={load_id}"
 
 
@@ -58,6 +58,7 @@ def day_of(table: Table) -> str:
 
 
 def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
+    """The columns of a load's files, with nulls for those that the writer has not supplied."""
     given = set(screened.columns)
     columns = [f"if({rules.REASON} IS NULL, '{_ACCEPTED}', '{_REJECTED}') AS {_VERDICT}"]
     for field in table.stored_fields + rules.REJECTION:
@@ -128,7 +129,7 @@ def write_load(
     Rows that come without their identity column get ids from ``first_id`` up.
     """
     load_id = uuid.uuid4().hex
-    folder = load_folder(table_folder, load_id)
+    folder = _load_folder(table_folder, load_id)
     rows = _spread(table, _stored_columns(table, screened), shards)
     if table.identity and table.identity not in screened.columns:
         rows = _with_ids(table, rows, shards, first_id)
@@ -147,16 +148,20 @@ def inspect_load(
     spark: SparkSession, table: Table, table_folder: str, load_id: str
 ) -> tuple[list[Segment], list[Segment]]:
     """The accepted and the rejected segments of a load, from the files that were really written."""
-    partition = f"string(`{table.partition_by}`)" if table.partition_by else "string(NULL)"
-    day = EPOCH_DAY.name
-    identity = f"`{table.identity}`" if table.identity else "bigint(NULL)"
+    partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    identity = F.col(table.identity) if table.identity else F.lit(None).cast("bigint")
     leaves = (
         spark.read.schema(schema_of((*table.fields, EPOCH_DAY, Field(_VERDICT))))
-        .parquet(load_folder(table_folder, load_id))
-        .groupBy(_VERDICT, F.expr(f"if({_VERDICT} = '{_ACCEPTED}', {partition}, NULL)"))
-        .agg(*map(F.expr, ("count(*)", f"max({identity})", f"min({day})", f"max({day})")))
+        .parquet(_load_folder(table_folder, load_id))
+        .groupBy(_VERDICT, partition.cast("string").alias("partition"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.max(identity).alias("last_id"),
+            F.min(EPOCH_DAY.name).alias("first_day"),
+            F.max(EPOCH_DAY.name).alias("last_day"),
+        )
     )
-    segments = [Segment(load_id, *leaf) for leaf in leaves.collect()]
+    segments = [Segment(load_id, **leaf.asDict()) for leaf in leaves.collect()]
     return (
         [segment for segment in segments if segment.verdict == _ACCEPTED],
         [segment for segment in segments if segment.verdict == _REJECTED],

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
 
 from playmart import filesystem
-from playmart.warehouse.layout import LOAD_ID, Segment, load_folder
+from playmart.warehouse.layout import Segment
 from playmart.warehouse.state import Commit
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
 SMALL_LOAD_ROWS = 50_000_000
+MANY_LOADS = 32
 
 
 def compact(
-    warehouse: Warehouse, table: Table, small_load_rows: int = SMALL_LOAD_ROWS
+    warehouse: Warehouse, table: Table, small_load_rows: int = SMALL_LOAD_ROWS, min_loads: int = 2
 ) -> Commit | None:
     """Rewrite the table's small loads as one, in one commit. Rows and ids stay as they are.
 
     Large loads are left alone, so the cost follows what has arrived since the last compaction.
     So is each writer's last marked load, which the writer reads again if it is restarted.
-    Returns ``None`` if there is nothing to combine.
+    Returns ``None`` if there are fewer than ``min_loads`` to combine.
     """
     state = warehouse.state(table)
     rows_per_load: Counter[str] = Counter()
@@ -28,7 +32,7 @@ def compact(
         rows_per_load[segment.load_id] += segment.rows
     in_use = {commit.load_id for commit in state.last_commits.values()}
     small = {load for load, rows in rows_per_load.items() if rows < small_load_rows} - in_use
-    if len(small) < 2:
+    if len(small) < min_loads:
         return None
 
     def is_small(segment: Segment) -> bool:
@@ -37,17 +41,29 @@ def compact(
     return warehouse.replace(table, warehouse.read(table, is_small), is_small)
 
 
+def compact_if_fragmented(warehouse: Warehouse, table: Table) -> Commit | None:
+    """``compact`` once many small loads have gathered. A stream does this after each batch."""
+    return compact(warehouse, table, min_loads=MANY_LOADS)
+
+
+def _folders_without(spark: SparkSession, parent: str, used: set[str]) -> Iterator[str]:
+    """The highest data folders below ``parent`` that hold none of the ``used`` ones."""
+    for name in filesystem.names_in(spark, parent):
+        folder = f"{parent}/{name}"
+        if inside := {leaf for leaf in used if leaf.startswith(f"{folder}/")}:
+            yield from _folders_without(spark, folder, inside)
+        elif "=" in name and folder not in used:
+            yield folder
+
+
 def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
-    """The folders of loads that were dropped, replaced or never committed.
+    """The table's folders that are empty, or whose rows were dropped, replaced or never committed.
 
     They are only named: a reader may still hold an earlier version, and a write may be under way.
     Once neither is so, the owner of the storage can remove them.
     """
-    used = set()
+    folder, used = warehouse.folder(table), set()
     if warehouse.exists(table):
         state = warehouse.state(table)
-        used = {segment.load_id for segment in (*state.segments, *state.quarantine)}
-    folder, prefix = warehouse.folder(table), f"{LOAD_ID.name}="
-    names = filesystem.names_in(warehouse.spark, folder)
-    stored = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-    return [load_folder(folder, load_id) for load_id in stored if load_id not in used]
+        used = {segment.path(table, folder) for segment in (*state.segments, *state.quarantine)}
+    return list(_folders_without(warehouse.spark, folder, used))

@@ -61,6 +61,19 @@ def checks(table: Table, candidates: DataFrame) -> list[Check]:
     return _checks(table, _conversions(table, candidates))
 
 
+def _first_fault(table: Table, candidates: DataFrame, converted: dict[str, Column]) -> Column:
+    """``array(reason, column)`` of the source's complaint or else the first broken check."""
+    faults = [
+        F.when(check.broken, F.lit([_REASONS[check.rule], check.column]))
+        for check in _checks(table, converted)
+    ]
+    reason, column = (
+        F.col(name) if name in candidates.columns else F.lit(None).cast("string")
+        for name in (REASON, COLUMN)
+    )
+    return F.coalesce(F.when(reason.isNotNull(), F.array(reason, column)), *faults)
+
+
 def screen(table: Table, candidates: DataFrame) -> DataFrame:
     """Convert ``candidates`` to the table's types and mark those that it cannot take.
 
@@ -68,34 +81,33 @@ def screen(table: Table, candidates: DataFrame) -> DataFrame:
     content in ``raw_record``; on other rows the three are null. A reason or raw record that the
     source has set already is kept.
     """
-    given = set(candidates.columns)
     converted = _conversions(table, candidates)
-    faults = [
-        F.when(check.broken, F.expr(f"array('{_REASONS[check.rule]}', '{check.column}')"))
-        for check in _checks(table, converted)
-    ]
-    earlier = [name if name in given else "string(NULL)" for name in (REASON, COLUMN)]
-    earlier_fault = F.expr(f"if({earlier[0]} IS NULL, NULL, array({', '.join(earlier)}))")
-    as_json = f"binary(to_json(struct({', '.join(f'`{name}`' for name in table.data_columns)})))"
-    original = RAW_RECORD if RAW_RECORD in given else as_json
-    verdict = {
-        REASON: F.expr("_fault[0]"),
-        COLUMN: F.expr("_fault[1]"),
-        RAW_RECORD: F.expr(f"if(_fault IS NULL, NULL, {original})"),
-    }
+    if RAW_RECORD in candidates.columns:
+        original = F.col(RAW_RECORD)
+    else:
+        original = F.to_json(F.struct(*table.data_columns)).cast("binary")
+    fault = F.col("_fault")
+    verdict = {REASON: fault[0], COLUMN: fault[1], RAW_RECORD: F.when(fault.isNotNull(), original)}
     return (
-        candidates.withColumn("_fault", F.coalesce(earlier_fault, *faults))
+        candidates.withColumn("_fault", _first_fault(table, candidates, converted))
         .withColumns(converted | verdict)
         .drop("_fault")
     )
 
 
-def accepted(table: Table, candidates: DataFrame) -> DataFrame:
-    """The rows that the table would store, without writing them.
+def _passes(table: Table, candidates: DataFrame, converted: dict[str, Column]) -> Column:
+    """All checks as a plain conjunction, which Spark pushes below joins and toward the scans."""
+    unmarked = F.isnull(REASON) if REASON in candidates.columns else F.lit(True)
+    return reduce(lambda ok, check: ok & ~check.broken, _checks(table, converted), unmarked)
 
-    The checks form a plain conjunction, which Spark pushes below joins and toward the scans.
-    """
+
+def accepted(table: Table, candidates: DataFrame) -> DataFrame:
+    """The rows that the table would store, without writing them."""
     converted = _conversions(table, candidates)
-    unmarked = F.isnull(REASON) if REASON in candidates.columns else F.lit(True)
-    passes = reduce(lambda ok, check: ok & ~check.broken, _checks(table, converted), unmarked)
-    return candidates.where(passes).withColumns(converted).drop(REASON, COLUMN, RAW_RECORD)
+    passed = candidates.where(_passes(table, candidates, converted))
+    return passed.withColumns(converted).drop(REASON, COLUMN, RAW_RECORD)
+
+
+def refused(table: Table, candidates: DataFrame) -> DataFrame:
+    """The ``candidates`` that the table would not store, as they are."""
+    return candidates.where(~_passes(table, candidates, _conversions(table, candidates)))

@@ -25,6 +25,9 @@ event_inbox = "{folder}/inbox"
 log = {{ folder = "{folder}/delivery", prefix = "log" }}
 songs = {{ folder = "{folder}/delivery", prefix = "songs" }}
 log_descriptor = "{folder}/delivery/paths.json"
+
+[spark]
+"spark.sql.shuffle.partitions" = 8
 """
 
 
@@ -77,6 +80,18 @@ def test_refresh_and_later_deliveries(terminal):
     assert terminal.sizes("update", "1")["songplays"] == 4
     assert terminal.rows("load", "--whole-files")[0]["status"] == "loaded"
     assert terminal.sizes("compact")["staging_events"] == 5
+    terminal.rows("dedup")
+    assert "staging_events" in {row["table_name"] for row in terminal.rows("unused")}
+
+
+def test_delivery_beside_earlier_ones_reaches_star_and_summaries(terminal):
+    terminal.rows("refresh")
+    assert terminal.sizes("summarize")["current_users"] == 1
+    samples.write_files(terminal.folder / "delivery", {"log/2.json": [log_line(userid=2, ts=0)]})
+    sizes = terminal.sizes("update", "1", "--log-prefix", "log/2", "--song-prefix", "songs/2")
+    grown = ("staging_events", "songplays", "current_users", "daily_plays")
+    assert [sizes[name] for name in grown] == [4, 2, 2, 2] and sizes["staging_songs"] == 1
+    assert [row["missing_rows"] + row["surplus_rows"] for row in terminal.rows("verify")] == [0] * 5
 
 
 @pytest.mark.parametrize(
@@ -102,6 +117,21 @@ def test_mistakes_get_a_message_instead_of_a_traceback(terminal, capsys):
     assert all(hint in messages for hint in ("no table", "[sources]", "database", "location"))
 
 
+@pytest.mark.parametrize(
+    ("right", "wrong", "command", "hint"),
+    [
+        ("shards = 2", "shards = 0", "status", "above 0"),
+        ('"spark.sql.shuffle.partitions"', "spark.sql.shuffle.partitions", "status", "quote"),
+        ('prefix = "log"', 'prefix = "Log"', "load", "starts with 'Log'"),
+        ("/warehouse", "/elsewhere", "refresh --resume", "no refresh"),
+    ],
+)
+def test_wrong_setting_is_named(terminal, capsys, right, wrong, command, hint):
+    terminal.config.write_text(terminal.config.read_text().replace(right, wrong))
+    assert terminal.status_of(*command.split()) == 1
+    assert hint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_is_given_the_tables_that_it_asks_for(name):
     report, tables = REPORTS[name]

@@ -9,6 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from playmart.functions import numbers, text, times
+from playmart.functions.digests import row_digest
+from playmart.session import small_frame
 from tests.support import evaluate
 
 codecs.register_error("caret_per_byte", lambda error: ("^", error.start + 1))
@@ -87,3 +89,9 @@ def test_weeks_start_on_monday_and_days_count_from_sunday(spark):
     sunday, monday = date(2025, 1, 5), date(2025, 1, 6)
     check(spark, times.week_start, {sunday: date(2024, 12, 30), monday: monday}, "date")
     check(spark, times.day_of_week, {sunday: 0, monday: 1}, "date")
+
+
+def test_digest_tells_where_a_null_or_a_boundary_lies(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", ""), ("a", None)]
+    digests = small_frame(spark, rows, "x string, y string").select(row_digest("x", "y")).collect()
+    assert len(set(digests)) == len(set(rows)) and digests[0] == digests[-1]

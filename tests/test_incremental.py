@@ -7,6 +7,7 @@ import pytest
 from playmart.plans import builds, incremental, summaries, upserts
 from playmart.plans.plays import play_rows
 from playmart.plans.star import Star
+from playmart.reports.estimates import listeners_by_period
 from playmart.sources import records
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.tables import ALL_TABLES, ARTISTS, SONGPLAYS, STAR_TABLES
@@ -21,7 +22,13 @@ from tests.samples import (
     song_line,
     songs_frame,
 )
-from tests.support import Stopped, assert_same_rows, assert_valid_ids, stopping_before_commit
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    assert_valid_ids,
+    rows_of,
+    stopping_before_commit,
+)
 
 DAY_MS = 86_400_000
 
@@ -112,3 +119,29 @@ def test_daily_summary_rewrites_only_the_delivered_dates(spark, warehouse):
         summary = warehouse.read(summaries.DAILY_PLAYS).orderBy("play_date").collect()
         assert [day.plays for day in summary] == [1, 1, 1, 2]
     assert warehouse.read_days(summaries.DAILY_PLAYS, 1, 1).inputFiles() == untouched
+
+
+def test_summaries_that_follow_the_deliveries_equal_new_ones(spark, warehouse):
+    def contents() -> list[list[tuple]]:
+        stored = [warehouse.read(table) for table in summaries.SUMMARY_TABLES]
+        estimated = listeners_by_period(warehouse.read(summaries.ARTIST_DAYS))
+        return [rows_of(rows.drop("listener_sketch")) for rows in (*stored, estimated)]
+
+    def apply(number: int, log: list[str], songs: list[bytes]) -> None:
+        lines = lines_frame(spark, log), lines_frame(spark, songs)
+        incremental.apply_delivery(warehouse, number, *lines, LOG_PATHS)
+
+    def summarize() -> None:
+        for table in summaries.SUMMARY_TABLES:
+            summaries.store_summary(warehouse, builds.staged_star(warehouse), table)
+
+    warehouse.create(*ALL_TABLES)
+    apply(1, [log_line(ts=day * DAY_MS) for day in (0, 1, 30)], [song_line()])
+    summarize()
+    untouched = warehouse.read_days(summaries.ARTIST_DAYS, 30, 30).inputFiles()
+    for _ in range(2):
+        apply(2, [log_line(ts=0), log_line(ts=5, userid=2)], [song_line(year=2005)])
+    assert warehouse.read_days(summaries.ARTIST_DAYS, 30, 30).inputFiles() == untouched
+    maintained = contents()
+    summarize()
+    assert maintained == contents() and ("Ann", "all", 4, 2) in maintained[-1]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import joins, pagerank, ranking, sequences
+from playmart.operators import cooccurrence, joins, pagerank, ranking, sequences
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.pairs import tiled_pairs
@@ -107,6 +107,24 @@ def test_next_instant_skips_equal_times(spark, timed_rows):
     assert_same_rows(found.select("key", "ts", "label", "next_ts"), expected)
 
 
+@pytest.mark.parametrize("block_ms", [1, 7, 1000])
+def test_as_of_join_carries_the_latest_change_through_blocks(spark, timed_rows, block_ms):
+    changes = [(0, -30, "x"), (0, 5, "y"), (0, 5, "z"), (1, 50, None), (2, -99, "x"), (9, 0, "x")]
+    changes.append((*timed_rows[-3][:2], "at the same time"))
+    histories, repeated = by_key(changes), timed_rows + timed_rows[:5]
+    expected = [
+        (key, ts, label, max((past for past in histories[key] if past[0] <= ts), default=None))
+        for key, ts, label in repeated
+    ]
+    found = sequences.as_of_join(
+        small_frame(spark, repeated, "key int, ts bigint, label string"),
+        small_frame(spark, changes, "key int, ts bigint, label string"),
+        ["key"],
+        block_ms,
+    )
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("block_ms", [1, 7, 1000])
 def test_periods_run_on_through_blocks(spark, timed_rows, block_ms):
     readings = list({(key, ts): (key, ts, label) for key, ts, label in timed_rows}.values())
@@ -127,20 +145,40 @@ def test_tiles_give_each_pair_of_a_group_once(spark):
     assert_same_rows(pairs, [pair for items in groups.values() for pair in combinations(items, 2)])
 
 
-@pytest.mark.parametrize("small_basket", [1, 6, 100])
-def test_companions_are_exact_for_baskets_of_any_size(spark, small_basket):
-    pick = random.Random(2)
-    baskets = [pick.sample(range(40), size) for size in [35, 30, 20] + [1, 2, 3, 5, 6] * 8]
+def best_three(baskets: list) -> list[tuple]:
+    """Each item's three most frequent companions, of those that it meets more than once."""
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     offers = by_key((first, -n, second) for (first, second), n in shared.items() if n > 1)
-    expected = [
+    return [
         (first, second, -count, position)
         for first, others in offers.items()
         for position, (count, second) in enumerate(sorted(others)[:3], start=1)
     ]
+
+
+@pytest.mark.parametrize("small_basket", [1, 6, 100])
+def test_companions_are_exact_for_baskets_of_any_size(spark, small_basket):
+    pick = random.Random(2)
+    baskets = [pick.sample(range(40), size) for size in [35, 30, 20] + [1, 2, 3, 5, 6] * 8]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     top = top_companions(small_frame(spark, members, "basket int, item int"), 3, 2, small_basket)
-    assert_same_rows(top.select("first", "second", "shared", "position"), expected)
+    assert_same_rows(top.select("first", "second", "shared", "position"), best_three(baskets))
+
+
+def test_huge_basket_is_not_paired_out_because_of_many_middling_ones(spark, monkeypatch):
+    pick, paired = random.Random(3), []
+
+    def counting_pairs(*arguments):
+        pairs = tiled_pairs(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "tiled_pairs", counting_pairs)
+    baskets = [range(400), *(pick.sample(range(400), 20) for _ in range(40))]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    top = top_companions(small_frame(spark, members, "basket int, item int"), 3, 2, small_basket=8)
+    assert_same_rows(top.select("first", "second", "shared", "position"), best_three(baskets))
+    assert sum(paired) == 40 * 20 * 19 // 2
 
 
 def test_components_follow_long_chains_and_hubs(spark):

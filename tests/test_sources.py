@@ -8,9 +8,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from playmart.session import small_frame
 from playmart.sources import descriptor, files, records
+from playmart.sources.archive import RestoredSource, restore_files
 from playmart.sources.files import Source
 from playmart.warehouse import rules
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
@@ -22,8 +24,8 @@ def numbered(spark, source: Source) -> list[tuple]:
     return files.read_lines(spark, source).drop("delivered_at").collect()
 
 
-def listed(spark, folder, prefix: str, limit: int) -> list[str]:
-    rows = files.list_files(spark, str(folder), prefix, limit).orderBy("position").collect()
+def listed(spark, folder, prefix: str, limit: int, kind: type[Source] = Source) -> list[str]:
+    rows = files.list_files(spark, kind(str(folder), prefix), limit).orderBy("position").collect()
     return [row.file_path for row in rows]
 
 
@@ -42,6 +44,29 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
         assert_same_rows(numbered(spark, source), expected)
 
 
+def test_line_numbers_hold_when_the_cluster_changes_size(spark, tmp_path):
+    lines = [b"%d" % number for number in range(1, 3000)]
+    source = Source(write_files(tmp_path, {"a.json": lines}))
+    with settings(spark, {"spark.sql.files.openCostInBytes": 100}):
+        read = files.read_lines(spark, source)
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 37}):
+            assert_same_rows(read.select("line_no", "raw_line"), enumerate(lines, start=1))
+
+
+def test_file_that_changes_during_a_load_fails_it(spark, tmp_path):
+    read = files.read_lines(spark, Source(write_files(tmp_path, {"a.json": ["one line"]})))
+    write_files(tmp_path, {"a.json": ["1", "2", "3"]})
+    with pytest.raises(PySparkException, match="has changed while it was read"):
+        read.collect()
+
+
+def test_prefix_without_files_is_a_mistake_unless_allowed(spark, tmp_path):
+    source = Source(write_files(tmp_path, {"log/a.json": ["x"]}), "songs")
+    with pytest.raises(FileNotFoundError, match="starts with 'songs'"):
+        files.read_lines(spark, source)
+    assert records.delivered_songs(files.read_lines(spark, source, may_be_empty=True)).isEmpty()
+
+
 def test_compressed_file_arrives_at_its_modification_time(spark, tmp_path):
     path = tmp_path / "a.json.gz"
     path.write_bytes(gzip.compress(b"one\nno line break"))
@@ -57,10 +82,11 @@ def test_restored_archive_reads_back_unchanged(spark):
     archive = [("log/é *~=@1/_a.json", line_no, b"x\xff" * line_no) for line_no in (0, 1, 2, 7, 30)]
     archive += [("log/b.json", 1, b""), ("songs/c.json", 5, b"{}")]
     rows = small_frame(spark, archive, "file_path string, line_no bigint, raw_line binary")
-    source = files.restore_files(rows, lines_per_piece=4)
+    source = restore_files(rows, lines_per_piece=4)
     assert_same_rows(numbered(spark, source), archive)
-    assert_same_rows(numbered(spark, Source(source.folder, "log/é *~")), archive[:5])
-    assert listed(spark, source.folder, "log", 9) == ["log/b.json", "log/é *~=@1/_a.json"]
+    assert_same_rows(numbered(spark, RestoredSource(source.folder, "log/é *~")), archive[:5])
+    paths = listed(spark, source.folder, "log", 9, RestoredSource)
+    assert paths == ["log/b.json", "log/é *~=@1/_a.json"]
 
 
 def test_files_are_listed_by_prefix_in_code_point_order(spark, tmp_path):

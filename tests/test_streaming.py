@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from playmart.plans.upserts import CURRENT_USERS
 from playmart.sources.files import Source
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.runner import StreamJob, event_stream, line_stream
+from playmart.warehouse import maintenance
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, Table
 from tests import samples
 from tests.samples import LOG_PATHS, MONDAY_MS, event, log_line, song
@@ -94,6 +96,28 @@ def test_late_event_does_not_overwrite_a_user(warehouse, inbox):
     assert warehouse.read(CURRENT_USERS).collect() == [("1", "Kim", None, None, "free", MONDAY_MS)]
 
 
+def test_file_counts_however_old_it_is_when_it_arrives(warehouse, inbox, tmp_path):
+    job = jobs.maintain_current_users(warehouse, inbox.events)
+    inbox.deliver(at(0))
+    inbox.run(job)
+    forgotten = tmp_path / "forgotten.parquet"
+    samples.write_events(forgotten, [at(0, userid=2)])
+    os.utime(forgotten, (1, 1))
+    forgotten.rename(inbox.folder / forgotten.name)
+    inbox.run(job)
+    assert warehouse.state(CURRENT_USERS).stored_rows == 2
+
+
+def test_long_stream_combines_its_loads_as_it_goes(spark, warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(maintenance, "MANY_LOADS", 3)
+    for minute in range(5):
+        inbox.deliver(at(0), at(minute + 1))
+    file_by_file = event_stream(spark, str(inbox.folder), files_per_batch=1)
+    inbox.run(traffic.maintain_hourly_traffic(warehouse, file_by_file))
+    assert len(warehouse.state(traffic.COUNTED_EVENTS).load_ids) == 3
+    assert warehouse.read(traffic.HOURLY_TRAFFIC).first().event_count == 6
+
+
 def test_traffic_survives_a_stop_between_its_two_writes(warehouse, inbox, large_tables):
     job = traffic.maintain_hourly_traffic(warehouse, inbox.events)
     inbox.deliver(at(0), at(0), at(60, page="Error", status=404, userid=None))

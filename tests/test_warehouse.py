@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from playmart.plans.builds import describe_user_shards
 from playmart.session import small_frame
 from playmart.warehouse import statistics
+from playmart.warehouse.catalog import ForeignTableError
 from playmart.warehouse.journal import ConcurrentCommitError, Journal
-from playmart.warehouse.maintenance import compact
+from playmart.warehouse.maintenance import compact, unused_folders
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import MissingTableError, RejectedRowsError, Warehouse
 from playmart.warehouse.tables import SONGPLAYS, USERS, Field, Table, schema_of
@@ -142,6 +143,15 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     assert journal.latest() == (1, {"writer": 1})
 
 
+def test_journal_finds_the_last_of_any_number_of_entries(spark, tmp_path):
+    writer, occasional_reader = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for version in range(1, 20):
+        writer.record(version - 1, {"number": version})
+        assert Journal(spark, str(tmp_path)).latest() == (version, {"number": version})
+        if version % 6 == 0:
+            assert occasional_reader.latest() == writer.latest() == (version, {"number": version})
+
+
 def test_ids_are_not_reused_after_their_rows_are_gone(spark, warehouse):
     warehouse.create(SONGPLAYS)
     warehouse.append(SONGPLAYS, facts(spark, 20))
@@ -193,6 +203,32 @@ def test_days_are_read_and_replaced_one_by_one(spark, warehouse):
     assert_same_rows(warehouse.read(DAYS), days + days[1:2])
 
 
+def test_facts_lie_in_day_order_so_that_parquet_can_skip_days(spark, warehouse):
+    start_time = F.expr("start_time + pmod(hash(session_id), 9) * INTERVAL '1' DAY")
+    warehouse.create(SONGPLAYS)
+    warehouse.append(SONGPLAYS, facts(spark, 900).withColumn("start_time", start_time))
+    for file in data_files(warehouse, SONGPLAYS):
+        times = pq.read_table(file)["start_time"].to_pylist()
+        assert times == sorted(times)
+
+    day = (date(2025, 1, 3) - date(1970, 1, 1)).days
+    picked = warehouse.read_days(SONGPLAYS, day, day)
+    assert f"GreaterThanOrEqual(epoch_day,{day})" in final_plan(picked)
+    assert_same_rows(picked, warehouse.read(SONGPLAYS).where("day(start_time) = 3"))
+
+
+def test_unused_folders_are_named_but_kept(spark, warehouse):
+    assert unused_folders(warehouse, NOTES) == []
+    warehouse.create(NOTES)
+    replaced = warehouse.append(NOTES, notes(spark, ("1", "a")))
+    with_rejects = warehouse.append(NOTES, notes(spark, ("2", "b"), (None, "bad")))
+    warehouse.replace(NOTES, notes(spark, ("3", "c")))
+    unused = {folder.split("load_id=")[1] for folder in unused_folders(warehouse, NOTES)}
+    assert unused == {replaced.load_id, f"{with_rejects.load_id}/verdict=accepted"}
+    warehouse.drop(NOTES)
+    assert [Path(folder).is_dir() for folder in unused_folders(warehouse, NOTES)] == [True] * 3
+
+
 def test_compaction_keeps_rows_and_ids_and_spares_large_loads(spark, warehouse):
     warehouse.create(SONGPLAYS)
     large, _, _ = (warehouse.append(SONGPLAYS, facts(spark, count)) for count in (100, 10, 10))
@@ -238,3 +274,12 @@ def test_catalog_shows_committed_rows_with_their_layout(spark):
     assert "BroadcastHashJoin" in final_plan(joined) and joined.count() == 104
     warehouse.drop(SONGPLAYS)
     assert not spark.catalog.tableExists(plays) and data_files(warehouse, SONGPLAYS)
+
+
+def test_managed_table_of_the_same_name_is_left_alone(spark):
+    warehouse = Warehouse.temporary(spark, in_catalog=True)
+    spark.range(3).write.saveAsTable(warehouse.catalog.name(USERS))
+    for change in (warehouse.drop, warehouse.create):
+        with pytest.raises(ForeignTableError):
+            change(USERS)
+    assert spark.table(warehouse.catalog.name(USERS)).count() == 3
