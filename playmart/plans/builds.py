@@ -40,7 +40,7 @@ def build_table(
     warehouse: Warehouse, star: Star, table: Table, strict: bool = False, mark: Mark | None = None
 ) -> Commit:
     """Append one table of ``star``. Rows that are stored already are not looked at."""
-    return warehouse.append(table, star.candidates(table), strict=strict, mark=mark)
+    return warehouse.append(table, star.candidates(table), strict=strict, mark=mark, balanced=True)
 
 
 def build_tables(

@@ -136,7 +136,8 @@ def first_copies(events: DataFrame) -> DataFrame:
 
 def remove_repeated_events(warehouse: Warehouse, statistics: bool = True) -> Commit:
     """Replace the staged events with their first copies, in one commit."""
-    commit = warehouse.replace(STAGING_EVENTS, first_copies(warehouse.read(STAGING_EVENTS)))
+    kept = first_copies(warehouse.read(STAGING_EVENTS))
+    commit = warehouse.replace(STAGING_EVENTS, kept, balanced=True)
     if statistics:
         refresh_statistics(warehouse, STAGING_EVENTS)
     return commit

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,9 +29,12 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     """A session on the same cluster, with the caller's settings except for ``settings``."""
     session = spark.newSession()
     initial = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+    for key, value in spark.conf.getAll.items() - initial.items():
+        # A builder can leave settings on a session that had no effect and that none may change.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 

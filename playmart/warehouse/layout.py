@@ -24,6 +24,8 @@ _VERDICT = "verdict"
 _ACCEPTED = "accepted"
 _REJECTED = "rejected"
 _SALTS = 4
+# With no more shards than this, a task can write a file for each without making them tiny.
+_FEW_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,10 @@ def _shard_of(table: Table, shards: int) -> str:
     return f"pmod(hash(`{table.shard_key}`), {shards})" if table.shard_key else "0"
 
 
-def _spread(table: Table, rows: DataFrame, shards: int) -> DataFrame:
+def _spread(table: Table, rows: DataFrame, shards: int, balanced: bool) -> DataFrame:
     """Bring the rows of each file together, without sending a hot key to a single task."""
+    if table.shard_key and balanced and shards <= _FEW_SHARDS:
+        return rows
     if table.shard_key:
         # The salt evens out the tasks, and rebalancing splits what is still too large, so a heavy
         # shard becomes many files of the usual size.
@@ -122,15 +126,21 @@ def _write_buckets(
 
 
 def write_load(
-    table: Table, table_folder: str, screened: DataFrame, shards: int, first_id: int
+    table: Table,
+    table_folder: str,
+    screened: DataFrame,
+    shards: int,
+    first_id: int,
+    balanced: bool = False,
 ) -> str:
     """Write screened rows as a new load in the table's layout, and return the load's id.
 
-    Rows that come without their identity column get ids from ``first_id`` up.
+    Rows that come without their identity column get ids from ``first_id`` up. ``balanced`` rows are
+    spread evenly over the tasks already.
     """
     load_id = uuid.uuid4().hex
     folder = _load_folder(table_folder, load_id)
-    rows = _spread(table, _stored_columns(table, screened), shards)
+    rows = _spread(table, _stored_columns(table, screened), shards, balanced)
     if table.identity and table.identity not in screened.columns:
         rows = _with_ids(table, rows, shards, first_id)
 

@@ -32,23 +32,36 @@ def statistics_table(table: Table) -> Table:
     return Table(f"{table.name}_statistics", _FIELDS, partition_by="profiled_load")
 
 
-def _measures(field: Field) -> str:
+def _as_numbers(field: Field) -> list[str]:
+    """SQL for all that is measured of a value: its hash, and its number or its length in bytes."""
     value = f"`{field.name}`"
-    number = value if field.type in _WHOLE_NUMBER_TYPES else "NULL"
-    size = f"octet_length({value})" if field.type == "string" else "NULL"
-    return f"""named_struct(
-        'column_name', '{field.name}',
-        'row_count', count(*),
-        'null_count', count(*) - count({value}),
-        'min_value', min(bigint({number})),
-        'max_value', max(bigint({number})),
-        'max_bytes', max(bigint({size})),
-        'distinct_sketch', hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value}))))"""
+    magnitude = f"octet_length({value})" if field.type == "string" else "NULL"
+    if field.type in _WHOLE_NUMBER_TYPES:
+        magnitude = value
+    return [
+        f"if({value} IS NULL, NULL, xxhash64({value})) AS `{field.name}_hash`",
+        f"bigint({magnitude}) AS `{field.name}_magnitude`",
+    ]
+
+
+def _measures(field: Field) -> str:
+    hashed, magnitude, nothing = f"`{field.name}_hash`", f"`{field.name}_magnitude`", "bigint(NULL)"
+    is_text = field.type == "string"
+    return f"""struct(
+        '{field.name}' AS column_name,
+        count(*) AS row_count,
+        count(*) - count({hashed}) AS null_count,
+        {nothing if is_text else f"min({magnitude})"} AS min_value,
+        {nothing if is_text else f"max({magnitude})"} AS max_value,
+        {f"max({magnitude})" if is_text else nothing} AS max_bytes,
+        hll_sketch_agg({hashed}) AS distinct_sketch)"""
 
 
 def _profile(table: Table, rows: DataFrame) -> DataFrame:
+    # An aggregation with sketches is not compiled, so it is given plain numbers to work on.
+    numbers = (column for field in table.fields for column in _as_numbers(field))
     return (
-        rows.withColumn("slice", F.spark_partition_id() % _SLICES)
+        rows.selectExpr("load_id", f"spark_partition_id() % {_SLICES} AS slice", *numbers)
         .groupBy("load_id", "slice")
         .agg(F.expr(f"array({', '.join(map(_measures, table.fields))}) AS measures"))
         .selectExpr("load_id AS profiled_load", "inline(measures)")

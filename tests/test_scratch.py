@@ -9,7 +9,7 @@ import pytest
 
 from playmart import scratch
 from playmart.concurrency import run_together
-from playmart.session import side_session
+from playmart.session import side_session, start_session
 from tests.support import settings
 
 
@@ -38,6 +38,11 @@ def test_side_session_leaves_the_callers_settings_alone(spark):
     assert [one.conf.get("spark.sql.shuffle.partitions") for one in (spark, side)] == ["8", "3"]
 
 
+def test_side_session_passes_over_settings_that_came_too_late(spark):
+    assert start_session({"spark.executor.memory": "3g"}) is spark
+    assert side_session(spark, {}).range(3).count() == 3
+
+
 def test_failing_job_does_not_cut_the_others_short(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

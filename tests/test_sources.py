@@ -45,12 +45,10 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
 
 
 def test_line_numbers_hold_when_the_cluster_changes_size(spark, tmp_path):
-    lines = [b"%d" % number for number in range(1, 3000)]
-    source = Source(write_files(tmp_path, {"a.json": lines}))
-    with settings(spark, {"spark.sql.files.openCostInBytes": 100}):
-        read = files.read_lines(spark, source)
-        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 37}):
-            assert_same_rows(read.select("line_no", "raw_line"), enumerate(lines, start=1))
+    lines = [b"%1000d" % number for number in range(1, 3000)]
+    read = files.read_lines(spark, Source(write_files(tmp_path, {"a.json": lines})))
+    with settings(read.sparkSession, {"spark.sql.leafNodeDefaultParallelism": 37}):
+        assert_same_rows(read.select("line_no", "raw_line"), enumerate(lines, start=1))
 
 
 def test_file_that_changes_during_a_load_fails_it(spark, tmp_path):

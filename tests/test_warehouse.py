@@ -161,10 +161,11 @@ def test_ids_are_not_reused_after_their_rows_are_gone(spark, warehouse):
     assert_valid_ids(first.union(warehouse.read(SONGPLAYS)), "songplay_id")
 
 
-def test_heavy_user_stays_in_one_shard_but_not_in_one_file(spark, warehouse):
+@pytest.mark.parametrize("balanced", [False, True])
+def test_heavy_user_stays_in_one_shard_but_not_in_one_file(spark, warehouse, balanced):
     warehouse.create(SONGPLAYS)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        warehouse.append(SONGPLAYS, facts(spark, 90_000))
+        warehouse.append(SONGPLAYS, facts(spark, 90_000), balanced=balanced)
     users = describe_user_shards(warehouse.read(SONGPLAYS))
     assert users.where("shards_holding != 1 OR NOT in_order OR shard > 3").isEmpty()
     largest = max(pq.read_metadata(file).num_rows for file in data_files(warehouse, SONGPLAYS))
