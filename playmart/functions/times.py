@@ -1,8 +1,7 @@
-"""Calendar arithmetic on epoch milliseconds.
+"""Calendar arithmetic on epoch milliseconds, ``ts``.
 
 Everything is computed in UTC on zone-free types, so the session's time zone has no effect.
-An instant too far away for the result type gives null. Arguments are SQL expressions, usually
-plain column names.
+An instant too far away for the result type gives null.
 """
 
 from __future__ import annotations
@@ -10,55 +9,61 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_MS = 60_000
+from playmart.functions.basics import as_column, quotient
+
+SECOND_MS = 1_000
+MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
-def _floored(ts: str, unit_ms: int) -> str:
-    return f"(({ts}) div {unit_ms} - if(({ts}) % {unit_ms} < 0, 1, 0))"
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def period_number(ts: str, unit_ms: int) -> Column:
+def period_number(ts: Column | str, unit_ms: int) -> Column:
     """Number of the period of ``unit_ms`` in which ``ts`` lies; period 0 starts at the epoch."""
-    return F.expr(_floored(ts, unit_ms))
+    return quotient(ts, unit_ms) - (as_column(ts) % unit_ms < 0).cast("int")
 
 
-def from_epoch_seconds(seconds: str) -> Column:
+def from_epoch_seconds(seconds: Column | str) -> Column:
     """The zone-free timestamp that lies ``seconds`` after the epoch."""
-    return F.expr(
-        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + try_multiply(INTERVAL '1' SECOND, {seconds})"
-    )
+    return _epoch() + F.try_multiply(F.expr("INTERVAL '1' SECOND"), seconds)
+
+
+def since_epoch(unit: str, time: Column | str) -> Column:
+    """Whole units, such as 'SECOND', from the epoch to the zone-free timestamp ``time``."""
+    return F.timestamp_diff(unit, _epoch(), time)
 
 
-def epoch_seconds(time: str) -> Column:
-    """Whole seconds from the epoch to the zone-free timestamp ``time``."""
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as a zone-free one."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def whole_second(ts: str) -> Column:
+def whole_second(ts: Column | str) -> Column:
     """``ts`` as a timestamp, with the milliseconds cut toward zero."""
-    return from_epoch_seconds(f"({ts}) div 1000")
+    return from_epoch_seconds(quotient(ts, SECOND_MS))
 
 
-def hour_start(ts: str) -> Column:
+def hour_start(ts: Column | str) -> Column:
     """Start of the hour in which ``ts`` lies."""
-    return from_epoch_seconds(f"{_floored(ts, HOUR_MS)} * 3600")
+    return from_epoch_seconds(period_number(ts, HOUR_MS) * (HOUR_MS // SECOND_MS))
 
 
-def utc_date(ts: str) -> Column:
+def utc_date(ts: Column | str) -> Column:
     """Date on which ``ts`` lies."""
-    return F.expr(f"date_from_unix_date(try_cast({_floored(ts, DAY_MS)} AS int))")
+    return F.date_from_unix_date(period_number(ts, DAY_MS).try_cast("int"))
 
 
-def week_start(date: Column) -> Column:
-    """Monday of the week of ``date``."""
-    return F.trunc(date.cast("date"), "week")
+def week_start(time: Column | str) -> Column:
+    """Monday of the week of a date or timestamp."""
+    return F.trunc(as_column(time).cast("date"), "week")
 
 
-def month_start(date: Column) -> Column:
-    """First day of the month of ``date``."""
-    return F.trunc(date.cast("date"), "month")
+def month_start(time: Column | str) -> Column:
+    """First day of the month of a date or timestamp."""
+    return F.trunc(as_column(time).cast("date"), "month")
 
 
 def day_of_week(time: Column | str) -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import first_by
 from playmart.functions.numbers import degrees_within
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
@@ -14,7 +15,8 @@ from playmart.operators.joins import skew_join
 def one_row_per_artist(catalogue: DataFrame) -> DataFrame:
     """Choose each artist's name, place and coordinates by the vote of their songs.
 
-    Each song votes once for each value it carries, and ties go to the least value.
+    Each song votes once for each value it carries, and ties go to the least value. All votes are
+    counted in one pass, along with one that every song casts, which counts the songs.
     """
     located = catalogue.withColumns(
         {
@@ -31,18 +33,19 @@ def one_row_per_artist(catalogue: DataFrame) -> DataFrame:
                     'song', NULL, NULL, NULL) AS (subject, text, north, east)""",
     ).where("subject = 'song' OR text != '' OR north + east IS NOT NULL")
     votes = ballots.groupBy("artist_id", "subject", "text", "north", "east").agg(
-        F.expr("count(DISTINCT song_id) AS votes")
+        F.count_distinct("song_id").alias("votes")
     )
 
-    def winner(subject: str, *values: str) -> str:
-        return f"(min(struct(-votes, {', '.join(values)})) FILTER (WHERE subject = '{subject}'))"
+    def winner(subject: str, value: Column | str) -> Column:
+        return first_by(value, -F.col("votes"), where=F.col("subject") == subject)
 
+    coordinates = winner("coordinates", F.struct("north", "east"))
     return votes.groupBy("artist_id").agg(
-        F.expr(f"{winner('name', 'text')}.text AS name"),
-        F.expr(f"{winner('location', 'text')}.text AS location"),
-        F.expr(f"{winner('coordinates', 'north', 'east')}.north AS latitude"),
-        F.expr(f"{winner('coordinates', 'north', 'east')}.east AS longitude"),
-        F.expr("max(votes) FILTER (WHERE subject = 'song') AS song_count"),
+        winner("name", "text").alias("name"),
+        winner("location", "text").alias("location"),
+        coordinates["north"].alias("latitude"),
+        coordinates["east"].alias("longitude"),
+        winner("song", "votes").alias("song_count"),
     )
 
 
@@ -50,7 +53,7 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
     """Group the artist ids that shared names link, directly or through a chain of any length."""
     named = catalogue.where("artist_name != ''").select("artist_name", "artist_id").distinct()
     # Linking every bearer of a name to its first bearer takes one edge each, not one per pair.
-    names = named.groupBy("artist_name").agg(F.expr("min(artist_id) AS first"))
+    names = named.groupBy("artist_name").agg(F.min("artist_id").alias("first"))
     links = skew_join(named, names, ["artist_name"]).selectExpr("first", "artist_id AS second")
     components = connected_components(scratch.materialize(links.where("first != second")))
 
@@ -58,13 +61,13 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
         catalogue.selectExpr("artist_id AS node", "0 AS names")
         .union(names.selectExpr("first", "1"))
         .groupBy("node")
-        .agg(F.expr("sum(names) AS names"))
+        .agg(F.sum("names").alias("names"))
         .join(components, "node", "left")
         .selectExpr("node AS artist_id", "names", "coalesce(component, node) AS component")
     )
     groups = artists.groupBy("component").agg(
-        F.expr("min(artist_id) AS group_id"),
-        F.expr("count(*) AS group_size"),
-        F.expr("sum(names) AS group_names"),
+        F.min("artist_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("names").alias("group_names"),
     )
     return skew_join(artists, groups, ["component"]).drop("component", "names")

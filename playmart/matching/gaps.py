@@ -12,7 +12,7 @@ from playmart.plans.star import SPELLING, as_logged, play_events
 def played_spellings(events: DataFrame) -> DataFrame:
     """Each played ``(artist, song)`` without a null, with its number of ``event_rows``."""
     complete = play_events(events).where("artist IS NOT NULL AND song IS NOT NULL")
-    return complete.groupBy(*SPELLING).agg(F.expr("count(*) AS event_rows"))
+    return complete.groupBy(*SPELLING).agg(F.count("*").alias("event_rows"))
 
 
 def _listed_spellings(catalogue: DataFrame) -> DataFrame:
@@ -37,17 +37,20 @@ def lost_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         skew_join(play_events(events), _listed_spellings(catalogue), SPELLING, "left_anti")
         .groupBy(*SPELLING)
         .agg(
-            F.expr("count(*) AS event_rows"),
-            F.expr("count(DISTINCT userid) AS listeners"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
+            F.count("*").alias("event_rows"),
+            F.count_distinct("userid").alias("listeners"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
     )
     artists = catalogue.selectExpr("artist_name AS artist", "true AS listed").distinct()
-    reason = """CASE WHEN artist IS NULL OR song IS NULL THEN 'null_key'
-                     WHEN listed THEN 'unknown_title' ELSE 'unknown_artist' END AS reason"""
-    return skew_join(lost, artists, ["artist"], "left").selectExpr(
-        *SPELLING, reason, "event_rows", "listeners", "first_ts", "last_ts"
+    reason = (
+        F.when(F.isnull("artist") | F.isnull("song"), "null_key")
+        .when(F.col("listed"), "unknown_title")
+        .otherwise("unknown_artist")
+    )
+    return skew_join(lost, artists, ["artist"], "left").select(
+        *SPELLING, reason.alias("reason"), "event_rows", "listeners", "first_ts", "last_ts"
     )
 
 
@@ -57,11 +60,11 @@ def ambiguous_spellings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         as_logged(catalogue)
         .where("artist IS NOT NULL AND song IS NOT NULL")
         .groupBy(*SPELLING, "song_id", "artist_id")
-        .agg(F.expr("count(*) AS catalog_rows"))
+        .agg(F.count("*").alias("catalog_rows"))
     )
     ambiguous = (
         versions.groupBy(*SPELLING)
-        .agg(F.expr("count(*) AS versions"))
+        .agg(F.count("*").alias("versions"))
         .where("versions > 1")
         .join(played_spellings(events), SPELLING, "left")
     )

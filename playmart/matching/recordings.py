@@ -11,11 +11,12 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together
+from playmart.functions.aggregates import first_by, total
 from playmart.matching import variants
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
@@ -36,19 +37,27 @@ class Agreement(NamedTuple):
     by_chance: float
 
 
+def _agree(seconds: str, other_seconds: str) -> Column:
+    return F.abs(F.col(seconds) - F.col(other_seconds)) <= SAME_DURATION_SECONDS
+
+
 def _agreement(named: DataFrame) -> Agreement:
-    agrees = f"abs(listed_seconds - played_seconds) <= {SAME_DURATION_SECONDS}"
-    bins = named.groupBy(F.expr(f"rint(seconds / {2 * SAME_DURATION_SECONDS})")).agg(
-        F.expr("double(count(seconds)) AS size"),
-        F.expr(f"count_if({agrees}) AS agreeing"),
-        F.expr(f"count({agrees}) AS compared"),
+    """Compare each variant's listed and played duration, and any two variants' bins of duration."""
+    agrees = _agree("listed_seconds", "played_seconds")
+    bins = named.groupBy(F.rint(F.col("seconds") / (2 * SAME_DURATION_SECONDS))).agg(
+        F.count("seconds").cast("double").alias("size"),
+        F.count_if(agrees).alias("agreeing"),
+        F.count(agrees).alias("compared"),
     )
+    size = F.col("size")
+    agreeing, compared, timed, pairs_in_a_bin = bins.agg(
+        total("agreeing"), total("compared"), total(size), total(size * (size - 1))
+    ).first()
     # The added constants are weak priors that matter only when there is hardly any data.
-    rates = bins.selectExpr(
-        "(zeroifnull(sum(agreeing)) + 9) / (zeroifnull(sum(compared)) + 10)",
-        "(zeroifnull(sum(size * (size - 1))) + 1) / (zeroifnull(sum(size) * (sum(size) - 1)) + 50)",
+    return Agreement(
+        if_same=(agreeing + 9) / (compared + 10),
+        by_chance=(pairs_in_a_bin + 1) / (timed * (timed - 1) + 50),
     )
-    return Agreement(*rates.first())
 
 
 def _candidates(named: DataFrame) -> DataFrame:
@@ -58,19 +67,20 @@ def _candidates(named: DataFrame) -> DataFrame:
         "struct(listed, weight, variant, seconds) AS side",
     )
     others = sides.withColumnsRenamed({"name": "other_name", "side": "other"})
+    digits, other_digits = (F.regexp_replace(name, "[^0-9]", "") for name in ("name", "other_name"))
+    listed_sides = F.col("side.listed").cast("int") + F.col("other.listed").cast("int")
     return (
         within_two_edits(sides, others, ["differs_in", "common"], "name", "other_name")
         .where("side < other")
-        .selectExpr(
-            "side.variant AS first",
-            "other.variant AS second",
+        .select(
+            F.col("side.variant").alias("first"),
+            F.col("other.variant").alias("second"),
             "differs_in",
             "distance",
-            f"length(other_name) < {_SHORT_NAME} AS short",
-            "regexp_replace(name, '[^0-9]', '') = regexp_replace(other_name, '[^0-9]', '')"
-            " AS same_digits",
-            "int(side.listed) + int(other.listed) AS listed_sides",
-            f"abs(side.seconds - other.seconds) <= {SAME_DURATION_SECONDS} AS agrees",
+            (F.length("other_name") < _SHORT_NAME).alias("short"),
+            (digits == other_digits).alias("same_digits"),
+            listed_sides.alias("listed_sides"),
+            _agree("side.seconds", "other.seconds").alias("agrees"),
         )
         .distinct()
     )
@@ -100,19 +110,19 @@ def _links_by_name(named: DataFrame, min_probability: float) -> DataFrame:
         lambda: scratch.materialize(_candidates(named)),
         partial(_agreement, named),
     )
-    likely = _with_probability(candidates, agreement).where(f"probability >= {min_probability}")
+    likely = _with_probability(candidates, agreement).where(F.col("probability") >= min_probability)
     return greatest_per_group(likely, ["first"], ["probability", "second"])
 
 
 def _links_by_song_id(mentions: DataFrame) -> DataFrame:
     listed = mentions.where("song_id IS NOT NULL").selectExpr("song_id", "variant AS first")
-    anchors = listed.groupBy("song_id").agg(F.expr("min(first) AS second"))
+    anchors = listed.groupBy("song_id").agg(F.min("first").alias("second"))
     return skew_join(listed, anchors, ["song_id"]).where("first != second").drop("song_id")
 
 
 def _with_components(mentions: DataFrame, links: DataFrame) -> DataFrame:
-    probabilities = links.groupBy(F.expr("first AS node")).agg(
-        F.expr("max(probability) AS link_probability")
+    probabilities = links.groupBy(F.col("first").alias("node")).agg(
+        F.max("probability").alias("link_probability")
     )
     components = connected_components(links.select("first", "second"))
     linked = components.join(probabilities, "node", "left").withColumnRenamed("node", "variant")
@@ -136,11 +146,14 @@ def link_recordings(
     )
     grouped = _with_components(mentions, scratch.materialize(links))
     # Listed before unlisted, undamaged before damaged, then the plainest and the most frequent.
-    preference = (
-        "song_id IS NULL, link_probability, length(artist) + length(song), -source_rows,"
-        " song_id, artist, song, variant"
+    best = first_by(
+        F.struct("song_id", "artist", "song", "variant"),
+        F.isnull("song_id"),
+        "link_probability",
+        F.length("artist") + F.length("song"),
+        -F.col("source_rows"),
     )
-    recordings = grouped.groupBy("component").agg(F.expr(f"min(struct({preference})) AS best"))
+    recordings = grouped.groupBy("component").agg(best.alias("best"))
     return skew_join(grouped, recordings, ["component"]).selectExpr(
         "if(song_id IS NULL, 'log', 'catalogue') AS source",
         "artist",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.basics import null
 from playmart.functions.numbers import length_seconds
 from playmart.functions.text import normal_form
 from playmart.matching.gaps import played_spellings, unlisted_spellings, with_listing
@@ -37,7 +38,7 @@ def _by_normal_form(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
         .select(*_NORMAL, "song_id")
         .distinct()
         .groupBy(*_NORMAL)
-        .agg(F.expr("min(song_id) AS song_id"), F.expr("count(*) AS candidates"))
+        .agg(F.min("song_id").alias("song_id"), F.count("*").alias("candidates"))
     )
     matched = skew_join(_with_normal_forms(unlisted), songs, _NORMAL)
     return matched.select(*SPELLING, "song_id", "candidates", "event_rows")
@@ -46,8 +47,8 @@ def _by_normal_form(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _by_closest_title(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
     titles = (
         catalogue.where("artist_name != '' AND title != ''")
-        .groupBy(F.expr("artist_name AS artist"), "title")
-        .agg(F.expr("min(song_id) AS song_id"))
+        .groupBy(F.col("artist_name").alias("artist"), "title")
+        .agg(F.min("song_id").alias("song_id"))
     )
     close = within_two_edits(unlisted.where("song != ''"), titles, ["artist"], "song", "title")
     best = least_per_group(close, [*SPELLING, "event_rows"], ["distance", "title", "song_id"])
@@ -75,16 +76,16 @@ def match_coverage(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "none": unlisted,
     }
     found = (
-        spellings.selectExpr(*SPELLING, "event_rows", f"{rank} AS rank")
+        spellings.select(*SPELLING, "event_rows", F.lit(rank).alias("rank"))
         for rank, spellings in enumerate(strictest_first.values())
     )
     return (
         reduce(DataFrame.union, found)
         .groupBy(*SPELLING, "event_rows")
-        .agg(F.expr("min(rank) AS rank"))
+        .agg(F.min("rank").alias("rank"))
         .groupBy(F.get(F.lit(list(strictest_first)), "rank").alias("match_kind"))
-        .agg(F.expr("count(*) AS spellings"), F.expr("sum(event_rows) AS event_rows"))
-        .withColumn("share", F.expr("event_rows / sum(event_rows) OVER ()"))
+        .agg(F.count("*").alias("spellings"), F.sum("event_rows").alias("event_rows"))
+        .withColumn("share", F.col("event_rows") / F.sum("event_rows").over(Window.partitionBy()))
     )
 
 
@@ -92,11 +93,11 @@ def _aliases(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """A catalogue of the misspellings: one song for each, by normal form or else despite a typo."""
     unlisted = scratch.materialize(unlisted_spellings(events, catalogue))
     found = (
-        match(unlisted, catalogue).selectExpr(*SPELLING, f"{rank} AS rank", "song_id")
+        match(unlisted, catalogue).select(*SPELLING, F.lit(rank).alias("rank"), "song_id")
         for rank, match in enumerate((_by_normal_form, _by_closest_title))
     )
     chosen = least_per_group(reduce(DataFrame.union, found), SPELLING, ["rank", "song_id"])
-    artists = catalogue.groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
+    artists = catalogue.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
     return skew_join(chosen, artists, ["song_id"])
 
 
@@ -120,7 +121,7 @@ def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     seconds = (
         offers.unionByName(questions, allowMissingColumns=True)
         .groupBy(*SPELLING, "second")
-        .agg(F.expr("min(offer) AS offer"), F.expr("any(asked) AS asked"))
+        .agg(F.min("offer").alias("offer"), F.some("asked").alias("asked"))
     )
     spelling = Window.partitionBy(*SPELLING)
     rising = spelling.orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
@@ -133,36 +134,37 @@ def _nearest_durations(asked: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _with_gap(record: str) -> str:
-    """SQL for a record's ids behind its distance from the play's length; null without one."""
-    gap = f"abs(length - {record}.duration)"
-    return f"if({gap} IS NULL, NULL, struct({gap} AS gap, {record}.song_id, {record}.artist_id))"
+def _with_gap(record: Column) -> Column:
+    """A record's ids behind its distance from the play's length; null without a distance."""
+    gap = F.abs(F.col("length") - record["duration"])
+    ids = (record[name].alias(name) for name in ("song_id", "artist_id"))
+    return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), *ids))
 
 
 def match_by_duration(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give each matching play one song: of those with its spelling, the closest in duration."""
     records = as_logged(catalogue).where(_NAMED)
-    second = f"bigint(least(coalesce(length, {_NO_LENGTH}), {_BEYOND_ANY_DURATION}))"
+    second = F.least(F.coalesce("length", F.lit(_NO_LENGTH)), F.lit(_BEYOND_ANY_DURATION))
     plays = (
         play_events(events)
         .where(_NAMED)
         .select("staging_events_id", *SPELLING, length_seconds(F.col("length")).alias("length"))
-        .withColumn("second", F.expr(second))
+        .withColumn("second", second.cast("bigint"))
     )
     spellings = records.groupBy(*SPELLING).agg(
-        F.expr("min(struct(double(NULL) AS gap, song_id, artist_id)) AS fallback"),
-        F.expr("count(DISTINCT song_id) AS candidates"),
+        F.min(F.struct(null("double").alias("gap"), "song_id", "artist_id")).alias("fallback"),
+        F.count_distinct("song_id").alias("candidates"),
     )
     nearest = _nearest_durations(plays.select(*SPELLING, "second"), records)
-    chosen = f"coalesce(least({_with_gap('below')}, {_with_gap('above')}), fallback)"
+    closest = F.least(_with_gap(F.col("below")), _with_gap(F.col("above")))
     return (
         skew_join(plays, nearest.join(spellings, SPELLING), [*SPELLING, "second"])
-        .withColumn("chosen", F.expr(chosen))
-        .selectExpr(
+        .withColumn("chosen", F.coalesce(closest, "fallback"))
+        .select(
             "staging_events_id",
             "chosen.song_id",
             "chosen.artist_id",
-            "chosen.gap AS gap_seconds",
+            F.col("chosen.gap").alias("gap_seconds"),
             "candidates",
         )
     )

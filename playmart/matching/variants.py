@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import last_by
 from playmart.functions.numbers import length_seconds
 from playmart.functions.text import bare_words
 from playmart.plans.star import SPELLING, as_logged, play_events
@@ -22,7 +23,7 @@ def _listed(catalogue: DataFrame) -> DataFrame:
     return (
         as_logged(catalogue)
         .groupBy(*SPELLING, "song_id")
-        .agg(F.expr("avg(double(duration)) AS seconds"), F.expr("count(*) AS source_rows"))
+        .agg(F.avg("duration").cast("double").alias("seconds"), F.count("*").alias("source_rows"))
     )
 
 
@@ -35,8 +36,8 @@ def _played(events: DataFrame) -> DataFrame:
         .withColumn("seconds", length_seconds(F.col("length")))
         .groupBy(*SPELLING)
         .agg(
-            F.expr("max(struct(seconds IS NOT NULL, count, seconds)).seconds AS seconds"),
-            F.expr("sum(count) AS source_rows"),
+            last_by("seconds", "count", where=F.isnotnull("seconds")).alias("seconds"),
+            F.sum("count").alias("source_rows"),
         )
     )
 
@@ -54,25 +55,26 @@ def mentions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .withColumn("lead", _core("artist", _GUEST_CREDIT))
         .withColumn("work", _core("song", _REISSUE_NOTE, _GUEST_CREDIT))
         # A name that is all punctuation stays as it is.
-        .withColumn("lead", F.expr("if(lead = '', artist, lead)"))
-        .withColumn("work", F.expr("if(work = '', song, work)"))
-        .withColumn("variant", F.expr("md5(concat(length(lead), ':', lead, work))"))
+        .withColumn("lead", F.coalesce(F.nullif("lead", F.lit("")), "artist"))
+        .withColumn("work", F.coalesce(F.nullif("work", F.lit("")), "song"))
+        .withColumn("variant", F.md5(F.to_json(F.array("lead", "work"))))
     )
 
 
 def variants(all_mentions: DataFrame) -> DataFrame:
     """Each variant with its evidence, and its usual duration in the catalogue and in the log."""
+    is_listed = F.isnotnull("song_id")
 
-    def usual_seconds(where: str) -> str:
-        return f"(max(struct(source_rows, seconds)) FILTER (WHERE seconds > 0 AND {where})).seconds"
+    def usual_seconds(among: Column) -> Column:
+        return last_by("seconds", "source_rows", where=among & (F.col("seconds") > 0))
 
     return (
         all_mentions.groupBy("variant", "lead", "work")
         .agg(
-            F.expr("any(song_id IS NOT NULL) AS listed"),
-            F.expr("sum(source_rows) AS weight"),
-            F.expr(f"{usual_seconds('song_id IS NOT NULL')} AS listed_seconds"),
-            F.expr(f"{usual_seconds('song_id IS NULL')} AS played_seconds"),
+            F.some(is_listed).alias("listed"),
+            F.sum("source_rows").alias("weight"),
+            usual_seconds(is_listed).alias("listed_seconds"),
+            usual_seconds(~is_listed).alias("played_seconds"),
         )
         .withColumn("seconds", F.coalesce("listed_seconds", "played_seconds"))
     )

@@ -14,8 +14,8 @@ def flow_rank(events: DataFrame) -> DataFrame:
     """PageRank of every played artist, over the changes of artist within sessions."""
     moves = scratch.materialize(
         successive_plays(plays(events))
-        .groupBy(F.expr("artist AS source"), F.expr("next_artist AS target"))
-        .agg(F.expr("count(*) AS weight"))
+        .groupBy(F.col("artist").alias("source"), F.col("next_artist").alias("target"))
+        .agg(F.count("*").alias("weight"))
     )
     ranked = pagerank(moves.selectExpr("source AS node"), moves.where("source != target"))
     return ranked.withColumnRenamed("node", "artist")

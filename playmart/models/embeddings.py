@@ -21,7 +21,7 @@ from playmart.plans.star import SPELLING
 
 def _mean_direction(rows: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
     """Sum the vectors of each key and scale the sum to length 1. Each axis is a column."""
-    sums = rows.groupBy(key).agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+    sums = rows.groupBy(key).agg(*(F.sum(axis).alias(axis) for axis in axes))
     measured = sums.withColumn("norm", F.expr(f"sqrt({' + '.join(f'{a} * {a}' for a in axes)})"))
     # Directions that cancel out leave the diagonal, so that every vector has length 1.
     diagonal = len(axes) ** -0.5
@@ -48,9 +48,9 @@ def song_vectors(
         sessions = passed_on(vectors, "song_key", "session_key")
         vectors = passed_on(sessions, "session_key", "song_key")
 
-    songs = plays(events).groupBy(*SPELLING).agg(F.expr("count(*) AS plays"))
+    songs = plays(events).groupBy(*SPELLING).agg(F.count("*").alias("plays"))
     return (
-        songs.where(f"plays >= {min_plays}")
+        songs.where(F.col("plays") >= min_plays)
         .select("*", song)
         .join(vectors.select("song_key", F.array(*axes).alias("vector")), "song_key")
         .drop("song_key")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import total
+from playmart.functions.basics import quotient
 from playmart.functions.times import HOUR_MS, from_epoch_seconds, period_number
 from playmart.plans.plays import plays
 
@@ -18,29 +20,30 @@ _BURST_QUANTILE = 0.995
 
 def _week_slots(hourly: DataFrame, start: int) -> DataFrame:
     """For each hour of the week from ``start``: its plays, and the weighted sum of earlier ones."""
-    past = hourly.where(f"hour < {start}")
-    (burst,) = past.selectExpr(f"zeroifnull(percentile_approx(count, {_BURST_QUANTILE}))").first()
-    weight = f"pow({_WEEKLY_DECAY}, ({start} - 1 - hour) div {_WEEK_HOURS})"
+    hour = F.col("hour")
+    burst = hourly.where(hour < start).agg(F.percentile_approx("count", _BURST_QUANTILE)).first()[0]
+    weight = F.pow(_WEEKLY_DECAY, quotient(start - 1 - hour, _WEEK_HOURS))
     quiet_week = hourly.sparkSession.range(start, start + _WEEK_HOURS, numPartitions=1)
     return (
-        hourly.union(quiet_week.selectExpr("id", "0L"))
-        .groupBy(F.expr(f"pmod(hour - ({start}), {_WEEK_HOURS}) AS slot"))
+        hourly.union(quiet_week.withColumn("count", F.lit(0)))
+        .groupBy(F.pmod(hour - start, _WEEK_HOURS).alias("slot"))
         .agg(
-            F.expr(f"sum(if(hour >= {start}, count, 0)) AS actual_plays"),
-            F.expr(f"sum(if(hour < {start}, least(count, {burst}) * {weight}, 0)) AS recent"),
+            total("count", where=hour >= start).alias("actual_plays"),
+            total(F.least("count", F.lit(burst)) * weight, where=hour < start).alias("recent"),
         )
     )
 
 
 def _with_forecast(slots: DataFrame, known_days: int) -> DataFrame:
+    """Add ``forecast_plays`` to the week's 168 slots, which sum up a history of ``known_days``."""
     whole_week = Window.partitionBy()
-    same_day = Window.partitionBy(F.expr("slot div 24"))
-    same_hour = Window.partitionBy(F.expr("slot % 24"))
+    same_day = Window.partitionBy(quotient("slot", 24))
+    same_hour = Window.partitionBy(F.col("slot") % 24)
     recent = F.sum("recent")
 
     # Days without any play weigh in too, so the weights are summed over the calendar.
-    weeks_known = F.expr(f"({known_days} + slot div 24) div 7")
-    day_weight = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_known)) / (1 - _WEEKLY_DECAY)
+    weeks_known = quotient(known_days + quotient("slot", 24), 7)
+    day_weight = (1 - F.pow(_WEEKLY_DECAY, weeks_known)) / (1 - _WEEKLY_DECAY)
     any_day = F.try_divide(recent.over(whole_week), F.sum(day_weight / 24).over(whole_week))
     # The mean over all days counts as one more observation of each day of the week.
     level = (recent.over(same_day) + any_day) / (day_weight + 1)
@@ -56,12 +59,12 @@ def hourly_forecast(events: DataFrame) -> DataFrame:
     """
     hour = period_number("ts", HOUR_MS).alias("hour")
     hourly = scratch.materialize(plays(events).groupBy(hour).count())
-    first_hour, last_hour = hourly.selectExpr("min(hour)", "max(hour)").first()
+    first_hour, last_hour = hourly.agg(F.min("hour"), F.max("hour")).first()
     start = ((last_hour or 0) // 24 + 1) * 24 - _WEEK_HOURS
     known_days = max(start // 24 - (first_hour or 0) // 24, 0)
     slots = _week_slots(hourly, start).where(F.lit(last_hour is not None))
     return _with_forecast(slots, known_days).select(
-        from_epoch_seconds(f"(slot + {start}) * 3600").alias("hour_start"),
+        from_epoch_seconds((F.col("slot") + start) * 3600).alias("hour_start"),
         "actual_plays",
         "forecast_plays",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.basics import quotient
 from playmart.functions.times import DAY_MS
 from playmart.plans.plays import latest_play_ts, play_rows
 
@@ -27,21 +28,20 @@ _FEATURES = {
 
 def _examples(events: DataFrame, cutoff: int) -> DataFrame:
     """Per user known at the cutoff: features from before it, and whether nothing came after."""
-    days = (
-        play_rows(events)
-        .groupBy("userid", F.expr(f"if(ts <= {cutoff}, ({cutoff} - ts) div {DAY_MS}, NULL) AS age"))
-        .agg(F.expr("count(DISTINCT ts) AS plays"))
-    )
-    features = ", ".join(f"log1p({feature})" for feature in _FEATURES.values())
+    age = F.when(F.col("ts") <= cutoff, quotient(cutoff - F.col("ts"), DAY_MS))
+    features = F.array(*(F.log1p(F.expr(feature)) for feature in _FEATURES.values()))
     return (
-        days.groupBy("userid")
+        play_rows(events)
+        .groupBy("userid", age.alias("age"))
+        .agg(F.count_distinct("ts").alias("plays"))
+        .groupBy("userid")
         .agg(
-            F.expr(f"array({features}) AS features"),
-            F.expr("every(age IS NOT NULL) AS lapsed"),
-            F.expr("count(age) > 0 AS known"),
+            features.alias("features"),
+            F.every(F.isnotnull("age")).alias("lapsed"),
+            F.some(F.isnotnull("age")).alias("known"),
         )
         .where("known")
-        .withColumn("split", F.expr(f"if(userid % {_TEST_EVERY} = 0, 'test', 'train')"))
+        .withColumn("split", F.when(F.col("userid") % _TEST_EVERY == 0, "test").otherwise("train"))
     )
 
 
@@ -53,10 +53,10 @@ def lapse_scores(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     """
     cutoff = latest_play_ts(events) - horizon_days * DAY_MS
     examples = scratch.materialize(_examples(events, cutoff)).withColumns(
-        {"features": array_to_vector("features"), "label": F.expr("double(lapsed)")}
+        {"features": array_to_vector("features"), "label": F.col("lapsed").cast("double")}
     )
     training = examples.where("split = 'train'")
-    users, lapsed = training.selectExpr("count(*)", "count_if(lapsed)").first()
+    users, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if 0 < lapsed < users:
         model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
         examples, score = model.transform(examples), vector_to_array("probability")[1]

@@ -29,15 +29,17 @@ def _neighbours(training: DataFrame) -> DataFrame:
         successive_plays(training.distinct())
         .where("artist != next_artist")
         .groupBy(
-            F.expr("least(artist, next_artist) AS first"),
-            F.expr("greatest(artist, next_artist) AS second"),
+            F.least("artist", "next_artist").alias("first"),
+            F.greatest("artist", "next_artist").alias("second"),
         )
-        .agg(F.expr("count(DISTINCT userid) AS users"))
+        .agg(F.count_distinct("userid").alias("users"))
     )
-    totals = evidence.groupBy("first").agg(F.expr("sum(users) AS total"))
+    totals = evidence.groupBy("first").agg(F.sum("users").alias("total"))
     closest = top_per_group(evidence, ["first"], [F.desc("users"), "second"], NEIGHBOURS)
-    return closest.join(totals, "first").selectExpr(
-        "first AS artist", "second AS neighbour", f"users / (total + {_SHRINKAGE}) AS closeness"
+    return closest.join(totals, "first").select(
+        F.col("first").alias("artist"),
+        F.col("second").alias("neighbour"),
+        (F.col("users") / (F.col("total") + _SHRINKAGE)).alias("closeness"),
     )
 
 
@@ -46,12 +48,13 @@ def _popular_choices(history: DataFrame, popularity: DataFrame, length: int) ->
 
     Their scores are negative, so they fill only the places that the neighbours leave.
     """
-    needs = history.groupBy("userid").agg(F.expr(f"count(*) + {length - 1} AS last_rank"))
+    needs = history.groupBy("userid").agg((F.count("*") + length - 1).alias("last_rank"))
     # Counting off in two steps keeps the arrays short for a user who has played nearly everyone.
+    stretches = F.sequence(F.lit(0), "last_rank", F.lit(_RANKS_PER_ROW))
     ranks = (
-        needs.withColumn("lowest", F.expr(f"explode(sequence(0L, last_rank, {_RANKS_PER_ROW}L))"))
-        .withColumn("highest", F.expr(f"least(lowest + {_RANKS_PER_ROW - 1}, last_rank)"))
-        .selectExpr("userid", "explode(sequence(lowest, highest)) AS rank")
+        needs.withColumn("lowest", F.explode(stretches))
+        .withColumn("highest", F.least(F.col("lowest") + _RANKS_PER_ROW - 1, "last_rank"))
+        .select("userid", F.explode(F.sequence("lowest", "highest")).alias("rank"))
     )
     return skew_join(ranks, popularity, ["rank"]).selectExpr(
         "userid", "artist", "1D / (rank + 2) - 1 AS score"
@@ -63,11 +66,12 @@ def recommend(events: DataFrame, length: int = 10, held_out_days: int = 0) -> Da
 
     The last ``held_out_days`` of plays are ignored, so that the result can be checked on them.
     """
-    training = play_rows(events).where(f"ts <= {latest_play_ts(events) - held_out_days * DAY_MS}")
+    cutoff = latest_play_ts(events) - held_out_days * DAY_MS
+    training = play_rows(events).where(F.col("ts") <= cutoff)
 
     def history_and_popularity() -> tuple[DataFrame, DataFrame]:
         played = scratch.materialize(training.groupBy("userid", "artist").count())
-        listeners = played.groupBy("artist").agg(F.expr("-count(*) AS obscurity"))
+        listeners = played.groupBy("artist").agg((-F.count("*")).alias("obscurity"))
         return played, number_in_order(listeners, ["obscurity", "artist"], "rank")
 
     (history, popularity), neighbours = run_together(
@@ -78,14 +82,15 @@ def recommend(events: DataFrame, length: int = 10, held_out_days: int = 0) -> Da
     votes = skew_join(history, neighbours, ["artist"]).selectExpr(
         "userid", "neighbour AS artist", "sqrt(count) * closeness AS score"
     )
+    from_votes = F.sum(F.when(F.col("score") > 0, F.col("score")))
     # The history joins in without a score, which marks the artists that the user has played.
     scores = (
         votes.unionByName(_popular_choices(history, popularity, length))
         .unionByName(history.drop("count"), allowMissingColumns=True)
         .groupBy("userid", "artist")
         .agg(
-            F.expr("coalesce(sum(score) FILTER (WHERE score > 0), max(score)) AS score"),
-            F.expr("any(score IS NULL) AS played"),
+            F.coalesce(from_votes, F.max("score")).alias("score"),
+            F.some(F.isnull("score")).alias("played"),
         )
         .where("NOT played")
     )

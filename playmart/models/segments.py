@@ -7,11 +7,13 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together
+from playmart.functions.aggregates import last_by
+from playmart.functions.basics import quotient
 from playmart.functions.times import DAY_MS
 from playmart.plans.plays import plays
 
@@ -24,19 +26,18 @@ Centres = Sequence[Sequence[float]]
 
 def day_profiles(events: DataFrame) -> DataFrame:
     """Per user, the number of plays and their shares in the six parts of the UTC day."""
-    part = f"pmod(ts, {DAY_MS}) div {DAY_MS // _DAY_PARTS}"
-    shares = (f"count_if({part} = {at}) / count(*) AS {name}" for at, name in enumerate(_SHARES))
-    return plays(events).groupBy("userid").agg(F.expr("count(*) AS plays"), *map(F.expr, shares))
+    part, all_plays = quotient(F.pmod("ts", DAY_MS), DAY_MS // _DAY_PARTS), F.count("*")
+    shares = ((F.count_if(part == at) / all_plays).alias(name) for at, name in enumerate(_SHARES))
+    return plays(events).groupBy("userid").agg(all_plays.alias("plays"), *shares)
 
 
-def _distances(centres: Centres) -> str:
-    """SQL for the array of a profile's distances to ``centres``."""
+def _distances(centres: Centres) -> Column:
+    """The array of a profile's distances to ``centres``."""
 
-    def distance(centre: Sequence[float]) -> str:
-        squares = (f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(_SHARES, centre))
-        return f"sqrt({' + '.join(squares)})"
+    def distance(centre: Sequence[float]) -> Column:
+        return F.sqrt(sum((F.col(name) - float(at)) ** 2 for name, at in zip(_SHARES, centre)))
 
-    return f"array({', '.join(map(distance, centres))})"
+    return F.array(*map(distance, centres))
 
 
 def _fit(profiles: DataFrame, count: int) -> Centres:
@@ -47,6 +48,12 @@ def _fit(profiles: DataFrame, count: int) -> Centres:
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
+def _with_nearest(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Add ``segment``, the number of the nearest of ``centres``."""
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return profiles.withColumn("distances", _distances(centres)).withColumn("segment", nearest)
+
+
 def listening_time_segments(events: DataFrame, count: int = 5) -> DataFrame:
     """Each listener's segment, and the distance of their profile from the segment's mean."""
     profiles = scratch.materialize(day_profiles(events))
@@ -56,14 +63,12 @@ def listening_time_segments(events: DataFrame, count: int = 5) -> DataFrame:
     centres = sorted(distinct) if len(distinct) <= count else _fit(profiles, count)
 
     while True:
-        assigned = profiles.withColumn("distances", F.expr(_distances(centres))).withColumn(
-            "segment", F.expr("int(array_position(distances, array_min(distances))) - 1")
-        )
+        assigned = _with_nearest(profiles, centres)
         means = {row[0]: row[1:] for row in assigned.groupBy("segment").avg(*_SHARES).collect()}
         centres = [means[segment] for segment in sorted(means)]
         if len(centres) == min(count, len(distinct)):
-            distance = f"{_distances(centres)}[segment] AS distance"
-            return assigned.selectExpr("userid", "plays", "segment", distance)
+            distance = F.get(_distances(centres), "segment")
+            return assigned.select("userid", "plays", "segment", distance.alias("distance"))
         # k-means can leave a segment empty. The profile that is served worst then founds it anew.
-        worst = f"max(struct(array_min({_distances(centres)}), {', '.join(_SHARES)}))"
-        centres.append(profiles.selectExpr(worst).first()[0][1:])
+        worst = last_by(F.array(*_SHARES), F.array_min(_distances(centres)))
+        centres.append(profiles.agg(worst).first()[0])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import first_by
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import in_both_directions
 
@@ -56,14 +57,14 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
     node_type = edges.schema["first"].dataType.simpleString()
     # A fresh pseudo-random order in each pass; in a fixed one, a sorted chain would barely shrink.
-    ranks = (f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("first", "second"))
+    ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("first", "second"))
     return (
         in_both_directions(edges)
         .hint("rebalance", "first")
-        .selectExpr("first", "second", *ranks)
+        .select("first", "second", *ranks)
         .mapInArrow(join_up, f"node {node_type}, rank bigint, parent {node_type}")
         .groupBy("node")
-        .agg(F.expr("min(struct(rank, parent)).parent AS parent"))
+        .agg(first_by("parent", "rank").alias("parent"))
     )
 
 

@@ -28,14 +28,14 @@ _LARGE_FROM = (1, 4, 16, 64)
 def _small_basket_pairs(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .selectExpr("items", "posexplode(items) AS (at, first)")
         .selectExpr("first", "explode(slice(items, at + 2, size(items))) AS second")
     )
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return in_both_directions(pairs.groupBy("first", "second").agg(F.expr("count(*) AS shared")))
+    return in_both_directions(pairs.groupBy("first", "second").agg(F.count("*").alias("shared")))
 
 
 def _cheapest_boundary(members: DataFrame, small_basket: int) -> int:
@@ -46,14 +46,16 @@ def _cheapest_boundary(members: DataFrame, small_basket: int) -> int:
     """
     boundaries = F.lit([small_basket * factor for factor in _LARGE_FROM])
     tried = members.withColumn("boundary", F.explode(boundaries))
-    in_large = tried.where("size > boundary")
+    is_large = F.col("size") > F.col("boundary")
+    to_pair = F.when(is_large, F.col("classes")).otherwise(F.col("size"))
+    in_large = tried.where(is_large)
     classes = in_large.groupBy("item", "boundary").agg(set_digest("basket").alias("class"))
     return (
         skew_join(tried, classes, ["item", "boundary"], "left")
         .groupBy("boundary", "basket", "size")
-        .agg(F.expr("count(DISTINCT class) AS classes"))
+        .agg(F.count_distinct("class").alias("classes"))
         .groupBy("boundary")
-        .agg(F.expr("sum(pow(if(size > boundary, classes, size), 2)) AS pairs"))
+        .agg(F.sum(to_pair**2).alias("pairs"))
         .orderBy("pairs", "boundary")
         .first()["boundary"]
     )
@@ -63,8 +65,8 @@ def _class_overlaps(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The number of baskets that each class shares with each other, and with itself."""
     class_baskets = skew_join(members, classes, ["item"]).select("basket", "class").distinct()
     between = tiled_pairs(class_baskets, ["basket"], "class").groupBy("first", "second").count()
-    within = class_baskets.groupBy(F.expr("class AS first"), F.expr("class AS second")).count()
-    overlaps = in_both_directions(between).unionByName(within)
+    within = class_baskets.groupBy("class").count().select("class", "class", "count")
+    overlaps = in_both_directions(between).union(within)
     return overlaps.toDF("first_class", "second_class", "in_large")
 
 
@@ -89,14 +91,14 @@ def _with_large_baskets(counts: DataFrame, members: DataFrame, limit: int) -> Da
         counts.selectExpr("first", "second", "shared + zeroifnull(in_large) AS shared")
         .unionByName(from_large.selectExpr("first", "second", "in_large AS shared"))
         .groupBy("first", "second")
-        .agg(F.expr("max(shared) AS shared"))
+        .agg(F.max("shared").alias("shared"))
     )
 
 
 def _contending_pairs(members: DataFrame, limit: int, small_basket: int) -> DataFrame:
     """``(first, second, shared)`` for all pairs that can be among an item's best ``limit``."""
-    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
-    larger = scratch.materialize(sizes.where(f"size > {small_basket}"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    larger = scratch.materialize(sizes.where(F.col("size") > small_basket))
     larger_count = larger.count()
     if not larger_count:
         return _counted(_small_basket_pairs(members))
@@ -118,5 +120,5 @@ def top_companions(
     ``members`` is a stored table of distinct ``(basket, item)``. Gives ``(first, second, shared,
     position)`` for pairs that share at least ``min_shared`` baskets.
     """
-    frequent = _contending_pairs(members, limit, small_basket).where(f"shared >= {min_shared}")
+    frequent = _contending_pairs(members, limit, small_basket).where(F.col("shared") >= min_shared)
     return top_per_group(frequent, ["first"], [F.desc("shared"), "second"], limit)

@@ -20,7 +20,7 @@ def splittable_join(
     silently prevents that. One more join key, derived from the others, gives the join shuffles of
     its own and changes no result.
     """
-    derived = F.expr(f"hash(string(`{keys[0]}`))")
+    derived = F.hash(F.col(keys[0]).cast("string"))
     left, right = (side.withColumn("_derived_key", derived) for side in (left, right))
     return left.join(right, [*keys, "_derived_key"], how).drop("_derived_key")
 
@@ -39,8 +39,8 @@ def skew_join(
 
 def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that no stored row equals in all ``columns``, nulls counting as equal."""
-    same = " AND ".join(f"incoming.`{name}` <=> stored.`{name}`" for name in columns)
-    return rows.alias("incoming").join(stored.alias("stored"), F.expr(same), "left_anti")
+    same = [F.col(f"incoming.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns]
+    return rows.alias("incoming").join(stored.alias("stored"), same, "left_anti")
 
 
 def possible_matches(

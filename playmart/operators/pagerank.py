@@ -53,10 +53,10 @@ def _numbered(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .toDF("node", "arriving", "leaving")
         .groupBy("node")
         .agg(
-            F.expr("sum(arriving) AS in_weight"),
-            F.expr("sum(leaving) AS out_weight"),
-            F.expr("count_if(leaving > 0) AS exits"),
-            F.expr("sum(arriving) + 1 AS guess"),
+            F.sum("arriving").alias("in_weight"),
+            F.sum("leaving").alias("out_weight"),
+            F.count_if(F.col("leaving") > 0).alias("exits"),
+            (F.sum("arriving") + 1).alias("guess"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -81,8 +81,8 @@ def _move_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
         moves.union(numbered.selectExpr("id", "0", "id", "0D", "guess"))
         .groupBy("id", "part")
         .agg(
-            F.expr("collect_list(struct(target_id, chance)) AS moves"),
-            F.expr("sum(guess) AS guess"),
+            F.collect_list(F.struct("target_id", "chance")).alias("moves"),
+            F.sum("guess").alias("guess"),
         )
         .drop("part")
     )
@@ -131,7 +131,8 @@ def _steady_scores(lists: DataFrame, graph: _Graph, damping: float, tolerance: f
     score at dead ends, so it is held fixed during a walk, which saves a job per step, and is
     measured anew afterwards.
     """
-    scores = lists.where("guess > 0").selectExpr("id", f"guess / {graph.all_guesses} AS score")
+    first_guess = F.col("guess") / graph.all_guesses
+    scores = lists.where("guess > 0").select("id", first_guess.alias("score"))
     followed = damping * graph.guesses_with_exit / graph.all_guesses
     for check in range(1, _MAX_CHECKS + 1):
         jumps = 1 - followed

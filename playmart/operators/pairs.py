@@ -24,10 +24,10 @@ def tiled_pairs(
     sizes = members.groupBy(*group).count().where("count > 1")
     chunks = (
         skew_join(members, sizes, group)
-        .withColumn("chunks", F.expr(f"int(ceil(count / {tile_side}))"))
-        .groupBy(*group, "chunks", F.expr(f"pmod(hash(`{item}`), chunks) AS chunk"))
+        .withColumn("chunks", F.ceil(F.col("count") / tile_side).cast("int"))
+        .groupBy(*group, "chunks", F.pmod(F.hash(item), "chunks").alias("chunk"))
         .agg(F.collect_list(item).alias("items"))
-        .withColumn("facing", F.expr("explode(sequence(0, chunks - 1))"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     )
     rows = chunks.selectExpr(*group, "chunk AS tile_row", "facing AS tile_column", "items AS own")
     columns = chunks.selectExpr(*group, "facing AS tile_row", "chunk AS tile_column", "items")

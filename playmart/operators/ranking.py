@@ -19,7 +19,7 @@ def top_per_group(
     each task sends only ``limit`` of its rows.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {limit}")
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
 def greatest_per_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -30,8 +30,8 @@ def greatest_per_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
 
 def least_per_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each group, its least row by ``columns`` in that order, nulls last."""
-    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    best = F.expr(f"min(struct({fields})) AS best")
+    nulls_last = (part for name in columns for part in (F.isnull(name), name))
+    best = F.min(F.struct(*nulls_last)).alias("best")
     return rows.groupBy(*keys).agg(best).select(*keys, *(f"best.{name}" for name in columns))
 
 
@@ -46,10 +46,11 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
+    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     shifts = (
         ranged.groupBy("_range")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_slot) AS first_slot"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_slot AS _shift")
+        .agg(F.count("*").alias("size"), F.min("_slot").alias("first_slot"))
+        .select("_range", (rows_before - F.col("first_slot")).alias("_shift"))
     )
     numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select(F.expr("_slot + _shift").alias(name), *rows.columns)
+    return numbered.select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)

@@ -99,7 +99,7 @@ def periods_of_equal_value(
     starts = (
         _in_blocks(rows.select(*keys, "ts", value), block_ms)
         .withColumn("_before", F.lag(value).over(in_block))
-        .where(f"NOT `{value}` <=> _before")
+        .where(~F.equal_null(value, "_before"))
         .withColumns({"_nth": F.row_number().over(in_block), "_until": F.lead("ts").over(in_block)})
     )
 
@@ -107,14 +107,14 @@ def periods_of_equal_value(
     by_block = Window.partitionBy(*keys).orderBy("_block")
     later_blocks = Window.partitionBy(*keys).orderBy(F.desc("_block"))
     carries_on = F.lag("last_value").over(by_block).eqNullSafe(F.col("first_value"))
-    true_starts = F.expr("starts - int(_carries_on)")
-    first_true_start = F.expr("if(_carries_on, second_ts, first_ts)")
+    true_starts = F.col("starts") - F.col("_carries_on").cast("int")
+    first_true_start = F.when(F.col("_carries_on"), F.col("second_ts")).otherwise(F.col("first_ts"))
     blocks = (
         starts.groupBy(*keys, "_block")
         .agg(
-            F.expr("count(*) AS starts"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("min(_until) AS second_ts"),
+            F.count("*").alias("starts"),
+            F.min("ts").alias("first_ts"),
+            F.min("_until").alias("second_ts"),
             F.min_by(value, "ts").alias("first_value"),
             F.max_by(value, "ts").alias("last_value"),
         )
@@ -132,11 +132,11 @@ def periods_of_equal_value(
     return (
         starts.join(blocks.hint("merge"), [*keys, "_block"], "left")
         .where("_nth > 1 OR NOT _carries_on")
-        .selectExpr(
+        .select(
             *keys,
-            "_shift + _nth AS period",
-            f"`{value}`",
-            "ts AS from_ts",
-            "coalesce(_until, _later_start) AS to_ts",
+            (F.col("_shift") + F.col("_nth")).alias("period"),
+            value,
+            F.col("ts").alias("from_ts"),
+            F.coalesce("_until", "_later_start").alias("to_ts"),
         )
     )

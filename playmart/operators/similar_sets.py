@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import total
 from playmart.functions.digests import set_digest
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import tiled_pairs
@@ -32,15 +33,15 @@ def _candidates(members: DataFrame, elements: int, bands: int, width: int) -> Da
     """The pairs of ``struct(size, owner)`` that agree in at least one band."""
     cores = members.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, elements // _ELEMENTS_PER_TASK)
-    minima = (f"min(xxhash64(code, band, {row}))" for row in range(width))
+    minima = (F.min(F.xxhash64("code", "band", F.lit(row))) for row in range(width))
     # With a set's elements side by side, the minima are taken before the shuffle.
     buckets = (
-        members.selectExpr("owner", "size", "xxhash64(element) AS code")
-        .repartition(tasks, "owner", F.expr(f"pmod(code, ceil(size / {_ELEMENTS_PER_TASK}))"))
-        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        members.select("owner", "size", F.xxhash64("element").alias("code"))
+        .repartition(tasks, "owner", F.pmod("code", F.ceil(F.col("size") / _ELEMENTS_PER_TASK)))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("owner", "size", "band")
-        .agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket"))
-        .selectExpr("bucket", "struct(size, owner) AS member")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .select("bucket", F.struct("size", "owner").alias("member"))
     )
     return tiled_pairs(scratch.materialize(buckets), ["bucket"], "member")
 
@@ -48,7 +49,7 @@ def _candidates(members: DataFrame, elements: int, bands: int, width: int) -> Da
 def _measured(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Look up each element of the smaller set in the larger one."""
     plausible = (
-        candidates.where(f"first.size / second.size >= {threshold}")
+        candidates.where(F.col("first.size") / F.col("second.size") >= threshold)
         .selectExpr("first.owner", "second.owner AS other", "first.size + second.size AS sizes")
         .distinct()
     )
@@ -57,9 +58,9 @@ def _measured(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
         skew_join(members.select("owner", "element"), plausible, ["owner"])
         .join(others, ["other", "element"], "left_semi")
         .groupBy("owner", "other", "sizes")
-        .agg(F.expr("count(*) AS shared"))
+        .agg(F.count("*").alias("shared"))
         .selectExpr("owner", "other", "shared", "shared / (sizes - shared) AS jaccard")
-        .where(f"jaccard >= {threshold}")
+        .where(F.col("jaccard") >= threshold)
     )
 
 
@@ -75,13 +76,13 @@ def similar_sets(
     members = scratch.materialize(members)
     sets = (
         members.groupBy("owner")
-        .agg(F.expr("count(*) AS size"), set_digest("element").alias("content"))
-        .where(f"size >= {min_size}")
+        .agg(F.count("*").alias("size"), set_digest("element").alias("content"))
+        .where(F.col("size") >= min_size)
     )
-    delegates = sets.groupBy("content").agg(F.expr("min(owner) AS delegate"))
+    delegates = sets.groupBy("content").agg(F.min("owner").alias("delegate"))
     owners = scratch.materialize(skew_join(sets, delegates, ["content"]).drop("content"))
     distinct_sets = owners.where("owner = delegate").drop("delegate")
-    set_count, elements = distinct_sets.selectExpr("count(*)", "zeroifnull(sum(size))").first()
+    set_count, elements = distinct_sets.agg(F.count("*"), total("size")).first()
 
     searched = skew_join(members, distinct_sets, ["owner"])
     candidates = _candidates(searched, elements, *band_shape(set_count, threshold, miss_rate))

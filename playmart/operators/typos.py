@@ -33,7 +33,7 @@ _POSSIBLE_SHIFTS: list[Shift] = [
 
 
 def _divided(rows: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
-    """One row per shift, in the ``_bucket`` of its intact third and with the ``_rest`` around it."""
+    """One row per shift, in the ``_bucket`` of its intact third, with the ``_rest`` around it."""
     kept = [name for name in rows.columns if name not in ("_bucket", "_rest")]
     listed = ", ".join(f"struct{shift}" for shift in shifts)
     return (
@@ -72,8 +72,8 @@ def _bucket_mates(
     """Pair the rows that share a bucket, once no bucket of the index is crowded."""
     crowded = scratch.materialize(
         index.groupBy("_bucket")
-        .agg(F.expr("count(*) AS size"), F.expr("max(length(_rest)) AS longest"))
-        .where(f"size > {small_bucket} AND longest > {MAX_EDITS}")
+        .agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("longest"))
+        .where((F.col("size") > small_bucket) & (F.col("longest") > MAX_EDITS))
         .select("_bucket")
     )
     if crowded.isEmpty():

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.functions.aggregates import total
 from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
 from playmart.warehouse import rules
@@ -81,13 +82,13 @@ def describe_contents(warehouse: Warehouse, tables: Sequence[Table]) -> DataFram
     """Per table: stored and rejected rows, distinct values of its sort key, and null cells."""
 
     def describe(table: Table) -> DataFrame:
-        nulls = " + ".join(f"int(`{name}` IS NULL)" for name in table.columns)
-        return warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS stored_rows",
-            f"bigint({warehouse.state(table).rejected_rows}) AS rejected_rows",
-            f"count(DISTINCT `{table.sort_key}`) AS distinct_keys",
-            f"zeroifnull(sum({nulls})) AS null_cells",
+        null_cells = sum(F.isnull(name).cast("int") for name in table.columns)
+        return warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("stored_rows"),
+            F.lit(warehouse.state(table).rejected_rows).cast("bigint").alias("rejected_rows"),
+            F.count_distinct(table.sort_key).alias("distinct_keys"),
+            total(null_cells).alias("null_cells"),
         )
 
     return reduce(DataFrame.unionByName, map(describe, tables))
@@ -103,22 +104,22 @@ def describe_user_shards(stored_facts: DataFrame) -> DataFrame:
     located = stored_facts.selectExpr(
         "*", "_metadata.file_name AS file", "_metadata.row_index AS row_index"
     )
-    previous_id = F.expr("lag(songplay_id) OVER (PARTITION BY file ORDER BY row_index)")
+    previous_id = F.lag("songplay_id").over(Window.partitionBy("file").orderBy("row_index"))
     files = (
-        located.withColumn("previous_id", previous_id)
+        located.withColumn("falls", previous_id >= F.col("songplay_id"))
         .groupBy("file")
-        .agg(F.expr("count_if(previous_id >= songplay_id) = 0 AS rises"))
-        .withColumn("shard", F.expr(r"int(regexp_extract(file, r'_([0-9]+)\.', 1))"))
+        .agg((F.count_if("falls") == 0).alias("rises"))
+        .withColumn("shard", F.regexp_extract("file", r"_([0-9]+)\.", 1).cast("int"))
     )
     sessions = located.groupBy("user_id", "session_id", "file").count()
     return (
         skew_join(sessions, files, ["file"])
         .groupBy("user_id")
         .agg(
-            F.expr("min(shard) AS shard"),
-            F.expr("int(count(DISTINCT shard)) AS shards_holding"),
-            F.expr("every(rises) AS in_order"),
-            F.expr("sum(count) AS facts"),
-            F.expr("count(DISTINCT session_id) AS sessions"),
+            F.min("shard").alias("shard"),
+            F.count_distinct("shard").cast("int").alias("shards_holding"),
+            F.every("rises").alias("in_order"),
+            F.sum("count").alias("facts"),
+            F.count_distinct("session_id").alias("sessions"),
         )
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together
@@ -40,8 +41,8 @@ def _stored_near(
     warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The stored rows that may equal one of ``rows``: of their days, and of their hashes."""
-    day = day_of(table) if table.time_key else "NULL"
-    count, first_day, last_day = rows.selectExpr("count(*)", f"min({day})", f"max({day})").first()
+    day = day_of(table)
+    count, first_day, last_day = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
     if first_day is None:
         stored = warehouse.read(table)
     else:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ PLAY = [*SESSION, "ts", *SPELLING]
 
 
 def _complete(events: DataFrame) -> DataFrame:
-    return play_events(events).where(" AND ".join(f"{name} IS NOT NULL" for name in PLAY))
+    return play_events(events).where(reduce(and_, map(F.isnotnull, PLAY)))
 
 
 def play_rows(events: DataFrame) -> DataFrame:
@@ -42,4 +45,4 @@ def successive_plays(distinct_plays: DataFrame) -> DataFrame:
 
 def latest_play_ts(events: DataFrame) -> int:
     """Time of the latest play, or 0 if there is none."""
-    return play_rows(events).selectExpr("zeroifnull(max(ts))").first()[0]
+    return play_rows(events).agg(F.max("ts")).first()[0] or 0

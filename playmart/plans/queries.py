@@ -111,7 +111,7 @@ def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The first three delivered files under the catalogue's prefix and under the log's."""
     snapshot = Snapshot(spark, folder)
-    log_lines = snapshot.log_lines.withColumn("raw_line", F.expr("binary(raw_line)"))
+    log_lines = snapshot.log_lines.withColumn("raw_line", F.col("raw_line").cast("binary"))
     restored = restore_files(snapshot.song_lines.unionByName(log_lines))
     songs, log = (
         files.list_files(spark, RestoredSource(restored.folder, prefix), _FILES_LISTED)

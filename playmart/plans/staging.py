@@ -80,10 +80,10 @@ def load_delivery(
 
 def _ledger(judged_lines: DataFrame, stored: DataFrame) -> DataFrame:
     files = judged_lines.groupBy("file_path").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(blank) AS blank_lines"),
-        F.expr("count_if(bad) AS bad_lines"),
-        F.expr("min(line_no) FILTER (WHERE bad) AS first_bad_line"),
+        F.count("*").alias("line_count"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if("bad").alias("bad_lines"),
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
     )
     return files.join(stored.groupBy("file_path").count(), "file_path", "left").selectExpr(
         *files.columns,
@@ -107,9 +107,8 @@ def load_whole_log_files(
     """
     records = event_records(lines.withColumn("blank", is_blank("raw_line")), paths)
     screened = rules.screen(STAGING_EVENTS, records.drop("raw_line"))
-    judged = scratch.materialize(
-        screened.withColumn("bad", F.expr(f"{rules.REASON} IS NOT NULL AND NOT blank"))
-    )
+    is_bad = F.isnotnull(rules.REASON) & ~F.col("blank")
+    judged = scratch.materialize(screened.withColumn("bad", is_bad))
     failed = judged.where("bad").selectExpr("file_path", "true AS in_failed_file").distinct()
     offered = skew_join(judged.where("NOT blank"), failed, ["file_path"], "left").where(
         "bad OR in_failed_file IS NULL"
@@ -129,7 +128,7 @@ def first_copies(events: DataFrame) -> DataFrame:
     # Keeping a text column makes Spark sort the groups, which is far quicker with a hash in front.
     return (
         events.groupBy(F.xxhash64(*STAGING_EVENTS.data_columns), *STAGING_EVENTS.data_columns)
-        .agg(F.min(identity).alias(identity), *first, F.expr("count(*) AS copies"))
+        .agg(F.min(identity).alias(identity), *first, F.count("*").alias("copies"))
         .select(identity, *STAGING_EVENTS.data_columns, *origin, "copies")
     )
 

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import day_of_week, from_epoch_seconds
+from playmart.functions.basics import quotient
+from playmart.functions.times import SECOND_MS, day_of_week, from_epoch_seconds
 from playmart.operators.joins import skew_join
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import rules
@@ -32,26 +33,31 @@ def as_logged(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumnsRenamed({"artist_name": "artist", "title": "song"})
 
 
+def _plays_by_second(events: DataFrame) -> DataFrame:
+    """The plays with their epoch ``second``, which has the milliseconds cut toward zero."""
+    return play_events(events).withColumn("second", quotient("ts", SECOND_MS))
+
+
 def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each play with every catalogue song of exactly its artist name and title.
 
     Repeated catalogue records are removed before the join, so they do not multiply the plays.
     Times and ids pass through the shuffles as numbers and get their final types last.
     """
-    plays = play_events(events).selectExpr(
-        *SPELLING, "ts div 1000 AS second", "userid", "level", "sessionid", "location", "useragent"
+    plays = _plays_by_second(events).select(
+        *SPELLING, "second", "userid", "level", "sessionid", "location", "useragent"
     )
     versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
     distinct = skew_join(plays, versions, SPELLING).drop(*SPELLING).distinct()
     return distinct.select(
         from_epoch_seconds("second").alias("start_time"),
-        F.expr("string(userid) AS user_id"),
+        F.col("userid").cast("string").alias("user_id"),
         "level",
         "song_id",
         "artist_id",
-        F.expr("string(sessionid) AS session_id"),
+        F.col("sessionid").cast("string").alias("session_id"),
         "location",
-        F.expr("useragent AS user_agent"),
+        F.col("useragent").alias("user_agent"),
     )
 
 
@@ -62,7 +68,7 @@ def user_candidates(events: DataFrame) -> DataFrame:
         .where("userid IS NOT NULL")
         .select("userid", "firstname", "lastname", "gender", "level")
         .distinct()
-        .withColumn("userid", F.expr("string(userid)"))
+        .withColumn("userid", F.col("userid").cast("string"))
         .toDF(*USERS.columns)
     )
 
@@ -87,7 +93,7 @@ def time_candidates(events: DataFrame, true_weekday: bool = False) -> DataFrame:
     Existing consumers expect the ISO week number in ``weekday`` as well as in ``week``.
     With ``true_weekday`` it is the day of the week instead, from 0 for Sunday.
     """
-    seconds = play_events(events).selectExpr("ts div 1000 AS second").distinct()
+    seconds = _plays_by_second(events).select("second").distinct()
     fields = {
         "hour": F.hour,
         "day": F.dayofmonth,

@@ -59,9 +59,9 @@ def daily_plays(plays: DataFrame) -> DataFrame:
     """Distinct plays, listeners and sessions per UTC date. ``plays`` may hold repeats."""
     sessions = plays.distinct().groupBy(utc_date("ts").alias("play_date"), *SESSION).count()
     return sessions.groupBy("play_date").agg(
-        F.expr("sum(count) AS plays"),
-        F.expr("count(DISTINCT userid) AS listeners"),
-        F.expr("count(*) AS sessions"),
+        F.sum("count").alias("plays"),
+        F.count_distinct("userid").alias("listeners"),
+        F.count("*").alias("sessions"),
     )
 
 
@@ -71,10 +71,10 @@ def artist_days(plays: DataFrame) -> DataFrame:
         plays.distinct()
         .groupBy("artist", utc_date("ts").alias("play_date"))
         .agg(
-            F.expr("count(*) AS plays"),
+            F.count("*").alias("plays"),
             F.hll_sketch_agg("userid", _LISTENER_SKETCH_BITS).alias("listener_sketch"),
         )
-        .withColumn("week_start", week_start(F.col("play_date")))
+        .withColumn("week_start", week_start("play_date"))
     )
 
 
@@ -97,7 +97,7 @@ def _days_to_recount(staged: DataFrame, delivered: DataFrame) -> tuple[list[int]
     days = [number for (number,) in new_plays.select(day).distinct().collect()]
     first_ts, end_ts = min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS
     # The plain range reaches the Parquet scan; the list then picks the exact days.
-    known = play_rows(staged).where(f"ts >= {first_ts} AND ts < {end_ts}").where(day.isin(days))
+    known = play_rows(staged).where(F.col("ts").between(first_ts, end_ts - 1) & day.isin(days))
     return days, known.unionByName(new_plays)
 
 

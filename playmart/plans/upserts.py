@@ -5,7 +5,7 @@ Each job makes one commit, and applying the same delivery again changes no store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -39,23 +39,27 @@ _ARRIVAL = ["delivered_at", "file_path", "line_no"]
 
 
 def _upsert(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, replaces: str, otherwise: str
+    warehouse: Warehouse, table: Table, incoming: DataFrame, replaces: Column, otherwise: str
 ) -> DataFrame:
     """Merge one incoming row per key into a table keyed by its first column.
 
-    ``replaces`` is a SQL condition on the structs ``old`` and ``new``; where it does not hold, the
-    old row stays and its action is ``otherwise``. Returns the table with each row's ``action``.
+    ``replaces`` is a condition on the structs ``old`` and ``new``; where it does not hold, the old
+    row stays and its action is ``otherwise``. Returns the table with each row's ``action``.
     """
     key, *values = table.columns
-    row = f"struct({', '.join(values)})"
-    action = f"""CASE WHEN new IS NULL THEN 'untouched' WHEN old IS NULL THEN 'inserted'
-                      WHEN {replaces} THEN 'updated' ELSE '{otherwise}' END"""
+    action = (
+        F.when(F.isnull("new"), "untouched")
+        .when(F.isnull("old"), "inserted")
+        .when(replaces, "updated")
+        .otherwise(otherwise)
+    )
+    kept = F.when(F.col("action").isin("inserted", "updated"), F.col("new")).otherwise(F.col("old"))
     merged = scratch.materialize(
         warehouse.read(table)
-        .selectExpr(key, f"{row} AS old")
-        .join(incoming.selectExpr(key, f"{row} AS new"), key, "full")
-        .withColumn("action", F.expr(action))
-        .withColumn("kept", F.expr("if(action IN ('inserted', 'updated'), new, old)"))
+        .select(key, F.struct(*values).alias("old"))
+        .join(incoming.select(key, F.struct(*values).alias("new")), key, "full")
+        .withColumn("action", action)
+        .withColumn("kept", kept)
         .select(key, "kept.*", "action")
     )
     warehouse.replace(table, merged)
@@ -67,7 +71,7 @@ def user_states(events: DataFrame) -> DataFrame:
     return (
         play_events(events)
         .where("userid IS NOT NULL")
-        .withColumn("userid", F.expr("string(userid)"))
+        .withColumn("userid", F.col("userid").cast("string"))
         .select(*USER_STATE)
         .toDF(*CURRENT_USERS.columns)
     )
@@ -77,7 +81,7 @@ def latest_states(states: DataFrame) -> DataFrame:
     """Each user's newest state. Ties are settled by content, so input order does not matter."""
     # Hashing away the many repeats of a state leaves little to sort for the comparison of states.
     described = [name for name in CURRENT_USERS.columns if name != "state_ts"]
-    last_seen = states.groupBy(*described).agg(F.expr("max(state_ts) AS state_ts"))
+    last_seen = states.groupBy(*described).agg(F.max("state_ts").alias("state_ts"))
     latest = greatest_per_group(last_seen, ["user_id"], _USER_PRECEDENCE)
     return latest.select(*CURRENT_USERS.columns)
 
@@ -85,7 +89,8 @@ def latest_states(states: DataFrame) -> DataFrame:
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Update the current users from new events; a state that is not strictly newer is 'stale'."""
     incoming = latest_states(user_states(events))
-    return _upsert(warehouse, CURRENT_USERS, incoming, "new.state_ts > old.state_ts", "stale")
+    is_newer = F.col("new.state_ts") > F.col("old.state_ts")
+    return _upsert(warehouse, CURRENT_USERS, incoming, is_newer, "stale")
 
 
 def one_row_per_song(songs: DataFrame) -> DataFrame:
@@ -97,4 +102,4 @@ def upsert_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Apply the last valid record delivered for each song; one without news is 'confirmed'."""
     valid = rules.accepted(CURRENT_SONGS, records)
     incoming = greatest_per_group(valid, ["song_id"], _ARRIVAL + _SONG_PRECEDENCE)
-    return _upsert(warehouse, CURRENT_SONGS, incoming, "new != old", "confirmed")
+    return _upsert(warehouse, CURRENT_SONGS, incoming, F.col("new") != F.col("old"), "confirmed")

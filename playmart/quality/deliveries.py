@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_lines, text
+from playmart.functions.aggregates import first_by
 from playmart.functions.digests import row_digest
-from playmart.functions.times import HOUR_MS
+from playmart.functions.times import HOUR_MS, since_epoch
 from playmart.operators.sizing import use_all_cores
 from playmart.sources.descriptor import split_path
 from playmart.sources.records import delivered_events, event_records, song_records, without_blanks
@@ -35,7 +36,7 @@ LOAD_ERRORS = Table(
 def _errors(source: str, table: Table, records: DataFrame) -> DataFrame:
     return (
         rules.screen(table, records)
-        .where(f"{rules.REASON} IS NOT NULL")
+        .where(F.isnotnull(rules.REASON))
         .select(F.lit(source), "file_path", "line_no", rules.REASON, rules.COLUMN, rules.RAW_RECORD)
         .toDF(*LOAD_ERRORS.columns)
     )
@@ -60,11 +61,11 @@ def encoding_repairs(song_lines: DataFrame) -> DataFrame:
     raw = F.col("raw_line")
     # The repair keeps the length, so the bytes it has marked are missing from the unmarked rest.
     before, after = (
-        F.expr(f"octet_length(replace({line}, '{text.BAD_BYTE_MARK}'))")
-        for line in ("string(raw_line)", "repaired_line")
+        F.octet_length(F.replace(line, F.lit(text.BAD_BYTE_MARK)))
+        for line in (raw.cast("string"), "repaired_line")
     )
     return (
-        song_lines.where("NOT is_valid_utf8(string(raw_line))")
+        song_lines.where(~F.is_valid_utf8(raw.cast("string")))
         .withColumn("repaired_line", text.repair_utf8(raw))
         .select(
             "file_path",
@@ -79,23 +80,23 @@ def encoding_repairs(song_lines: DataFrame) -> DataFrame:
 def delivery_report(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame:
     """Per log file: its size, its lines that were sent before, and its events' times and delays."""
     sizes = log_lines.groupBy("file_path").agg(
-        F.expr("count(*) AS line_count"), F.expr("sum(octet_length(raw_line) + 1) AS byte_count")
+        F.count("*").alias("line_count"), F.sum(F.octet_length("raw_line") + 1).alias("byte_count")
     )
     first_sent = (
         log_lines.groupBy(row_digest("raw_line"))
-        .agg(F.expr("min(struct(delivered_at, file_path)).file_path AS file_path"))
+        .agg(first_by("file_path", "delivered_at").alias("file_path"))
         .groupBy("file_path")
-        .agg(F.expr("count(*) AS new_lines"))
+        .agg(F.count("*").alias("new_lines"))
     )
-    delivered_ms = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', delivered_at) * 0.001"
+    delivered_ms = since_epoch("MICROSECOND", "delivered_at") / 1000
     events = (
         delivered_events(log_lines, log_paths)
         .groupBy("file_path")
         .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr(f"count_if(ts < {delivered_ms} - {LATE_AFTER_MS}) AS late_events"),
+            F.count("*").alias("event_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count_if(F.col("ts") < delivered_ms - LATE_AFTER_MS).alias("late_events"),
         )
     )
     return (
@@ -120,17 +121,17 @@ def schema_drift(log_lines: DataFrame, log_paths: Sequence[str]) -> DataFrame:
     # A file's lines come in few outlines, so these are counted before they are taken apart.
     outlines = (
         use_all_cores(log_lines, "file_path", "line_no")
-        .withColumn("line", F.expr("try_validate_utf8(string(raw_line))"))
+        .withColumn("line", F.try_validate_utf8(F.col("raw_line").cast("string")))
         .groupBy("file_path", json_lines.outline("line").alias("outline"))
-        .agg(F.expr("count(*) AS lines"), F.expr("min(delivered_at) AS delivered_at"))
+        .agg(F.count("*").alias("lines"), F.min("delivered_at").alias("delivered_at"))
         .select("*", F.inline(json_lines.types_in_outline("outline")))
     )
     return (
         outlines.groupBy("json_key", "json_type")
         .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr("count(DISTINCT file_path) AS file_count"),
-            F.expr("min(delivered_at) AS first_delivered"),
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.min("delivered_at").alias("first_delivered"),
         )
         .withColumn("mapped", F.col("json_key").isin(mapped_keys))
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import first_by, total
+from playmart.functions.basics import quotient
 from playmart.functions.numbers import integer
-from playmart.functions.times import utc_date
+from playmart.functions.times import SECOND_MS, utc_date
 from playmart.operators.sequences import with_next_instant
 from playmart.plans.plays import SESSION, plays
 from playmart.plans.star import SPELLING
@@ -26,22 +28,25 @@ def daily_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> Dat
     ``alert`` is 'missing' for a day without rows, and 'low' or 'high' for one that is off by more
     than ``factor``. After the first step, all tables have a few rows per day.
     """
-    days = events.groupBy(utc_date("ts").alias("day")).count()
+    days_later, rows, usual = F.col("days_later"), F.col("event_rows"), F.col("usual_rows")
+    alert = (
+        F.when(rows == 0, "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+    )
     return (
-        days.withColumn("last_day", F.expr("max(day) OVER ()"))
-        .withColumn("days_later", F.expr(f"explode(sequence(0, {7 * weeks}, 7))"))
-        .where("day + days_later <= last_day")
-        .groupBy(F.expr("day + days_later AS event_date"))
+        events.groupBy(utc_date("ts").alias("day"))
+        .count()
+        .withColumn("last_day", F.max("day").over(Window.partitionBy()))
+        .withColumn("days_later", F.explode(F.lit([7 * week for week in range(weeks + 1)])))
+        .withColumn("event_date", F.date_add("day", days_later))
+        .where("event_date <= last_day")
+        .groupBy("event_date")
         .agg(
-            F.expr("sum(if(days_later = 0, count, 0)) AS event_rows"),
-            F.expr("median(count) FILTER (WHERE days_later > 0) AS usual_rows"),
-        )
-        .selectExpr(
-            "*",
-            f"""CASE WHEN event_rows = 0 THEN 'missing'
-                     WHEN event_rows * {factor} < usual_rows THEN 'low'
-                     WHEN event_rows > usual_rows * {factor} THEN 'high' END AS alert""",
+            total("count", where=days_later == 0).alias("event_rows"),
+            F.median(F.when(days_later > 0, F.col("count"))).alias("usual_rows"),
         )
+        .withColumn("alert", alert)
     )
 
 
@@ -51,14 +56,15 @@ def retries(events: DataFrame) -> DataFrame:
     Facts keep whole seconds only, so a retry becomes a fact of its own exactly when it falls into
     the next second. ``counted_twice`` counts those.
     """
-    retried = f"next_ts - ts <= {RETRY_WITHIN_MS}"
+    retried = F.col("next_ts") - F.col("ts") <= RETRY_WITHIN_MS
+    in_next_second = quotient("next_ts", SECOND_MS) != quotient("ts", SECOND_MS)
     return (
         with_next_instant(plays(events), [*SESSION, *SPELLING])
         .groupBy(utc_date("ts").alias("play_date"))
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr(f"count_if({retried}) AS retried"),
-            F.expr(f"count_if({retried} AND next_ts div 1000 != ts div 1000) AS counted_twice"),
+            F.count("*").alias("plays"),
+            F.count_if(retried).alias("retried"),
+            F.count_if(retried & in_next_second).alias("counted_twice"),
         )
     )
 
@@ -70,20 +76,21 @@ def numbering_gaps(events: DataFrame) -> DataFrame:
     is still on its way, unless one of the ``unnumbered_rows`` stands for it.
     """
     number = integer(F.col("iteminsession"), "int")
+    expected = F.max("position").cast("bigint") + 1
     sessions = (
         events.withColumn("position", F.when(number >= 0, number))
         .groupBy("sessionid")
         .agg(
-            F.expr("min(ts) AS first_ts"),
-            F.expr("zeroifnull(max(position) + 1L - count(DISTINCT position)) AS skipped"),
-            F.expr("count_if(position IS NULL) AS unnumbered"),
+            F.min("ts").alias("first_ts"),
+            F.zeroifnull(expected - F.count_distinct("position")).alias("skipped"),
+            F.count_if(F.isnull("position")).alias("unnumbered"),
         )
     )
     return sessions.groupBy(utc_date("first_ts").alias("start_date")).agg(
-        F.expr("count(*) AS sessions"),
-        F.expr("count_if(skipped > 0) AS sessions_with_gaps"),
-        F.expr("sum(skipped) AS skipped_positions"),
-        F.expr("sum(unnumbered) AS unnumbered_rows"),
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("skipped") > 0).alias("sessions_with_gaps"),
+        F.sum("skipped").alias("skipped_positions"),
+        F.sum("unnumbered").alias("unnumbered_rows"),
     )
 
 
@@ -96,25 +103,26 @@ def value_drift(
     or null if a side is empty. Null counts as a value. ``top_new_value`` is the most frequent of
     those never staged before, such as a page that a new player version has renamed.
     """
-    cells = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
-    unpivoted = f"stack({len(columns)}, {cells}) AS (column_name, value)"
+    as_text = [F.col(name).cast("string") for name in columns]
     counts = scratch.materialize(
-        staged.selectExpr(unpivoted, "true AS is_staged")
-        .union(delivered.selectExpr(unpivoted, "false"))
+        staged.select(F.lit(True).alias("is_staged"), *as_text)
+        .union(delivered.select(F.lit(False), *as_text))
+        .unpivot("is_staged", list(columns), "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.expr("count_if(is_staged) AS before"), F.expr("count_if(NOT is_staged) AS now"))
+        .agg(F.count_if("is_staged").alias("before"), F.count_if(~F.col("is_staged")).alias("now"))
     )
     # The totals have one row per column.
     totals = counts.groupBy("column_name").agg(
-        F.expr("sum(before) AS staged_rows"), F.expr("sum(now) AS delivered_rows")
+        F.sum("before").alias("staged_rows"), F.sum("now").alias("delivered_rows")
     )
-    shift = "try_divide(now, delivered_rows) - try_divide(before, staged_rows)"
+    shift = F.try_divide("now", "delivered_rows") - F.try_divide("before", "staged_rows")
+    is_new = F.col("before") == 0
     return (
         counts.join(F.broadcast(totals), "column_name")
         .groupBy("column_name", "staged_rows", "delivered_rows")
         .agg(
-            F.expr(f"sum(abs({shift})) / 2 AS distance"),
-            F.expr("count_if(before = 0) AS new_values"),
-            F.expr("(min(struct(-now, value)) FILTER (WHERE before = 0)).value AS top_new_value"),
+            (F.sum(F.abs(shift)) / 2).alias("distance"),
+            F.count_if(is_new).alias("new_values"),
+            first_by("value", -F.col("now"), where=is_new).alias("top_new_value"),
         )
     )

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
+from playmart.functions.basics import null
 from playmart.functions.times import whole_second
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import top_per_group
 from playmart.plans.star import IS_PLAY, SPELLING, Star, as_logged, songplay_candidates
+from playmart.session import small_frame
 from playmart.warehouse import rules
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
@@ -53,31 +56,30 @@ def constraint_audit(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 def rejections(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """The rows in the quarantine of stored ``tables``, counted by the first rule they broke."""
     quarantined = _stacked(
-        warehouse.rejected(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{rules.REASON} AS reason",
-            f"{rules.COLUMN} AS column_name",
-        )
+        warehouse.rejected(table)
+        .select(F.lit(table.name), rules.REASON, rules.COLUMN)
+        .toDF("table_name", "reason", "column_name")
         for table in tables
     )
-    return quarantined.groupBy(*quarantined.columns).agg(F.expr("count(*) AS rejected_rows"))
+    return quarantined.groupBy(*quarantined.columns).agg(F.count("*").alias("rejected_rows"))
 
 
 def differences(table: Table, stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Count the rows that a stored table lacks and has too many, repeats included, ids aside."""
     sides = (
-        stored.selectExpr(*table.data_columns, "1 AS _stored"),
-        expected.selectExpr(*table.data_columns, "1 AS _expected"),
+        stored.select(*table.data_columns, F.lit(1).alias("_sign")),
+        expected.select(*table.data_columns, F.lit(-1).alias("_sign")),
     )
+    surplus = F.col("surplus")
     return (
         _stacked(sides)
         .groupBy(*table.data_columns)
-        .agg(F.expr("count(_stored) AS stored"), F.expr("count(_expected) AS expected"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            "zeroifnull(sum(stored)) AS stored_rows",
-            "zeroifnull(sum(greatest(expected - stored, 0))) AS missing_rows",
-            "zeroifnull(sum(greatest(stored - expected, 0))) AS surplus_rows",
+        .agg(F.count_if(F.col("_sign") > 0).alias("stored"), F.sum("_sign").alias("surplus"))
+        .agg(
+            F.lit(table.name).alias("table_name"),
+            total("stored").alias("stored_rows"),
+            total(-surplus, where=surplus < 0).alias("missing_rows"),
+            total(surplus, where=surplus > 0).alias("surplus_rows"),
         )
     )
 
@@ -92,6 +94,13 @@ def differences_from_rebuild(warehouse: Warehouse, rebuilt: Star) -> DataFrame:
     )
 
 
+def _dimension_key(table: Table) -> Column:
+    """A struct of the dimension's name and key, with a field for each of the two types of key."""
+    key = F.col(table.sort_key)
+    text, time = (null("string"), key) if table == TIME else (key, null("timestamp_ntz"))
+    return F.struct(F.lit(table.name).alias("dimension"), text.alias("text"), time.alias("time"))
+
+
 def integrity_check(
     facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
 ) -> DataFrame:
@@ -101,57 +110,55 @@ def integrity_check(
     """
     dimensions = {USERS: users, SONGS: songs, ARTISTS: artists, TIME: time}
 
-    def key(table: Table) -> str:
-        """SQL for a dimension's name and key. Keys of the two types have a column each."""
-        if table == TIME:
-            return f"'{table.name}', string(NULL), {table.sort_key}"
-        return f"'{table.name}', {table.sort_key}, CAST(NULL AS timestamp_ntz)"
+    def keys_of(rows: DataFrame, tables: Iterable[Table], side: str) -> DataFrame:
+        return rows.select(F.inline(F.array(*map(_dimension_key, tables))), F.lit(1).alias(side))
 
-    def keyed(rows: DataFrame, tables: list[Table], counter: str) -> DataFrame:
-        keys = f"stack({len(tables)}, {', '.join(map(key, tables))})"
-        return rows.selectExpr(f"{keys} AS (dimension, text_key, time_key)", f"1 AS {counter}")
-
-    names = ", ".join(f"'{table.name}'" for table in dimensions)
     entries = [
         # Counts as neither fact nor member, but gives an empty dimension its row.
-        facts.sparkSession.sql(f"SELECT explode(array({names})) AS dimension"),
-        keyed(facts, list(dimensions), "fact"),
-        *(keyed(rows, [table], "member") for table, rows in dimensions.items()),
+        small_frame(facts.sparkSession, [(each.name,) for each in dimensions], "dimension string"),
+        keys_of(facts, dimensions, "fact"),
+        *(keys_of(rows, [table], "member") for table, rows in dimensions.items()),
     ]
+    uses, members = F.col("uses"), F.col("members")
     return (
         _stacked(entries)
-        .groupBy("dimension", "text_key", "time_key")
-        .agg(F.expr("count(fact) AS facts"), F.expr("count(member) AS members"))
+        .groupBy("dimension", "text", "time")
+        .agg(F.count("fact").alias("uses"), F.count("member").alias("members"))
         .groupBy("dimension")
         .agg(
-            F.expr("sum(members) AS dimension_rows"),
-            F.expr("count_if(members > 1) AS repeated_keys"),
-            F.expr("count_if(members > 0 AND facts = 0) AS unused_keys"),
-            F.expr("sum(if(members = 0, facts, 0)) AS orphan_facts"),
-            F.expr("sum(facts * members) AS joined_rows"),
+            F.sum(members).alias("dimension_rows"),
+            F.count_if(members > 1).alias("repeated_keys"),
+            F.count_if((members > 0) & (uses == 0)).alias("unused_keys"),
+            total(uses, where=members == 0).alias("orphan_facts"),
+            F.sum(uses * members).alias("joined_rows"),
         )
     )
 
 
 def reconciliation(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per day, each step by which the number of logged events becomes the number of facts."""
-    records = as_logged(catalogue).groupBy(*SPELLING).agg(F.expr("count(*) AS records"))
-    event_date = whole_second("ts").cast("date").alias("event_date")
-    dated = events.select(event_date, "page", *SPELLING)
-    logged = dated.selectExpr("event_date", "1 AS event_rows", f"int({IS_PLAY}) AS play_rows")
-    matched = skew_join(dated.where(IS_PLAY), records, SPELLING).selectExpr(
-        "event_date", "1 AS matched_rows", "records AS joined_rows"
+    dated = events.withColumn("event_date", whole_second("ts").cast("date"))
+    logged = dated.groupBy("event_date").agg(
+        F.count("*").alias("event_rows"), F.count_if(F.expr(IS_PLAY)).alias("play_rows")
+    )
+    records = as_logged(catalogue).groupBy(*SPELLING).agg(F.count("*").alias("records"))
+    matched = (
+        skew_join(dated.where(IS_PLAY), records, SPELLING)
+        .groupBy("event_date")
+        .agg(F.count("*").alias("matched_rows"), F.sum("records").alias("joined_rows"))
     )
-    built = rules.screen(SONGPLAYS, songplay_candidates(events, catalogue)).selectExpr(
-        "date(start_time) AS event_date",
-        f"int({rules.REASON} IS NOT NULL) AS rejected_facts",
-        f"int({rules.REASON} IS NULL) AS stored_facts",
+    built = (
+        rules.screen(SONGPLAYS, songplay_candidates(events, catalogue))
+        .groupBy(F.col("start_time").cast("date").alias("event_date"))
+        .agg(
+            F.count(rules.REASON).alias("rejected_facts"),
+            F.count_if(F.isnull(rules.REASON)).alias("stored_facts"),
+        )
     )
-    tallies = _stacked((logged, matched, built))
-    totals = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in tallies.columns[1:])
+    steps = _stacked((logged, matched, built))
     return (
-        tallies.groupBy("event_date")
-        .agg(*totals)
+        steps.groupBy("event_date")
+        .agg(*(total(name).alias(name) for name in steps.columns[1:]))
         .selectExpr(
             "event_date",
             "event_rows",
@@ -170,12 +177,12 @@ def heaviest_keys(tables: Mapping[Table, DataFrame], limit: int = 10) -> DataFra
     counts = _stacked(
         rows.groupBy(table.shard_key)
         .count()
-        .selectExpr(f"'{table.name}'", f"string({table.shard_key})", "count")
+        .select(F.lit(table.name), F.col(table.shard_key).cast("string"), "count")
         .toDF("table_name", "key_value", "row_count")
         for table, rows in tables.items()
     )
     totals = counts.groupBy("table_name").agg(
-        F.expr("sum(row_count) AS total"), F.expr("avg(row_count) AS mean")
+        F.sum("row_count").alias("total"), F.avg("row_count").alias("mean")
     )
     heaviest = top_per_group(counts, ["table_name"], [F.desc("row_count"), "key_value"], limit)
     return heaviest.join(totals, "table_name").selectExpr(

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import first_by, total
+from playmart.functions.basics import quotient
 from playmart.functions.times import MINUTE_MS, period_number, utc_date, week_start
 from playmart.plans.plays import play_rows
 from playmart.plans.star import play_events
@@ -23,29 +25,27 @@ def rolling_listeners(events: DataFrame) -> DataFrame:
     distinct counts become plain sums.
     """
     longest = max(_ACTIVITY_WINDOWS)
-    by_user = "OVER (PARTITION BY userid ORDER BY day)"
+    by_user = Window.partitionBy("userid").orderBy("day")
     stretches = (
         play_rows(events)
         .select("userid", utc_date("ts").alias("day"))
         .distinct()
-        .selectExpr(
-            "day",
-            f"least(datediff(lead(day) {by_user}, day), {longest}) AS days",
-            f"lag(day) {by_user} IS NULL AS is_first",
-        )
+        .withColumn("days", F.least(F.datediff(F.lead("day").over(by_user), "day"), F.lit(longest)))
+        .withColumn("is_first", F.lag("day").over(by_user).isNull())
         .groupBy("day", "days", "is_first")
         .count()
     )
+    age = F.col("age")
     listeners = (
-        F.expr(f"sum(count) FILTER (WHERE age < {days}) AS listeners_{days}d")
-        for days in _ACTIVITY_WINDOWS
+        total("count", where=age < days).alias(f"listeners_{days}d") for days in _ACTIVITY_WINDOWS
     )
+    newcomers = total("count", where=F.col("is_first") & (age == 0))
     return (
-        stretches.withColumn("age", F.expr("explode(sequence(0, days - 1))"))
-        .groupBy(F.expr("day + age AS play_date"))
-        .agg(*listeners, F.expr("sum(if(is_first AND age = 0, count, 0)) AS new_listeners"))
+        stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .groupBy(F.date_add("day", age).alias("play_date"))
+        .agg(*listeners, newcomers.alias("new_listeners"))
         .where("listeners_1d > 0")
-        .withColumn("stickiness", F.expr(f"listeners_1d / listeners_{longest}d"))
+        .withColumn("stickiness", F.col("listeners_1d") / F.col(f"listeners_{longest}d"))
     )
 
 
@@ -67,14 +67,15 @@ def weekly_growth(events: DataFrame) -> DataFrame:
         .count()
         .selectExpr("*", "stack(2, week, true, week + 7, false) AS (week_start, is_own)")
     )
+    is_own, days_away = F.col("is_own"), F.col("days_away")
     return (
         weeks.groupBy("week_start")
         .agg(
-            F.expr("sum(if(is_own, count, 0)) AS listeners"),
-            F.expr("sum(if(is_own AND days_away IS NULL, count, 0)) AS new_listeners"),
-            F.expr("sum(if(is_own AND days_away = 7, count, 0)) AS retained"),
-            F.expr("sum(if(is_own AND days_away > 7, count, 0)) AS returned"),
-            F.expr("sum(if(is_own, 0, count)) AS listeners_before"),
+            total("count", where=is_own).alias("listeners"),
+            total("count", where=is_own & days_away.isNull()).alias("new_listeners"),
+            total("count", where=is_own & (days_away == 7)).alias("retained"),
+            total("count", where=is_own & (days_away > 7)).alias("returned"),
+            total("count", where=~is_own).alias("listeners_before"),
         )
         .where("listeners > 0")
         .withColumn("lost", F.col("listeners_before") - F.col("retained"))
@@ -86,15 +87,15 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     """For the listeners who began in each week, how many played in each later week."""
     users = (
         _active_weeks(events)
-        .withColumn("cohort_week", F.expr("min(week) OVER (PARTITION BY userid)"))
-        .withColumn("weeks_since", F.expr("int(datediff(week, cohort_week) div 7)"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
+        .withColumn("weeks_since", quotient(F.datediff("week", "cohort_week"), 7).cast("int"))
     )
     return (
         users.groupBy("cohort_week", "weeks_since")
-        .agg(F.expr("count(*) AS active_users"))
-        .withColumn("cohort_size", F.expr("max(active_users) OVER (PARTITION BY cohort_week)"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_week")))
         .select("cohort_week", "weeks_since", "cohort_size", "active_users")
-        .withColumn("retention", F.expr("active_users / cohort_size"))
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
@@ -120,26 +121,27 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
     """
     facets = ["session_id", "song_id", "artist_id", "day"]
     per_facet = (
-        facts.withColumn("day", F.expr("unix_date(date(start_time))"))
+        facts.withColumn("day", F.unix_date(F.col("start_time").cast("date")))
         .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr("count_if(level = 'paid') AS paid"),
-            F.expr("min(start_time) AS first_play"),
-            F.expr("max(start_time) AS last_play"),
+            F.count("*").alias("plays"),
+            F.count_if(F.col("level") == "paid").alias("paid"),
+            F.min("start_time").alias("first_play"),
+            F.max("start_time").alias("last_play"),
         )
     )
+    favourite = first_by("artist_id", -F.col("plays"), where=F.isnotnull("artist_id"))
     return per_facet.groupBy("user_id").agg(
-        F.expr("sum(plays) FILTER (WHERE day IS NOT NULL) AS plays"),
-        F.expr("count(session_id) AS sessions"),
-        F.expr("count(song_id) AS songs"),
-        F.expr("count(artist_id) AS artists"),
-        F.expr("min(first_play) AS first_play"),
-        F.expr("max(last_play) AS last_play"),
-        F.expr("count(day) AS active_days"),
+        total("plays", where=F.isnotnull("day")).alias("plays"),
+        F.count("session_id").alias("sessions"),
+        F.count("song_id").alias("songs"),
+        F.count("artist_id").alias("artists"),
+        F.min("first_play").alias("first_play"),
+        F.max("last_play").alias("last_play"),
+        F.count("day").alias("active_days"),
         _longest_run(F.sort_array(F.collect_list("day"))).alias("longest_streak"),
-        F.expr("sum(paid) / sum(plays) AS paid_share"),
-        F.expr("min(struct(artist_id IS NULL, -plays, artist_id)).artist_id AS top_artist_id"),
+        (F.sum("paid") / F.sum("plays")).alias("paid_share"),
+        favourite.alias("top_artist_id"),
     )
 
 
@@ -156,14 +158,14 @@ def simultaneous_use(events: DataFrame, slot_ms: int = 10 * MINUTE_MS) -> DataFr
         .distinct()
         .groupBy("userid", "slot")
         .agg(
-            F.expr("count(DISTINCT sessionid) AS sessions"),
-            F.expr("count(DISTINCT location) AS locations"),
+            F.count_distinct("sessionid").alias("sessions"),
+            F.count_distinct("location").alias("locations"),
         )
     )
     users = slots.groupBy("userid").agg(
-        F.expr("count(*) AS active_slots"),
-        F.expr("count_if(sessions > 1) AS shared_slots"),
-        F.expr("max(sessions) AS peak_sessions"),
-        F.expr("max(locations) AS peak_locations"),
+        F.count("*").alias("active_slots"),
+        F.count_if(F.col("sessions") > 1).alias("shared_slots"),
+        F.max("sessions").alias("peak_sessions"),
+        F.max("locations").alias("peak_locations"),
     )
     return users.where("shared_slots > 0")

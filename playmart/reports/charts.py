@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import total
+from playmart.functions.basics import quotient
 from playmart.functions.times import day_of_week, month_start, week_start
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import least_per_group, top_per_group
@@ -18,7 +20,7 @@ from playmart.operators.ranking import least_per_group, top_per_group
 
 def _plays_and_listeners(facts: DataFrame, *keys: Column | str) -> DataFrame:
     return facts.groupBy(*keys).agg(
-        F.expr("count(*) AS plays"), F.expr("count(DISTINCT user_id) AS listeners")
+        F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
 
 
@@ -52,7 +54,8 @@ def wide_facts(
 
 def _previous_positions(weekly: DataFrame, chart: DataFrame) -> DataFrame:
     """Each charted song's place a week earlier: the number of songs that were not behind it."""
-    weekly = weekly.withColumn("standing", F.expr("struct(-plays, -listeners, song_id)"))
+    standing = F.struct(-F.col("plays"), -F.col("listeners"), "song_id")
+    weekly = weekly.withColumn("standing", standing)
     week_before = chart.selectExpr("week_start - 7 AS week_start", "song_id")
     charted = weekly.join(F.broadcast(week_before), ["week_start", "song_id"]).selectExpr(
         "week_start", "standing AS charted"
@@ -60,8 +63,9 @@ def _previous_positions(weekly: DataFrame, chart: DataFrame) -> DataFrame:
     return (
         weekly.join(F.broadcast(charted), "week_start")
         .where("standing <= charted")
-        .groupBy(F.expr("week_start + 7 AS week_start"), F.expr("charted.song_id AS song_id"))
-        .agg(F.expr("count(*) AS previous_position"))
+        .select(F.date_add("week_start", 7).alias("week_start"), "charted.song_id")
+        .groupBy("week_start", "song_id")
+        .agg(F.count("*").alias("previous_position"))
     )
 
 
@@ -70,7 +74,7 @@ def weekly_chart(facts: DataFrame, songs: DataFrame, length: int = 20) -> DataFr
 
     The full ranking is never built. What is broadcast has at most ``length`` rows per week.
     """
-    week = week_start(F.col("start_time")).alias("week_start")
+    week = week_start("start_time").alias("week_start")
     weekly = scratch.materialize(_plays_and_listeners(facts, week, "song_id"))
     order = [F.desc("plays"), F.desc("listeners"), "song_id"]
     chart = top_per_group(weekly, ["week_start"], order, length)
@@ -86,7 +90,7 @@ def top_artists_per_location(facts: DataFrame, artists: DataFrame, length: int =
     """The most played artists of each listener location, with their share of its plays."""
     located = facts.where("location IS NOT NULL")
     counts = scratch.materialize(_plays_and_listeners(located, "location", "artist_id"))
-    totals = counts.groupBy("location").agg(F.expr("sum(plays) AS total"))
+    totals = counts.groupBy("location").agg(F.sum("plays").alias("total"))
     top = top_per_group(counts, ["location"], [F.desc("plays"), "artist_id"], length)
     names = _least(artists, "artist_id", "name")
     return skew_join(top.join(totals, "location"), names, ["artist_id"], "left").selectExpr(
@@ -98,7 +102,8 @@ def weekday_hour_profile(facts: DataFrame) -> DataFrame:
     """Plays and listeners of each plan by day of the week (0 is Sunday) and hour."""
     day, hour = day_of_week("start_time").alias("day_of_week"), F.hour("start_time").alias("hour")
     slots = _plays_and_listeners(facts, "level", day, hour)
-    return slots.withColumn("share", F.expr("plays / sum(plays) OVER (PARTITION BY level)"))
+    plays_of_plan = F.sum("plays").over(Window.partitionBy("level"))
+    return slots.withColumn("share", F.col("plays") / plays_of_plan)
 
 
 def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
     member = ["is_listener", "member"]
     cells = (
         skew_join(facts, _least(users, "user_id", "gender"), ["user_id"], "left")
-        .withColumn("month_start", month_start(F.col("start_time")))
+        .withColumn("month_start", month_start("start_time"))
         .selectExpr(*attributes, "stack(2, true, user_id, false, song_id) AS (is_listener, member)")
         .groupBy(*attributes, *member)
         .count()
@@ -119,27 +124,27 @@ def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
     subsets = [[*member, *kept] for size in range(4) for kept in combinations(attributes, size)]
     return (
         cells.groupingSets(subsets, *member, *attributes)
-        .agg(F.expr("sum(count) AS plays"), F.expr("int(grouping_id()) AS rolled_up"))
+        .agg(F.sum("count").alias("plays"), F.grouping_id().cast("int").alias("rolled_up"))
         .groupBy("rolled_up", *attributes)
         .agg(
-            F.expr("sum(plays) FILTER (WHERE is_listener) AS plays"),
-            F.expr("count_if(is_listener) AS listeners"),
-            F.expr("count_if(NOT is_listener) AS songs"),
+            total("plays", where=F.col("is_listener")).alias("plays"),
+            F.count_if("is_listener").alias("listeners"),
+            F.count_if(~F.col("is_listener")).alias("songs"),
         )
     )
 
 
 def reach_by_decade(facts: DataFrame, songs: DataFrame) -> DataFrame:
     """How many songs of each decade of release get played. Decade 0 stands for unknown."""
-    decade = F.expr("int(greatest(max(year), 0) div 10 * 10) AS decade")
-    decades = songs.groupBy("song_id").agg(decade)
+    decade = quotient(F.greatest(F.max("year"), F.lit(0)), 10) * 10
+    decades = songs.groupBy("song_id").agg(decade.cast("int").alias("decade"))
     return (
         decades.join(facts.groupBy("song_id").count(), "song_id", "left")
         .groupBy("decade")
         .agg(
-            F.expr("count(*) AS songs"),
-            F.expr("count(count) AS played_songs"),
-            F.expr("zeroifnull(sum(count)) AS plays"),
+            F.count("*").alias("songs"),
+            F.count("count").alias("played_songs"),
+            total("count").alias("plays"),
         )
-        .withColumn("reach", F.expr("played_songs / songs"))
+        .withColumn("reach", F.col("played_songs") / F.col("songs"))
     )

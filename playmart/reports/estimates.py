@@ -21,13 +21,13 @@ _SONG_KEY = "concat(length(artist), ':', artist, song)"
 
 def listeners_by_period(artist_days: DataFrame) -> DataFrame:
     """Combine daily artist summaries into each month's ('2024-11') and all-time ('all') figures."""
-    month = "regexp_replace(play_date, '-[0-9]+$', '')"
+    month = F.regexp_replace(F.col("play_date").cast("string"), "-[0-9]+$", "")
     return (
-        artist_days.selectExpr("*", f"stack(2, {month}, 'all') AS period")
+        artist_days.withColumn("period", F.explode(F.array(month, F.lit("all"))))
         .groupBy("artist", "period")
         .agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("hll_sketch_estimate(hll_union_agg(listener_sketch)) AS listeners_estimate"),
+            F.sum("plays").alias("plays"),
+            F.hll_sketch_estimate(F.hll_union_agg("listener_sketch")).alias("listeners_estimate"),
         )
     )
 
@@ -37,15 +37,15 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
     sessions = (
         events.where("userid IS NOT NULL")
         .groupBy(*SESSION)
-        .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) - min(ts) AS span"))
+        .agg(F.min("ts").alias("first_ts"), (F.max("ts") - F.min("ts")).alias("span"))
     )
-    quantiles = f"percentile_approx(span, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("span", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return sessions.groupBy(week_start(utc_date("first_ts")).alias("week_start")).agg(
-        F.expr("count(*) AS sessions"),
-        F.expr(f"{quantiles}[0] AS p50_ms"),
-        F.expr(f"{quantiles}[1] AS p90_ms"),
-        F.expr(f"{quantiles}[2] AS p99_ms"),
-        F.expr("max(span) AS max_ms"),
+        F.count("*").alias("sessions"),
+        quantiles[0].alias("p50_ms"),
+        quantiles[1].alias("p90_ms"),
+        quantiles[2].alias("p99_ms"),
+        F.max("span").alias("max_ms"),
     )
 
 
@@ -64,7 +64,7 @@ def hot_songs(events: DataFrame, share: float = 0.001, error: float = 0.0002) ->
         .groupBy("slice")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),
-            F.expr("count(*) AS size"),
+            F.count("*").alias("size"),
         )
     )
     merged = f"approx_top_k_combine(sketch, {tracked})"
@@ -72,10 +72,10 @@ def hot_songs(events: DataFrame, share: float = 0.001, error: float = 0.0002) ->
         slices.groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {tracked}) AS top"),
-            F.expr("sum(size) AS total_rows"),
+            F.sum("size").alias("total_rows"),
         )
         .selectExpr("inline(top)", "total_rows")
-        .where(f"count >= {share - error!r}D * total_rows")
+        .where(F.col("count") >= (share - error) * F.col("total_rows"))
         .withColumn("artist_length", F.expr("int(substring_index(item, ':', 1))"))
         .withColumn("names", F.expr("substr(item, instr(item, ':') + 1)"))
         .selectExpr(

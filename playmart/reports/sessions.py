@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.functions.aggregates import first_by, last_by, total
 from playmart.functions.digests import row_digest
 from playmart.functions.times import HOUR_MS, period_number, utc_date
 from playmart.operators.cooccurrence import top_companions
@@ -29,21 +30,22 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
         .distinct()
         .groupBy(*SESSION, "page")
         .agg(
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("count(*) AS events"),
-            F.expr("count(DISTINCT artist) AS artists"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("events"),
+            F.count_distinct("artist").alias("artists"),
         )
     )
+    is_play, has_page = F.expr(IS_PLAY), F.isnotnull("page")
     return pages.groupBy(*SESSION).agg(
-        F.expr("min(first_ts) AS first_ts"),
-        F.expr("max(last_ts) AS last_ts"),
-        F.expr("max(last_ts) - min(first_ts) AS span_ms"),
-        F.expr("sum(events) AS event_count"),
-        F.expr(f"sum(if({IS_PLAY}, events, 0)) AS play_count"),
-        F.expr(f"sum(if({IS_PLAY}, artists, 0)) AS artists"),
-        F.expr("min(struct(page IS NULL, first_ts, page)).page AS entry_page"),
-        F.expr("max(struct(page IS NOT NULL, last_ts, page)).page AS exit_page"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        (F.max("last_ts") - F.min("first_ts")).alias("span_ms"),
+        F.sum("events").alias("event_count"),
+        total("events", where=is_play).alias("play_count"),
+        total("artists", where=is_play).alias("artists"),
+        first_by("page", "first_ts", where=has_page).alias("entry_page"),
+        last_by("page", "last_ts", where=has_page).alias("exit_page"),
     )
 
 
@@ -51,12 +53,12 @@ def skip_rates(events: DataFrame) -> DataFrame:
     """Per song, how often the session's next play began before half of it was over."""
     timed = with_next_instant(plays_with_length(events), SESSION)
     return (
-        timed.withColumn("skipped", F.expr("2D * (next_ts - ts) < length_ms"))
+        timed.withColumn("skipped", F.col("next_ts") - F.col("ts") < F.col("length_ms") / 2)
         .groupBy(*SPELLING)
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr("count(skipped) AS judged"),
-            F.expr("count_if(skipped) AS skips"),
+            F.count("*").alias("plays"),
+            F.count("skipped").alias("judged"),
+            F.count_if("skipped").alias("skips"),
         )
         .withColumn("skip_rate", F.try_divide("skips", "judged"))
     )
@@ -69,9 +71,9 @@ def top_next_songs(events: DataFrame, length: int = 3) -> DataFrame:
         successive_plays(plays(events))
         .where("artist != next_artist OR song != next_song")
         .groupBy(*SPELLING, *following)
-        .agg(F.expr("count(*) AS transitions"))
+        .agg(F.count("*").alias("transitions"))
     )
-    totals = counts.groupBy(*SPELLING).agg(F.expr("sum(transitions) AS total"))
+    totals = counts.groupBy(*SPELLING).agg(F.sum("transitions").alias("total"))
     top = top_per_group(counts, SPELLING, [F.desc("transitions"), *following], length)
     return top.join(totals, SPELLING).selectExpr(
         *SPELLING, "position", *following, "transitions", "transitions / total AS share"
@@ -81,8 +83,8 @@ def top_next_songs(events: DataFrame, length: int = 3) -> DataFrame:
 def companion_artists(events: DataFrame, length: int = 10, min_sessions: int = 2) -> DataFrame:
     """For each artist, the others that are heard in most of the same sessions."""
     heard = play_rows(events).select(*SESSION, "artist").distinct()
-    members = scratch.materialize(heard).selectExpr(
-        f"struct({', '.join(SESSION)}) AS basket", "artist AS item"
+    members = scratch.materialize(heard).select(
+        F.struct(*SESSION).alias("basket"), F.col("artist").alias("item")
     )
     sessions = members.groupBy("item").count()
     top = top_companions(members, length, min_sessions)
@@ -106,25 +108,26 @@ def daily_peak_plays(events: DataFrame) -> DataFrame:
     """
     timed = with_next_instant(plays_with_length(events).where("length_ms IS NOT NULL"), SESSION)
     instants = (
-        timed.withColumn("end_ts", F.expr("least(try_add(ts, length_ms), next_ts)"))
+        timed.withColumn("end_ts", F.least(F.try_add("ts", "length_ms"), "next_ts"))
         .selectExpr("stack(2, ts, 1, end_ts, -1) AS (at, step)")
         .where("at IS NOT NULL")
         .groupBy("at")
-        .agg(F.expr("sum(step) AS change"), F.expr("max(step) > 0 AS has_start"))
+        .agg(F.sum("step").alias("change"), (F.max("step") > 0).alias("has_start"))
         .withColumn("hour", period_number("at", HOUR_MS))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
     )
-    hours = (
-        instants.withColumn("running", F.expr("sum(change) OVER (PARTITION BY hour ORDER BY at)"))
-        .groupBy("hour")
-        .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("min(struct(-running AS deficit, at)) FILTER (WHERE has_start) AS peak"),
-        )
-        .withColumn("carried", F.expr("sum(change) OVER (ORDER BY hour) - change"))
+    has_start = F.col("has_start")
+    hours = instants.groupBy("hour").agg(
+        F.sum("change").alias("change"),
+        F.max(F.when(has_start, F.col("rise"))).alias("peak_rise"),
+        first_by("at", -F.col("rise"), where=has_start).alias("peak_at"),
     )
+    carried = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return (
-        hours.where("peak IS NOT NULL")
-        .groupBy(utc_date("peak.at").alias("play_date"))
-        .agg(F.expr("min(struct(peak.deficit - carried AS deficit, peak.at)) AS peak"))
-        .selectExpr("play_date", "-peak.deficit AS peak_plays", "peak.at AS peak_ts")
+        hours.withColumn("peak", carried + F.col("peak_rise"))
+        .where("peak IS NOT NULL")
+        .groupBy(utc_date("peak_at").alias("play_date"))
+        .agg(
+            F.max("peak").alias("peak_plays"), first_by("peak_at", -F.col("peak")).alias("peak_ts")
+        )
     )

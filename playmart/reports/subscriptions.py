@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.times import HOUR_MS, epoch_seconds, month_start, utc_date, week_start
+from playmart.functions.times import HOUR_MS, month_start, since_epoch, utc_date, week_start
 from playmart.operators.joins import skew_join
 from playmart.operators.sequences import as_of_join, periods_of_equal_value
 from playmart.plans.star import play_events
@@ -19,7 +19,7 @@ def level_history(events: DataFrame) -> DataFrame:
     readings = (
         events.where("userid IS NOT NULL AND level IS NOT NULL")
         .groupBy("userid", "ts")
-        .agg(F.expr("max(level) AS level"))
+        .agg(F.max("level").alias("level"))
     )
     return periods_of_equal_value(readings, ["userid"], "level").selectExpr(
         "userid",
@@ -40,7 +40,7 @@ def facts_in_plan_periods(facts: DataFrame, events: DataFrame) -> DataFrame:
     periods = level_history(events).selectExpr(
         "string(userid) AS user_id", "valid_from_ts AS ts", "version", "level"
     )
-    timed = facts.withColumn("ts", epoch_seconds("start_time") * 1000 + 999)
+    timed = facts.withColumn("ts", since_epoch("MILLISECOND", "start_time") + 999)
     return as_of_join(*scratch.materialize_all(timed, periods), ["user_id"]).selectExpr(
         *facts.columns,
         "change.version AS plan_version",
@@ -55,7 +55,7 @@ def _next_step(reached: DataFrame, visits: DataFrame) -> DataFrame:
         skew_join(visits.select("userid", "ts"), reached, ["userid"])
         .where("ts >= reached_ts")
         .groupBy("userid", "entered_ts", "last_paid_ts")
-        .agg(F.expr("min(ts) AS reached_ts"))
+        .agg(F.min("ts").alias("reached_ts"))
     )
 
 
@@ -70,27 +70,28 @@ def weekly_upgrade_funnel(events: DataFrame) -> DataFrame:
         play_events(signed_in)
         .groupBy("userid")
         .agg(
-            F.expr("min(ts) FILTER (WHERE level = 'free') AS entered_ts"),
-            F.expr("max(ts) FILTER (WHERE level = 'paid') AS last_paid_ts"),
+            F.min(F.when(F.col("level") == "free", F.col("ts"))).alias("entered_ts"),
+            F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid_ts"),
         )
         .where("entered_ts IS NOT NULL")
     ).withColumn("reached_ts", F.col("entered_ts"))
     offered = _next_step(entered, signed_in.where("page = 'Upgrade'"))
     confirmed = _next_step(offered, signed_in.where("page = 'ConfirmUpgrade'"))
     steps = (
-        users.withColumn("step", F.lit(step))
-        for step, users in enumerate((entered, offered, confirmed), start=1)
+        users.withColumn("step", F.lit(number))
+        for number, users in enumerate((entered, offered, confirmed), start=1)
     )
-    hours = f"(reached_ts - entered_ts) / {HOUR_MS}"
+    step, reached_ts = F.col("step"), F.col("reached_ts")
+    hours = (reached_ts - F.col("entered_ts")) / HOUR_MS
     return (
         reduce(DataFrame.unionByName, steps)
         .groupBy(week_start(utc_date("entered_ts")).alias("entry_week"))
         .agg(
-            F.expr("count_if(step = 1) AS free_listeners"),
-            F.expr("count_if(step = 2) AS saw_offer"),
-            F.expr("count_if(step = 3) AS confirmed"),
-            F.expr("count_if(step = 3 AND last_paid_ts >= reached_ts) AS played_paid"),
-            F.expr(f"avg({hours}) FILTER (WHERE step = 3) AS mean_hours_to_confirm"),
+            F.count_if(step == 1).alias("free_listeners"),
+            F.count_if(step == 2).alias("saw_offer"),
+            F.count_if(step == 3).alias("confirmed"),
+            F.count_if((step == 3) & (F.col("last_paid_ts") >= reached_ts)).alias("played_paid"),
+            F.avg(F.when(step == 3, hours)).alias("mean_hours_to_confirm"),
         )
     )
 
@@ -101,23 +102,23 @@ def royalty_shares(facts: DataFrame) -> DataFrame:
     Pro rata, every paid play earns the same. User-centric, each paying listener's fee is divided
     among their own plays, so an account that never stops playing cannot drain the pool.
     """
-    month = month_start(F.col("start_time")).alias("month_start")
+    month = month_start("start_time").alias("month_start")
     heard = scratch.materialize(
         facts.where("level = 'paid'")
         .groupBy(month, "user_id", "artist_id")
-        .agg(F.expr("count(*) AS plays"))
+        .agg(F.count("*").alias("plays"))
     )
-    payers = heard.groupBy("month_start", "user_id").agg(F.expr("sum(plays) AS own_plays"))
+    payers = heard.groupBy("month_start", "user_id").agg(F.sum("plays").alias("own_plays"))
     pools = payers.groupBy("month_start").agg(
-        F.expr("sum(own_plays) AS all_plays"), F.expr("count(*) AS all_fees")
+        F.sum("own_plays").alias("all_plays"), F.count("*").alias("all_fees")
     )
     earned = (
         skew_join(heard, payers, ["month_start", "user_id"])
         .groupBy("month_start", "artist_id")
         .agg(
-            F.expr("sum(plays) AS paid_plays"),
-            F.expr("count(*) AS paying_listeners"),
-            F.expr("sum(plays / own_plays) AS fees"),
+            F.sum("plays").alias("paid_plays"),
+            F.count("*").alias("paying_listeners"),
+            F.sum(F.col("plays") / F.col("own_plays")).alias("fees"),
         )
     )
     # The pools have one row per month.

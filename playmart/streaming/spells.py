@@ -41,8 +41,13 @@ LISTENING_SPELLS = Table(
 
 
 def _combined(spells: DataFrame, group: str) -> DataFrame:
-    totals = ("min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(plays) AS plays")
-    return spells.groupBy("userid", group).agg(*map(F.expr, totals)).drop(group)
+    """One spell for each user's spells of the same ``group``."""
+    combined = spells.groupBy("userid", group).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("plays").alias("plays"),
+    )
+    return combined.drop(group)
 
 
 def extend_spells(spells: DataFrame, new_plays: DataFrame) -> DataFrame:

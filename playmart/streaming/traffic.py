@@ -41,10 +41,12 @@ COUNTED_EVENTS = Table(
 
 def _tallies(events: DataFrame) -> DataFrame:
     """Each event as the digest of its content, its hour, and what it adds to each count."""
+    tallies = (
+        F.when(F.expr(counted), 1).otherwise(0).cast("bigint").alias(name)
+        for name, counted in _COUNTS.items()
+    )
     return events.withColumn("content", row_digest(*STAGING_EVENTS.data_columns)).select(
-        "content.*",
-        hour_start("ts").alias("hour_start"),
-        *(F.expr(f"if({counted}, 1L, 0L) AS {name}") for name, counted in _COUNTS.items()),
+        "content.*", hour_start("ts").alias("hour_start"), *tallies
     )
 
 
@@ -57,7 +59,7 @@ def maintain_hourly_traffic(warehouse: Warehouse, events: DataFrame) -> StreamJo
             warehouse.read(HOURLY_TRAFFIC)
             .unionByName(warehouse.read_load(COUNTED_EVENTS, new.load_id).drop(*HALVES))
             .groupBy("hour_start")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
         warehouse.replace(HOURLY_TRAFFIC, hours, mark=mark)
         compact_if_fragmented(warehouse, COUNTED_EVENTS)

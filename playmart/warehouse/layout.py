@@ -9,9 +9,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.basics import null
 from playmart.warehouse import rules
 from playmart.warehouse.tables import Field, Table, schema_of
 
@@ -54,32 +55,31 @@ def _load_folder(table_folder: str, load_id: str) -> str:
     return f"{table_folder}/{LOAD_ID.name}={load_id}"
 
 
-def day_of(table: Table) -> str:
-    """SQL for the day number of a row's ``time_key``."""
-    return f"unix_date(date(`{table.time_key}`))"
+def day_of(table: Table) -> Column:
+    """The day of a row's ``time_key``, counted from the epoch; null if the table has none."""
+    return F.unix_date(F.col(table.time_key).cast("date")) if table.time_key else null("int")
 
 
 def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
     """The columns of a load's files, with nulls for those that the writer has not supplied."""
-    given = set(screened.columns)
-    columns = [f"if({rules.REASON} IS NULL, '{_ACCEPTED}', '{_REJECTED}') AS {_VERDICT}"]
+    given, is_accepted = set(screened.columns), F.isnull(rules.REASON)
+    columns = [F.when(is_accepted, _ACCEPTED).otherwise(_REJECTED).alias(_VERDICT)]
     for field in table.stored_fields + rules.REJECTION:
-        name = f"`{field.name}`"
         if field.name in (table.shard_key, table.partition_by):
             # Without a key, the few rejected rows share a file instead of one per shard.
-            columns.append(f"if({rules.REASON} IS NULL, {name}, NULL) AS {name}")
+            columns.append(F.when(is_accepted, F.col(field.name)).alias(field.name))
         elif field.name in given:
-            columns.append(name)
+            columns.append(F.col(field.name))
         elif field.name != table.identity:
-            columns.append(f"CAST(NULL AS {field.type}) AS {name}")
+            columns.append(null(field.type).alias(field.name))
     if table.time_key:
-        columns.append(f"{day_of(table)} AS {EPOCH_DAY.name}")
-    return screened.selectExpr(*columns)
+        columns.append(day_of(table).alias(EPOCH_DAY.name))
+    return screened.select(*columns)
 
 
-def _shard_of(table: Table, shards: int) -> str:
-    """SQL for a row's shard, which is Spark's bucket number."""
-    return f"pmod(hash(`{table.shard_key}`), {shards})" if table.shard_key else "0"
+def _shard_of(table: Table, shards: int) -> Column:
+    """A row's shard, which is Spark's bucket number."""
+    return F.pmod(F.hash(table.shard_key), shards) if table.shard_key else F.lit(0)
 
 
 def _spread(table: Table, rows: DataFrame, shards: int, balanced: bool) -> DataFrame:
@@ -89,7 +89,7 @@ def _spread(table: Table, rows: DataFrame, shards: int, balanced: bool) -> DataF
     if table.shard_key:
         # The salt evens out the tasks, and rebalancing splits what is still too large, so a heavy
         # shard becomes many files of the usual size.
-        part = F.expr(f"{_shard_of(table, shards)} * {_SALTS} + pmod(xxhash64(*), {_SALTS})")
+        part = _shard_of(table, shards) * _SALTS + F.pmod(F.xxhash64("*"), _SALTS)
         return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
     if table.partition_by:
         return rows.hint("rebalance", table.partition_by)
@@ -107,8 +107,7 @@ def _with_ids(table: Table, rows: DataFrame, shards: int, first_id: int) -> Data
     """
     if table.time_key:
         # Sorting by one number is much the quickest, and leaves the writer's own sort little to do.
-        shard_then_day = f"shiftleft(bigint({_shard_of(table, shards)}), 32) + {EPOCH_DAY.name}"
-        rows = rows.sortWithinPartitions(F.expr(shard_then_day))
+        rows = rows.sortWithinPartitions(_shard_of(table, shards) * 2**32 + F.col(EPOCH_DAY.name))
     return rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
 
 
@@ -158,8 +157,8 @@ def inspect_load(
     spark: SparkSession, table: Table, table_folder: str, load_id: str
 ) -> tuple[list[Segment], list[Segment]]:
     """The accepted and the rejected segments of a load, from the files that were really written."""
-    partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
-    identity = F.col(table.identity) if table.identity else F.lit(None).cast("bigint")
+    partition = F.col(table.partition_by) if table.partition_by else null("string")
+    identity = F.col(table.identity) if table.identity else null("bigint")
     leaves = (
         spark.read.schema(schema_of((*table.fields, EPOCH_DAY, Field(_VERDICT))))
         .parquet(_load_folder(table_folder, load_id))

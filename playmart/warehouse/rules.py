@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.basics import null
 from playmart.warehouse.tables import Field, Table
 
 REASON = "reject_reason"
@@ -49,9 +50,9 @@ def _checks(table: Table, converted: dict[str, Column]) -> list[Check]:
         Check("not_null", field.name, F.isnull(field.name)) for field in fields if field.required
     ]
     lengths = [
-        Check("max_bytes", name, F.expr(f"coalesce(octet_length(`{name}`), 0) > {limit}"))
-        for name, limit in ((field.name, field.max_bytes) for field in fields)
-        if limit is not None
+        Check("max_bytes", field.name, F.zeroifnull(F.octet_length(field.name)) > field.max_bytes)
+        for field in fields
+        if field.max_bytes is not None
     ]
     return numbers + required + lengths
 
@@ -68,8 +69,7 @@ def _first_fault(table: Table, candidates: DataFrame, converted: dict[str, Colum
         for check in _checks(table, converted)
     ]
     reason, column = (
-        F.col(name) if name in candidates.columns else F.lit(None).cast("string")
-        for name in (REASON, COLUMN)
+        F.col(name) if name in candidates.columns else null("string") for name in (REASON, COLUMN)
     )
     return F.coalesce(F.when(reason.isNotNull(), F.array(reason, column)), *faults)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Field, Table
 
@@ -89,10 +90,10 @@ def column_statistics(warehouse: Warehouse, table: Table) -> DataFrame:
     names = warehouse.spark.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
     slices = warehouse.read(statistics_table(table)).unionByName(names, allowMissingColumns=True)
     return slices.groupBy(F.lit(table.name).alias("table_name"), "column_name").agg(
-        F.expr("zeroifnull(sum(row_count)) AS row_count"),
-        F.expr("zeroifnull(sum(null_count)) AS null_count"),
-        F.expr("min(min_value) AS min_value"),
-        F.expr("max(max_value) AS max_value"),
-        F.expr("max(max_bytes) AS max_bytes"),
-        F.expr("hll_sketch_estimate(hll_union_agg(distinct_sketch)) AS distinct_estimate"),
+        total("row_count").alias("row_count"),
+        total("null_count").alias("null_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.max("max_bytes").alias("max_bytes"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct_sketch")).alias("distinct_estimate"),
     )

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from playmart.functions import numbers, text, times
+from playmart.functions import aggregates, numbers, text, times
 from playmart.functions.digests import row_digest
 from playmart.session import small_frame
 from tests.support import evaluate
@@ -95,3 +95,14 @@ def test_digest_tells_where_a_null_or_a_boundary_lies(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", ""), ("a", None)]
     digests = small_frame(spark, rows, "x string, y string").select(row_digest("x", "y")).collect()
     assert len(set(digests)) == len(set(rows)) and digests[0] == digests[-1]
+
+
+def test_aggregates_pick_and_total_only_the_rows_asked_for(spark):
+    rows = small_frame(spark, [("a", 1), ("c", 2), ("b", 2), ("d", 3)], "name string, place int")
+    some, none = F.col("place") == 2, F.col("place") > 3
+    picks = aggregates.first_by, aggregates.last_by
+    picked = rows.agg(
+        *(pick("name", "place", where=only) for only in (None, some, none) for pick in picks),
+        *(aggregates.total("place", where=only) for only in (None, some, none)),
+    )
+    assert picked.first() == ("a", "d", "b", "c", None, None, 8, 4, 0)

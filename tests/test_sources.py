@@ -78,7 +78,7 @@ def test_compressed_file_arrives_at_its_modification_time(spark, tmp_path):
 
 def test_restored_archive_reads_back_unchanged(spark):
     archive = [("log/é *~=@1/_a.json", line_no, b"x\xff" * line_no) for line_no in (0, 1, 2, 7, 30)]
-    archive += [("log/b.json", 1, b""), ("songs/c.json", 5, b"{}")]
+    archive += [("log/b.json", 1, b""), ("songs/c.json", 5, b"\xef\xbb\xbf{}")]
     rows = small_frame(spark, archive, "file_path string, line_no bigint, raw_line binary")
     source = restore_files(rows, lines_per_piece=4)
     assert_same_rows(numbered(spark, source), archive)
