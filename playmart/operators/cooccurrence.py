@@ -72,9 +72,7 @@ def _class_overlaps(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _with_large_baskets(counts: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Add the large baskets of ``members`` to ``counts``, and the pairs they alone could rank."""
-    classes = scratch.materialize(
-        members.groupBy("item").agg(set_digest("basket").alias("class"))
-    )
+    classes = scratch.materialize(members.groupBy("item").agg(set_digest("basket").alias("class")))
     overlaps = scratch.materialize(_class_overlaps(members, classes))
     firsts, seconds = (classes.toDF(side, f"{side}_class") for side in ("first", "second"))
 

@@ -17,8 +17,7 @@ from playmart.warehouse import rules
 from playmart.warehouse.tables import Field, Table, schema_of
 
 LOAD_ID = Field("load_id")
-# Stored beside a ``time_key``: Parquet pages can be skipped by an integer, but not by a zone-free
-# timestamp.
+# Stored beside a ``time_key``: Spark skips Parquet pages by integers, not by zone-free timestamps.
 EPOCH_DAY = Field("epoch_day", "int")
 
 _VERDICT = "verdict"
@@ -100,7 +99,7 @@ def _spread(table: Table, rows: DataFrame, shards: int, balanced: bool) -> DataF
 
 
 def _with_ids(table: Table, rows: DataFrame, shards: int, first_id: int) -> DataFrame:
-    """Number each task's rows, day by day if they have one: a file in id order is then dated too.
+    """Number each task's rows. Dated ones go day by day, so a file in id order is in day order.
 
     The ids are drawn in the writing tasks, whose output is committed once each, so a retry cannot
     repeat an id.
