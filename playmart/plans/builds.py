@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.functions.aggregates import total
 from playmart.operators.joins import skew_join
+from playmart.operators.sizing import fits_broadcast
 from playmart.plans.star import Star
 from playmart.warehouse import rules
 from playmart.warehouse.state import Commit, Mark
@@ -41,7 +42,10 @@ def build_table(
     warehouse: Warehouse, star: Star, table: Table, strict: bool = False, mark: Mark | None = None
 ) -> Commit:
     """Append one table of ``star``. Rows that are stored already are not looked at."""
-    return warehouse.append(table, star.candidates(table), strict=strict, mark=mark, balanced=True)
+    # For a small log, one more shuffle costs less than the extra files that it saves.
+    is_large = not fits_broadcast(star.events)
+    candidates = star.candidates(table)
+    return warehouse.append(table, candidates, strict=strict, mark=mark, balanced=is_large)
 
 
 def build_tables(

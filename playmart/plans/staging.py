@@ -15,6 +15,7 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.functions.json_lines import is_blank
 from playmart.operators.joins import skew_join
+from playmart.operators.sizing import fits_broadcast
 from playmart.sources.records import event_records, song_records, without_blanks
 from playmart.warehouse import rules
 from playmart.warehouse.state import Commit, Mark
@@ -135,8 +136,9 @@ def first_copies(events: DataFrame) -> DataFrame:
 
 def remove_repeated_events(warehouse: Warehouse, statistics: bool = True) -> Commit:
     """Replace the staged events with their first copies, in one commit."""
-    kept = first_copies(warehouse.read(STAGING_EVENTS))
-    commit = warehouse.replace(STAGING_EVENTS, kept, balanced=True)
+    events = warehouse.read(STAGING_EVENTS)
+    is_large = not fits_broadcast(events)
+    commit = warehouse.replace(STAGING_EVENTS, first_copies(events), balanced=is_large)
     if statistics:
         refresh_statistics(warehouse, STAGING_EVENTS)
     return commit

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": False,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.codegen.cache.maxEntries": 2_000,
+    # Recording the Python line of each expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
 

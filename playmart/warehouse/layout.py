@@ -68,7 +68,7 @@ def _stored_columns(table: Table, screened: DataFrame) -> DataFrame:
             # Without a key, the few rejected rows share a file instead of one per shard.
             columns.append(F.when(is_accepted, F.col(field.name)).alias(field.name))
         elif field.name in given:
-            columns.append(F.col(field.name))
+            columns.append(field.name)
         elif field.name != table.identity:
             columns.append(null(field.type).alias(field.name))
     if table.time_key:

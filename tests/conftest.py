@@ -25,7 +25,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
             "spark.sql.ui.explainMode": "simple",
-            "spark.python.sql.dataFrameDebugging.enabled": False,
             "spark.checkpoint.dir": tmp_path_factory.mktemp("scratch"),
             "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog"),
             # Far from UTC and with summer time, so that any dependence on the zone shows.
