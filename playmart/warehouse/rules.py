@@ -40,7 +40,7 @@ def _conversions(table: Table, rows: DataFrame) -> dict[str, Column]:
     }
 
 
-def _checks(table: Table, converted: dict[str, Column]) -> list[Check]:
+def _checklist(table: Table, converted: dict[str, Column]) -> list[Check]:
     fields = sorted(table.data_fields, key=lambda field: field.name)
     numbers = [
         Check("number", name, F.isnotnull(name) & F.isnull(converted[name]))
@@ -59,14 +59,14 @@ def _checks(table: Table, converted: dict[str, Column]) -> list[Check]:
 
 def checks(table: Table, candidates: DataFrame) -> list[Check]:
     """All checks of ``candidates``: numbers, then required columns, then lengths, each by name."""
-    return _checks(table, _conversions(table, candidates))
+    return _checklist(table, _conversions(table, candidates))
 
 
 def _first_fault(table: Table, candidates: DataFrame, converted: dict[str, Column]) -> Column:
     """``array(reason, column)`` of the source's complaint or else the first broken check."""
     faults = [
         F.when(check.broken, F.lit([_REASONS[check.rule], check.column]))
-        for check in _checks(table, converted)
+        for check in _checklist(table, converted)
     ]
     reason, column = (
         F.col(name) if name in candidates.columns else null("string") for name in (REASON, COLUMN)
@@ -98,7 +98,7 @@ def screen(table: Table, candidates: DataFrame) -> DataFrame:
 def _passes(table: Table, candidates: DataFrame, converted: dict[str, Column]) -> Column:
     """All checks as a plain conjunction, which Spark pushes below joins and toward the scans."""
     unmarked = F.isnull(REASON) if REASON in candidates.columns else F.lit(True)
-    return reduce(lambda ok, check: ok & ~check.broken, _checks(table, converted), unmarked)
+    return reduce(lambda ok, check: ok & ~check.broken, _checklist(table, converted), unmarked)
 
 
 def accepted(table: Table, candidates: DataFrame) -> DataFrame:
