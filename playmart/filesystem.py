@@ -54,18 +54,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
     files, hadoop_path = _resolve(spark, draft)
     stream = files.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """``publish`` a small UTF-8 file."""
+    publish(spark, path, text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken yet."""
     files, source_path = _resolve(spark, source)

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,11 @@ from playmart.concurrency import run_together
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="playmart-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,8 +28,12 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, _shared_root(spark), purpose)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,7 +43,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """
     if parent := _scope_folder.get():
         return filesystem.make_unique_folder(spark, parent, purpose)
-    return filesystem.make_temporary_folder(spark, _shared_root(spark), purpose)
+    return lasting_folder(spark, purpose)
 
 
 @contextmanager
