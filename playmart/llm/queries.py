@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.llm import byte_pairs, exact_dedup, packing, sharding, token_counts, token_files
-from playmart.llm.documents import read_documents, whole_text
+from playmart.llm import (
+    byte_pairs,
+    exact_dedup,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    token_files,
+)
+from playmart.llm.documents import read_documents, single_spaced, whole_text
+from playmart.llm.jaccard_join import JaccardJoin
 from playmart.llm.tokenizing import TokenizerFile, tokenizer_path
 
 SEQUENCE_TOKENS = 4096
@@ -18,11 +28,44 @@ def _tokenizer(name: str) -> TokenizerFile:
     return TokenizerFile.read(tokenizer_path(name))
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """Train on the folder's labels, but for a quarter that is held out to measure accuracy."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~_is_held_out())
+    return quality.train(read_documents(spark, folder), labels)
+
+
+def tokenised_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that go into training sequences, each with a checksum of its ids."""
+    pieces = packing.cut_into_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, 1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the first of those to which a chain of near copies links it."""
+    return JaccardJoin().components(read_documents(spark, folder))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    tokenizer = _tokenizer("word_bpe_49k.json")
-    pieces = packing.cut_into_pieces(read_documents(spark, folder), tokenizer, SEQUENCE_TOKENS, 1)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """Where each piece of each document lies in the training sequences."""
+    pieces = tokenised_pieces(read_documents(spark, folder))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cleaned = substring_dedup.find_repeats(read_documents(spark, folder))
+    digest = F.sha2(F.trim(single_spaced(whole_text())), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, and whether its label was held out from training."""
+    scored = quality.classify(read_documents(spark, folder), quality_model(spark, folder))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
