@@ -14,6 +14,7 @@ from playmart.config import Config, ConfigError
 from playmart.plans.refresh import NothingToResumeError
 from playmart.report_index import REPORTS
 from playmart.session import start_session
+from playmart.streaming.runner import HiddenFilesError
 from playmart.warehouse.catalog import ForeignTableError
 from playmart.warehouse.journal import ConcurrentCommitError
 from playmart.warehouse.store import MissingTableError, RejectedRowsError
@@ -27,6 +28,7 @@ _EXPECTED_ERRORS = (
     ConfigError,
     FileNotFoundError,
     ForeignTableError,
+    HiddenFilesError,
     MissingTableError,
     NothingToResumeError,
     RejectedRowsError,

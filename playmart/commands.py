@@ -16,7 +16,7 @@ from playmart.session import small_frame
 from playmart.sources import files
 from playmart.sources.descriptor import read_descriptor
 from playmart.streaming import jobs, spells, traffic
-from playmart.streaming.runner import StreamJob, event_stream, line_stream
+from playmart.streaming.runner import StreamJob, event_stream
 from playmart.warehouse import maintenance
 from playmart.warehouse.statistics import column_statistics, refresh_statistics, statistics_table
 from playmart.warehouse.store import Warehouse
@@ -167,8 +167,7 @@ def _stream_job(
     if job == "log-files":
         sources = config.require_sources()
         paths = read_descriptor(spark, sources.log_descriptor)
-        lines = line_stream(spark, sources.log, files_per_batch)
-        return jobs.load_log_files(warehouse, lines, sources.log, paths)
+        return jobs.load_log_files(warehouse, sources.log, paths, files_per_batch)
     if config.event_inbox is None:
         raise ConfigError("this job needs event_inbox in the [warehouse] section")
     events = event_stream(spark, config.event_inbox, files_per_batch)

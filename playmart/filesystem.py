@@ -6,10 +6,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's full URI, its path within the folder that was listed, and its bytes."""
+
+    uri: str
+    path: str
+    size: int
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -25,16 +35,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """Number of names between the root of the file system and the end of ``path``."""
-    files, hadoop_path = _resolve(spark, path)
-    return files.makeQualified(hadoop_path).depth()
-
-
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches ``pattern``."""
-    files, hadoop_path = _resolve(spark, pattern)
-    return bool(files.globStatus(hadoop_path))
+def as_pattern(uri: str) -> str:
+    """A URI from ``walk`` in the form that Spark's readers take."""
+    return escape_glob(unquote(uri))
+
+
+def walk(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[StoredFile]:
+    """The files below ``folder`` whose relative paths start with ``prefix``, whatever their names.
+
+    Folders that cannot hold any are not listed.
+    """
+    files, top = _resolve(spark, folder)
+    waiting = [(top, "")]
+    while waiting:
+        parent, parent_path = waiting.pop()
+        for entry in files.listStatus(parent):
+            location = entry.getPath()
+            uri = location.toUri().toString()
+            path = parent_path + unquote(uri.rsplit("/", 1)[1])
+            if entry.isDirectory():
+                if path.startswith(prefix) or prefix.startswith(f"{path}/"):
+                    waiting.append((location, f"{path}/"))
+            elif path.startswith(prefix):
+                # Spark names a local file with one slash after the scheme.
+                yield StoredFile(uri.replace(":///", ":/", 1), path, entry.getLen())
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -22,6 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count ``rows``, which must be narrow, and mark them for broadcast only if they are few."""
     return F.broadcast(rows) if fits_broadcast(rows) or rows.count() <= max_rows else rows

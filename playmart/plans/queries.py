@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from playmart.plans import builds, incremental, refresh, staging, summaries, ups
 from playmart.plans.star import Star
 from playmart.session import small_frame
 from playmart.sources import files, records
-from playmart.sources.archive import RestoredSource, restore_files
+from playmart.sources.archive import restore_files
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.statistics import column_statistics
@@ -114,7 +115,7 @@ def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
     log_lines = snapshot.log_lines.withColumn("raw_line", F.col("raw_line").cast("binary"))
     restored = restore_files(snapshot.song_lines.unionByName(log_lines))
     songs, log = (
-        files.list_files(spark, RestoredSource(restored.folder, prefix), _FILES_LISTED)
+        files.list_files(spark, replace(restored, prefix=prefix), _FILES_LISTED)
         for prefix in _SOURCE_PREFIXES
     )
     return songs.unionByName(log)

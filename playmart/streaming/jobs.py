@@ -11,8 +11,8 @@ from playmart.plans.plays import PLAY
 from playmart.plans.staging import load_events
 from playmart.plans.star import play_events
 from playmart.plans.upserts import CURRENT_USERS, latest_states, user_states
-from playmart.sources.files import Source, number_lines
-from playmart.streaming.runner import StreamJob
+from playmart.sources.files import Source, read_files
+from playmart.streaming.runner import StreamJob, arrived_files, file_stream
 from playmart.warehouse.maintenance import compact_if_fragmented
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
@@ -23,16 +23,17 @@ FACT_INPUTS = [*PLAY, "page", "level", "location", "useragent"]
 
 
 def load_log_files(
-    warehouse: Warehouse, lines: DataFrame, source: Source, paths: Sequence[str]
+    warehouse: Warehouse, source: Source, paths: Sequence[str], files_per_batch: int | None = None
 ) -> StreamJob:
-    """Stage each line of the source's ``line_stream`` once, or quarantine it."""
+    """Stage each line of the files that arrive in ``source`` once, or quarantine it."""
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        load_events(warehouse, number_lines(batch, source), paths, mark=mark, statistics=False)
+        lines = read_files(warehouse.spark, arrived_files(batch, source))
+        load_events(warehouse, lines, paths, mark=mark, statistics=False)
         compact_if_fragmented(warehouse, STAGING_EVENTS)
 
     warehouse.create(STAGING_EVENTS)
-    return StreamJob(lines, apply)
+    return StreamJob(file_stream(warehouse.spark, source, files_per_batch), apply)
 
 
 def maintain_facts(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> StreamJob:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import scratch
 from playmart.plans.plays import PLAY
 from playmart.plans.upserts import CURRENT_USERS, USER_STATE
-from playmart.sources.archive import RestoredSource
+from playmart.sources.archive import RestoredSource, archived_paths
 from playmart.sources.snapshot import Snapshot
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.replay import Replay
-from playmart.streaming.runner import StreamJob, event_stream, line_stream
+from playmart.streaming.runner import StreamJob, event_stream
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
 
@@ -36,9 +36,8 @@ def stream_load_events(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with scratch.scope(spark):
         replay = Replay.of_lines(snapshot.log_lines)
-        inbox = RestoredSource(replay.inbox)
-        lines = line_stream(spark, inbox)
-        replay.run(jobs.load_log_files(warehouse, lines, inbox, snapshot.log_paths))
+        inbox = RestoredSource(replay.inbox, paths=archived_paths(snapshot.log_lines))
+        replay.run(jobs.load_log_files(warehouse, inbox, snapshot.log_paths))
     return warehouse.read(STAGING_EVENTS).select("file_path", "line_no", *STAGING_EVENTS.columns)
 
 

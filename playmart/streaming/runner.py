@@ -8,16 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from playmart import scratch
-from playmart.sources.files import Source, scan_splits
+from playmart import filesystem, scratch
+from playmart.sources.files import DeliveredFile, Source, is_hidden
 from playmart.warehouse.state import Mark
 from playmart.warehouse.tables import STAGING_EVENTS, schema_of
 
 
+class HiddenFilesError(OSError):
+    """A stream's folder has files that Spark's streams would never deliver."""
+
+
+def refuse_hidden_files(spark: SparkSession, source: Source) -> None:
+    """Fail, naming them, if the source has files below a name that starts with ``_`` or ``.``."""
+    paths = (file.file_path for file in Source(source.folder, source.prefix).files(spark))
+    if hidden := sorted(path for path in paths if any(map(is_hidden, path.split("/")))):
+        raise HiddenFilesError(
+            f"a stream cannot see these files in {source.folder}; rename them, or move them away "
+            f"and load them in a batch: {', '.join(hidden)}"
+        )
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file whose modification time is a week behind the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -27,14 +42,25 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The events of the Parquet files that appear in ``folder`` or below."""
     reader = _reader(spark, files_per_batch).schema(schema_of(STAGING_EVENTS.fields))
-    return reader.parquet(Source(folder).pattern, recursiveFileLookup=True)
+    return reader.parquet(filesystem.escape_glob(folder), recursiveFileLookup=True)
 
 
-def line_stream(
+def file_stream(
     spark: SparkSession, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that appear in ``source``, as ``scan_splits`` gives them."""
-    return scan_splits(_reader(spark, files_per_batch), source)
+    """The ``path`` of each file that appears in ``source``."""
+    refuse_hidden_files(spark, source)
+    folder = filesystem.escape_glob(source.folder.rstrip("/"))
+    pattern = f"{folder}/{filesystem.escape_glob(source.prefix)}*" if source.prefix else folder
+    reader = _reader(spark, files_per_batch).schema("path string")
+    return reader.load(pattern, "binaryFile", recursiveFileLookup=True)
+
+
+def arrived_files(batch: DataFrame, source: Source) -> list[DeliveredFile]:
+    """The files of one batch of the source's ``file_stream``."""
+    refuse_hidden_files(batch.sparkSession, source)
+    paths = {path for (path,) in batch.collect()}
+    return [file for file in source.files(batch.sparkSession) if unquote(file.uri) in paths]
 
 
 @dataclass(frozen=True)

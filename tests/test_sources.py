@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -12,20 +13,20 @@ from pyspark.errors import PySparkException
 
 from playmart.session import small_frame
 from playmart.sources import descriptor, files, records
-from playmart.sources.archive import RestoredSource, restore_files
+from playmart.sources.archive import restore_files
 from playmart.sources.files import Source
 from playmart.warehouse import rules
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
 from tests.samples import LOG_PATHS, lines_frame, log_line, song_line, write_files
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 
 def numbered(spark, source: Source) -> list[tuple]:
     return files.read_lines(spark, source).drop("delivered_at").collect()
 
 
-def listed(spark, folder, prefix: str, limit: int, kind: type[Source] = Source) -> list[str]:
-    rows = files.list_files(spark, kind(str(folder), prefix), limit).orderBy("position").collect()
+def listed(spark, folder, prefix: str, limit: int) -> list[str]:
+    rows = files.list_files(spark, Source(str(folder), prefix), limit).orderBy("position").collect()
     return [row.file_path for row in rows]
 
 
@@ -51,13 +52,36 @@ def test_line_numbers_hold_when_the_cluster_changes_size(spark, tmp_path):
         assert_same_rows(read.select("line_no", "raw_line"), enumerate(lines, start=1))
 
 
-def test_file_that_changes_during_a_load_fails_it(spark, tmp_path):
-    read = files.read_lines(spark, Source(write_files(tmp_path, {"a.json": ["one line"]})))
-    write_files(tmp_path, {"a.json": ["1", "2", "3"]})
+def test_file_that_changes_between_counting_and_reading_fails_the_load(spark, tmp_path):
+    source = Source(write_files(tmp_path, {"a.json": ["one line"]}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3}):
+        read = files.read_lines(spark, source)
+    write_files(tmp_path, {"a.json": ["1", "2", "3", "45"]})
     with pytest.raises(PySparkException, match="has changed while it was read"):
         read.collect()
 
 
+def test_no_name_and_no_size_hides_a_file(spark, tmp_path):
+    paths = [".c.json", ".held/_e é%20[1].json", "_b.json", "_late/d.json", "a.json"]
+    write_files(tmp_path, {path: ["first", path] for path in paths} | {"_SUCCESS": ["marker"]})
+    (tmp_path / "empty.json").touch()
+    (tmp_path / "_z.json.gz").write_bytes(gzip.compress(b"first\n_z.json.gz"))
+    paths.append("_z.json.gz")
+    assert listed(spark, tmp_path, "", 9) == sorted([*paths, "empty.json"])
+    expected = [row for path in paths for row in [(path, 1, b"first"), (path, 2, path.encode())]]
+    for split_bytes in (4, 4000):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert_same_rows(numbered(spark, Source(str(tmp_path))), expected)
+
+
+def test_files_that_fit_a_task_are_scanned_once(spark, tmp_path):
+    source = Source(write_files(tmp_path, {"a.json": ["1", "2"], "b.json": ["1"]}))
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    lines = files.read_lines(spark, source)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs_before
+    assert final_plan(lines).count("FileScan") == 1
+
+
 def test_prefix_without_files_is_a_mistake_unless_allowed(spark, tmp_path):
     source = Source(write_files(tmp_path, {"log/a.json": ["x"]}), "songs")
     with pytest.raises(FileNotFoundError, match="starts with 'songs'"):
@@ -77,14 +101,15 @@ def test_compressed_file_arrives_at_its_modification_time(spark, tmp_path):
 
 
 def test_restored_archive_reads_back_unchanged(spark):
-    archive = [("log/é *~=@1/_a.json", line_no, b"x\xff" * line_no) for line_no in (0, 1, 2, 7, 30)]
+    long_path = f"log/é *~=@1/{'日志' * 100}/_a.json"
+    archive = [(long_path, line_no, b"x\xff" * line_no) for line_no in (0, 1, 2, 4, 7, 30)]
     archive += [("log/b.json", 1, b""), ("songs/c.json", 5, b"\xef\xbb\xbf{}")]
     rows = small_frame(spark, archive, "file_path string, line_no bigint, raw_line binary")
     source = restore_files(rows, lines_per_piece=4)
     assert_same_rows(numbered(spark, source), archive)
-    assert_same_rows(numbered(spark, RestoredSource(source.folder, "log/é *~")), archive[:5])
-    paths = listed(spark, source.folder, "log", 9, RestoredSource)
-    assert paths == ["log/b.json", "log/é *~=@1/_a.json"]
+    assert_same_rows(numbered(spark, replace(source, prefix="log/é *~")), archive[:6])
+    first = files.list_files(spark, replace(source, prefix="log"), 9)
+    assert_same_rows(first, [("log", 1, "log/b.json"), ("log", 2, long_path)])
 
 
 def test_files_are_listed_by_prefix_in_code_point_order(spark, tmp_path):

@@ -12,7 +12,7 @@ from playmart import scratch
 from playmart.plans.upserts import CURRENT_USERS
 from playmart.sources.files import Source
 from playmart.streaming import jobs, spells, traffic
-from playmart.streaming.runner import StreamJob, event_stream, line_stream
+from playmart.streaming.runner import HiddenFilesError, StreamJob, event_stream
 from playmart.warehouse import maintenance
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, Table
 from tests import samples
@@ -60,9 +60,9 @@ def at(minutes: int, **values) -> dict:
     return event(ts=MONDAY_MS + minutes * MINUTE_MS, **values)
 
 
-def test_log_lines_are_stored_once(spark, warehouse, inbox):
+def test_log_lines_are_stored_once(warehouse, inbox):
     source = Source(str(inbox.folder))
-    job = jobs.load_log_files(warehouse, line_stream(spark, source), source, LOG_PATHS)
+    job = jobs.load_log_files(warehouse, source, LOG_PATHS)
     samples.write_files(inbox.folder, {"a.json": [log_line(), "{", log_line()]})
     inbox.run_and_stop_after_the_writes(job)
     samples.write_files(inbox.folder, {"late/b.json": ["", log_line()]})
@@ -75,6 +75,17 @@ def test_log_lines_are_stored_once(spark, warehouse, inbox):
     assert [row.line_no for row in warehouse.rejected(STAGING_EVENTS).collect()] == [2]
 
 
+def test_files_that_a_stream_cannot_see_stop_it_by_name(warehouse, inbox):
+    source = Source(str(inbox.folder))
+    running = jobs.load_log_files(warehouse, source, LOG_PATHS)
+    paths = ["a.json", "_b.json", ".c.json", "_late/d.json"]
+    samples.write_files(inbox.folder, dict.fromkeys(paths, [log_line()]))
+    with pytest.raises(StreamingQueryException, match=": .c.json, _b.json, _late/d.json"):
+        inbox.run(running)
+    with pytest.raises(HiddenFilesError):
+        jobs.load_log_files(warehouse, source, LOG_PATHS)
+
+
 def test_fact_is_stored_once_whichever_batches_bring_it(spark, warehouse, inbox, large_tables):
     job = jobs.maintain_facts(warehouse, inbox.events, samples.songs_frame(spark, [song()]))
     inbox.deliver(at(0), at(1, userid=None))
