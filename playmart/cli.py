@@ -17,6 +17,7 @@ from playmart.session import start_session
 from playmart.streaming.runner import HiddenFilesError
 from playmart.warehouse.catalog import ForeignTableError
 from playmart.warehouse.journal import ConcurrentCommitError
+from playmart.warehouse.state import OutOfOrderError
 from playmart.warehouse.store import MissingTableError, RejectedRowsError
 
 _ROWS_SHOWN = 40
@@ -31,6 +32,7 @@ _EXPECTED_ERRORS = (
     HiddenFilesError,
     MissingTableError,
     NothingToResumeError,
+    OutOfOrderError,
     RejectedRowsError,
 )
 

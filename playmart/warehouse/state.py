@@ -12,6 +12,10 @@ from playmart.warehouse.tables import Table
 SegmentFilter = Callable[[Segment], bool]
 
 
+class OutOfOrderError(ValueError):
+    """A write came with a lower number than its writer has committed."""
+
+
 class Mark(NamedTuple):
     """Names a write, so that it is skipped when repeated. A writer's sequence numbers must rise."""
 
@@ -80,9 +84,18 @@ class TableState:
         return {segment.load_id for segment in self.segments}
 
     def commit_covering(self, mark: Mark | None) -> Commit | None:
-        """The last commit of the mark's writer, if the writer has reached the mark."""
+        """The commit that this mark has made already, if any.
+
+        Only a writer's last number is kept. A lower one may never have been applied, so it is
+        refused instead of skipped.
+        """
         last = self.last_commits.get(mark.writer) if mark else None
-        return last if last and last.sequence >= mark.sequence else None
+        if last and last.sequence > mark.sequence:
+            raise OutOfOrderError(
+                f"{mark.writer} {mark.sequence} comes after {mark.writer} {last.sequence}; "
+                "if it has not been applied, give it a higher number"
+            )
+        return last if last and last.sequence == mark.sequence else None
 
     def with_load(
         self, accepted: Sequence[Segment], rejected: Sequence[Segment], replaces: SegmentFilter

@@ -77,7 +77,10 @@ def test_refresh_and_later_deliveries(terminal):
     refreshed = terminal.sizes("refresh")
     assert terminal.sizes("refresh", "--resume") == refreshed
     samples.write_sources(terminal.folder / "delivery", [log_line(ts=0)], [song_line(song_id="S2")])
-    assert terminal.sizes("update", "1")["songplays"] == 4
+    updated = terminal.sizes("update", "20250128")
+    assert updated["songplays"] == 4
+    assert terminal.status_of("update", "20250127") == 1
+    assert terminal.sizes("update", "20250128") == updated
     assert terminal.rows("load", "--whole-files")[0]["status"] == "loaded"
     assert terminal.sizes("compact")["staging_events"] == 5
     terminal.rows("dedup")

@@ -18,7 +18,7 @@ from playmart.warehouse import statistics
 from playmart.warehouse.catalog import ForeignTableError
 from playmart.warehouse.journal import ConcurrentCommitError, Journal
 from playmart.warehouse.maintenance import compact, unused_folders
-from playmart.warehouse.state import Mark
+from playmart.warehouse.state import Mark, OutOfOrderError
 from playmart.warehouse.store import MissingTableError, RejectedRowsError, Warehouse
 from playmart.warehouse.tables import SONGPLAYS, USERS, Field, Table, schema_of
 from tests.support import (
@@ -129,10 +129,12 @@ def test_reader_keeps_the_version_it_opened(spark, warehouse):
 
 def test_marked_write_happens_once(spark, warehouse):
     warehouse.create(NOTES)
-    marks = [Mark("a", 1), Mark("a", 1), Mark("a", 0), Mark("b", 1), Mark("a", 2)]
+    marks = [Mark("a", 1), Mark("a", 1), Mark("b", 1), Mark("a", 2)]
     for number, mark in enumerate(marks):
         warehouse.append(NOTES, notes(spark, (str(number), None)), mark=mark)
-    assert_same_rows(warehouse.read(NOTES).select("number"), [(0,), (3,), (4,)])
+    with pytest.raises(OutOfOrderError, match="a 0 comes after a 2"):
+        warehouse.append(NOTES, notes(spark, ("9", None)), mark=Mark("a", 0))
+    assert_same_rows(warehouse.read(NOTES).select("number"), [(0,), (2,), (3,)])
 
 
 def test_second_writer_of_a_version_is_refused(spark, tmp_path):
