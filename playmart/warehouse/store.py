@@ -133,22 +133,14 @@ class Warehouse:
         return self._scan_rejected(table, self.state(table).quarantine)
 
     def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        strict: bool = False,
-        mark: Mark | None = None,
-        balanced: bool = False,
+        self, table: Table, rows: DataFrame, *, strict: bool = False, mark: Mark | None = None
     ) -> Commit:
         """Add ``rows``, matched to the table's columns by name, in one commit.
 
         Rows that break a rule go to the quarantine; with ``strict`` they fail the write instead.
         If the identity column is left out, each row gets an id that the table has never used.
-        ``balanced`` says that the rows come straight from an aggregation by their whole content.
-        That has spread them evenly, so a sharded table can take them without another shuffle.
         """
-        return self._commit(table, rows, _no_segment, strict=strict, mark=mark, balanced=balanced)
+        return self._commit(table, rows, _no_segment, strict=strict, mark=mark)
 
     def replace(
         self,
@@ -157,10 +149,9 @@ class Warehouse:
         only: SegmentFilter = _every_segment,
         *,
         mark: Mark | None = None,
-        balanced: bool = False,
     ) -> Commit:
         """Put ``rows`` in place of the table, or of the segments ``only`` picks, in one commit."""
-        return self._commit(table, rows, only, strict=False, mark=mark, balanced=balanced)
+        return self._commit(table, rows, only, strict=False, mark=mark)
 
     def _commit(
         self,
@@ -170,7 +161,6 @@ class Warehouse:
         *,
         strict: bool,
         mark: Mark | None,
-        balanced: bool,
     ) -> Commit:
         version, state = self._latest(table)
         if earlier := state.commit_covering(mark):
@@ -180,7 +170,7 @@ class Warehouse:
 
         folder = self.folder(table)
         screened = rules.screen(table, rows)
-        load_id = layout.write_load(table, folder, screened, state.shards, state.next_id, balanced)
+        load_id = layout.write_load(table, folder, screened, state.shards, state.next_id)
         accepted, rejected = layout.inspect_load(self.spark, table, folder, load_id)
         if strict and rejected:
             bad_rows = self._scan_rejected(table, rejected)

@@ -12,8 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.plans.builds import describe_user_shards
+from playmart.plans.builds import build_table, describe_user_shards
+from playmart.plans.star import Star
 from playmart.session import small_frame
+from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import statistics
 from playmart.warehouse.catalog import ForeignTableError
 from playmart.warehouse.journal import ConcurrentCommitError, Journal
@@ -163,11 +165,24 @@ def test_ids_are_not_reused_after_their_rows_are_gone(spark, warehouse):
     assert_valid_ids(first.union(warehouse.read(SONGPLAYS)), "songplay_id")
 
 
-@pytest.mark.parametrize("balanced", [False, True])
-def test_heavy_user_stays_in_one_shard_but_not_in_one_file(spark, warehouse, balanced):
+def test_number_of_fact_files_does_not_follow_the_broadcast_threshold(spark, folders):
+    def files_written(threshold: int) -> int:
+        warehouse = Warehouse.temporary(spark, SONGPLAYS)
+        plan = {
+            "spark.sql.autoBroadcastJoinThreshold": threshold,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+        with settings(spark, plan):
+            build_table(warehouse, Star.of(Snapshot(spark, folders["realistic"])), SONGPLAYS)
+        return len(data_files(warehouse, SONGPLAYS))
+
+    assert files_written(-1) == files_written(2**30) <= 64
+
+
+def test_heavy_user_stays_in_one_shard_but_not_in_one_file(spark, warehouse):
     warehouse.create(SONGPLAYS)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        warehouse.append(SONGPLAYS, facts(spark, 90_000), balanced=balanced)
+        warehouse.append(SONGPLAYS, facts(spark, 90_000))
     users = describe_user_shards(warehouse.read(SONGPLAYS))
     assert users.where("shards_holding != 1 OR NOT in_order OR shard > 3").isEmpty()
     largest = max(pq.read_metadata(file).num_rows for file in data_files(warehouse, SONGPLAYS))
