@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.digests import row_digest
 from playmart.operators.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 
 
@@ -43,16 +44,18 @@ def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
     return rows.alias("incoming").join(stored.alias("stored"), same, "left_anti")
 
 
-def possible_matches(
-    stored: DataFrame, rows: DataFrame, row_count: int, columns: Sequence[str]
+def absent_by_digest(
+    rows: DataFrame, row_count: int, stored: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """Narrow a large table down, as it is scanned, to what may equal one of a few ``rows``.
+    """``absent_from`` for a large ``stored`` table, of which only 128-bit digests are shuffled.
 
-    Only a hash of each row is broadcast. Where even that is too much, ``stored`` stays whole.
+    If the ``rows`` are few enough to broadcast theirs, the other digests are dropped in the scan.
     """
-    if row_count > MAX_BROADCAST_ROWS:
-        return stored
-    digest = F.xxhash64(*columns).alias("_digest")
-    # Equal values have equal hashes only if their types are equal too.
-    digests = F.broadcast(rows.to(stored.select(*columns).schema).select(digest))
-    return stored.select("*", digest).join(digests, "_digest", "left_semi").drop("_digest")
+    digest = row_digest(*columns).alias("_digest")
+    # Equal values have equal digests only if their types are equal too.
+    typed = {name: F.col(name).try_cast(stored.schema[name].dataType) for name in columns}
+    incoming = rows.withColumn("_row", F.struct("*")).withColumns(typed).select("_row", digest)
+    known = stored.select(digest)
+    if row_count <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(incoming.select("_digest")), "_digest", "left_semi")
+    return incoming.join(known, "_digest", "left_anti").select("_row.*")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together
-from playmart.operators.joins import absent_from, possible_matches, skew_join
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.joins import absent_by_digest, absent_from, skew_join
 from playmart.plans.staging import load_delivery
 from playmart.plans.star import SPELLING, Star, as_logged, songplay_candidates
 from playmart.plans.summaries import update_summaries
@@ -37,17 +36,12 @@ from playmart.warehouse.tables import (
 _VERSION = ["artist_name", "title", "song_id", "artist_id"]
 
 
-def _stored_near(
-    warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The stored rows that may equal one of ``rows``: of their days, and of their hashes."""
-    day = day_of(table)
-    count, first_day, last_day = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
-    if first_day is None:
-        stored = warehouse.read(table)
-    else:
-        stored = warehouse.read_days(table, first_day, last_day)
-    return possible_matches(stored, rows, count, key)
+def _unseen(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    rows = scratch.materialize(rows)
+    rows_per_day = dict(rows.groupBy(day_of(table)).count().collect())
+    days = [day for day in rows_per_day if day is not None]
+    stored = warehouse.read_days(table, days) if table.time_key else warehouse.read(table)
+    return absent_by_digest(rows, sum(rows_per_day.values()), stored, key)
 
 
 def append_unseen(
@@ -59,18 +53,14 @@ def append_unseen(
 ) -> Commit:
     """Append those of the distinct ``rows`` whose ``key``, or whole content, is not stored yet.
 
-    A small delivery never makes a large table go through a shuffle.
+    Only the stored days on which ``rows`` fall are read, and no stored row is shuffled.
     """
     key = key or table.data_columns
     state = warehouse.state(table)
     if not state.stored_rows or state.commit_covering(mark):
         return warehouse.append(table, rows, mark=mark)
-    stored = warehouse.read(table)
     with scratch.scope(warehouse.spark):
-        if not fits_broadcast(stored):
-            rows = scratch.materialize(rows)
-            stored = _stored_near(warehouse, table, rows, key)
-        return warehouse.append(table, absent_from(rows, stored, key), mark=mark)
+        return warehouse.append(table, _unseen(warehouse, table, rows, key), mark=mark)
 
 
 def merge_facts(

@@ -6,7 +6,6 @@ holds a play, and applying it again changes no stored row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -101,20 +100,16 @@ def _days_to_recount(staged: DataFrame, delivered: DataFrame) -> tuple[list[int]
     return days, known.unionByName(new_plays)
 
 
-def _holds_any(days: Sequence[int], segment: Segment) -> bool:
-    return any(segment.overlaps(day, day) for day in days)
-
-
 def refresh_daily_plays(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
     """Recount and replace only the dates on which the ``delivered`` events hold a play."""
     days, plays = _days_to_recount(staged, delivered)
-    return warehouse.replace(DAILY_PLAYS, daily_plays(plays), partial(_holds_any, days))
+    return warehouse.replace(DAILY_PLAYS, daily_plays(plays), partial(Segment.spans_any, days=days))
 
 
 def refresh_artist_days(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
     """Recount those dates for each artist. The other dates of their weeks are carried over."""
     days, plays = _days_to_recount(staged, delivered)
-    touched = partial(_holds_any, days)
+    touched = partial(Segment.spans_any, days=days)
     carried = warehouse.read(ARTIST_DAYS, touched).where(~F.unix_date("play_date").isin(days))
     return warehouse.replace(ARTIST_DAYS, artist_days(plays).unionByName(carried), touched)
 

@@ -7,6 +7,7 @@ rejected ones in ``verdict=rejected``, so that one pass over the input writes bo
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +45,8 @@ class Segment:
             return folder
         return f"{folder}/{table.partition_by}={self.partition}"
 
-    def overlaps(self, first_day: int, last_day: int) -> bool:
-        return self.first_day <= last_day and self.last_day >= first_day
+    def spans_any(self, days: Iterable[int]) -> bool:
+        return any(self.first_day <= day <= self.last_day for day in days)
 
 
 def _load_folder(table_folder: str, load_id: str) -> str:

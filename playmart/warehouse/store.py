@@ -118,15 +118,15 @@ class Warehouse:
         """The rows that one write stored."""
         return self.read(table, lambda segment: segment.load_id == load_id)
 
-    def read_days(self, table: Table, first_day: int, last_day: int) -> DataFrame:
-        """The rows whose ``time_key`` lies in these days, counted from the epoch.
+    def read_days(self, table: Table, days: Sequence[int]) -> DataFrame:
+        """The rows whose ``time_key`` lies in one of these days, counted from the epoch.
 
         Loads of other days are not opened, and within a load their Parquet pages are skipped.
         """
         day = layout.EPOCH_DAY
-        near = [part for part in self.state(table).segments if part.overlaps(first_day, last_day)]
+        near = [part for part in self.state(table).segments if part.spans_any(days)]
         rows = self._scan(table, near, (*table.stored_fields, day))
-        return rows.where(rows[day.name].between(first_day, last_day)).drop(day.name)
+        return rows.where(rows[day.name].isin(*days)).drop(day.name)
 
     def rejected(self, table: Table) -> DataFrame:
         """The table's quarantine: each rejected row with its origin, reason and raw content."""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from unittest import mock
+
 import pytest
 
+from playmart.operators import joins
 from playmart.plans import builds, incremental, summaries, upserts
 from playmart.plans.plays import play_rows
 from playmart.plans.star import Star
@@ -26,6 +30,7 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     assert_valid_ids,
+    final_plan,
     rows_of,
     stopping_before_commit,
 )
@@ -60,6 +65,25 @@ def test_merge_stores_no_fact_twice_and_keeps_the_ids(spark, warehouse, any_size
     assert_valid_ids(warehouse.read(SONGPLAYS), "songplay_id")
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_very_late_event_reads_only_its_day_and_shuffles_only_digests(
+    spark, warehouse, large_tables, monkeypatch, max_broadcast_rows
+):
+    def merge(*days: int):
+        events = events_frame(spark, [event(ts=day * DAY_MS) for day in days])
+        return incremental.merge_facts(warehouse, events, songs_frame(spark, [song()]))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    warehouse.create(SONGPLAYS)
+    loads = [merge(day).load_id for day in (0, 50, 100)]
+    with mock.patch.object(warehouse, "append") as append:
+        append.side_effect = lambda table, rows, mark: (str(rows.inputFiles()), final_plan(rows))
+        files_read, plan = merge(0, 100, 101)
+    assert [load in files_read for load in loads] == [True, False, True]
+    below_shuffle = plan[: plan.index("epoch_day")].rsplit("Exchange", 1)[1]
+    assert re.search(r"Project \[struct\(.* AS _digest#\d+\]", below_shuffle)
+
+
 def test_backfill_recovers_waiting_plays_once(spark, warehouse, any_size):
     events = events_frame(spark, [event(), event(song="Red", ts=0)])
     known = songs_frame(spark, [song()])
@@ -113,12 +137,12 @@ def test_daily_summary_rewrites_only_the_delivered_dates(spark, warehouse):
     delivered = events_frame(spark, [event(ts=0), event(ts=2 * DAY_MS + 1), event(ts=-1)])
     warehouse.create(summaries.DAILY_PLAYS)
     warehouse.append(summaries.DAILY_PLAYS, summaries.daily_plays(play_rows(staged)))
-    untouched = warehouse.read_days(summaries.DAILY_PLAYS, 1, 1).inputFiles()
+    untouched = warehouse.read_days(summaries.DAILY_PLAYS, [1]).inputFiles()
     for _ in range(2):
         summaries.refresh_daily_plays(warehouse, staged, delivered)
         summary = warehouse.read(summaries.DAILY_PLAYS).orderBy("play_date").collect()
         assert [day.plays for day in summary] == [1, 1, 1, 2]
-    assert warehouse.read_days(summaries.DAILY_PLAYS, 1, 1).inputFiles() == untouched
+    assert warehouse.read_days(summaries.DAILY_PLAYS, [1]).inputFiles() == untouched
 
 
 def test_summaries_that_follow_the_deliveries_equal_new_ones(spark, warehouse):
@@ -138,10 +162,10 @@ def test_summaries_that_follow_the_deliveries_equal_new_ones(spark, warehouse):
     warehouse.create(*ALL_TABLES)
     apply(1, [log_line(ts=day * DAY_MS) for day in (0, 1, 30)], [song_line()])
     summarize()
-    untouched = warehouse.read_days(summaries.ARTIST_DAYS, 30, 30).inputFiles()
+    untouched = warehouse.read_days(summaries.ARTIST_DAYS, [30]).inputFiles()
     for _ in range(2):
         apply(2, [log_line(ts=0), log_line(ts=5, userid=2)], [song_line(year=2005)])
-    assert warehouse.read_days(summaries.ARTIST_DAYS, 30, 30).inputFiles() == untouched
+    assert warehouse.read_days(summaries.ARTIST_DAYS, [30]).inputFiles() == untouched
     maintained = contents()
     summarize()
     assert maintained == contents() and ("Ann", "all", 4, 2) in maintained[-1]

@@ -53,8 +53,9 @@ def test_absent_from_counts_nulls_as_equal(spark):
     stored = small_frame(spark, [(1, None), (2, "b"), (2, "b")], "a bigint, b string")
     rows = small_frame(spark, [(1, None), (1, ""), (None, "b"), (2, "b")], "a int, b string")
     assert_same_rows(joins.absent_from(rows, stored, ["a", "b"]), [(1, ""), (None, "b")])
-    assert joins.possible_matches(stored, rows.limit(1), 1, ["a", "b"]).collect() == [(1, None)]
-    assert joins.possible_matches(stored, rows, 10**9, ["a", "b"]) is stored
+    for row_count in (4, 10**9):
+        unseen = joins.absent_by_digest(rows, row_count, stored, ["a", "b"])
+        assert_same_rows(unseen, [(1, ""), (None, "b")])
 
 
 def test_best_rows_per_group_place_nulls_as_documented(spark):

@@ -215,7 +215,7 @@ def test_days_are_read_and_replaced_one_by_one(spark, warehouse):
     warehouse.create(DAYS)
     days = [(date(1970, 1, day), "a") for day in (1, 2, 3)]
     warehouse.append(DAYS, small_frame(spark, [*days, (None, "b")], schema_of(DAYS.fields)))
-    second = warehouse.read_days(DAYS, 1, 1)
+    second = warehouse.read_days(DAYS, [1])
     assert second.collect() == days[1:2] and len(second.inputFiles()) == 1
     warehouse.replace(DAYS, second.union(second), lambda segment: segment.first_day == 1)
     assert_same_rows(warehouse.read(DAYS), days + days[1:2])
@@ -230,9 +230,9 @@ def test_facts_lie_in_day_order_so_that_parquet_can_skip_days(spark, warehouse):
         assert times == sorted(times)
 
     day = (date(2025, 1, 3) - date(1970, 1, 1)).days
-    picked = warehouse.read_days(SONGPLAYS, day, day)
-    assert f"GreaterThanOrEqual(epoch_day,{day})" in final_plan(picked)
-    assert_same_rows(picked, warehouse.read(SONGPLAYS).where("day(start_time) = 3"))
+    picked = warehouse.read_days(SONGPLAYS, [day, day + 5])
+    assert f"In(epoch_day, [{day},{day + 5}])" in final_plan(picked)
+    assert_same_rows(picked, warehouse.read(SONGPLAYS).where("day(start_time) IN (3, 8)"))
 
 
 def test_unused_folders_are_named_but_kept(spark, warehouse):
