@@ -31,10 +31,12 @@ TABLES = {
         *summaries.SUMMARY_TABLES,
         traffic.HOURLY_TRAFFIC,
         traffic.COUNTED_EVENTS,
-        spells.LISTENING_SPELLS,
+        jobs.STREAMED_USERS.table,
+        spells.LISTENING_SPELLS.table,
         spells.COUNTED_PLAYS,
     )
 }
+_MERGES = {merged.table: merged.merge for merged in (jobs.STREAMED_USERS, spells.LISTENING_SPELLS)}
 DELIVERY_CHECKS = ("errors", "files", "schema", "encoding")
 STREAM_JOBS = ("log-files", "facts", "users", "traffic", "spells")
 
@@ -203,7 +205,8 @@ def dedup(warehouse: Warehouse, config: Config) -> DataFrame:
 def compact(warehouse: Warehouse, config: Config) -> DataFrame:
     """Combine each table's small loads."""
     for table in _present(warehouse):
-        maintenance.compact(warehouse, table)
+        maintenance.compact(warehouse, table, merge=_MERGES.get(table))
+        maintenance.compact_quarantine(warehouse, table)
     return status(warehouse, config)
 
 
@@ -226,6 +229,12 @@ def statistics(warehouse: Warehouse, config: Config) -> DataFrame:
     return reduce(DataFrame.unionByName, tables).orderBy("table_name", "column_name")
 
 
+def show(warehouse: Warehouse, config: Config, table: str) -> DataFrame:
+    """Show a table's rows, with all updates from its stream applied."""
+    rows, merge = warehouse.read(TABLES[table]), _MERGES.get(TABLES[table])
+    return merge(rows) if merge else rows
+
+
 def rejected(warehouse: Warehouse, config: Config, table: str) -> DataFrame:
     """Show the rows in a table's quarantine, with their reasons."""
     return warehouse.rejected(TABLES[table])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,16 @@ from playmart.plans.upserts import CURRENT_USERS, latest_states, user_states
 from playmart.sources.files import Source, read_files
 from playmart.streaming.runner import StreamJob, arrived_files, file_stream
 from playmart.warehouse.maintenance import compact_if_fragmented
+from playmart.warehouse.merging import MergedTable
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS
+from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, Table
 
 # The event columns on which a fact depends.
 FACT_INPUTS = [*PLAY, "page", "level", "location", "useragent"]
 
+STREAMED_USERS = MergedTable(Table("streamed_users", CURRENT_USERS.fields), latest_states)
+
 
 def load_log_files(
     warehouse: Warehouse, source: Source, paths: Sequence[str], files_per_batch: int | None = None
@@ -48,11 +52,6 @@ def maintain_facts(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame
 
 
 def maintain_current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Keep each user's newest name and plan, in whatever order the events arrive."""
-
-    def apply(states: DataFrame, mark: Mark) -> None:
-        known = warehouse.read(CURRENT_USERS).unionByName(states)
-        warehouse.replace(CURRENT_USERS, latest_states(known), mark=mark)
-
-    warehouse.create(CURRENT_USERS)
-    return StreamJob(user_states(events), apply)
+    """Keep each user's newest name and plan in ``STREAMED_USERS``, whatever the events' order."""
+    warehouse.create(STREAMED_USERS.table)
+    return StreamJob(user_states(events), partial(STREAMED_USERS.upsert, warehouse))

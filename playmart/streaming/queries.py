@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import scratch
 from playmart.plans.plays import PLAY
-from playmart.plans.upserts import CURRENT_USERS, USER_STATE
+from playmart.plans.upserts import USER_STATE
 from playmart.sources.archive import RestoredSource, archived_paths
 from playmart.sources.snapshot import Snapshot
 from playmart.streaming import jobs, spells, traffic
@@ -52,7 +52,7 @@ def stream_current_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's current name and plan from the event stream."""
     snapshot = Snapshot(spark, folder)
     warehouse = _replayed(snapshot, jobs.maintain_current_users, ["page", *USER_STATE])
-    return warehouse.read(CURRENT_USERS)
+    return jobs.STREAMED_USERS.read(warehouse)
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_listening_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Group each user's streamed plays into spells of continuous listening."""
     snapshot = Snapshot(spark, folder)
     warehouse = _replayed(snapshot, spells.maintain_listening_spells, ["page", *PLAY])
-    return warehouse.read(spells.LISTENING_SPELLS).drop("last_week")
+    return spells.LISTENING_SPELLS.read(warehouse)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY_MS, MINUTE_MS, period_number, utc_date, week_start
+from playmart.functions.times import MINUTE_MS, period_number, utc_date
 from playmart.plans.incremental import append_unseen
 from playmart.plans.plays import PLAY, play_rows
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse.layout import Segment
 from playmart.warehouse.maintenance import compact_if_fragmented
+from playmart.warehouse.merging import MergedTable
 from playmart.warehouse.state import Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Field, Table
@@ -26,18 +26,7 @@ COUNTED_PLAYS = Table(
     time_key="play_date",
 )
 
-LISTENING_SPELLS = Table(
-    "listening_spells",
-    (
-        Field("userid", "bigint"),
-        Field("first_ts", "bigint"),
-        Field("last_ts", "bigint"),
-        Field("plays", "bigint"),
-        Field("last_week", "date", required=True),
-    ),
-    partition_by="last_week",
-    time_key="last_week",
-)
+_SPELL = tuple(Field(name, "bigint") for name in ("userid", "first_ts", "last_ts", "plays"))
 
 
 def _combined(spells: DataFrame, group: str) -> DataFrame:
@@ -50,46 +39,37 @@ def _combined(spells: DataFrame, group: str) -> DataFrame:
     return combined.drop(group)
 
 
-def extend_spells(spells: DataFrame, new_plays: DataFrame) -> DataFrame:
-    """Merge plays that are not counted yet into spells ``(userid, first_ts, last_ts, plays)``.
+def merge_spells(spells: DataFrame) -> DataFrame:
+    """Join those spells ``(userid, first_ts, last_ts, plays)`` that no long gap separates.
 
-    Plays in the same half hour always share a spell and are combined first, so a user's window
+    Spells that start in the same half hour always join and are combined first, so a user's window
     holds a bounded number of rows per day.
     """
-    single = new_plays.selectExpr("userid", "ts AS first_ts", "ts AS last_ts", "1L AS plays")
-    slotted = single.withColumn("half_hour", period_number("first_ts", SPELL_GAP_MS))
-    fragments = spells.unionByName(_combined(slotted, "half_hour"))
-
-    in_order = Window.partitionBy("userid").orderBy("first_ts", "last_ts")
+    slotted = spells.withColumn("half_hour", period_number("first_ts", SPELL_GAP_MS))
+    in_order = Window.partitionBy("userid").orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = fragments.withColumn("after_gap", F.col("first_ts") - reached > SPELL_GAP_MS)
+    after_gap = F.col("first_ts") - reached > SPELL_GAP_MS
+    marked = _combined(slotted, "half_hour").withColumn("after_gap", after_gap)
     return _combined(marked.withColumn("spell", F.count_if("after_gap").over(in_order)), "spell")
 
 
+LISTENING_SPELLS = MergedTable(Table("listening_spells", _SPELL), merge_spells)
+
+
 def maintain_listening_spells(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Group each user's plays into spells without a gap of more than 30 minutes.
+    """Group each user's plays into ``LISTENING_SPELLS`` without a gap of more than 30 minutes.
 
-    A late play can join two stored spells. Only the weeks that a batch can reach are rewritten.
+    A batch stores the spells of its own new plays, and touches no stored one. A late play that
+    bridges two of those joins them when the table is read.
     """
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         distinct = batch.distinct().withColumn("play_date", utc_date("ts"))
         new = append_unseen(warehouse, COUNTED_PLAYS, distinct, PLAY, mark)
-        if not new.stored_rows:
-            return
-        segments = warehouse.state(COUNTED_PLAYS).segments
-        first_day = min(part.first_day for part in segments if part.load_id == new.load_id)
-
-        def within_reach(week: Segment) -> bool:
-            return (week.first_day + 7) * DAY_MS + SPELL_GAP_MS > first_day * DAY_MS
-
-        spells = extend_spells(
-            warehouse.read(LISTENING_SPELLS, within_reach).drop("last_week"),
-            warehouse.read_load(COUNTED_PLAYS, new.load_id),
-        )
-        dated = spells.withColumn("last_week", week_start(utc_date("last_ts")))
-        warehouse.replace(LISTENING_SPELLS, dated, within_reach, mark=mark)
+        plays = warehouse.read_load(COUNTED_PLAYS, new.load_id)
+        single = plays.selectExpr("userid", "ts AS first_ts", "ts AS last_ts", "1L AS plays")
+        LISTENING_SPELLS.upsert(warehouse, single, mark)
         compact_if_fragmented(warehouse, COUNTED_PLAYS)
 
-    warehouse.create(COUNTED_PLAYS, LISTENING_SPELLS)
+    warehouse.create(COUNTED_PLAYS, LISTENING_SPELLS.table)
     return StreamJob(play_rows(events), apply)

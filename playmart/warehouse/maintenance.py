@@ -16,11 +16,17 @@ from playmart.warehouse.tables import Table
 SMALL_LOAD_ROWS = 50_000_000
 MANY_LOADS = 32
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def compact(
-    warehouse: Warehouse, table: Table, small_load_rows: int = SMALL_LOAD_ROWS, min_loads: int = 2
+    warehouse: Warehouse,
+    table: Table,
+    small_load_rows: int = SMALL_LOAD_ROWS,
+    min_loads: int = 2,
+    merge: Merge | None = None,
 ) -> Commit | None:
-    """Rewrite the table's small loads as one, in one commit. Rows and ids stay as they are.
+    """Rewrite the table's small loads as one. Unless it ``merge``s them, rows and ids stay.
 
     Large loads are left alone, so the cost follows what has arrived since the last compaction.
     So is each writer's last marked load, which the writer reads again if it is restarted.
@@ -38,12 +44,25 @@ def compact(
     def is_small(segment: Segment) -> bool:
         return segment.load_id in small
 
-    return warehouse.replace(table, warehouse.read(table, is_small), is_small)
+    rows = warehouse.read(table, is_small)
+    return warehouse.replace(table, merge(rows) if merge else rows, is_small)
+
+
+def compact_quarantine(warehouse: Warehouse, table: Table, min_loads: int = 2) -> None:
+    """Rewrite the small segments of the table's quarantine as one, if there are ``min_loads``."""
+    small = {part for part in warehouse.state(table).quarantine if part.rows < SMALL_LOAD_ROWS}
+
+    def is_small(segment: Segment) -> bool:
+        return segment in small
+
+    if len(small) >= min_loads:
+        warehouse.replace_rejected(table, warehouse.rejected(table, is_small), is_small)
 
 
-def compact_if_fragmented(warehouse: Warehouse, table: Table) -> Commit | None:
-    """``compact`` once many small loads have gathered. A stream does this after each batch."""
-    return compact(warehouse, table, min_loads=MANY_LOADS)
+def compact_if_fragmented(warehouse: Warehouse, table: Table, merge: Merge | None = None) -> None:
+    """Compact once many small loads have gathered, which keeps a stream's journal entries short."""
+    compact(warehouse, table, min_loads=MANY_LOADS, merge=merge)
+    compact_quarantine(warehouse, table, min_loads=MANY_LOADS)
 
 
 def _folders_without(spark: SparkSession, parent: str, used: set[str]) -> Iterator[str]:

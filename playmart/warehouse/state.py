@@ -109,6 +109,11 @@ class TableState:
             next_id=max([self.next_id, *unused_ids]),
         )
 
+    def with_quarantine(self, rejected: Sequence[Segment], replaces: SegmentFilter) -> TableState:
+        """The table once ``rejected`` has taken the place of some segments of its quarantine."""
+        kept = (old for old in self.quarantine if not replaces(old))
+        return replace(self, quarantine=[*kept, *rejected])
+
     def with_mark(self, mark: Mark | None, commit: Commit) -> TableState:
         if mark is None:
             return self

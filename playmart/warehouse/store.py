@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import scratch
+from playmart.functions.basics import null
 from playmart.warehouse import layout, rules
 from playmart.warehouse.catalog import Catalog
 from playmart.warehouse.journal import Journal
@@ -128,9 +129,9 @@ class Warehouse:
         rows = self._scan(table, near, (*table.stored_fields, day))
         return rows.where(rows[day.name].isin(*days)).drop(day.name)
 
-    def rejected(self, table: Table) -> DataFrame:
+    def rejected(self, table: Table, only: SegmentFilter = _every_segment) -> DataFrame:
         """The table's quarantine: each rejected row with its origin, reason and raw content."""
-        return self._scan_rejected(table, self.state(table).quarantine)
+        return self._scan_rejected(table, list(filter(only, self.state(table).quarantine)))
 
     def append(
         self, table: Table, rows: DataFrame, *, strict: bool = False, mark: Mark | None = None
@@ -153,6 +154,15 @@ class Warehouse:
         """Put ``rows`` in place of the table, or of the segments ``only`` picks, in one commit."""
         return self._commit(table, rows, only, strict=False, mark=mark)
 
+    def replace_rejected(self, table: Table, rows: DataFrame, only: SegmentFilter) -> None:
+        """Put rejected ``rows`` in place of the quarantine's segments that ``only`` picks."""
+        version, state = self._latest(table)
+        folder = self.folder(table)
+        blank = rows.withColumns({field.name: null(field.type) for field in table.fields})
+        load_id = layout.write_load(table, folder, blank, state.shards, state.next_id)
+        _, rejected = layout.inspect_load(self.spark, table, folder, load_id)
+        self._publish(table, version, state.with_quarantine(rejected, only))
+
     def _commit(
         self,
         table: Table,

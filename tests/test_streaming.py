@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart import scratch
-from playmart.plans.upserts import CURRENT_USERS
 from playmart.sources.files import Source
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.runner import HiddenFilesError, StreamJob, event_stream
@@ -102,9 +101,46 @@ def test_late_event_does_not_overwrite_a_user(warehouse, inbox):
     inbox.deliver(at(0, firstname="Kim"))
     inbox.run(job)
     inbox.deliver(at(-5, level="paid"), at(0, firstname=None), at(9, page="Home"))
-    inbox.run_until_stopped_at(job, CURRENT_USERS)
+    inbox.run_until_stopped_at(job, jobs.STREAMED_USERS.table)
     inbox.run(job)
-    assert warehouse.read(CURRENT_USERS).collect() == [("1", "Kim", None, None, "free", MONDAY_MS)]
+    users = jobs.STREAMED_USERS.read(warehouse).collect()
+    assert users == [("1", "Kim", None, None, "free", MONDAY_MS)]
+
+
+@pytest.mark.parametrize(
+    ("maintain", "merged"),
+    [
+        (jobs.maintain_current_users, jobs.STREAMED_USERS),
+        (spells.maintain_listening_spells, spells.LISTENING_SPELLS),
+    ],
+)
+def test_batch_for_one_user_writes_one_row_and_leaves_the_rest(warehouse, inbox, maintain, merged):
+    job = maintain(warehouse, inbox.events)
+    inbox.deliver(*(at(user * 5_000, userid=user) for user in range(20)))
+    inbox.run(job)
+    before = warehouse.state(merged.table).segments
+    inbox.deliver(at(1, userid=0), at(2, userid=0))
+    inbox.run(job)
+    *kept, added = warehouse.state(merged.table).segments
+    assert (kept, added.rows, merged.read(warehouse).count()) == (before, 1, 20)
+
+
+def test_updates_are_folded_together_as_a_stream_goes_on(spark, warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(maintenance, "MANY_LOADS", 3)
+    for minute in range(4):
+        inbox.deliver(at(minute))
+    inbox.run(jobs.maintain_current_users(warehouse, event_stream(spark, str(inbox.folder), 1)))
+    assert warehouse.state(jobs.STREAMED_USERS.table).stored_rows == 2
+    assert jobs.STREAMED_USERS.read(warehouse).first().state_ts == MONDAY_MS + 3 * MINUTE_MS
+
+
+def test_journal_stays_short_over_many_batches_with_rejected_lines(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(maintenance, "MANY_LOADS", 2)
+    samples.write_files(inbox.folder, {f"{number}.json": ["{"] for number in range(3)})
+    inbox.run(jobs.load_log_files(warehouse, Source(str(inbox.folder)), LOG_PATHS, 1))
+    assert len(warehouse.state(STAGING_EVENTS).quarantine) == 1
+    rejected = warehouse.rejected(STAGING_EVENTS).select("file_path", "reject_reason", "raw_record")
+    assert_same_rows(rejected, [(f"{number}.json", "bad_json", b"{") for number in range(3)])
 
 
 def test_file_counts_however_old_it_is_when_it_arrives(warehouse, inbox, tmp_path):
@@ -116,7 +152,7 @@ def test_file_counts_however_old_it_is_when_it_arrives(warehouse, inbox, tmp_pat
     os.utime(forgotten, (1, 1))
     forgotten.rename(inbox.folder / forgotten.name)
     inbox.run(job)
-    assert warehouse.state(CURRENT_USERS).stored_rows == 2
+    assert jobs.STREAMED_USERS.read(warehouse).count() == 2
 
 
 def test_long_stream_combines_its_loads_as_it_goes(spark, warehouse, inbox, monkeypatch):
@@ -142,20 +178,17 @@ def test_traffic_survives_a_stop_between_its_two_writes(warehouse, inbox, large_
 
 def test_late_play_joins_two_spells_across_a_week(warehouse, inbox):
     def stored() -> list[tuple]:
-        rows = warehouse.read(spells.LISTENING_SPELLS).orderBy("first_ts").collect()
+        rows = spells.LISTENING_SPELLS.read(warehouse).orderBy("first_ts").collect()
         return [((row.last_ts - row.first_ts) // MINUTE_MS, row.plays) for row in rows]
 
     job = spells.maintain_listening_spells(warehouse, inbox.events)
     inbox.deliver(at(-30_000), at(-20), at(40, sessionid=2), at(71))
     inbox.run(job)
     assert stored() == [(0, 1)] * 4
-    oldest_week = warehouse.state(spells.LISTENING_SPELLS).segments
     inbox.deliver(at(10), at(40, sessionid=2))
-    inbox.run_until_stopped_at(job, spells.LISTENING_SPELLS)
+    inbox.run_until_stopped_at(job, spells.LISTENING_SPELLS.table)
     inbox.run(job)
     assert stored() == [(0, 1), (60, 3), (0, 1)]
-    kept = set(oldest_week) & set(warehouse.state(spells.LISTENING_SPELLS).segments)
-    assert kept == {min(oldest_week, key=lambda week: week.first_day)}
 
 
 def test_batches_run_adaptively_and_leave_no_scratch(spark, inbox):
