@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.times import HOUR_MS, period_number
+from playmart.operators.joins import skew_join
 
 
 def _in_blocks(rows: DataFrame, block_ms: int) -> DataFrame:
@@ -62,29 +64,60 @@ def with_next_instant(rows: DataFrame, keys: Sequence[str], block_ms: int = HOUR
     return _with_successor(_in_blocks(rows, block_ms), keys, F.col("ts"), later, "next_ts")
 
 
+def _with_carried(
+    blocked: DataFrame, keys: Sequence[str], mark: Column, name: str, backward: bool = False
+) -> DataFrame:
+    """Add ``name``: the key's latest ``mark`` up to the row or, ``backward``, its next from it on.
+
+    A mark is a struct that starts with its time, or null.
+    """
+    pick, direction = (F.min, F.desc) if backward else (F.max, F.asc)
+    by_block = Window.partitionBy(*keys).orderBy(direction("_block"))
+    other_blocks = pick("_mark").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    links = (
+        blocked.groupBy(*keys, "_block")
+        .agg(pick(mark).alias("_mark"))
+        .select(*keys, "_block", other_blocks.alias("_linked"))
+    )
+    within_block = pick(mark).over(Window.partitionBy(*keys, "_block").orderBy(direction("ts")))
+    return _with_link(blocked, links, keys, within_block, name)
+
+
 def as_of_join(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], block_ms: int = HOUR_MS
 ) -> DataFrame:
     """Add ``change``: the key's latest row of ``changes`` at or before the row's ``ts``, or null.
 
-    Of changes at one time the greatest counts. A row is never paired with all changes of its key:
-    both inputs go into one timeline, along which the latest change is carried forward. They are
-    read twice.
+    Of changes at one time the greatest counts. The latest change is carried along a timeline with
+    one row per key and instant, so a block's window is bounded however many rows fall into it. The
+    rows themselves only pass through a join that can be split. They are read twice.
     """
     values = [name for name in changes.columns if name not in (*keys, "ts")]
     marks = changes.select(*keys, "ts", F.struct("ts", *values).alias("_change"))
-    timeline = _in_blocks(rows.unionByName(marks, allowMissingColumns=True), block_ms)
-
-    by_block = Window.partitionBy(*keys).orderBy("_block")
-    before_block = F.max("_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    links = (
-        timeline.groupBy(*keys, "_block")
-        .agg(F.max("_change").alias("_last"))
-        .select(*keys, "_block", before_block.alias("_linked"))
+    timeline = scratch.materialize(
+        rows.select(*keys, "ts")
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy(*keys, "ts")
+        .agg(F.max("_change").alias("_change"))
     )
-    within_block = F.max("_change").over(Window.partitionBy(*keys, "_block").orderBy("ts"))
-    joined = _with_link(timeline, links, keys, within_block, "change")
-    return joined.where("_change IS NULL").select(*rows.columns, "change")
+    carried = _with_carried(_in_blocks(timeline, block_ms), keys, F.col("_change"), "change")
+    return skew_join(rows, carried, [*keys, "ts"], "left").select(*rows.columns, "change")
+
+
+def with_nearest(
+    instants: DataFrame, keys: Sequence[str], value: str, block_ms: int = HOUR_MS
+) -> DataFrame:
+    """Add ``nearest``: ``ts`` and ``value`` of the key's closest row that has a value, or null.
+
+    ``ts`` must be unique within a key. Of two rows that are equally far, the earlier counts.
+    """
+    mark = F.when(F.isnotnull(value), F.struct("ts", value))
+    for name, backward in (("_before", False), ("_after", True)):
+        instants = _with_carried(_in_blocks(instants, block_ms), keys, mark, name, backward)
+    now = F.col("ts").cast("decimal(20)")
+    after_is_closer = F.isnull("_before") | (F.col("_after.ts") - now < now - F.col("_before.ts"))
+    nearest = F.when(after_is_closer, F.col("_after")).otherwise(F.col("_before"))
+    return instants.withColumn("nearest", nearest).drop("_before", "_after")
 
 
 def periods_of_equal_value(

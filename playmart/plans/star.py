@@ -38,27 +38,39 @@ def _plays_by_second(events: DataFrame) -> DataFrame:
     return play_events(events).withColumn("second", quotient("ts", SECOND_MS))
 
 
+def _matched(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Repeated catalogue records are removed before the join, so they do not multiply the plays."""
+    versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
+    return skew_join(plays, versions, SPELLING)
+
+
+def _with_fact_columns(matched: DataFrame) -> DataFrame:
+    return matched.withColumns(
+        {
+            "start_time": from_epoch_seconds("second"),
+            "user_id": F.col("userid").cast("string"),
+            "session_id": F.col("sessionid").cast("string"),
+            "user_agent": F.col("useragent"),
+        }
+    )
+
+
 def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each play with every catalogue song of exactly its artist name and title.
 
-    Repeated catalogue records are removed before the join, so they do not multiply the plays.
     Times and ids pass through the shuffles as numbers and get their final types last.
     """
     plays = _plays_by_second(events).select(
         *SPELLING, "second", "userid", "level", "sessionid", "location", "useragent"
     )
-    versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
-    distinct = skew_join(plays, versions, SPELLING).drop(*SPELLING).distinct()
-    return distinct.select(
-        from_epoch_seconds("second").alias("start_time"),
-        F.col("userid").cast("string").alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        F.col("sessionid").cast("string").alias("session_id"),
-        "location",
-        F.col("useragent").alias("user_agent"),
-    )
+    distinct = _matched(plays, catalogue).drop(*SPELLING).distinct()
+    return _with_fact_columns(distinct).select(*SONGPLAYS.data_columns)
+
+
+def events_behind_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The events that give a fact which the table accepts, once for each such fact."""
+    candidates = _with_fact_columns(_matched(_plays_by_second(events), catalogue))
+    return rules.accepted(SONGPLAYS, candidates).select(*events.columns)
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.aggregates import first_by, total
+from playmart.functions.aggregates import total
 from playmart.functions.basics import quotient
 from playmart.functions.numbers import integer
 from playmart.functions.times import SECOND_MS, utc_date
-from playmart.operators.sequences import with_next_instant
-from playmart.plans.plays import SESSION, plays
-from playmart.plans.star import SPELLING
+from playmart.matching.users import with_likely_users
+from playmart.operators.sequences import with_next_row
+from playmart.plans.plays import PLAY, SESSION, play_rows
+from playmart.plans.star import SPELLING, events_behind_facts
 
 RETRY_WITHIN_MS = 1_000
 
@@ -22,11 +23,12 @@ RETRY_WITHIN_MS = 1_000
 STEADY_COLUMNS = ("auth", "gender", "level", "method", "page", "status")
 
 
-def daily_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def daily_volumes(events: DataFrame, weeks: int = 4, factor: float = 1.5) -> DataFrame:
     """Each day's rows against the median of the same weekday in the ``weeks`` before.
 
-    ``alert`` is 'missing' for a day without rows, and 'low' or 'high' for one that is off by more
-    than ``factor``. After the first step, all tables have a few rows per day.
+    Where the log has no such day, the weeks after serve instead. ``alert`` is 'missing' for a day
+    without rows, and 'low' or 'high' for one that is off by more than ``factor``, which lies half
+    way to a doubled delivery. After the first step, all tables have a few rows per day.
     """
     days_later, rows, usual = F.col("days_later"), F.col("event_rows"), F.col("usual_rows")
     alert = (
@@ -34,37 +36,45 @@ def daily_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> Dat
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
     )
-    return (
-        events.groupBy(utc_date("ts").alias("day"))
-        .count()
-        .withColumn("last_day", F.max("day").over(Window.partitionBy()))
-        .withColumn("days_later", F.explode(F.lit([7 * week for week in range(weeks + 1)])))
-        .withColumn("event_date", F.date_add("day", days_later))
-        .where("event_date <= last_day")
-        .groupBy("event_date")
+    until_next = F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day")
+    days = events.groupBy(utc_date("ts").alias("day")).count().where("day IS NOT NULL")
+    calendar = days.withColumn("until", until_next).select(F.explode(F.sequence("day", "until")))
+    earlier, later = (F.median(F.when(days_later * side > 0, F.col("count"))) for side in (1, -1))
+    compared = (
+        days.withColumn("days_later", F.explode(F.lit(list(range(-7 * weeks, 7 * weeks + 1, 7)))))
+        .groupBy(F.date_add("day", days_later).alias("event_date"))
         .agg(
             total("count", where=days_later == 0).alias("event_rows"),
-            F.median(F.when(days_later > 0, F.col("count"))).alias("usual_rows"),
+            F.coalesce(earlier, later).alias("usual_rows"),
         )
-        .withColumn("alert", alert)
     )
+    all_days = calendar.toDF("event_date").join(compared, "event_date", "left")
+    return all_days.fillna(0, "event_rows").withColumn("alert", alert)
 
 
-def retries(events: DataFrame) -> DataFrame:
+def retries(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per day, the plays that their session repeats within a second, as a retrying player does.
 
-    Facts keep whole seconds only, so a retry becomes a fact of its own exactly when it falls into
-    the next second. ``counted_twice`` counts those.
+    Facts keep whole seconds only. So a play is ``counted_twice`` if its retry falls into the next
+    second, and both match the catalogue and pass the fact table's rules.
     """
-    retried = F.col("next_ts") - F.col("ts") <= RETRY_WITHIN_MS
-    in_next_second = quotient("next_ts", SECOND_MS) != quotient("ts", SECOND_MS)
+    flagged = (
+        play_rows(events)
+        .withColumn("is_fact", F.lit(False))
+        .union(play_rows(events_behind_facts(events, catalogue)).withColumn("is_fact", F.lit(True)))
+        .groupBy(*PLAY)
+        .agg(F.some("is_fact").alias("is_fact"))
+    )
+    retried = F.col("next.ts") - F.col("ts") <= RETRY_WITHIN_MS
+    in_next_second = quotient("next.ts", SECOND_MS) != quotient("ts", SECOND_MS)
+    both_facts = F.col("is_fact") & F.col("next.is_fact")
     return (
-        with_next_instant(plays(events), [*SESSION, *SPELLING])
+        with_next_row(flagged, [*SESSION, *SPELLING], ["is_fact"])
         .groupBy(utc_date("ts").alias("play_date"))
         .agg(
             F.count("*").alias("plays"),
             F.count_if(retried).alias("retried"),
-            F.count_if(retried & in_next_second).alias("counted_twice"),
+            F.count_if(retried & in_next_second & both_facts).alias("counted_twice"),
         )
     )
 
@@ -73,13 +83,15 @@ def numbering_gaps(events: DataFrame) -> DataFrame:
     """By the day on which sessions begin, the positions that their numbering skips.
 
     A player numbers a session's events from 0, so a skipped position is an event that was lost or
-    is still on its way, unless one of the ``unnumbered_rows`` stands for it.
+    is still on its way, unless one of the ``unnumbered_rows`` stands for it. Users who share a
+    session id each number their own events; an anonymous event counts with its likely user.
     """
     number = integer(F.col("iteminsession"), "int")
     expected = F.max("position").cast("bigint") + 1
     sessions = (
-        events.withColumn("position", F.when(number >= 0, number))
-        .groupBy("sessionid")
+        with_likely_users(events.select("sessionid", "userid", "ts", "iteminsession"))
+        .withColumn("position", F.when(number >= 0, number))
+        .groupBy("sessionid", F.coalesce("userid", "likely_userid"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.zeroifnull(expected - F.count_distinct("position")).alias("skipped"),
@@ -97,11 +109,12 @@ def numbering_gaps(events: DataFrame) -> DataFrame:
 def value_drift(
     staged: DataFrame, delivered: DataFrame, columns: Sequence[str] = STEADY_COLUMNS
 ) -> DataFrame:
-    """How far the mix of values in each of the ``columns`` has moved in the ``delivered`` events.
+    """Each value of the ``columns`` with its rows in the ``staged`` and the ``delivered`` events.
 
-    ``distance`` is the share of delivered rows that would have to change to restore the staged mix,
-    or null if a side is empty. Null counts as a value. ``top_new_value`` is the most frequent of
-    those never staged before, such as a page that a new player version has renamed.
+    Null counts as a value. ``is_new`` marks one never staged before, such as a page that a new
+    player version has renamed. ``shift`` is the change in its share, and ``column_distance`` the
+    share of delivered rows that would have to change to restore its column's staged mix. Both are
+    null if a side is empty.
     """
     as_text = [F.col(name).cast("string") for name in columns]
     counts = scratch.materialize(
@@ -109,20 +122,14 @@ def value_drift(
         .union(delivered.select(F.lit(False), *as_text))
         .unpivot("is_staged", list(columns), "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.count_if("is_staged").alias("before"), F.count_if(~F.col("is_staged")).alias("now"))
-    )
-    # The totals have one row per column.
-    totals = counts.groupBy("column_name").agg(
-        F.sum("before").alias("staged_rows"), F.sum("now").alias("delivered_rows")
-    )
-    shift = F.try_divide("now", "delivered_rows") - F.try_divide("before", "staged_rows")
-    is_new = F.col("before") == 0
-    return (
-        counts.join(F.broadcast(totals), "column_name")
-        .groupBy("column_name", "staged_rows", "delivered_rows")
         .agg(
-            (F.sum(F.abs(shift)) / 2).alias("distance"),
-            F.count_if(is_new).alias("new_values"),
-            first_by("value", -F.col("now"), where=is_new).alias("top_new_value"),
+            F.count_if("is_staged").alias("staged_rows"),
+            F.count_if(~F.col("is_staged")).alias("delivered_rows"),
         )
     )
+    # Every event has one value in each column.
+    before, now = counts.agg(total("staged_rows"), total("delivered_rows")).first()
+    shares = F.try_divide("delivered_rows", F.lit(now)) - F.try_divide("staged_rows", F.lit(before))
+    values = counts.withColumns({"is_new": F.col("staged_rows") == 0, "shift": shares * len(columns)})
+    distance = (F.sum(F.abs("shift")) / 2).alias("column_distance")
+    return values.join(F.broadcast(values.groupBy("column_name").agg(distance)), "column_name")

@@ -47,7 +47,8 @@ def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def retried_plays(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's plays are a player's retries, and how many of those count twice."""
-    return log_checks.retries(Snapshot(spark, folder).events)
+    snapshot = Snapshot(spark, folder)
+    return log_checks.retries(snapshot.events, snapshot.catalogue)
 
 
 def session_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,7 @@ def session_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the delivered log's mix of pages, plans and codes is from the staged one."""
+    """How the share of each page, plan and code has moved in the delivery, and which are new."""
     snapshot = Snapshot(spark, folder)
     delivered = delivered_events(snapshot.log_lines, snapshot.log_paths)
     return log_checks.value_drift(snapshot.events, delivered)

@@ -14,9 +14,7 @@ WITH cells AS (
     FROM counts
     WINDOW same_column AS (PARTITION BY column_name)
 )
-SELECT column_name, sum(staged)::BIGINT AS staged_rows, sum(delivered)::BIGINT AS delivered_rows,
-       sum(abs(delivered_share - staged_share)) / 2 AS distance,
-       count(*) FILTER (staged = 0) AS new_values,
-       first(value ORDER BY delivered DESC, value NULLS FIRST) FILTER (staged = 0) AS top_new_value
+SELECT column_name, value, staged AS staged_rows, delivered AS delivered_rows, staged = 0 AS is_new,
+       delivered_share - staged_share AS shift,
+       sum(abs(delivered_share - staged_share)) OVER (PARTITION BY column_name) / 2 AS column_distance
 FROM shares
-GROUP BY ALL

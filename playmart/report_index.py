@@ -27,7 +27,7 @@ REPORTS = {
     "play_reconciliation": (star_checks.reconciliation, STAGING_TABLES),
     "distribution_key_skew": (star_checks.distribution_skew, [*STAGING_TABLES, SONGPLAYS]),
     "daily_volume_alerts": (log_checks.daily_volumes, [STAGING_EVENTS]),
-    "retried_plays": (log_checks.retries, [STAGING_EVENTS]),
+    "retried_plays": (log_checks.retries, STAGING_TABLES),
     "session_numbering_gaps": (log_checks.numbering_gaps, [STAGING_EVENTS]),
     "unmatched_plays": (gaps.lost_plays, STAGING_TABLES),
     "ambiguous_catalog_pairs": (gaps.ambiguous_spellings, STAGING_TABLES),

@@ -14,11 +14,32 @@ from tests.support import assert_same_rows
 DAY_MS = 86_400_000
 
 
-def test_lost_and_doubled_days_raise_an_alert(spark):
-    rows_per_day = {0: 4, 7: 4, 21: 9, 28: 1}
+def test_lost_and_exactly_doubled_days_raise_an_alert_even_in_the_first_week(spark):
+    rows_per_day = dict.fromkeys(range(28), 4) | {2: 0, 3: 8, 15: 0, 22: 8, 25: 2, 26: 5}
     events = [event(ts=day * DAY_MS) for day, rows in rows_per_day.items() for _ in range(rows)]
     days = log_checks.daily_volumes(events_frame(spark, events)).orderBy("event_date").collect()
-    assert [day.alert for day in days] == [None, None, "missing", "high", "low"]
+    alerts = {number: day.alert for number, day in enumerate(days) if day.alert}
+    # Day 10 has only the doubled day 3 to go by.
+    assert alerts == {2: "missing", 3: "high", 10: "low", 15: "missing", 22: "high", 25: "low"}
+
+
+def test_retry_counts_twice_only_if_both_plays_become_facts(spark):
+    changes = [{}, {"song": "Unlisted"}, {"level": None}]
+    events = [event(sessionid=at, ts=900, **change) for at, change in enumerate(changes)]
+    events += [event(sessionid=0, ts=1100), event(sessionid=1, ts=1100, song="Unlisted")]
+    events += [event(sessionid=2, ts=1100), event(sessionid=3, ts=100), event(sessionid=3, ts=200)]
+    days = log_checks.retries(events_frame(spark, events), songs_frame(spark, [song()]))
+    assert days.collect() == [(date(1970, 1, 1), 8, 4, 1)]
+
+
+def test_one_user_does_not_hide_the_gap_of_another_in_the_same_session(spark):
+    numbered = [(None, 0), (1, 1), (1, 2), (2, 0), (2, 2), (None, 3)]
+    events = [
+        event(userid=user, iteminsession=str(position), ts=at)
+        for at, (user, position) in enumerate(numbered)
+    ]
+    gaps = log_checks.numbering_gaps(events_frame(spark, events))
+    assert gaps.collect() == [(date(1970, 1, 1), 2, 1, 1, 0)]
 
 
 def test_skipped_positions_are_counted_despite_repeats_and_odd_numbers(spark):
@@ -32,12 +53,18 @@ def test_skipped_positions_are_counted_despite_repeats_and_odd_numbers(spark):
     assert gaps.collect() == [(date(1970, 1, 1), 3, 1, 3, 5)]
 
 
-def test_renamed_page_shows_as_drift(spark):
+def test_every_new_page_is_named(spark):
     staged = events_frame(spark, [event()] * 3 + [event(page=None)])
-    delivered = events_frame(spark, [event(page="PlaySong"), event(page=None)])
+    delivered = events_frame(spark, [event(page=page) for page in ("Play", "Skip", None, None)])
     assert_same_rows(
         log_checks.value_drift(staged, delivered, ["page", "status"]),
-        [("page", 4, 2, 0.75, 1, "PlaySong"), ("status", 4, 2, 0.0, 0, None)],
+        [
+            ("page", "NextSong", 3, 0, False, -0.75, 0.75),
+            ("page", None, 1, 2, False, 0.25, 0.75),
+            ("page", "Play", 0, 1, True, 0.25, 0.75),
+            ("page", "Skip", 0, 1, True, 0.25, 0.75),
+            ("status", "200", 4, 4, False, 0.0, 0.0),
+        ],
     )
 
 
