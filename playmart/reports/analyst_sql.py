@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, SONGS, TIME
 
-# A song can have several rows in its dimension, and a hit has a large share of all facts.
-# So both sides are reduced to one row per song and month before they meet.
+# A play has a fact for each song that it matches, and they count as equal parts of it. A song can
+# have several rows in its dimension, and a hit has a large share of all facts. So both sides are
+# reduced to one row per song and month before they meet.
 _MONTHLY_HOURS = """
-WITH played AS (
-    SELECT year, month, level, song_id, count(*) AS plays
-    FROM {songplays} JOIN {time} USING (start_time)
+WITH plays AS (
+    SELECT start_time, level, collect_set(song_id) AS versions
+    FROM {songplays}
+    GROUP BY user_id, session_id, start_time, level
+), played AS (
+    SELECT year, month, level, song_id, sum(1 / size(versions)) AS plays
+    FROM plays JOIN {time} USING (start_time) LATERAL VIEW explode(versions) AS song_id
     GROUP BY ALL
 ), lengths AS (
     SELECT song_id, double(max(duration)) AS seconds FROM {songs} GROUP BY song_id
 )
-SELECT year, month, level, sum(plays) AS plays, count(*) AS songs,
-       zeroifnull(sum(plays * seconds)) / 3600 AS hours
+SELECT year, month, level, bigint(round(sum(plays))) AS plays, count(*) AS songs,
+       zeroifnull(sum(plays * seconds)) / 3600 AS hours_started
 FROM played LEFT JOIN lengths USING (song_id)
 GROUP BY ALL
 """
@@ -27,6 +32,7 @@ GROUP BY ALL
 def monthly_hours(warehouse: Warehouse) -> DataFrame:
     """Plays, songs and hours of music started per month and plan, in a warehouse with a database.
 
+    Each play adds its song's full length once, even if it was skipped.
     The catalog knows the tables' sizes, so Spark broadcasts a dimension only while it is small.
     """
     names = {table.name: warehouse.catalog.name(table) for table in (SONGPLAYS, SONGS, TIME)}

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.aggregates import first_by, total
 from playmart.functions.basics import quotient
-from playmart.functions.times import MINUTE_MS, period_number, utc_date, week_start
-from playmart.plans.plays import play_rows
-from playmart.plans.star import play_events
+from playmart.functions.times import HOUR_MS, period_number, utc_date, week_start
+from playmart.operators.sequences import with_next_instant
+from playmart.plans.plays import SESSION, play_rows, plays_with_length
 
 _ACTIVITY_WINDOWS = (1, 7, 28)
 
@@ -145,27 +146,39 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def simultaneous_use(events: DataFrame, slot_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """The users who played in several sessions within one slot of time, as shared accounts do.
+def simultaneous_use(events: DataFrame) -> DataFrame:
+    """The users who start songs while another of their sessions is playing, as shared accounts do.
 
-    Counts each one's slots with a play and those with more than one session, and gives the most
-    sessions and places that any slot has seen.
+    A song runs for its length or until its session's next one. The last song of a session may have
+    been abandoned, so only its start counts, and moving on to another player is no overlap. Starts
+    and ends are swept hour by hour; an hour then adds what is still running from those before.
     """
-    slots = (
-        play_events(events)
-        .where("userid IS NOT NULL")
-        .select("userid", period_number("ts", slot_ms).alias("slot"), "sessionid", "location")
-        .distinct()
-        .groupBy("userid", "slot")
+    instants = plays_with_length(events).groupBy(*SESSION, "ts").agg(F.max("length_ms").alias("ms"))
+    until = F.when(F.isnotnull("next_ts"), F.least(F.try_add("ts", "ms"), "next_ts"))
+    in_hour = Window.partitionBy("userid", "hour").orderBy("at")
+    levels = scratch.materialize(
+        with_next_instant(instants, SESSION)
+        .withColumn("end_ts", F.coalesce(until, F.try_add("ts", F.lit(1))))
+        .selectExpr("userid", "stack(2, ts, 1, end_ts, -1) AS (at, step)")
+        .where("at IS NOT NULL")
+        .groupBy("userid", "at")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
+        .withColumn("hour", period_number("at", HOUR_MS))
+        .withColumn("rise", F.sum("change").over(in_hour))
+        .groupBy("userid", "hour", "rise")
+        .agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    )
+    carried = F.sum("change").over(Window.partitionBy("userid").orderBy("hour")) - F.col("change")
+    hours = levels.groupBy("userid", "hour").agg(F.sum("change").alias("change"))
+    playing = F.col("carried") + F.col("rise")
+    return (
+        levels.where("starts > 0")
+        .join(hours.select("userid", "hour", carried.alias("carried")), ["userid", "hour"])
+        .groupBy("userid")
         .agg(
-            F.count_distinct("sessionid").alias("sessions"),
-            F.count_distinct("location").alias("locations"),
+            F.sum("starts").alias("song_starts"),
+            total("starts", where=playing > 1).alias("overlapping_starts"),
+            F.max(playing).alias("peak_sessions"),
         )
+        .where("overlapping_starts > 0")
     )
-    users = slots.groupBy("userid").agg(
-        F.count("*").alias("active_slots"),
-        F.count_if(F.col("sessions") > 1).alias("shared_slots"),
-        F.max("sessions").alias("peak_sessions"),
-        F.max("locations").alias("peak_locations"),
-    )
-    return users.where("shared_slots > 0")

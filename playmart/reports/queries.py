@@ -49,7 +49,7 @@ def catalog_reach_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_hours_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star, publish it in Spark's catalog, and total the listening hours there in SQL."""
+    """Store the star, publish it in Spark's catalog, and total the hours started there in SQL."""
     tables = (SONGPLAYS, SONGS, TIME)
     warehouse = Warehouse.temporary(spark, *tables, in_catalog=True)
     build_tables(warehouse, Star.of(Snapshot(spark, folder)), tables)

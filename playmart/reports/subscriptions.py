@@ -41,7 +41,7 @@ def facts_in_plan_periods(facts: DataFrame, events: DataFrame) -> DataFrame:
         "string(userid) AS user_id", "valid_from_ts AS ts", "version", "level"
     )
     timed = facts.withColumn("ts", since_epoch("MILLISECOND", "start_time") + 999)
-    return as_of_join(*scratch.materialize_all(timed, periods), ["user_id"]).selectExpr(
+    return as_of_join(timed, periods, ["user_id"]).selectExpr(
         *facts.columns,
         "change.version AS plan_version",
         "change.level AS plan",
@@ -100,13 +100,17 @@ def royalty_shares(facts: DataFrame) -> DataFrame:
     """Each artist's share of a month's subscription fees, under the two usual rules.
 
     Pro rata, every paid play earns the same. User-centric, each paying listener's fee is divided
-    among their own plays, so an account that never stops playing cannot drain the pool.
+    among their own plays, so an account that never stops playing cannot drain the pool. A play
+    that matches several songs has a fact for each, and they share its earnings equally.
     """
     month = month_start("start_time").alias("month_start")
     heard = scratch.materialize(
         facts.where("level = 'paid'")
+        .groupBy("user_id", "session_id", "start_time")
+        .agg(F.collect_set(F.struct("song_id", "artist_id")).alias("versions"))
+        .withColumn("artist_id", F.explode("versions.artist_id"))
         .groupBy(month, "user_id", "artist_id")
-        .agg(F.count("*").alias("plays"))
+        .agg(F.sum(1 / F.size("versions")).alias("plays"))
     )
     payers = heard.groupBy("month_start", "user_id").agg(F.sum("plays").alias("own_plays"))
     pools = payers.groupBy("month_start").agg(

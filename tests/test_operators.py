@@ -139,6 +139,15 @@ def test_periods_run_on_through_blocks(spark, timed_rows, block_ms):
     assert_same_rows(sequences.periods_of_equal_value(rows, ["key"], "label", block_ms), expected)
 
 
+def test_as_of_join_spreads_a_key_that_fills_one_hour(spark, large_tables):
+    rows = spark.range(0, 80_000, numPartitions=4).selectExpr("1 AS key", "id % 3600 * 1000 AS ts")
+    changes = small_frame(spark, [(1, 0, "a")], "key int, ts bigint, label string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = sequences.as_of_join(rows, changes, ["key"]).where("change.label = 'a'")
+        rows_per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(rows_per_task) == 80_000 and max(rows_per_task) < 15_000
+
+
 def test_tiles_give_each_pair_of_a_group_once(spark):
     groups = {"large": range(30), "small": range(2), "single": range(1)}
     members = [(group, item) for group, items in groups.items() for item in items]
