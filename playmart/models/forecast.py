@@ -14,14 +14,11 @@ from playmart.plans.plays import plays
 _WEEK_HOURS = 7 * 24
 # Each week counts this much of the week after it.
 _WEEKLY_DECAY = 0.7
-# Hours above this quantile are cut back to it, so that a single burst is not taken for a rhythm.
-_BURST_QUANTILE = 0.995
 
 
 def _week_slots(hourly: DataFrame, start: int) -> DataFrame:
     """For each hour of the week from ``start``: its plays, and the weighted sum of earlier ones."""
     hour = F.col("hour")
-    burst = hourly.where(hour < start).agg(F.percentile_approx("count", _BURST_QUANTILE)).first()[0]
     weight = F.pow(_WEEKLY_DECAY, quotient(start - 1 - hour, _WEEK_HOURS))
     quiet_week = hourly.sparkSession.range(start, start + _WEEK_HOURS, numPartitions=1)
     return (
@@ -29,7 +26,7 @@ def _week_slots(hourly: DataFrame, start: int) -> DataFrame:
         .groupBy(F.pmod(hour - start, _WEEK_HOURS).alias("slot"))
         .agg(
             total("count", where=hour >= start).alias("actual_plays"),
-            total(F.least("count", F.lit(burst)) * weight, where=hour < start).alias("recent"),
+            total(F.col("count") * weight, where=hour < start).alias("recent"),
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart import scratch
 from playmart.functions.basics import quotient
 from playmart.functions.times import DAY_MS
+from playmart.models.fitting import MAX_ITERATIONS, require_convergence
 from playmart.plans.plays import latest_play_ts, play_rows
 
 _TEST_EVERY = 5
@@ -58,7 +59,8 @@ def lapse_scores(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     training = examples.where("split = 'train'")
     users, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if 0 < lapsed < users:
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+        require_convergence("the logistic regression", model.summary.totalIterations)
         examples, score = model.transform(examples), vector_to_array("probability")[1]
     else:
         score = F.lit((lapsed + 1) / (users + 2))

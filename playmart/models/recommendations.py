@@ -1,98 +1,90 @@
-"""Artist recommendations from a nearest-neighbour model of what is played back to back.
+"""Artist recommendations from what listeners of a similar taste play.
 
-Users are never scored against all artists. The model links each artist to its nearest neighbours,
-so the work grows with the number of plays. Popularity settles the rest.
+Matrix factorisation of all that anyone has played gives each user a vector, and k-means groups
+these into tastes. Each taste ranks all artists once, and a user gets the top of that ranking without
+what they know. So no evidence is cut off, and users are never scored against all artists.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.concurrency import run_together
 from playmart.functions.times import DAY_MS
+from playmart.models.fitting import k_means
 from playmart.operators.joins import skew_join
-from playmart.operators.pairs import in_both_directions
 from playmart.operators.ranking import number_in_order, top_per_group
-from playmart.plans.plays import latest_play_ts, play_rows, successive_plays
+from playmart.plans.plays import latest_play_ts, play_rows
 
-NEIGHBOURS = 20
-# Added to an artist's evidence, so that the neighbours of a rarely played artist count for less.
-_SHRINKAGE = 50
+# Each taste counts this many average listeners as its own, so a small one follows general tastes.
+_PRIOR_LISTENERS = 20
 _RANKS_PER_ROW = 10_000
 
 
-def _neighbours(training: DataFrame) -> DataFrame:
-    """Each artist's closest others, by the number of users who played the two back to back."""
-    evidence = in_both_directions(
-        successive_plays(training.distinct())
-        .where("artist != next_artist")
-        .groupBy(
-            F.least("artist", "next_artist").alias("first"),
-            F.greatest("artist", "next_artist").alias("second"),
-        )
-        .agg(F.count_distinct("userid").alias("users"))
+def _with_tastes(users: DataFrame, history: DataFrame, tastes: int) -> DataFrame:
+    """The factorisation takes 32-bit ids. The rare users whose hashes collide share a vector."""
+    blocks = history.sparkSession.sparkContext.defaultParallelism
+    played = history.selectExpr("hash(userid) AS user", "hash(artist) AS item", "1F AS rating")
+    als = ALS(rank=8, maxIter=5, regParam=0.01, implicitPrefs=True, seed=1).setNumBlocks(blocks)
+    factors = scratch.materialize(als.fit(played).userFactors)
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(
+        factors.select("id", array_to_vector("features").alias("vector"))
     )
-    totals = evidence.groupBy("first").agg(F.sum("users").alias("total"))
-    closest = top_per_group(evidence, ["first"], [F.desc("users"), "second"], NEIGHBOURS)
-    return closest.join(totals, "first").select(
-        F.col("first").alias("artist"),
-        F.col("second").alias("neighbour"),
-        (F.col("users") / (F.col("total") + _SHRINKAGE)).alias("closeness"),
+    assigned = k_means(directions, tastes, seed=1, tolerance=0.05).transform(directions)
+    return users.join(assigned, F.hash("userid") == F.col("id")).select(
+        *users.columns, F.col("prediction").alias("taste")
     )
 
 
-def _popular_choices(history: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """Enough of the most popular artists for each user that ``length`` of them are new.
+def _rankings(history: DataFrame, users: DataFrame, tastes: int, user_count: int) -> DataFrame:
+    """Every artist for every taste, best first, with a ``rank`` that runs on through the tastes."""
+    own_listeners = [F.count_if(F.col("taste") == taste) for taste in range(tastes)]
+    prior = F.count("*") * _PRIOR_LISTENERS / max(user_count, 1)
+    scores = (
+        skew_join(history, users, ["userid"])
+        .groupBy("artist")
+        .agg(F.array(*(-(listeners + prior) for listeners in own_listeners)).alias("by_taste"))
+        .select("artist", F.posexplode("by_taste").alias("taste", "obscurity"))
+    )
+    ranked = number_in_order(scores, ["taste", "obscurity", "artist"], "rank")
+    return ranked.select("rank", "artist", (-F.col("obscurity")).alias("score"))
 
-    Their scores are negative, so they fill only the places that the neighbours leave.
-    """
-    needs = history.groupBy("userid").agg((F.count("*") + length - 1).alias("last_rank"))
+
+def _top_ranks(users: DataFrame, artist_count: int, length: int) -> DataFrame:
+    """Enough of the top of each user's ranking that ``length`` of its artists are new to them."""
+    first = F.col("taste").cast("bigint") * artist_count
+    last = first + F.least(F.col("known") + length, F.lit(artist_count)) - 1
     # Counting off in two steps keeps the arrays short for a user who has played nearly everyone.
-    stretches = F.sequence(F.lit(0), "last_rank", F.lit(_RANKS_PER_ROW))
-    ranks = (
-        needs.withColumn("lowest", F.explode(stretches))
-        .withColumn("highest", F.least(F.col("lowest") + _RANKS_PER_ROW - 1, "last_rank"))
+    return (
+        users.withColumn("lowest", F.explode(F.sequence(first, last, F.lit(_RANKS_PER_ROW))))
+        .withColumn("highest", F.least(F.col("lowest") + _RANKS_PER_ROW - 1, last))
         .select("userid", F.explode(F.sequence("lowest", "highest")).alias("rank"))
     )
-    return skew_join(ranks, popularity, ["rank"]).selectExpr(
-        "userid", "artist", "1D / (rank + 2) - 1 AS score"
-    )
 
 
-def recommend(events: DataFrame, length: int = 10, held_out_days: int = 0) -> DataFrame:
+def recommend(
+    events: DataFrame, length: int = 10, held_out_days: int = 0, tastes: int = 16
+) -> DataFrame:
     """For each listener, the ``length`` best artists that they have not played.
 
     The last ``held_out_days`` of plays are ignored, so that the result can be checked on them.
     """
     cutoff = latest_play_ts(events) - held_out_days * DAY_MS
     training = play_rows(events).where(F.col("ts") <= cutoff)
+    history = scratch.materialize(training.select("userid", "artist").distinct())
+    user_count, artist_count = history.agg(*map(F.count_distinct, history.columns)).first()
 
-    def history_and_popularity() -> tuple[DataFrame, DataFrame]:
-        played = scratch.materialize(training.groupBy("userid", "artist").count())
-        listeners = played.groupBy("artist").agg((-F.count("*")).alias("obscurity"))
-        return played, number_in_order(listeners, ["obscurity", "artist"], "rank")
-
-    (history, popularity), neighbours = run_together(
-        events.sparkSession,
-        history_and_popularity,
-        lambda: scratch.materialize(_neighbours(training)),
-    )
-    votes = skew_join(history, neighbours, ["artist"]).selectExpr(
-        "userid", "neighbour AS artist", "sqrt(count) * closeness AS score"
-    )
-    from_votes = F.sum(F.when(F.col("score") > 0, F.col("score")))
-    # The history joins in without a score, which marks the artists that the user has played.
-    scores = (
-        votes.unionByName(_popular_choices(history, popularity, length))
-        .unionByName(history.drop("count"), allowMissingColumns=True)
-        .groupBy("userid", "artist")
-        .agg(
-            F.coalesce(from_votes, F.max("score")).alias("score"),
-            F.some(F.isnull("score")).alias("played"),
-        )
-        .where("NOT played")
-    )
-    best = top_per_group(scores, ["userid"], [F.desc("score"), "artist"], length)
+    users = history.groupBy("userid").agg(F.count("*").alias("known"))
+    if user_count:
+        users = scratch.materialize(_with_tastes(users, history, tastes))
+    else:
+        users = users.withColumn("taste", F.lit(0))
+    rankings = _rankings(history, users, tastes, user_count)
+    candidates = skew_join(_top_ranks(users, artist_count, length), rankings, ["rank"])
+    new = candidates.join(history, ["userid", "artist"], "left_anti")
+    best = top_per_group(new, ["userid"], ["rank"], length)
     return best.select("userid", "position", "artist", "score")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from playmart.concurrency import run_together
 from playmart.functions.aggregates import last_by
 from playmart.functions.basics import quotient
 from playmart.functions.times import DAY_MS
+from playmart.models.fitting import k_means
 from playmart.plans.plays import plays
 
 _DAY_PARTS = 6
@@ -43,8 +43,8 @@ def _distances(centres: Centres) -> Column:
 def _fit(profiles: DataFrame, count: int) -> Centres:
     """The centres of the best of a few k-means runs."""
     points = profiles.select(array_to_vector(F.array(*_SHARES)).alias("features"))
-    runs = (KMeans(k=count, seed=seed, maxIter=15, tol=5e-3) for seed in _SEEDS)
-    models = run_together(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
+    runs = (partial(k_means, points, count, seed, tolerance=5e-3) for seed in _SEEDS)
+    models = run_together(profiles.sparkSession, *runs)
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 

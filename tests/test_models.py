@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.models import forecast, lapse, recommendations, segments
+from playmart.models import fitting, forecast, lapse, recommendations, segments
 from playmart.models import queries as models
 from playmart.sources.snapshot import Snapshot
 from tests.samples import event, events_frame
@@ -90,17 +90,20 @@ def test_recommendations_are_new_and_beat_popularity(spark, folder, kind, plays)
     assert kind != "large" or hits > 1.1 * baseline_hits
 
 
-def test_popular_artists_fill_the_places_that_neighbours_leave(spark):
-    heard = {1: "AB", 2: "A", 3: "C", 4: "C", 5: "D", 6: "ABCD"}
-    plays = [
-        event(userid=user, sessionid=1 if user == 1 else at, ts=at, artist=artist)
-        for user, artists in heard.items()
-        for at, artist in enumerate(artists)
-    ]
+def test_listener_gets_what_others_of_their_taste_play_before_what_is_popular(spark):
+    heard = ["ABC", *["ABCD"] * 20, *["WXYZ"] * 40]
+    plays = [event(userid=user, artist=artist) for user, own in enumerate(heard) for artist in own]
     lists = defaultdict(str)
-    for row in sorted(recommendations.recommend(events_frame(spark, plays), length=2).collect()):
+    for row in sorted(recommendations.recommend(events_frame(spark, plays), 2, tastes=2).collect()):
         lists[row.userid] += row.artist
-    assert lists == {1: "CD", 2: "BC", 3: "AB", 4: "AB", 5: "AC"}
+    assert (lists[0], lists[1], lists[60]) == ("DW", "WX", "AB")
+
+
+def test_fit_that_has_not_converged_fails(spark, folders, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
+    for fit in (segments.listening_time_segments, lapse.lapse_scores):
+        with pytest.raises(RuntimeError, match="has not converged"):
+            fit(Snapshot(spark, folders["realistic"]).events)
 
 
 def test_lapse_scores_rank_the_test_users(spark, folder, kind, plays):
@@ -190,6 +193,16 @@ def test_forecast_repeats_a_steady_rhythm_whatever_the_week_brings(spark):
     }
 
 
+def test_forecast_keeps_the_whole_of_a_peak(spark):
+    def weekly_total(peak: int) -> float:
+        steady = [event(ts=hour * HOUR_MS) for hour in range(35 * 24)]
+        burst = [event(ts=27 * DAY_MS + 1 + at) for at in range(peak)]
+        week = forecast.hourly_forecast(events_frame(spark, steady + burst))
+        return week.agg(F.sum("forecast_plays")).first()[0] - 168
+
+    assert 500 < weekly_total(2000) == pytest.approx(2 * weekly_total(1000))
+
+
 def test_songs_that_share_sessions_have_close_vectors(spark, folder, kind, plays):
     counts = Counter(play[3:] for play in plays)
     rows = models.song_embeddings(spark, folder).collect()
