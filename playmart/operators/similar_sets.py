@@ -3,45 +3,49 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.aggregates import total
 from playmart.functions.digests import set_digest
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import tiled_pairs
 
-# Similarity of unrelated sets that merely share a few popular elements.
-_BACKGROUND_SIMILARITY = 0.05
-_ELEMENTS_PER_TASK = 100_000
-
-
-def band_shape(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """``(bands, hashes per band)`` that miss a pair at ``threshold`` at most at ``miss_rate``.
-
-    Bands widen with the number of sets, so that a set has about one chance meeting per band.
-    """
-    width = max(3, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_SIMILARITY)))
-    if threshold >= 1:
-        return 1, width
-    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width))), width
-
-
-def _candidates(members: DataFrame, elements: int, bands: int, width: int) -> DataFrame:
-    """The pairs of ``struct(size, owner)`` that agree in at least one band."""
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, elements // _ELEMENTS_PER_TASK)
-    minima = (F.min(F.xxhash64("code", "band", F.lit(row))) for row in range(width))
-    # With a set's elements side by side, the minima are taken before the shuffle.
+# Few enough minima for one compiled aggregation.
+SIGNATURE_LENGTH = 96
+
+_MAX_BANDS = 2_000
+
+
+def bands(threshold: float, miss_rate: float, width: int) -> list[list[int]]:
+    """Choices of ``width`` places in the signature that miss a pair at most at ``miss_rate``."""
+    places, choices = SIGNATURE_LENGTH, math.comb(SIGNATURE_LENGTH, width)
+    # By the number of places in which a pair at the threshold agrees, the chance to miss it so far.
+    missed = [
+        math.comb(places, agreeing) * threshold**agreeing * (1 - threshold) ** (places - agreeing)
+        for agreeing in range(places + 1)
+    ]
+    draw, chosen = random.Random(0), []
+    while sum(missed) > miss_rate:
+        if len(chosen) == _MAX_BANDS:
+            raise ValueError(f"bands of {width} are too wide for a similarity of {threshold}")
+        chosen.append(draw.sample(range(places), width))
+        missed = [chance * (1 - math.comb(at, width) / choices) for at, chance in enumerate(missed)]
+    return chosen
+
+
+def _candidates(members: DataFrame, chosen_bands: list[list[int]]) -> DataFrame:
+    """The pairs of ``struct(size, owner)`` whose signatures agree in at least one band."""
+    minima = (F.min(F.xxhash64("code", F.lit(place))) for place in range(SIGNATURE_LENGTH))
+    in_band = (F.col("signature")[F.col("places")[at]] for at in range(len(chosen_bands[0])))
     buckets = (
         members.select("owner", "size", F.xxhash64("element").alias("code"))
-        .repartition(tasks, "owner", F.pmod("code", F.ceil(F.col("size") / _ELEMENTS_PER_TASK)))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", F.struct("size", "owner").alias("member"))
+        .groupBy("owner", "size")
+        .agg(F.array(*minima).alias("signature"))
+        .withColumn("places", F.explode(F.from_json(F.lit(str(chosen_bands)), "array<array<int>>")))
+        .select(F.xxhash64(*in_band).alias("bucket"), F.struct("size", "owner").alias("member"))
     )
     return tiled_pairs(scratch.materialize(buckets), ["bucket"], "member")
 
@@ -65,13 +69,20 @@ def _measured(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.01
+    members: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    miss_rate: float = 0.01,
+    band_width: int = 5,
 ) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``members`` holds distinct ``(owner, element)``. Gives ``(first, second, shared, jaccard)`` with
     ``first < second`` and true values; a pair can be missed, but none is wrong. Owners of equal
     sets are searched and measured once for all of them.
+
+    Each set gets one signature of fixed length, so neither the work for a row nor whether a pair is
+    found depends on the other sets. Wider bands make more buckets, and fewer meetings by chance.
     """
     members = scratch.materialize(members)
     sets = (
@@ -82,10 +93,9 @@ def similar_sets(
     delegates = sets.groupBy("content").agg(F.min("owner").alias("delegate"))
     owners = scratch.materialize(skew_join(sets, delegates, ["content"]).drop("content"))
     distinct_sets = owners.where("owner = delegate").drop("delegate")
-    set_count, elements = distinct_sets.agg(F.count("*"), total("size")).first()
 
     searched = skew_join(members, distinct_sets, ["owner"])
-    candidates = _candidates(searched, elements, *band_shape(set_count, threshold, miss_rate))
+    candidates = _candidates(searched, bands(threshold, miss_rate, band_width))
     similar = _measured(candidates, members, threshold)
     for delegate, name in (("owner", "first"), ("other", "second")):
         represented = owners.selectExpr(f"delegate AS {delegate}", f"owner AS {name}")

@@ -14,7 +14,7 @@ from playmart.operators import cooccurrence, joins, pagerank, ranking, sequences
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.pairs import tiled_pairs
-from playmart.operators.similar_sets import band_shape, similar_sets
+from playmart.operators.similar_sets import bands, similar_sets
 from playmart.operators.typos import within_two_edits
 from playmart.session import small_frame
 from tests.support import assert_same_rows, final_plan, settings
@@ -245,10 +245,11 @@ def test_similar_sets_are_true_and_nearly_complete(spark):
     assert len(found) == len({row[:2] for row in found}) >= 0.97 * len(true) > 100
 
 
-@pytest.mark.parametrize("sets", [0, 10**3, 10**9])
-def test_bands_keep_the_miss_rate_at_any_size(sets):
-    bands, width = band_shape(sets, threshold=0.5, miss_rate=0.01)
-    assert (1 - 0.5**width) ** bands <= 0.01
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_bands_keep_the_miss_rate(threshold):
+    pick, chosen = random.Random(3), bands(threshold, miss_rate=0.01, width=5)
+    trials = ({at for at in range(96) if pick.random() < threshold} for _ in range(5000))
+    assert sum(not any(map(agreeing.issuperset, chosen)) for agreeing in trials) <= 75
 
 
 def edit_distance(one: str, other: str) -> int:
