@@ -18,13 +18,12 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.functions.aggregates import first_by, total
 from playmart.matching import variants
+from playmart.matching.variants import SAME_DURATION_SECONDS
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import greatest_per_group
 from playmart.operators.typos import within_two_edits
 
-SAME_DURATION_SECONDS = 3
-
 _SHORT_NAME = 12
 # What tells kinds of candidates apart. These columns have at most 48 combinations.
 _KIND = ["differs_in", "distance", "short", "same_digits", "listed_sides"]
@@ -42,7 +41,7 @@ def _agree(seconds: str, other_seconds: str) -> Column:
 
 
 def _agreement(named: DataFrame) -> Agreement:
-    """Compare each variant's listed and played duration, and any two variants' bins of duration."""
+    """Compare each name's listed and played duration, and any two names' bins of duration."""
     agrees = _agree("listed_seconds", "played_seconds")
     bins = named.groupBy(F.rint(F.col("seconds") / (2 * SAME_DURATION_SECONDS))).agg(
         F.count("seconds").cast("double").alias("size"),
@@ -103,12 +102,13 @@ def _with_probability(candidates: DataFrame, agreement: Agreement) -> DataFrame:
     return candidates.join(F.broadcast(kinds), _KIND).withColumn("probability", odds / (odds + 1))
 
 
-def _links_by_name(named: DataFrame, min_probability: float) -> DataFrame:
+def _links_by_name(mentions: DataFrame, min_probability: float) -> DataFrame:
     """Each variant's likeliest link. With only one, a vague name cannot merge two recordings."""
+    named = scratch.materialize(variants.summarize(mentions, "variant"))
     candidates, agreement = run_together(
         named.sparkSession,
         lambda: scratch.materialize(_candidates(named)),
-        partial(_agreement, named),
+        partial(_agreement, variants.summarize(mentions)),
     )
     likely = _with_probability(candidates, agreement).where(F.col("probability") >= min_probability)
     return greatest_per_group(likely, ["first"], ["probability", "second"])
@@ -140,8 +140,7 @@ def link_recordings(
     artist and title. ``link_probability`` is set where a spelling was linked despite a typo.
     """
     mentions = scratch.materialize(variants.mentions(events, catalogue))
-    named = scratch.materialize(variants.variants(mentions))
-    links = _links_by_name(named, min_probability).unionByName(
+    links = _links_by_name(mentions, min_probability).unionByName(
         _links_by_song_id(mentions), allowMissingColumns=True
     )
     grouped = _with_components(mentions, scratch.materialize(links))

@@ -20,6 +20,7 @@ from playmart.warehouse import rules
 from playmart.warehouse.tables import SONGPLAYS
 
 _NORMAL = ["normal_artist", "normal_song"]
+_IDS = ["song_id", "artist_id"]
 _NAMED = "artist IS NOT NULL AND song IS NOT NULL"
 
 # Whole seconds that no catalogue duration reaches, and that stand for an unusable length.
@@ -33,36 +34,35 @@ def _with_normal_forms(spellings: DataFrame) -> DataFrame:
 
 
 def _by_normal_form(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
+    records = as_logged(catalogue).select(*SPELLING, *_IDS).distinct()
     songs = (
-        _with_normal_forms(as_logged(catalogue).select(*SPELLING, "song_id"))
-        .select(*_NORMAL, "song_id")
-        .distinct()
+        _with_normal_forms(records)
         .groupBy(*_NORMAL)
-        .agg(F.min("song_id").alias("song_id"), F.count("*").alias("candidates"))
+        .agg(F.min(F.struct(*_IDS)).alias("ids"), F.count_distinct("song_id").alias("candidates"))
     )
     matched = skew_join(_with_normal_forms(unlisted), songs, _NORMAL)
-    return matched.select(*SPELLING, "song_id", "candidates", "event_rows")
+    return matched.select(*SPELLING, "ids.*", "candidates", "event_rows")
 
 
 def _by_closest_title(unlisted: DataFrame, catalogue: DataFrame) -> DataFrame:
     titles = (
         catalogue.where("artist_name != '' AND title != ''")
         .groupBy(F.col("artist_name").alias("artist"), "title")
-        .agg(F.min("song_id").alias("song_id"))
+        .agg(F.min(F.struct(*_IDS)).alias("ids"))
     )
     close = within_two_edits(unlisted.where("song != ''"), titles, ["artist"], "song", "title")
-    best = least_per_group(close, [*SPELLING, "event_rows"], ["distance", "title", "song_id"])
-    return best.select(*SPELLING, "title", "song_id", "distance", "event_rows")
+    best = least_per_group(close, [*SPELLING, "event_rows"], ["distance", "title", "ids"])
+    return best.select(*SPELLING, "title", "ids.*", "distance", "event_rows")
 
 
 def match_normalized(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Match unlisted spellings that differ only in case, white space or Unicode form."""
-    return _by_normal_form(unlisted_spellings(events, catalogue), catalogue)
+    return _by_normal_form(unlisted_spellings(events, catalogue), catalogue).drop("artist_id")
 
 
 def match_fuzzy(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Suggest for each unlisted spelling the artist's closest title, if it is within two edits."""
-    return _by_closest_title(unlisted_spellings(events, catalogue), catalogue)
+    return _by_closest_title(unlisted_spellings(events, catalogue), catalogue).drop("artist_id")
 
 
 def match_coverage(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -93,12 +93,10 @@ def _aliases(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """A catalogue of the misspellings: one song for each, by normal form or else despite a typo."""
     unlisted = scratch.materialize(unlisted_spellings(events, catalogue))
     found = (
-        match(unlisted, catalogue).select(*SPELLING, F.lit(rank).alias("rank"), "song_id")
+        match(unlisted, catalogue).select(*SPELLING, F.lit(rank).alias("rank"), *_IDS)
         for rank, match in enumerate((_by_normal_form, _by_closest_title))
     )
-    chosen = least_per_group(reduce(DataFrame.union, found), SPELLING, ["rank", "song_id"])
-    artists = catalogue.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
-    return skew_join(chosen, artists, ["song_id"])
+    return least_per_group(reduce(DataFrame.union, found), SPELLING, ["rank", *_IDS])
 
 
 def recovered_facts(events: DataFrame, catalogue: DataFrame, facts: DataFrame) -> DataFrame:

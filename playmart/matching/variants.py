@@ -1,20 +1,24 @@
 """The names under which the catalogue and the log know a recording.
 
 A *mention* is a catalogue record or a spelling in the log. Mentions that agree once case, accents,
-punctuation, guest credits and reissue notes are set aside are one *variant*. Notes such as "(Live)"
-or "(Edit)" stand for other recordings, and stay.
+punctuation, guest credits and reissue notes are set aside, and that agree in duration too, are one
+*variant*. Notes such as "(Live)" or "(Edit)" stand for other recordings, and stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.aggregates import last_by
 from playmart.functions.numbers import length_seconds
 from playmart.functions.text import bare_words
+from playmart.operators.joins import skew_join
 from playmart.plans.star import SPELLING, as_logged, play_events
 
+SAME_DURATION_SECONDS = 3
+
 _GUEST_CREDIT = r"\s[(\[]?(?:feat\.?|ft\.|featuring)\s.*"
 _REISSUE_NOTE = r"\s[(\[][^()\[\]]*\b(?:remaster(?:ed)?|reissue|deluxe)\b[^()\[\]]*[)\]]"
 
@@ -46,9 +50,31 @@ def _core(name: str, *asides: str) -> Column:
     return bare_words(F.regexp_replace(name, f"(?is){'|'.join(asides)}", ""))
 
 
+def _with_variants(named: DataFrame) -> DataFrame:
+    """Divide the mentions of each name where their durations leave a gap.
+
+    A mention without a duration joins the name's best attested one. The windows see one row for
+    each whole second, however many mentions a name has.
+    """
+    second = F.col("second")
+    timed = named.withColumn("second", F.greatest(F.rint("seconds"), F.lit(0.0)))
+    name = Window.partitionBy("lead", "work")
+    after_gap = second - F.lag(second, 1, 0.0).over(name.orderBy(second)) > SAME_DURATION_SECONDS
+    usual = F.max(F.when(second > 0, F.struct("weight", "shortest"))).over(name)["shortest"]
+    takes = (
+        timed.groupBy("lead", "work", "second")
+        .agg(F.sum("source_rows").alias("weight"))
+        .withColumn("shortest", F.when(after_gap, second))
+        .withColumn("shortest", F.max("shortest").over(name.orderBy(second)))
+        .withColumn("shortest", F.when(second > 0, F.col("shortest")).otherwise(usual))
+    )
+    variant = F.md5(F.to_json(F.struct("lead", "work", "shortest"))).alias("variant")
+    return skew_join(timed, takes, ["lead", "work", "second"]).select(*named.columns, variant)
+
+
 def mentions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each mention with its duration, its ``lead`` artist, its ``work`` and their ``variant``."""
-    return (
+    named = (
         _listed(catalogue)
         .unionByName(_played(events), allowMissingColumns=True)
         .where("trim(artist) != '' AND trim(song) != ''")
@@ -57,19 +83,19 @@ def mentions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         # A name that is all punctuation stays as it is.
         .withColumn("lead", F.coalesce(F.nullif("lead", F.lit("")), "artist"))
         .withColumn("work", F.coalesce(F.nullif("work", F.lit("")), "song"))
-        .withColumn("variant", F.md5(F.to_json(F.array("lead", "work"))))
     )
+    return _with_variants(scratch.materialize(named))
 
 
-def variants(all_mentions: DataFrame) -> DataFrame:
-    """Each variant with its evidence, and its usual duration in the catalogue and in the log."""
+def summarize(all_mentions: DataFrame, *keys: str) -> DataFrame:
+    """Each name, divided by ``keys``: its evidence and its usual duration in catalogue and log."""
     is_listed = F.isnotnull("song_id")
 
     def usual_seconds(among: Column) -> Column:
         return last_by("seconds", "source_rows", where=among & (F.col("seconds") > 0))
 
     return (
-        all_mentions.groupBy("variant", "lead", "work")
+        all_mentions.groupBy(*keys, "lead", "work")
         .agg(
             F.some(is_listed).alias("listed"),
             F.sum("source_rows").alias("weight"),

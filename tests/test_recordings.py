@@ -70,6 +70,17 @@ def test_damaged_names_are_linked_and_sequels_are_not(spark):
     assert not any("Remaster" in row.recording_title or "^" in row.recording_title for row in rows)
 
 
+def test_equal_names_of_different_durations_stay_apart(spark):
+    records = [
+        song(song_id="long", title="Ölüthügré", duration=Decimal(272)),
+        song(song_id="short", title="Oluthugre", duration=Decimal(105)),
+    ]
+    plays = [event(song="OLUTHUGRE", length="273.2")] * 2 + [event(song="oluthugre", length="")]
+    rows = link_recordings(events_frame(spark, plays), songs_frame(spark, records))
+    expected = dict.fromkeys(["Ölüthügré", "OLUTHUGRE", "oluthugre"], "long") | {"Oluthugre": "short"}
+    assert dict(rows.select("title", "recording_id").collect()) == expected
+
+
 def test_every_mention_gets_exactly_one_recording(spark, folder):
     rows = matching.link_same_recordings(spark, folder).collect()
     assert_same_rows([row[:5] for row in rows], run_sql(folder, MENTIONS_SQL)[1])
