@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.unused)
     add(commands.status)
     add(commands.statistics)
+    add(commands.publish)
     add(commands.show).add_argument("table", choices=commands.TABLES)
     add(commands.rejected).add_argument("table", choices=commands.TABLES)
     add(commands.report).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")

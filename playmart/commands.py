@@ -12,13 +12,18 @@ from playmart.plans import builds, incremental, staging, summaries
 from playmart.plans import refresh as full_refresh
 from playmart.quality import deliveries, star_checks
 from playmart.report_index import run_report
-from playmart.session import small_frame
+from playmart.session import side_session, small_frame
 from playmart.sources import files
 from playmart.sources.descriptor import read_descriptor
 from playmart.streaming import jobs, spells, traffic
 from playmart.streaming.runner import StreamJob, event_stream
 from playmart.warehouse import maintenance
-from playmart.warehouse.statistics import column_statistics, refresh_statistics, statistics_table
+from playmart.warehouse.statistics import (
+    column_statistics,
+    describe_published,
+    refresh_all_statistics,
+    statistics_table,
+)
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import ALL_TABLES, STAGING_SONGS, STAGING_TABLES, Table
 
@@ -212,7 +217,7 @@ def compact(warehouse: Warehouse, config: Config) -> DataFrame:
 
 def unused(warehouse: Warehouse, config: Config) -> DataFrame:
     """List the folders of dropped, replaced and unfinished loads. Nothing is removed."""
-    tables = (*TABLES.values(), *map(statistics_table, STAGING_TABLES))
+    tables = (*TABLES.values(), *map(statistics_table, ALL_TABLES))
     folders = [
         (table.name, folder)
         for table in tables
@@ -223,8 +228,7 @@ def unused(warehouse: Warehouse, config: Config) -> DataFrame:
 
 def statistics(warehouse: Warehouse, config: Config) -> DataFrame:
     """Bring the column statistics of the staging tables up to date and show them."""
-    for table in STAGING_TABLES:
-        refresh_statistics(warehouse, table)
+    refresh_all_statistics(warehouse, STAGING_TABLES)
     tables = (column_statistics(warehouse, table) for table in STAGING_TABLES)
     return reduce(DataFrame.unionByName, tables).orderBy("table_name", "column_name")
 
@@ -245,11 +249,26 @@ def report(warehouse: Warehouse, config: Config, name: str) -> DataFrame:
     return run_report(warehouse, name)
 
 
-def sql(warehouse: Warehouse, config: Config, statement: str) -> DataFrame:
-    """Run a SQL query on the stored tables."""
+def _require_database(warehouse: Warehouse) -> None:
     if warehouse.catalog is None:
         raise ConfigError("SQL needs a database in the [warehouse] section")
+
+
+def publish(warehouse: Warehouse, config: Config) -> DataFrame:
+    """Publish the staging and star tables for SQL, with column statistics for query planning."""
+    _require_database(warehouse)
+    warehouse.create(*ALL_TABLES)
+    refresh_all_statistics(warehouse, ALL_TABLES)
+    return describe_published(warehouse, ALL_TABLES)
+
+
+def sql(warehouse: Warehouse, config: Config, statement: str) -> DataFrame:
+    """Run a SQL query on the stored tables, planned by their statistics."""
+    _require_database(warehouse)
     # Creating a table that exists only shows it in the catalog, which may be new to this session.
     warehouse.create(*_present(warehouse))
-    warehouse.spark.catalog.setCurrentDatabase(warehouse.catalog.database)
-    return warehouse.spark.sql(statement)
+    profiled = [table for table in ALL_TABLES if warehouse.exists(statistics_table(table))]
+    refresh_all_statistics(warehouse, profiled)
+    planner = side_session(warehouse.spark, {"spark.sql.cbo.enabled": True})
+    planner.catalog.setCurrentDatabase(warehouse.catalog.database)
+    return planner.sql(statement)

@@ -115,6 +115,12 @@ def make_unique_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created during this run."""
+    files, hadoop_path = _resolve(spark, folder)
+    files.delete(hadoop_path, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Create a new folder in ``parent`` that goes away when the application ends."""
     folder = make_unique_folder(spark, parent, purpose)
@@ -127,8 +133,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str
 def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """Create a new folder in ``parent`` that goes away at the end of the ``with`` block."""
     folder = make_unique_folder(spark, parent, purpose)
-    files, hadoop_path = _resolve(spark, folder)
     try:
         yield folder
     finally:
-        files.delete(hadoop_path, True)
+        remove_own_folder(spark, folder)

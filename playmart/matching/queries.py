@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.matching import artists, gaps, recordings, songs
+from playmart.matching import artists, gaps, recordings, songs, users
 from playmart.plans.star import Star
 from playmart.sources.snapshot import Snapshot
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import STAGING_EVENTS
 
 
 def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -63,3 +65,10 @@ def artist_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def link_same_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The recording behind each catalogue record and log spelling."""
     return recordings.link_recordings(*_staged(spark, folder))
+
+
+def attribute_anonymous_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events by session, and find there the likely user of each that names none."""
+    warehouse = Warehouse.temporary(spark, STAGING_EVENTS, in_catalog=True)
+    warehouse.append(STAGING_EVENTS, Snapshot(spark, folder).events)
+    return users.attribute_anonymous(warehouse.read_sharded(STAGING_EVENTS))

@@ -14,6 +14,7 @@ from playmart.functions.aggregates import total
 from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
 from playmart.warehouse import rules
+from playmart.warehouse.layout import SHARD_IN_FILE_NAME
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
@@ -109,7 +110,7 @@ def describe_user_shards(stored_facts: DataFrame) -> DataFrame:
         located.withColumn("falls", previous_id >= F.col("songplay_id"))
         .groupBy("file")
         .agg((F.count_if("falls") == 0).alias("rises"))
-        .withColumn("shard", F.regexp_extract("file", r"_([0-9]+)\.", 1).cast("int"))
+        .withColumn("shard", F.regexp_extract("file", SHARD_IN_FILE_NAME, 1).cast("int"))
     )
     sessions = located.groupBy("user_id", "session_id", "file").count()
     return (

@@ -19,7 +19,11 @@ from playmart.sources import files, records
 from playmart.sources.archive import restore_files
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.state import Commit, Mark
-from playmart.warehouse.statistics import column_statistics
+from playmart.warehouse.statistics import (
+    column_statistics,
+    describe_published,
+    refresh_all_statistics,
+)
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
@@ -155,6 +159,21 @@ def staging_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     return events.unionByName(songs)
 
 
+def publish_warehouse_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all seven tables for SQL; show the catalog's statistics before and after a load."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.temporary(spark, *STAR_TABLES, in_catalog=True)
+    run_together(
+        spark,
+        partial(_copy_staging, snapshot, warehouse, statistics=False),
+        partial(builds.build_tables, warehouse, Star.of(snapshot)),
+    )
+    refresh_all_statistics(warehouse, ALL_TABLES)
+    built = describe_published(warehouse, ALL_TABLES).selectExpr("'built' AS stage", "*")
+    staging.load_delivery(warehouse, snapshot.log_lines, snapshot.song_lines, snapshot.log_paths)
+    return built.union(describe_published(warehouse, ALL_TABLES).selectExpr("'loaded'", "*"))
+
+
 def staging_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeated events from the staging table; return the kept ones with their copies."""
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)

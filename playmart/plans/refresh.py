@@ -44,7 +44,7 @@ def _runs(warehouse: Warehouse) -> Journal:
 
 def reset(warehouse: Warehouse) -> None:
     """Drop the seven tables where present and create them anew, empty."""
-    warehouse.drop(*ALL_TABLES, *map(statistics_table, STAGING_TABLES))
+    warehouse.drop(*ALL_TABLES, *map(statistics_table, ALL_TABLES))
     warehouse.create(*ALL_TABLES)
 
 

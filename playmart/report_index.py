@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playmart.matching import artists, gaps, recordings, songs
+from playmart.matching import artists, gaps, recordings, songs, users
 from playmart.models import artist_flow, embeddings, forecast, lapse, recommendations, segments
 from playmart.plans.summaries import ARTIST_DAYS
 from playmart.quality import log_checks, star_checks
@@ -39,6 +39,7 @@ REPORTS = {
     "link_same_recordings": (recordings.link_recordings, STAGING_TABLES),
     "artists_one_row_each": (artists.one_row_per_artist, [STAGING_SONGS]),
     "artist_identity_groups": (artists.identity_groups, [STAGING_SONGS]),
+    "attribute_anonymous_events": (users.attribute_anonymous, [STAGING_EVENTS]),
     "songplays_wide": (charts.wide_facts, [SONGPLAYS, USERS, SONGS, ARTISTS]),
     "weekly_song_chart": (charts.weekly_chart, [SONGPLAYS, SONGS]),
     "top_artists_by_location": (charts.top_artists_per_location, [SONGPLAYS, ARTISTS]),
@@ -75,4 +76,4 @@ REPORTS = {
 def run_report(warehouse: Warehouse, name: str) -> DataFrame:
     """The report ``name`` on the tables as they are committed now."""
     report, tables = REPORTS[name]
-    return report(*(warehouse.read(table).select(*table.columns) for table in tables))
+    return report(*(warehouse.read_sharded(table).select(*table.columns) for table in tables))

@@ -6,8 +6,11 @@ per committed load. Dropping such a table or partition leaves its files alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,15 @@ class ForeignTableError(RuntimeError):
     """The database has a table of the same name that is not the warehouse's."""
 
 
+class PublishedStatistics(NamedTuple):
+    """A table's bytes and rows, and each column's nulls and estimated distinct values."""
+
+    size_bytes: int
+    row_count: int
+    nulls: dict[str, int]
+    distinct: dict[str, int]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -91,8 +103,8 @@ class Catalog:
             raise ForeignTableError(f"{name} is not this warehouse's; choose another database")
         return True
 
-    def show_only(self, table: Table, folder: str, segments: Sequence[Segment]) -> None:
-        """Make ``segments`` the table's partitions."""
+    def show_only(self, table: Table, folder: str, segments: Sequence[Segment]) -> bool:
+        """Make ``segments`` the table's partitions, and tell whether that changed any."""
         name = self.name(table)
         wanted = {_partition_name(table, part): part.path(table, folder) for part in segments}
         shown = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
@@ -101,10 +113,34 @@ class Catalog:
         if missing := wanted.keys() - shown:
             added = (f"{_partition_ddl(part)} LOCATION {_quoted(wanted[part])}" for part in missing)
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        return bool(outdated or missing)
 
-    def analyze(self, table: Table) -> None:
-        """Tell Spark's optimizer the table's size, without a pass over the data.
+    def publish_statistics(self, table: Table, rows: int, columns: Mapping[str, dict]) -> None:
+        """Tell Spark's optimizer the table's size, rows and column figures, without a scan.
 
-        Knowing the sizes, it broadcasts the dimensions that are small enough, and no others.
+        ``ANALYZE TABLE`` would read the whole table again for the last two, so they are handed to
+        the catalog directly. ``columns`` has the fields of Spark's ``CatalogColumnStat``.
         """
         self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS NOSCAN")
+        jvm, stored = self.spark._jvm, self.spark._jsparkSession.sharedState().externalCatalog()
+        measured = stored.getTable(self.database.lower(), table.name).stats().get()
+        figures = {"sizeInBytes": measured.sizeInBytes(), "rowCount": rows, "colStats": columns}
+        mapper = jvm.com.fasterxml.jackson.databind.ObjectMapper().findAndRegisterModules()
+        complete = mapper.readValue(json.dumps(figures), measured.getClass())
+        stored.alterTableStats(self.database.lower(), table.name, jvm.scala.Some(complete))
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def published_statistics(self, table: Table) -> PublishedStatistics:
+        """The figures that the catalog holds, read back as any SQL user would."""
+
+        def describe(subject: str) -> dict[str, str]:
+            rows = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} {subject}").collect()
+            return {row[0]: row[1] for row in rows}
+
+        size, rows = map(int, re.findall(r"[0-9]+", describe("")["Statistics"]))
+        columns = {name: describe(_identifier(name)) for name in table.columns}
+        nulls, distinct = (
+            {name: int(figures[figure]) for name, figures in columns.items()}
+            for figure in ("num_nulls", "distinct_count")
+        )
+        return PublishedStatistics(size, rows, nulls, distinct)

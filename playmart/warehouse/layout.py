@@ -6,13 +6,16 @@ rejected ones in ``verdict=rejected``, so that one pass over the input writes bo
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import filesystem
 from playmart.functions.basics import null
 from playmart.warehouse import rules
 from playmart.warehouse.tables import Field, Table, schema_of
@@ -20,6 +23,7 @@ from playmart.warehouse.tables import Field, Table, schema_of
 LOAD_ID = Field("load_id")
 # Stored beside a ``time_key``: Spark skips Parquet pages by integers, not by zone-free timestamps.
 EPOCH_DAY = Field("epoch_day", "int")
+SHARD_IN_FILE_NAME = r"_([0-9]+)\."
 
 _VERDICT = "verdict"
 _ACCEPTED = "accepted"
@@ -40,7 +44,7 @@ class Segment:
     last_day: int | None
 
     def path(self, table: Table, table_folder: str) -> str:
-        folder = f"{_load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
+        folder = f"{load_folder(table_folder, self.load_id)}/{_VERDICT}={self.verdict}"
         if self.partition is None:
             return folder
         return f"{folder}/{table.partition_by}={self.partition}"
@@ -49,7 +53,7 @@ class Segment:
         return any(self.first_day <= day <= self.last_day for day in days)
 
 
-def _load_folder(table_folder: str, load_id: str) -> str:
+def load_folder(table_folder: str, load_id: str) -> str:
     return f"{table_folder}/{LOAD_ID.name}={load_id}"
 
 
@@ -128,7 +132,7 @@ def write_load(
     Rows that come without their identity column get ids from ``first_id`` up.
     """
     load_id = uuid.uuid4().hex
-    folder = _load_folder(table_folder, load_id)
+    folder = load_folder(table_folder, load_id)
     rows = _spread(table, _stored_columns(table, screened), shards)
     if table.identity and table.identity not in screened.columns:
         rows = _with_ids(table, rows, shards, first_id)
@@ -151,7 +155,7 @@ def inspect_load(
     identity = F.col(table.identity) if table.identity else null("bigint")
     leaves = (
         spark.read.schema(schema_of((*table.fields, EPOCH_DAY, Field(_VERDICT))))
-        .parquet(_load_folder(table_folder, load_id))
+        .parquet(load_folder(table_folder, load_id))
         .groupBy(_VERDICT, partition.cast("string").alias("partition"))
         .agg(
             F.count("*").alias("rows"),
@@ -165,3 +169,14 @@ def inspect_load(
         [segment for segment in segments if segment.verdict == _ACCEPTED],
         [segment for segment in segments if segment.verdict == _REJECTED],
     )
+
+
+def shard_sizes(
+    spark: SparkSession, table: Table, table_folder: str, segments: Iterable[Segment]
+) -> Counter[int]:
+    """The bytes that each shard has in ``segments``."""
+    sizes: Counter[int] = Counter()
+    for segment in segments:
+        for file in filesystem.walk(spark, segment.path(table, table_folder), "part-"):
+            sizes[int(re.search(SHARD_IN_FILE_NAME, file.path)[1])] += file.size
+    return sizes

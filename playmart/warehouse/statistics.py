@@ -5,10 +5,15 @@ They are stored per load, in a form that can be merged, so a refresh reads only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.functions.aggregates import total
+from playmart.session import small_frame
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Field, Table
 
@@ -69,8 +74,20 @@ def _profile(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _for_catalog(column: Row) -> dict:
+    extremes = {"min": column.min_value, "max": column.max_value}
+    return {
+        "distinctCount": column.distinct_estimate,
+        "nullCount": column.null_count,
+        **{name: str(value) for name, value in extremes.items() if value is not None},
+    }
+
+
 def refresh_statistics(warehouse: Warehouse, table: Table) -> None:
-    """Profile the loads of ``table`` that have no statistics yet; forget those that are gone."""
+    """Profile the loads of ``table`` that have no statistics yet; forget those that are gone.
+
+    If the warehouse has a database, the merged figures are published there for query planning.
+    """
     statistics = statistics_table(table)
     warehouse.create(statistics)
     loads = warehouse.state(table).load_ids
@@ -79,6 +96,30 @@ def refresh_statistics(warehouse: Warehouse, table: Table) -> None:
         new_rows = warehouse.read(table, lambda new: new.load_id not in profiled, with_load_id=True)
         profiles = _profile(table, new_rows)
         warehouse.replace(statistics, profiles, lambda old: old.partition not in loads)
+    if warehouse.catalog:
+        merged = column_statistics(warehouse, table).collect()
+        columns = {column.column_name: _for_catalog(column) for column in merged}
+        warehouse.catalog.publish_statistics(table, merged[0].row_count, columns)
+
+
+def refresh_all_statistics(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """``refresh_statistics`` of several tables side by side."""
+    run_together(warehouse.spark, *(partial(refresh_statistics, warehouse, one) for one in tables))
+
+
+def describe_published(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Per table, the figures that the catalog holds now."""
+
+    def describe(table: Table) -> tuple:
+        size, rows, nulls, distinct = warehouse.catalog.published_statistics(table)
+        return table.name, table.sort_key, rows, sum(nulls.values()), distinct[table.sort_key], size
+
+    return small_frame(
+        warehouse.spark,
+        run_together(warehouse.spark, *(partial(describe, table) for table in tables)),
+        "table_name string, sort_key string, row_count bigint, null_cells bigint, "
+        "distinct_keys_estimate bigint, size_bytes bigint",
+    )
 
 
 def column_statistics(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -3,19 +3,22 @@
 Spark's own append to a Parquet table can stop half way and leave some of its files visible. So
 every change is written to a new folder, checked there, and published by one entry in the table's
 journal. Readers see published folders only: a failed write leaves no trace in the table, and a
-DataFrame keeps showing the table as it was when it was read. No data file is ever deleted.
+DataFrame keeps showing the table as it was when it was read. Files are deleted only when
+their table is dropped, and only by the run that wrote them.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart import scratch
+from playmart import filesystem, scratch
 from playmart.functions.basics import null
+from playmart.operators.sizing import split_bytes
 from playmart.warehouse import layout, rules
 from playmart.warehouse.catalog import Catalog
 from playmart.warehouse.journal import Journal
@@ -67,6 +70,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.shards = shards
         self._journals: dict[str, Journal] = {}
+        self._own_loads: defaultdict[Table, list[str]] = defaultdict(list)
         self.catalog = Catalog(spark, database, self.location) if database else None
         if self.catalog:
             self.catalog.create_database()
@@ -89,7 +93,10 @@ class Warehouse:
                 self._show_in_catalog(table, TableState.from_entry(entry))
 
     def drop(self, *tables: Table) -> None:
-        """Drop those of ``tables`` that are present, with their rejected rows."""
+        """Drop those of ``tables`` that are present, with their rejected rows.
+
+        The loads that this object has written are released. ``unused_folders`` names the others.
+        """
         for table in tables:
             version, entry = self._journal(table).latest()
             if entry is not None:
@@ -97,6 +104,8 @@ class Warehouse:
                 _log.info("%s: dropped", table.name)
             if self.catalog:
                 self.catalog.drop(table)
+            for folder in self._own_loads.pop(table, ()):
+                filesystem.remove_own_folder(self.spark, folder)
 
     def exists(self, table: Table) -> bool:
         return self._journal(table).latest()[1] is not None
@@ -115,6 +124,22 @@ class Warehouse:
         load_id = (layout.LOAD_ID,) if with_load_id else ()
         return self._scan(table, segments, table.stored_fields + load_id)
 
+    def read_sharded(self, table: Table) -> DataFrame:
+        """``read``, but so that grouping or joining by the shard key needs no shuffle.
+
+        That takes a database, and gives each shard to a single task. Where the largest would hold
+        up the cluster, the table is scanned by many tasks instead.
+        """
+        if not (self.catalog and table.shard_key):
+            return self.read(table)
+        state = self.state(table)
+        sizes = layout.shard_sizes(self.spark, table, self.folder(table), state.segments)
+        fair_share = sizes.total() / self.spark.sparkContext.defaultParallelism
+        if max(sizes.values(), default=0) > 2 * max(fair_share, split_bytes(self.spark)):
+            return self.read(table)
+        self._show_in_catalog(table, state)
+        return self.spark.table(self.catalog.name(table)).drop(layout.LOAD_ID.name)
+
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one write stored."""
         return self.read(table, lambda segment: segment.load_id == load_id)
@@ -157,10 +182,8 @@ class Warehouse:
     def replace_rejected(self, table: Table, rows: DataFrame, only: SegmentFilter) -> None:
         """Put rejected ``rows`` in place of the quarantine's segments that ``only`` picks."""
         version, state = self._latest(table)
-        folder = self.folder(table)
         blank = rows.withColumns({field.name: null(field.type) for field in table.fields})
-        load_id = layout.write_load(table, folder, blank, state.shards, state.next_id)
-        _, rejected = layout.inspect_load(self.spark, table, folder, load_id)
+        _, _, rejected = self._write(table, blank, state)
         self._publish(table, version, state.with_quarantine(rejected, only))
 
     def _commit(
@@ -178,10 +201,7 @@ class Warehouse:
             self._show_in_catalog(table, state)
             return earlier
 
-        folder = self.folder(table)
-        screened = rules.screen(table, rows)
-        load_id = layout.write_load(table, folder, screened, state.shards, state.next_id)
-        accepted, rejected = layout.inspect_load(self.spark, table, folder, load_id)
+        load_id, accepted, rejected = self._write(table, rules.screen(table, rows), state)
         if strict and rejected:
             bad_rows = self._scan_rejected(table, rejected)
             raise RejectedRowsError(table, row_count(rejected), bad_rows)
@@ -193,6 +213,15 @@ class Warehouse:
         _log.info("%s: %s", table.name, commit)
         return commit
 
+    def _write(
+        self, table: Table, screened: DataFrame, state: TableState
+    ) -> tuple[str, list[Segment], list[Segment]]:
+        """Write a load without publishing it: its id, and its accepted and rejected segments."""
+        folder = self.folder(table)
+        load_id = layout.write_load(table, folder, screened, state.shards, state.next_id)
+        self._own_loads[table].append(layout.load_folder(folder, load_id))
+        return load_id, *layout.inspect_load(self.spark, table, folder, load_id)
+
     def _journal(self, table: Table) -> Journal:
         journal = Journal(self.spark, f"{self.folder(table)}/_journal")
         return self._journals.setdefault(table.name, journal)
@@ -210,8 +239,8 @@ class Warehouse:
     def _show_in_catalog(self, table: Table, state: TableState) -> None:
         if self.catalog:
             self.catalog.create(table, self.folder(table), state.shards)
-            self.catalog.show_only(table, self.folder(table), state.segments)
-            self.catalog.analyze(table)
+            if self.catalog.show_only(table, self.folder(table), state.segments):
+                self.catalog.publish_statistics(table, state.stored_rows, columns={})
 
     def _scan_rejected(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         return self._scan(table, segments, table.lineage + rules.REJECTION)

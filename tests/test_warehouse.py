@@ -235,7 +235,7 @@ def test_facts_lie_in_day_order_so_that_parquet_can_skip_days(spark, warehouse):
     assert_same_rows(picked, warehouse.read(SONGPLAYS).where("day(start_time) IN (3, 8)"))
 
 
-def test_unused_folders_are_named_but_kept(spark, warehouse):
+def test_drop_releases_this_runs_loads_and_only_names_earlier_ones(spark, warehouse):
     assert unused_folders(warehouse, NOTES) == []
     warehouse.create(NOTES)
     replaced = warehouse.append(NOTES, notes(spark, ("1", "a")))
@@ -243,7 +243,9 @@ def test_unused_folders_are_named_but_kept(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, ("3", "c")))
     unused = {folder.split("load_id=")[1] for folder in unused_folders(warehouse, NOTES)}
     assert unused == {replaced.load_id, f"{with_rejects.load_id}/verdict=accepted"}
-    warehouse.drop(NOTES)
+    later_run = Warehouse(spark, warehouse.location)
+    later_run.append(NOTES, notes(spark, ("4", "d")))
+    later_run.drop(NOTES)
     assert [Path(folder).is_dir() for folder in unused_folders(warehouse, NOTES)] == [True] * 3
 
 
@@ -291,7 +293,24 @@ def test_catalog_shows_committed_rows_with_their_layout(spark):
     joined = spark.sql(f"SELECT * FROM {plays} JOIN {users} USING (user_id)")
     assert "BroadcastHashJoin" in final_plan(joined) and joined.count() == 104
     warehouse.drop(SONGPLAYS)
-    assert not spark.catalog.tableExists(plays) and data_files(warehouse, SONGPLAYS)
+    assert not spark.catalog.tableExists(plays) and not data_files(warehouse, SONGPLAYS)
+
+
+def test_stored_table_groups_by_its_key_without_a_shuffle_unless_a_shard_is_too_large(spark):
+    warehouse = Warehouse.temporary(spark, SONGPLAYS, in_catalog=True)
+    warehouse.append(SONGPLAYS, facts(spark, 300).withColumn("user_id", F.lit("0")))
+    assert "Exchange" not in final_plan(warehouse.read_sharded(SONGPLAYS).groupBy("user_id").count())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert "Exchange" in final_plan(warehouse.read_sharded(SONGPLAYS).groupBy("user_id").count())
+
+
+def test_published_statistics_inform_the_optimizer(spark):
+    warehouse = Warehouse.temporary(spark, NOTES, in_catalog=True)
+    warehouse.append(NOTES, spark.range(1000).selectExpr("id % 50 AS number", "'a' AS text"))
+    statistics.refresh_statistics(warehouse, NOTES)
+    with settings(spark, {"spark.sql.cbo.enabled": True}):
+        one_value = spark.table(warehouse.catalog.name(NOTES)).where("number = 7")
+        assert one_value._jdf.queryExecution().optimizedPlan().stats().rowCount().get() == 20
 
 
 def test_managed_table_of_the_same_name_is_left_alone(spark):
