@@ -10,6 +10,7 @@ from playmart.functions.aggregates import first_by
 from playmart.functions.numbers import degrees_within
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
+from playmart.operators.nearest import nearest_on_globe
 
 
 def one_row_per_artist(catalogue: DataFrame) -> DataFrame:
@@ -71,3 +72,12 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
         F.sum("names").alias("group_names"),
     )
     return skew_join(artists, groups, ["component"]).drop("component", "names")
+
+
+def nearest_artists(catalogue: DataFrame, count: int = 5) -> DataFrame:
+    """For each artist with coordinates, the ``count`` artists who are based nearest."""
+    located = one_row_per_artist(catalogue).where("latitude IS NOT NULL")
+    points = scratch.materialize(located.selectExpr("artist_id AS id", "latitude", "longitude"))
+    return nearest_on_globe(points, count).selectExpr(
+        "id AS artist_id", "position", "other_id AS other_artist_id", "metres / 1000 AS distance_km"
+    )

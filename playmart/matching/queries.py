@@ -62,6 +62,11 @@ def artist_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return artists.identity_groups(Snapshot(spark, folder).catalogue)
 
 
+def nearby_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """The five artists who are based nearest to each, for browsing by local scene."""
+    return artists.nearest_artists(Snapshot(spark, folder).catalogue)
+
+
 def link_same_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The recording behind each catalogue record and log spelling."""
     return recordings.link_recordings(*_staged(spark, folder))

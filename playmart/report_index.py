@@ -8,7 +8,7 @@ from playmart.matching import artists, gaps, recordings, songs, users
 from playmart.models import artist_flow, embeddings, forecast, lapse, recommendations, segments
 from playmart.plans.summaries import ARTIST_DAYS
 from playmart.quality import log_checks, star_checks
-from playmart.reports import audience, charts, estimates, sessions, subscriptions
+from playmart.reports import audience, charts, devices, estimates, sessions, subscriptions
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
@@ -39,6 +39,7 @@ REPORTS = {
     "link_same_recordings": (recordings.link_recordings, STAGING_TABLES),
     "artists_one_row_each": (artists.one_row_per_artist, [STAGING_SONGS]),
     "artist_identity_groups": (artists.identity_groups, [STAGING_SONGS]),
+    "nearby_artists": (artists.nearest_artists, [STAGING_SONGS]),
     "attribute_anonymous_events": (users.attribute_anonymous, [STAGING_EVENTS]),
     "songplays_wide": (charts.wide_facts, [SONGPLAYS, USERS, SONGS, ARTISTS]),
     "weekly_song_chart": (charts.weekly_chart, [SONGPLAYS, SONGS]),
@@ -46,6 +47,7 @@ REPORTS = {
     "plays_by_weekday_hour": (charts.weekday_hour_profile, [SONGPLAYS]),
     "plays_cube": (charts.month_plan_gender_cube, [SONGPLAYS, USERS]),
     "catalog_reach_by_decade": (charts.reach_by_decade, [SONGPLAYS, SONGS]),
+    "plays_by_device": (devices.device_mix, [SONGPLAYS]),
     "user_listening_profile": (audience.listening_profiles, [SONGPLAYS]),
     "active_listeners": (audience.rolling_listeners, [STAGING_EVENTS]),
     "weekly_listener_growth": (audience.weekly_growth, [STAGING_EVENTS]),

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.plans.builds import build_tables
 from playmart.plans.star import Star
 from playmart.plans.summaries import ARTIST_DAYS, store_summary
-from playmart.reports import analyst_sql, audience, charts, estimates, sessions, subscriptions
+from playmart.reports import (
+    analyst_sql,
+    audience,
+    charts,
+    devices,
+    estimates,
+    sessions,
+    subscriptions,
+)
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -56,6 +64,11 @@ def monthly_hours_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     return analyst_sql.monthly_hours(warehouse)
 
 
+def plays_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """On which players, systems and devices free and paid users listen."""
+    return devices.device_mix(*_star(spark, folder, SONGPLAYS))
+
+
 def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's volume, variety, favourite artist and longest daily streak."""
     return audience.listening_profiles(*_star(spark, folder, SONGPLAYS))

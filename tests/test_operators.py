@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, permutations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators import cooccurrence, joins, pagerank, ranking, sequences
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import top_companions
+from playmart.operators.nearest import nearest_on_globe
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.similar_sets import bands, similar_sets
 from playmart.operators.typos import within_two_edits
@@ -252,6 +254,26 @@ def test_bands_keep_the_miss_rate(threshold):
     assert sum(not any(map(agreeing.issuperset, chosen)) for agreeing in trials) <= 75
 
 
+def test_nearest_points_match_brute_force_in_crowds_deserts_and_at_the_edges(spark):
+    pick = random.Random(5)
+    places = [(48.0, 11.0)] * 30 + [(90.0, 0.0), (89.9, 170.0), (-90.0, 5.0), (0.0, 180.0)]
+    places += [(pick.uniform(-1, 1), pick.choice([-179.9, 179.9])) for _ in range(10)]
+    places += [(48 + pick.gauss(0, 1e-4), 11 + pick.gauss(0, 1e-4)) for _ in range(40)]
+    places += [(pick.uniform(-90, 90), pick.uniform(-180, 180)) for _ in range(40)]
+
+    def in_space(north: float, east: float) -> tuple[float, ...]:
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    vectors, expected = [in_space(*map(math.radians, place)) for place in places], []
+    for own, vector in enumerate(vectors):
+        metres = (round(2 * 6_371_000 * math.asin(math.dist(vector, to) / 2)) for to in vectors)
+        ranked = [at for _, at in sorted(zip(metres, range(len(places)))) if at != own]
+        expected += [(own, position, other) for position, other in enumerate(ranked[:5], start=1)]
+    rows = [(at, *place) for at, place in enumerate(places)]
+    points = small_frame(spark, rows, "id int, latitude double, longitude double")
+    assert_same_rows(nearest_on_globe(points, 5).drop("metres"), expected)
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, char in enumerate(one, start=1):

@@ -38,6 +38,9 @@ NAMED_AFTER_THEIR_SQL = [
     matching.recovered_songplays,
     matching.artists_one_row_each,
     matching.artist_identity_groups,
+    matching.nearby_artists,
+    matching.attribute_anonymous_events,
+    reports.plays_by_device,
     reports.songplays_wide,
     reports.weekly_song_chart,
     reports.top_artists_by_location,
@@ -127,3 +130,14 @@ def test_column_statistics_are_exact_but_for_the_distinct_count(spark, folder):
         *figures, distinct = exact.get(row[:2], (0, 0, None, None, None, 0))
         assert list(row[2:-1]) == figures
         assert abs(row.distinct_estimate - distinct) <= 0.06 * distinct
+
+
+def test_published_statistics_follow_a_load(spark, folder):
+    result = plans.publish_warehouse_statistics(spark, folder).collect()
+    exact = {row[:2]: row[2:] for row in expected_rows(folder, "exact_table_stats")}
+    assert sorted(row[:2] for row in result) == sorted(exact)
+    for row in result:
+        rows, nulls, keys = exact[row[:2]]
+        assert (row.row_count, row.null_cells) == (rows, nulls)
+        assert abs(row.distinct_keys_estimate - keys) <= 0.06 * keys
+        assert row.size_bytes > 0 or not rows
