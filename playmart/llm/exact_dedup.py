@@ -2,8 +2,8 @@
 
 Each input partition sorts its digests into a run with one entry per text. In each round, groups of
 ``fan_in`` neighbouring runs merge, as in a binomial tree. The members of a group divide the digest
-range among them and exchange those slices, so a node stays as small as a leaf and no task ever holds
-the whole root. However many copies a text has, it is one entry in each run.
+range among them and exchange those slices, so a node stays as small as a leaf and no task ever
+holds the whole root. However many copies a text has, it is one entry in each run.
 
 At every level, an id gives way to a smaller one only if the length and an independent checksum of
 the texts agree as well as their SHA-256. At the end, copies are compared byte by byte.

@@ -93,8 +93,8 @@ class MinHash:
             return F.xxhash64(values[index], index).bitwiseAND(2**self.bits - 1)
 
         def word(index: Column) -> Column:
-            fields = (low_bits(index * per_word + place) for place in range(per_word))
-            return _bitwise_or([F.shiftleft(bits, at * self.bits) for at, bits in enumerate(fields)])
+            fields = enumerate(low_bits(index * per_word + place) for place in range(per_word))
+            return _bitwise_or([F.shiftleft(bits, place * self.bits) for place, bits in fields])
 
         return _for_each(self.bins // per_word, word)
 

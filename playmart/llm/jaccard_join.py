@@ -11,6 +11,7 @@ copies with linear work, and only pairs that are still in different components a
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import count, islice
@@ -35,6 +36,8 @@ from playmart.session import small_frame
 # With no more open pairs than this for each posting, trying them all beats another turn of pivots.
 _FEW_PAIRS = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Corpus:
@@ -86,12 +89,12 @@ class JaccardJoin:
         The part is half as large again as the share of a set that a partner may lack.
         """
         hashes, offsets = self._hashed_sets(docs["text"])
-        witnesses = np.flatnonzero(hashes & 1023 < 1024 * 1.5 * (100 - self.percent) / 100)
+        chosen = np.flatnonzero(hashes & 1023 < 1024 * 1.5 * (100 - self.percent) / 100)
         return {
             "identity": docs["identity"],
             "size": np.diff(offsets),
             "digest": [xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])],
-            "witnesses": pa.ListArray.from_arrays(witnesses.searchsorted(offsets), hashes[witnesses]),
+            "witnesses": pa.ListArray.from_arrays(chosen.searchsorted(offsets), hashes[chosen]),
         }
 
     def _elements(self, texts: pa.RecordBatch) -> Columns:
@@ -145,7 +148,8 @@ class JaccardJoin:
                 F.max("n_own").alias("n_own"),
             )
         )
-        suspects = sets.where(F.col("size") - F.col("n_own") >= size_aware.min_overlap(self.percent))
+        may_share = F.col("size") - F.col("n_own")
+        suspects = sets.where(may_share >= size_aware.min_overlap(self.percent))
         fetched = skew_join(texts, suspects.select("identity", "set_id"), ["identity"])
         return _Corpus(rows, sets, store(fetched.drop("identity").dropDuplicates(["set_id"])))
 
@@ -159,6 +163,7 @@ class JaccardJoin:
         boundary = self.boundary
         if boundary is None:
             boundary = size_aware.choose_boundary(sets, self.percent)
+        _log.info("sets of up to %d shingles enumerate their subsets", boundary)
         return size_aware.postings(sets, boundary, self.percent)
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -175,7 +180,10 @@ class JaccardJoin:
         links = labels = small_frame(texts.sparkSession, [], "first bigint, second bigint")
         pairs_before, is_last = inf, False
         for turn in count():
-            pairs = size_aware.remaining_pairs(lists) if is_last else size_aware.pivot_pairs(lists, turn)
+            if is_last:
+                pairs = size_aware.remaining_pairs(lists)
+            else:
+                pairs = size_aware.pivot_pairs(lists, turn)
             found = store(self._verified(pairs, texts).select("first", "second"))
             if not found.isEmpty():
                 links = links.union(found)
@@ -233,4 +241,4 @@ class JaccardJoin:
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """Of each component, the document with the smallest id, once and unchanged."""
         rows = store_outcome(docs.sparkSession, partial(self._grouped_rows, docs))
-        return keep_rows(docs, rows.where(F.col("component_id").eqNullSafe(F.col("identity.doc_id"))))
+        return keep_rows(docs, rows.where(F.equal_null("component_id", "identity.doc_id")))

@@ -74,7 +74,7 @@ class _Stock:
         self.layouts: list[Layout] = []
 
     def _best_fit(self, room: int, wanted: float) -> int:
-        """The length that leaves a gap which one more piece fills, or else the nearest that fits."""
+        """The length nearest to ``wanted``, if possible one whose gap a last piece can fill."""
         fitting = np.flatnonzero(self.left[: room + 1])
         if not len(fitting):
             return 0

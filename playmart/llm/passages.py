@@ -90,7 +90,8 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
     partition = F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)
     number = partition + F.monotonically_increasing_id() % 2**_ROW_BITS
     # Side by side, the stretches of one home have most repeats added up before any shuffle.
-    return stretches.hint("rebalance", "home").withColumn("place", F.shiftleft(number, _OFFSET_BITS))
+    by_home = stretches.hint("rebalance", "home")
+    return by_home.withColumn("place", F.shiftleft(number, _OFFSET_BITS))
 
 
 def _windows(window: int, stretches: pa.RecordBatch) -> Columns:

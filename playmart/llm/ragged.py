@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 2 * 2**20
 
+_BYTE = np.dtype("u1")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
@@ -48,7 +50,7 @@ def slices_by_bytes(values: pa.Array, budget: int = BATCH_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise(edges.tolist())]
 
 
-def flatten(values: pa.Array, item_type: np.dtype = np.dtype("u1")) -> tuple[np.ndarray, np.ndarray]:
+def flatten(values: pa.Array, item_type: np.dtype = _BYTE) -> tuple[np.ndarray, np.ndarray]:
     """View strings or binary values without nulls as flat items and their offsets."""
     offsets = offsets_of(pc.binary_length(values).to_numpy())
     if not offsets[-1]:

@@ -30,7 +30,7 @@ def min_overlap(percent: int) -> Column:
 def prefixes(elements: DataFrame, percent: int) -> DataFrame:
     """From ``(set_id, size, element)``, each set's ``n_shared`` elements and its ``prefix``.
 
-    An element of one set alone is the rarest of all, but meets nothing. It only shortens the prefix.
+    An element of one set alone is rarest of all, but meets nothing. It only shortens the prefix.
     """
     frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
     spare = F.size("shared") - min_overlap(percent)
@@ -178,8 +178,9 @@ def remaining_pairs(lists: DataFrame) -> DataFrame:
     other = F.struct("set_id", "label", "size", "reach").alias("other")
     members = listed.select("signature", F.col("label").alias("group"), other)
     comes_later = F.struct("size", "set_id") > F.struct("other.size", "other.set_id")
+    hits = hits.withColumn("group", F.col("summary.label"))
     return (
-        splittable_join(hits.withColumn("group", F.col("summary.label")), members, members.columns[:2])
+        splittable_join(hits, members, ["signature", "group"])
         .where(_may_pair("other") & comes_later)
         .select(F.col("set_id").alias("first"), F.col("other.set_id").alias("second"))
         .distinct()

@@ -131,7 +131,8 @@ def _with_remainders(docs: DataFrame, window: int) -> DataFrame:
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         batches = (list(_remainders(texts[rows], spans[rows])) for rows in slices_by_bytes(texts))
-        return pa.chunked_array(map(partial(pa.array, type=result), batches), result).combine_chunks()
+        arrays = [pa.array(batch, result) for batch in batches]
+        return pa.chunked_array(arrays, result).combine_chunks()
 
     found = store_outcome(docs.sparkSession, partial(_repeated_spans, docs, window))
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("document")

@@ -144,4 +144,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     placed = segments.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
     placed = placed.withColumn("start", F.col("before") + F.col("start"))
-    return map_batches(placed, partial(_decode_segments, code, header["block"]), _DOCUMENTS, "stream")
+    decode = partial(_decode_segments, code, header["block"])
+    return map_batches(placed, decode, _DOCUMENTS, "stream")

@@ -43,7 +43,8 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, data_dir):
         docs = store(stage(spark, docs, folder))
         assert docs.columns == columns
         survivors.append({row.doc_id: row.text for row in docs.collect() if row.doc_id in planted})
-    assert [set(planted) - set(left) for left in survivors[:3]] == [{101}, {101, 102}, {101, 102, 103}]
+    dropped = [set(planted) - set(left) for left in survivors[:3]]
+    assert dropped == [{101}, {101, 102}, {101, 102, 103}]
     assert survivors[3] == {100: first, 104: f"{second}\n"}
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert bag(pieces.where("piece = 0").select("doc_id")) == bag(docs.select("doc_id"))

@@ -22,7 +22,7 @@ def test_removing_a_shard_moves_little_among_the_others():
     assert moved < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("shards, size", [(SHARDS, 1000), (SHARDS, 7), ([], 7), (SHARDS, 2**31 - 1)])
+@pytest.mark.parametrize("shards, size", [(SHARDS, 99), (SHARDS, 7), ([], 7), (SHARDS, 2**31 - 1)])
 def test_unfit_tables_are_refused(shards, size):
     with pytest.raises(ValueError, match="prime number of slots"):
         lookup_table(shards, size)

@@ -52,7 +52,7 @@ def test_only_whole_windows_of_earlier_documents_go(spark):
 
 
 @pytest.mark.parametrize("window", [1, 9])
-def test_tangled_repeats_in_split_shards_match_brute_force(spark, large_tables, monkeypatch, window):
+def test_tangled_repeats_are_found_in_split_shards(spark, large_tables, monkeypatch, window):
     monkeypatch.setattr(substring_dedup, "WORDS_PER_AUTOMATON", 600)
     monkeypatch.setattr(substring_dedup, "WORDS_PER_SCAN", 1500)
     draw, common = random.Random(window), prose(0, 20)

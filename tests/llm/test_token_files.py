@@ -55,9 +55,11 @@ def test_files_hold_the_ids_in_document_order(spark, documents, tmp_path):
     assert Counter((row.doc_id, row.ids) for row in rows) == Counter(
         (doc_id, packed([*encode(text or ""), 0])) for doc_id, text in documents
     )
-    assert [row.start + row.n_tokens for row in rows] == [*accumulate(len(r.ids) // 4 for r in rows)]
+    ends = accumulate(len(row.ids) // 4 for row in rows)
+    assert [row.start + row.n_tokens for row in rows] == list(ends)
     files = sorted(tmp_path.rglob("*.parquet"))
-    stored = [each for file in files for ids in pq.read_table(file)["doc_ids"] for each in ids.as_py()]
+    segments = (segment for file in files for segment in pq.read_table(file).to_pylist())
+    stored = [doc_id for segment in segments for doc_id in segment["doc_ids"]]
     assert stored == [row.doc_id for row in rows]
     assert stored == sorted(stored, key=lambda doc_id: (doc_id is not None, doc_id))
     assert sum(file.stat().st_size for file in files) <= 1.5 * sum(row.n_tokens for row in rows)
