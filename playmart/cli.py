@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from playmart import commands
 from playmart.config import Config, ConfigError
 from playmart.plans.refresh import NothingToResumeError
+from playmart.quality.accounting import UnaccountedLinesError
 from playmart.report_index import REPORTS
 from playmart.session import start_session
 from playmart.streaming.runner import HiddenFilesError
@@ -34,6 +35,7 @@ _EXPECTED_ERRORS = (
     NothingToResumeError,
     OutOfOrderError,
     RejectedRowsError,
+    UnaccountedLinesError,
 )
 
 _SWITCHES = {
@@ -63,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.inspect_delivery).add_argument("check", choices=commands.DELIVERY_CHECKS)
     add(commands.reset)
     add(commands.load, "strict", "whole-files")
+    add(commands.load_and_account)
     add(commands.build, "strict", "keep-going", "true-weekday")
     add(commands.refresh, "resume", "strict", "true-weekday")
     update = add(commands.update, "true-weekday")
@@ -74,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the job's own shared folder")
     stream.add_argument("--every", help="keep running, with a batch each interval: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
+    add(commands.withdraw).add_argument("file_paths", nargs="+", help="relative to the log folder")
     add(commands.summarize)
     add(commands.verify, "true-weekday")
     add(commands.dedup)

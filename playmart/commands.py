@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
 from playmart.config import Config, ConfigError
-from playmart.plans import builds, incremental, staging, summaries
+from playmart.plans import builds, incremental, staging, summaries, withdrawal
 from playmart.plans import refresh as full_refresh
-from playmart.quality import deliveries, star_checks
+from playmart.quality import accounting, deliveries, star_checks
 from playmart.report_index import run_report
 from playmart.session import side_session, small_frame
 from playmart.sources import files
@@ -109,6 +109,11 @@ def load(warehouse: Warehouse, config: Config, strict: bool, whole_files: bool)
     return status(warehouse, config)
 
 
+def load_and_account(warehouse: Warehouse, config: Config) -> DataFrame:
+    """Append the delivered files to staging, and account for every line of every file."""
+    return accounting.load_and_account(warehouse, config.require_sources())
+
+
 def build(
     warehouse: Warehouse, config: Config, strict: bool, keep_going: bool, true_weekday: bool
 ) -> DataFrame:
@@ -154,6 +159,16 @@ def update(
     return status(warehouse, config)
 
 
+def withdraw(warehouse: Warehouse, config: Config, file_paths: list[str]) -> DataFrame:
+    """Take log files back out of staging and star, and rebuild the summaries that exist."""
+    named = small_frame(warehouse.spark, zip(file_paths), "file_path string")
+    withdrawal.withdraw_files(warehouse, named)
+    for table in filter(warehouse.exists, summaries.SUMMARY_TABLES):
+        if table != summaries.CURRENT_SONGS:
+            summaries.store_summary(warehouse, builds.staged_star(warehouse), table)
+    return status(warehouse, config)
+
+
 def summarize(warehouse: Warehouse, config: Config) -> DataFrame:
     """Build the current users and songs and the daily summaries, for updates to maintain."""
     store = partial(summaries.store_summary, warehouse, builds.staged_star(warehouse))

@@ -1,7 +1,7 @@
 """Artist recommendations from what listeners of a similar taste play.
 
 Matrix factorisation of all that anyone has played gives each user a vector, and k-means groups
-these into tastes. Each taste ranks all artists once, and a user gets the top of that ranking without
+these into tastes. Each taste ranks all artists once, and a user gets the top of that ranking less
 what they know. So no evidence is cut off, and users are never scored against all artists.
 """
 

@@ -1,8 +1,8 @@
 """Exact nearest neighbours on the globe, without comparing all pairs.
 
 Places lie in nested grids of cubes, which know no date line and no poles. The smallest cube around
-a place that holds enough points bounds how far its neighbours can be, and only the cubes within that
-distance are searched. So the search is as fine in a city as it is wide in a desert.
+a place that holds enough points bounds how far its neighbours can be, and only the cubes within
+that distance are searched. So the search is as fine in a city as it is wide in a desert.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together

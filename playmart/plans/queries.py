@@ -12,7 +12,7 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.config import Config, Sources
 from playmart.operators.ranking import number_in_order
-from playmart.plans import builds, incremental, refresh, staging, summaries, upserts
+from playmart.plans import builds, incremental, refresh, staging, summaries, upserts, withdrawal
 from playmart.plans.star import Star
 from playmart.session import small_frame
 from playmart.sources import files, records
@@ -308,6 +308,27 @@ def star_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def withdraw_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from staged and delivered events, then take out every log file with a faulty line."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.temporary(spark, *withdrawal.FROM_EVENTS)
+    _copy_staging(snapshot, warehouse, statistics=False)
+    staging.load_events(warehouse, snapshot.log_lines, snapshot.log_paths, statistics=False)
+    builds.build_tables(warehouse, builds.staged_star(warehouse), withdrawal.FROM_EVENTS)
+
+    before = {table: warehouse.state(table) for table in (STAGING_EVENTS, *withdrawal.FROM_EVENTS)}
+    faulty = warehouse.rejected(STAGING_EVENTS).select("file_path")
+    supported = withdrawal.withdraw_files(warehouse, faulty)
+    return small_frame(
+        spark,
+        (
+            (table.name, old.stored_rows, warehouse.state(table).stored_rows, supported.get(table))
+            for table, old in before.items()
+        ),
+        "table_name string, rows_before bigint, rows_after bigint, still_supported bigint",
+    )
+
+
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store each user's current state, apply the delivered log, and tell what became of each."""
     snapshot = Snapshot(spark, folder)

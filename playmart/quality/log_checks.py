@@ -128,8 +128,9 @@ def value_drift(
         )
     )
     # Every event has one value in each column.
-    before, now = counts.agg(total("staged_rows"), total("delivered_rows")).first()
-    shares = F.try_divide("delivered_rows", F.lit(now)) - F.try_divide("staged_rows", F.lit(before))
-    values = counts.withColumns({"is_new": F.col("staged_rows") == 0, "shift": shares * len(columns)})
+    totals = counts.agg(total("staged_rows"), total("delivered_rows")).first()
+    before, now = (F.lit(cells // len(columns)) for cells in totals)
+    shift = F.try_divide("delivered_rows", now) - F.try_divide("staged_rows", before)
+    values = counts.withColumns({"is_new": F.col("staged_rows") == 0, "shift": shift})
     distance = (F.sum(F.abs("shift")) / 2).alias("column_distance")
     return values.join(F.broadcast(values.groupBy("column_name").agg(distance)), "column_name")

@@ -15,13 +15,13 @@ from playmart.warehouse.tables import Table
 
 @dataclass(frozen=True)
 class MergedTable:
-    """``merge`` reduces rows of ``table``. Merging some of them first must not change its result."""
+    """``merge`` reduces rows of ``table``. Merging some first must not change the result."""
 
     table: Table
     merge: Callable[[DataFrame], DataFrame]
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, mark: Mark) -> None:
-        """Add ``rows`` without reading the table. Once many loads have gathered, they are merged."""
+        """Add ``rows`` without reading the table. Once there are many loads, they are merged."""
         warehouse.append(self.table, self.merge(rows), mark=mark)
         compact_if_fragmented(warehouse, self.table, self.merge)
 

@@ -8,13 +8,22 @@ from unittest import mock
 import pytest
 
 from playmart.operators import joins
-from playmart.plans import builds, incremental, summaries, upserts
+from playmart.plans import builds, incremental, staging, summaries, upserts
 from playmart.plans.plays import play_rows
 from playmart.plans.star import Star
+from playmart.plans.withdrawal import FROM_EVENTS, withdraw_files
 from playmart.reports.estimates import listeners_by_period
+from playmart.session import small_frame
 from playmart.sources import records
 from playmart.sources.snapshot import Snapshot
-from playmart.warehouse.tables import ALL_TABLES, ARTISTS, SONGPLAYS, STAR_TABLES
+from playmart.warehouse.tables import (
+    ALL_TABLES,
+    ARTISTS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAR_TABLES,
+    USERS,
+)
 from tests.samples import (
     LOG_PATHS,
     MONDAY_MS,
@@ -118,6 +127,29 @@ def test_deliveries_add_up_to_a_rebuild_despite_a_stop(spark, warehouse, any_siz
         assert_same_rows(warehouse.read(table).select(*table.data_columns), rebuilt.rows(table))
 
 
+def test_withdrawal_that_was_stopped_is_finished_by_a_rerun_and_keeps_the_ids(spark, warehouse):
+    delivered = {
+        "good.json": [log_line(), log_line(ts=0)],
+        "faulty.json": [log_line(), log_line(userid=2, ts=DAY_MS)],
+    }
+    warehouse.create(*ALL_TABLES)
+    staging.load_songs(warehouse, lines_frame(spark, [song_line()]), statistics=False)
+    for path, lines in delivered.items():
+        staging.load_events(warehouse, lines_frame(spark, lines, path), LOG_PATHS, statistics=False)
+    builds.build_tables(warehouse, builds.staged_star(warehouse, true_weekday=True), FROM_EVENTS)
+    supported = warehouse.read(SONGPLAYS).where("user_id = '1'").collect()
+
+    faulty = small_frame(spark, [("faulty.json",)], "file_path string")
+    with stopping_before_commit(USERS), pytest.raises(Stopped):
+        withdraw_files(warehouse, faulty)
+    assert withdraw_files(warehouse, faulty) == dict.fromkeys(FROM_EVENTS, 1)
+    assert_same_rows(warehouse.read(SONGPLAYS), supported)
+    finished = [warehouse.state(table) for table in (STAGING_EVENTS, *FROM_EVENTS)]
+    assert [state.stored_rows for state in finished] == [2, 2, 1, 2]
+    withdraw_files(warehouse, faulty)
+    assert [warehouse.state(table) for table in (STAGING_EVENTS, *FROM_EVENTS)] == finished
+
+
 def test_upserts_change_nothing_the_second_time(warehouse, snapshot):
     events = records.delivered_events(snapshot.log_lines, snapshot.log_paths)
     songs = records.delivered_songs(snapshot.song_lines)

@@ -77,8 +77,8 @@ def test_equal_names_of_different_durations_stay_apart(spark):
     ]
     plays = [event(song="OLUTHUGRE", length="273.2")] * 2 + [event(song="oluthugre", length="")]
     rows = link_recordings(events_frame(spark, plays), songs_frame(spark, records))
-    expected = dict.fromkeys(["Ölüthügré", "OLUTHUGRE", "oluthugre"], "long") | {"Oluthugre": "short"}
-    assert dict(rows.select("title", "recording_id").collect()) == expected
+    expected = dict.fromkeys(["Ölüthügré", "OLUTHUGRE", "oluthugre"], "long")
+    assert dict(rows.select("title", "recording_id").collect()) == expected | {"Oluthugre": "short"}
 
 
 def test_every_mention_gets_exactly_one_recording(spark, folder):

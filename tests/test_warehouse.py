@@ -299,9 +299,13 @@ def test_catalog_shows_committed_rows_with_their_layout(spark):
 def test_stored_table_groups_by_its_key_without_a_shuffle_unless_a_shard_is_too_large(spark):
     warehouse = Warehouse.temporary(spark, SONGPLAYS, in_catalog=True)
     warehouse.append(SONGPLAYS, facts(spark, 300).withColumn("user_id", F.lit("0")))
-    assert "Exchange" not in final_plan(warehouse.read_sharded(SONGPLAYS).groupBy("user_id").count())
+
+    def plan() -> str:
+        return final_plan(warehouse.read_sharded(SONGPLAYS).groupBy("user_id").count())
+
+    assert "Exchange" not in plan()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        assert "Exchange" in final_plan(warehouse.read_sharded(SONGPLAYS).groupBy("user_id").count())
+        assert "Exchange" in plan()
 
 
 def test_published_statistics_inform_the_optimizer(spark):
