@@ -18,6 +18,8 @@ from playmart.sources.files import DeliveredFile, Source, is_hidden
 from playmart.warehouse.state import Mark
 from playmart.warehouse.tables import STAGING_EVENTS, schema_of
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class HiddenFilesError(OSError):
     """A stream's folder has files that Spark's streams would never deliver."""
@@ -52,8 +54,8 @@ def file_stream(
     refuse_hidden_files(spark, source)
     folder = filesystem.escape_glob(source.folder.rstrip("/"))
     pattern = f"{folder}/{filesystem.escape_glob(source.prefix)}*" if source.prefix else folder
-    reader = _reader(spark, files_per_batch).schema("path string")
-    return reader.load(pattern, "binaryFile", recursiveFileLookup=True)
+    reader = _reader(spark, files_per_batch).schema(_BINARY_FILE)
+    return reader.load(pattern, "binaryFile", recursiveFileLookup=True).select("path")
 
 
 def arrived_files(batch: DataFrame, source: Source) -> list[DeliveredFile]:
