@@ -43,22 +43,26 @@ def as_pattern(uri: str) -> str:
 def walk(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[StoredFile]:
     """The files below ``folder`` whose relative paths start with ``prefix``, whatever their names.
 
-    Folders that cannot hold any are not listed.
+    They come in the order of those paths. A folder is listed only when its turn has come, and not
+    at all if it cannot hold any of them.
     """
     files, top = _resolve(spark, folder)
-    waiting = [(top, "")]
-    while waiting:
-        parent, parent_path = waiting.pop()
+
+    def below(parent, parent_path: str) -> Iterator[StoredFile]:
+        entries = {}
         for entry in files.listStatus(parent):
-            location = entry.getPath()
-            uri = location.toUri().toString()
-            path = parent_path + unquote(uri.rsplit("/", 1)[1])
-            if entry.isDirectory():
-                if path.startswith(prefix) or prefix.startswith(f"{path}/"):
-                    waiting.append((location, f"{path}/"))
-            elif path.startswith(prefix):
-                # Spark names a local file with one slash after the scheme.
-                yield StoredFile(uri.replace(":///", ":/", 1), path, entry.getLen())
+            # Spark names a local file with one slash after the scheme.
+            uri = entry.getPath().toUri().toString().replace(":///", ":/", 1)
+            name = unquote(uri.rsplit("/", 1)[1]) + ("/" if entry.isDirectory() else "")
+            entries[parent_path + name] = uri, entry
+        for path, (uri, entry) in sorted(entries.items()):
+            if not path.endswith("/"):
+                if path.startswith(prefix):
+                    yield StoredFile(uri, path, entry.getLen())
+            elif path.startswith(prefix) or prefix.startswith(path):
+                yield from below(entry.getPath(), path)
+
+    return below(top, "")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

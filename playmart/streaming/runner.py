@@ -61,8 +61,11 @@ def file_stream(
 def arrived_files(batch: DataFrame, source: Source) -> list[DeliveredFile]:
     """The files of one batch of the source's ``file_stream``."""
     refuse_hidden_files(batch.sparkSession, source)
+    listed = {unquote(file.uri): file for file in source.files(batch.sparkSession)}
     paths = {path for (path,) in batch.collect()}
-    return [file for file in source.files(batch.sparkSession) if unquote(file.uri) in paths]
+    if gone := sorted(paths - listed.keys()):
+        raise FileNotFoundError(f"these files were gone before they were read: {', '.join(gone)}")
+    return [listed[path] for path in paths]
 
 
 @dataclass(frozen=True)
