@@ -21,6 +21,7 @@ from playmart.warehouse import maintenance
 from playmart.warehouse.statistics import (
     column_statistics,
     describe_published,
+    publish_statistics,
     refresh_all_statistics,
     statistics_table,
 )
@@ -281,9 +282,9 @@ def sql(warehouse: Warehouse, config: Config, statement: str) -> DataFrame:
     """Run a SQL query on the stored tables, planned by their statistics."""
     _require_database(warehouse)
     # Creating a table that exists only shows it in the catalog, which may be new to this session.
-    warehouse.create(*_present(warehouse))
-    profiled = [table for table in ALL_TABLES if warehouse.exists(statistics_table(table))]
-    refresh_all_statistics(warehouse, profiled)
+    for table in _present(warehouse):
+        warehouse.create(table)
+        publish_statistics(warehouse, table)
     planner = side_session(warehouse.spark, {"spark.sql.cbo.enabled": True})
     planner.catalog.setCurrentDatabase(warehouse.catalog.database)
     return planner.sql(statement)

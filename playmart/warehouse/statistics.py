@@ -83,23 +83,31 @@ def _for_catalog(column: Row) -> dict:
     }
 
 
-def refresh_statistics(warehouse: Warehouse, table: Table) -> None:
-    """Profile the loads of ``table`` that have no statistics yet; forget those that are gone.
+def _profiled_loads(warehouse: Warehouse, table: Table) -> set[str] | None:
+    statistics = statistics_table(table)
+    if not warehouse.exists(statistics):
+        return None
+    return {segment.partition for segment in warehouse.state(statistics).segments}
 
-    If the warehouse has a database, the merged figures are published there for query planning.
-    """
+
+def publish_statistics(warehouse: Warehouse, table: Table) -> None:
+    """If the warehouse has a database and the statistics are current, hand them to the planner."""
+    if warehouse.catalog and _profiled_loads(warehouse, table) == warehouse.state(table).load_ids:
+        merged = column_statistics(warehouse, table).collect()
+        columns = {column.column_name: _for_catalog(column) for column in merged}
+        warehouse.catalog.publish_statistics(table, merged[0].row_count, columns)
+
+
+def refresh_statistics(warehouse: Warehouse, table: Table) -> None:
+    """Profile the loads that have no statistics yet, forget those that are gone, and publish."""
     statistics = statistics_table(table)
     warehouse.create(statistics)
-    loads = warehouse.state(table).load_ids
-    profiled = {segment.partition for segment in warehouse.state(statistics).segments}
+    loads, profiled = warehouse.state(table).load_ids, _profiled_loads(warehouse, table)
     if loads != profiled:
         new_rows = warehouse.read(table, lambda new: new.load_id not in profiled, with_load_id=True)
         profiles = _profile(table, new_rows)
         warehouse.replace(statistics, profiles, lambda old: old.partition not in loads)
-    if warehouse.catalog:
-        merged = column_statistics(warehouse, table).collect()
-        columns = {column.column_name: _for_catalog(column) for column in merged}
-        warehouse.catalog.publish_statistics(table, merged[0].row_count, columns)
+    publish_statistics(warehouse, table)
 
 
 def refresh_all_statistics(warehouse: Warehouse, tables: Sequence[Table]) -> None:
