@@ -54,10 +54,11 @@ def _upsert(
         .otherwise(otherwise)
     )
     kept = F.when(F.col("action").isin("inserted", "updated"), F.col("new")).otherwise(F.col("old"))
-    merged = scratch.materialize(
+    new = scratch.materialize(incoming).select(key, F.struct(*values).alias("new"))
+    merged = (
         warehouse.read(table)
         .select(key, F.struct(*values).alias("old"))
-        .join(incoming.select(key, F.struct(*values).alias("new")), key, "full")
+        .join(new, key, "full")
         .withColumn("action", action)
         .withColumn("kept", kept)
         .select(key, "kept.*", "action")
