@@ -11,7 +11,7 @@ from playmart.functions.digests import row_digest
 from playmart.functions.times import HOUR_MS, period_number, utc_date
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.joins import skew_join
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import number_in_order, top_per_group
 from playmart.operators.sequences import with_next_instant
 from playmart.plans.plays import SESSION, play_rows, plays, plays_with_length, successive_plays
 from playmart.plans.star import IS_PLAY, SPELLING
@@ -81,19 +81,22 @@ def top_next_songs(events: DataFrame, length: int = 3) -> DataFrame:
 
 
 def companion_artists(events: DataFrame, length: int = 10, min_sessions: int = 2) -> DataFrame:
-    """For each artist, the others that are heard in most of the same sessions."""
-    heard = play_rows(events).select(*SESSION, "artist").distinct()
-    members = scratch.materialize(heard).select(
-        F.struct(*SESSION).alias("basket"), F.col("artist").alias("item")
-    )
-    sessions = members.groupBy("item").count()
-    top = top_companions(members, length, min_sessions)
+    """For each artist, the others that are heard in most of the same sessions.
+
+    Artists with too few sessions to share are left out first. The others are paired by number, in
+    the order of their names.
+    """
+    heard = scratch.materialize(play_rows(events).select(*SESSION, "artist").distinct())
+    frequent = heard.groupBy("artist").count().where(F.col("count") >= min_sessions)
+    artists = number_in_order(frequent, ["artist"], "item")
+    members = skew_join(heard, artists, ["artist"]).select(F.struct(*SESSION), "item")
+    top = top_companions(scratch.materialize(members.toDF("basket", "item")), length, min_sessions)
     for side in ("first", "second"):
-        top = skew_join(top, sessions.toDF(side, f"{side}_sessions"), [side])
+        top = skew_join(top, artists.toDF(side, f"{side}_artist", f"{side}_sessions"), [side])
     return top.selectExpr(
-        "first AS artist",
+        "first_artist AS artist",
         "position",
-        "second AS other_artist",
+        "second_artist AS other_artist",
         "shared AS shared_sessions",
         "shared / sqrt(double(first_sessions) * second_sessions) AS cosine",
     )
