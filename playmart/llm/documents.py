@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import splittable_join
+
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = "identity struct<doc_id: bigint, text_hash: bigint>"
 
@@ -41,6 +43,14 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow ``findings`` to rows with texts by ``identity``, alike at every size.
+
+    The findings are hashed, so the texts are neither sorted nor spilled.
+    """
+    return splittable_join(rows, findings.hint("shuffle_hash"), ["identity"], how)
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``identity`` in ``chosen``."""
     rows = docs.select(identity(), F.struct("*").alias("document")).dropDuplicates(["identity"])

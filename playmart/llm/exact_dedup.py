@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.llm.documents import identity, keep_rows, single_spaced, whole_text
+from playmart.llm.documents import identity, keep_rows, single_spaced, whole_text, with_findings
 from playmart.llm.ragged import as_binary, flatten, run_offsets
 from playmart.llm.tasks import Columns, map_batches, store, store_outcome
 from playmart.operators.joins import skew_join
@@ -154,7 +154,7 @@ def _compare_copies(texts: DataFrame, verdicts: DataFrame) -> None:
     in_groups = verdicts.where(F.col("group_size") > 1)
     members = in_groups.groupBy("identity", "keep_row").agg(F.max("kept").alias("kept"))
     with scratch.scope(texts.sparkSession):
-        copies = store(skew_join(texts, members, ["identity"]))
+        copies = store(with_findings(texts, members))
         originals = copies.where("kept").select("keep_row", F.col("text").alias("original"))
         compared = skew_join(copies.where(~F.col("kept")), originals.distinct(), ["keep_row"])
         if unequal := compared.where(F.col("text") != F.col("original")).count():
