@@ -3,7 +3,7 @@
 WITH matched_records AS (
     SELECT artist, song, 0 AS looseness, song_id, artist_id
     FROM song_match_normalized JOIN staging_songs USING (song_id)
-    WHERE list_bool_and([
+    WHERE artist_name IS NOT NULL AND title IS NOT NULL AND list_bool_and([
         len(list_distinct([trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\r\n]+', ' ', 'g'), ' ')
                            FOR name IN pair])) = 1
         FOR pair IN [[artist, artist_name], [song, title]]])
