@@ -15,6 +15,8 @@ def require_convergence(fit: str, iterations: int) -> None:
 
 def k_means(points: DataFrame, count: int, seed: int, tolerance: float) -> KMeansModel:
     """Cluster the ``features`` of ``points`` until no centre moves by more than ``tolerance``."""
-    model = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance).fit(points)
+    # The default solver fails if there are fewer distinct points than clusters.
+    run = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance, solver="row")
+    model = run.fit(points)
     require_convergence("k-means", model.summary.numIter)
     return model
