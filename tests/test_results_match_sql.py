@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from playmart.matching import queries as matching
@@ -97,17 +101,33 @@ WITH_GENERATED_IDS = {
 }
 
 
-@pytest.mark.parametrize("query", FIXED)
-def test_fixed_result(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, sql_spec(FIXED[query]))
-
-
-@pytest.mark.parametrize("query", WITH_GENERATED_IDS)
-def test_result_with_generated_ids(spark, folder, query):
-    spec, identity = WITH_GENERATED_IDS[query]
+def compare_with_sql(spark, folder: str, query) -> None:
     result = query(spark, folder)
-    assert_valid_ids(result, identity)
-    assert_matches_sql(result.drop(identity), folder, sql_spec(spec))
+    if query in FIXED:
+        assert_matches_sql(result, folder, sql_spec(FIXED[query]))
+    else:
+        spec, identity = WITH_GENERATED_IDS[query]
+        assert_valid_ids(result, identity)
+        assert_matches_sql(result.drop(identity), folder, sql_spec(spec))
+
+
+@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
+def comparisons(request, spark, folders) -> dict[Callable, Future]:
+    """Compares the selected jobs several at a time, since each leaves most cores idle.
+
+    On the awkward snapshot they take the plans that very large tables get.
+    """
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    plans_for = {"spark.sql.autoBroadcastJoinThreshold": -1} if request.param == "awkward" else {}
+    compare = partial(compare_with_sql, spark, folders[request.param])
+    with settings(spark, plans_for), ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.mark.parametrize("query", FIXED | WITH_GENERATED_IDS)
+def test_result_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_second_append_stores_every_fact_again_under_a_new_id(spark, folder):
