@@ -14,7 +14,13 @@ from playmart.quality import queries as quality
 from playmart.reports import queries as reports
 from playmart.sql_specs import sql_spec
 from playmart.streaming import queries as streaming
-from tests.support import assert_matches_sql, assert_same_rows, assert_valid_ids, expected_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    assert_valid_ids,
+    expected_rows,
+    settings,
+)
 
 NAMED_AFTER_THEIR_SQL = [
     plans.songplays_dense_ids,
