@@ -11,6 +11,7 @@ the texts agree as well as their SHA-256. At the end, copies are compared byte b
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -93,26 +94,29 @@ def _leaves(slices: int, rows: pa.RecordBatch) -> Columns:
     return {name: leaves[name].combine_chunks() for name in leaves.column_names}
 
 
-def _merge_round(runs: DataFrame, fan_in: int, next_slices: int) -> DataFrame:
+def _merge_round(
+    runs: DataFrame, fan_in: int, hand_on: Callable[[np.ndarray, int], pa.Table], schema: str
+) -> DataFrame:
     def merge_node(node: pa.Table) -> pa.Table:
         entries, _ = flatten(node["entries"].combine_chunks(), _ENTRY)
-        return _in_slices(_merge(entries), node["run"][0].as_py(), next_slices)
+        return hand_on(_merge(entries), node["run"][0].as_py())
 
     parents = runs.withColumn("run", F.floor(F.col("run") / fan_in))
-    return parents.groupBy("run", "slice").applyInArrow(merge_node, _RUNS)
+    return parents.groupBy("run", "slice").applyInArrow(merge_node, schema)
 
 
-def _unpack(roots: pa.RecordBatch) -> Columns:
-    entries, _ = flatten(roots["entries"], _ENTRY)
+def _as_groups(entries: np.ndarray) -> pa.Table:
     number = {name: entries[name].astype(np.int64) for name in _ENTRY.names[1:]}
-    return {
-        "digest": entries["digest"].tolist(),
-        "n_bytes": number["n_bytes"],
-        "checksum": number["checksum"],
-        "keep_id": pa.array(number["shifted_id"] ^ _SIGN_BIT, mask=number["has_no_id"] == 1),
-        "keep_row": number["row"],
-        "group_size": number["size"],
-    }
+    return pa.table(
+        {
+            "digest": entries["digest"].tolist(),
+            "n_bytes": number["n_bytes"],
+            "checksum": number["checksum"],
+            "keep_id": pa.array(number["shifted_id"] ^ _SIGN_BIT, mask=number["has_no_id"] == 1),
+            "keep_row": number["row"],
+            "group_size": number["size"],
+        }
+    )
 
 
 def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:
@@ -122,12 +126,10 @@ def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:
     slices = ((longest or 0) // MAX_NODE_ENTRIES + 1) * min(fan_in, n_runs)
     entries = digests.select(*_KEY, "identity.doc_id", "row", "run")
     runs = map_batches(entries, partial(_leaves, slices), _RUNS)
-    while True:
-        n_runs = -(-n_runs // fan_in)
+    while (n_runs := -(-n_runs // fan_in)) > 1:
         slices *= min(fan_in, n_runs)
-        runs = _merge_round(runs, fan_in, slices)
-        if n_runs == 1:
-            return map_batches(runs, _unpack, _GROUPS, "entries")
+        runs = _merge_round(runs, fan_in, partial(_in_slices, slices=slices), _RUNS)
+    return _merge_round(runs, fan_in, lambda root, _: _as_groups(root), _GROUPS)
 
 
 def _judge_rows(texts: DataFrame, fan_in: int) -> DataFrame:
