@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import IDENTITY
+from playmart.llm.documents import IDENTITY, with_findings
 from playmart.llm.ragged import offsets_of, run_offsets, subdivide
 from playmart.llm.tasks import Columns, map_batches, store
 from playmart.llm.words import Words
@@ -82,7 +82,7 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "home"))).alias("runs"))
     )
     stretches = map_batches(
-        skew_join(texts, shared, ["identity"]),
+        with_findings(texts, shared),
         partial(_cut_stretches, window),
         f"{IDENTITY}, home bigint, start int, n_words int, text string",
         "text",

@@ -19,7 +19,7 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import IDENTITY, identity, whole_text
+from playmart.llm.documents import IDENTITY, identity, whole_text, with_findings
 from playmart.llm.passages import confirm_passages, find_stretches
 from playmart.llm.ragged import slices_by_bytes
 from playmart.llm.tasks import arrow_function, arrow_schema, store, store_outcome
@@ -136,7 +136,7 @@ def _with_remainders(docs: DataFrame, window: int) -> DataFrame:
 
     found = store_outcome(docs.sparkSession, partial(_repeated_spans, docs, window))
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("document")
-    rows = skew_join(docs.select(identity(), "text", others), found, ["identity"], "left")
+    rows = with_findings(docs.select(identity(), "text", others), found, "left")
     rows = rows.withColumn("left", arrow_function(remove, _REMAINDER)(whole_text(), "spans"))
     return rows.withColumn("text", F.coalesce("left.text", "text"))
 
