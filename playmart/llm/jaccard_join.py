@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from playmart.llm import size_aware
-from playmart.llm.documents import IDENTITY, identity, keep_rows, whole_text
+from playmart.llm.documents import IDENTITY, identity, keep_rows, whole_text, with_findings
 from playmart.llm.ragged import offsets_of, run_offsets
 from playmart.llm.tasks import Columns, map_batches, store, store_outcome
 from playmart.llm.words import Words
@@ -39,15 +39,6 @@ _FEW_PAIRS = 16
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Corpus:
-    """``rows``: identity, size and digest. ``sets``: one row per digest. ``texts``: per suspect."""
-
-    rows: DataFrame
-    sets: DataFrame
-    texts: DataFrame
-
-
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     joined = skew_join(rows.drop("label"), labels.toDF("set_id", "label"), ["set_id"], "left")
     return joined.withColumn("label", F.coalesce("label", "set_id"))
@@ -116,42 +107,44 @@ class JaccardJoin:
         ends = {"first": pairs["first"], "second": pairs["second"]}
         return {**ends, "n_shared": shared, "n_union": total - shared}
 
-    def _corpus(self, docs: DataFrame) -> _Corpus:
-        """Collapse equal sets, and fetch the texts of those that may have a partner.
+    def _classified_rows(self, docs: DataFrame) -> DataFrame:
+        """``(identity, size, set_id, class_id, is_suspect)`` for each row.
 
-        Every document counts the same witnesses, so one that is counted once is in no other set.
+        Every document counts the same witnesses, so one that is counted only as often as its set
+        has copies is in no other set. A set is a suspect if enough shingles remain for a partner,
+        and its first row is marked for it.
         """
-        texts = docs.select(identity(), whole_text())
         schema = f"{IDENTITY}, size bigint, digest binary, witnesses array<bigint>"
-
-        def count_own_witnesses() -> DataFrame:
-            described = map_batches(texts, self._describe, schema, "text")
-            described = store(described.withColumn("row", F.monotonically_increasing_id()))
-            own = (
-                described.select("row", F.explode("witnesses").alias("witness"))
-                .groupBy("witness")
-                .agg(F.min("row").alias("row"), F.count("*").alias("holders"))
-                .where(F.col("holders") == 1)
-                .groupBy("row")
-                .agg(F.count("*").alias("n_own"))
-            )
-            return described.drop("witnesses").join(own, "row", "left").fillna(0, "n_own")
-
-        rows = store_outcome(docs.sparkSession, count_own_witnesses)
-        sets = store(
+        rows = map_batches(docs.select(identity(), whole_text()), self._describe, schema, "text")
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+        holders = F.min("row").alias("set_id"), F.count("*").alias("holders")
+        own = (
+            rows.select("row", F.explode("witnesses").alias("witness"))
+            .groupBy("witness")
+            .agg(*holders)
+            .groupBy("set_id", "holders")
+            .agg(F.count("*").alias("n_own"))
+        )
+        sets = (
             rows.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(
-                F.min("row").alias("set_id"),
-                F.min("identity").alias("identity"),
-                F.min("identity.doc_id").alias("class_id"),
-                F.max("n_own").alias("n_own"),
-            )
+            .groupBy("digest")
+            .agg(*holders, F.min("identity.doc_id").alias("class_id"))
+            .join(own, ["set_id", "holders"], "left")
         )
-        may_share = F.col("size") - F.col("n_own")
-        suspects = sets.where(may_share >= size_aware.min_overlap(self.percent))
-        fetched = skew_join(texts, suspects.select("identity", "set_id"), ["identity"])
-        return _Corpus(rows, sets, store(fetched.drop("identity").dropDuplicates(["set_id"])))
+        may_link = F.col("size") - F.zeroifnull("n_own") >= size_aware.min_overlap(self.percent)
+        return skew_join(rows, sets, ["digest"], "left").select(
+            "identity",
+            "size",
+            F.coalesce("set_id", "row").alias("set_id"),
+            F.coalesce("class_id", "identity.doc_id").alias("class_id"),
+            (F.equal_null("row", "set_id") & may_link).alias("is_suspect"),
+        )
+
+    def _rows_and_suspects(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The classified rows, and ``(set_id, text)`` of the suspects."""
+        rows = store_outcome(docs.sparkSession, partial(self._classified_rows, docs))
+        texts = with_findings(docs.select(identity(), whole_text()), rows.where("is_suspect"))
+        return rows, store(texts.select("set_id", "text").dropDuplicates(["set_id"]))
 
     def _postings(self, texts: DataFrame) -> DataFrame:
         def order_elements() -> DataFrame:
@@ -199,16 +192,12 @@ class JaccardJoin:
         return labels
 
     def _grouped_rows(self, docs: DataFrame) -> DataFrame:
-        corpus = self._corpus(docs)
-        sets = _labelled(corpus.sets, self._connect(corpus.texts))
-        names = sets.groupBy("label").agg(F.min("class_id").alias("component_id"))
-        named = skew_join(sets, names, ["label"]).select("digest", "class_id", "component_id")
-        return skew_join(corpus.rows, named, ["digest"], "left").select(
-            "identity",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "identity.doc_id").alias("component_id"),
-            F.coalesce("class_id", "identity.doc_id").alias("class_id"),
-        )
+        rows, texts = self._rows_and_suspects(docs)
+        rows = _labelled(rows, self._connect(texts))
+        names = rows.groupBy("label").agg(F.min("class_id").alias("component_id"))
+        n_shingles = F.col("size").alias("n_shingles")
+        named = skew_join(rows, names, ["label"])
+        return named.select("identity", n_shingles, "component_id", "class_id")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_shingles, component_id, class_id)`` for each row.
@@ -226,12 +215,12 @@ class JaccardJoin:
         """
 
         def find_links() -> DataFrame:
-            corpus = self._corpus(docs)
-            lists = store(size_aware.open_lists(self._postings(corpus.texts)))
-            links = self._verified(size_aware.remaining_pairs(lists), corpus.texts)
+            rows, texts = self._rows_and_suspects(docs)
+            lists = store(size_aware.open_lists(self._postings(texts)))
+            links = self._verified(size_aware.remaining_pairs(lists), texts)
+            classes = rows.where("is_suspect").select("set_id", "class_id")
             for end in ("first", "second"):
-                classes = corpus.sets.select("set_id", "class_id").toDF(end, f"{end}_id")
-                links = skew_join(links, classes, [end])
+                links = skew_join(links, classes.toDF(end, f"{end}_id"), [end])
             ends = F.sort_array(F.array("first_id", "second_id"))
             ids = ends[0].alias("first_id"), ends[1].alias("second_id")
             return links.select(*ids, "n_shared", "n_union")
@@ -241,4 +230,5 @@ class JaccardJoin:
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """Of each component, the document with the smallest id, once and unchanged."""
         rows = store_outcome(docs.sparkSession, partial(self._grouped_rows, docs))
-        return keep_rows(docs, rows.where(F.equal_null("component_id", "identity.doc_id")))
+        kept = F.equal_null("component_id", "identity.doc_id")
+        return keep_rows(docs, rows.where(kept))
