@@ -51,7 +51,10 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> D
     return splittable_join(rows, findings.hint("shuffle_hash"), ["identity"], how)
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``identity`` in ``chosen``."""
-    rows = docs.select(identity(), F.struct("*").alias("document")).dropDuplicates(["identity"])
-    return rows.join(chosen.select("identity"), "identity", "left_semi").select("document.*")
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``(identity, kept)``, one for each, keeps. Repeats stay once."""
+    tally = verdicts.groupBy("identity").agg(F.some("kept").alias("kept"), F.count("*").alias("n"))
+    rows = docs.select(identity(), F.struct("*").alias("document"))
+    kept = with_findings(rows, tally.where("kept"))
+    repeated = kept.where(F.col("n") > 1).dropDuplicates(["identity"])
+    return kept.where(F.col("n") == 1).unionByName(repeated).select("document.*")

@@ -192,4 +192,4 @@ def find_copies(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) ->
 
 def drop_copies(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    return keep_rows(docs, _verdicts(docs, fan_in, compare_texts).where("kept"))
+    return keep_rows(docs, _verdicts(docs, fan_in, compare_texts))

@@ -231,4 +231,4 @@ class JaccardJoin:
         """Of each component, the document with the smallest id, once and unchanged."""
         rows = store_outcome(docs.sparkSession, partial(self._grouped_rows, docs))
         kept = F.equal_null("component_id", "identity.doc_id")
-        return keep_rows(docs, rows.where(kept))
+        return keep_rows(docs, rows.withColumn("kept", kept))
