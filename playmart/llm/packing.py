@@ -1,24 +1,26 @@
 """Pack tokenised documents into few training sequences without cutting those that fit into one.
 
 Only the histogram of piece lengths is collected. The plan made from it says, for the n-th piece in
-order of length, where that piece goes, and the tasks look this up for their own pieces.
+order of length, where that piece goes, and is joined to the ranked pieces.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import doc_id, whole_text
 from playmart.llm.packing_plan import Layout, plan_layouts
 from playmart.llm.ragged import as_binary, offsets_of, subdivide
-from playmart.llm.tasks import Columns, arrow_function, map_batches, store
+from playmart.llm.tasks import Columns, map_batches, store
 from playmart.llm.tokenizing import TokenizerFile
 from playmart.operators.ranking import number_in_order
+from playmart.session import small_frame
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -56,25 +58,26 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
-def _place(rank: Column, layouts: list[Layout]) -> Column:
-    """``(sequence_id, offset)`` of the piece that has ``rank`` in order of length."""
+def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
+    """For each length in each layout, which pieces in order of length go there, and where that is.
+
+    A layout uses up a length or a configuration, so the capacity bounds the number of rows.
+    """
     slots, first_sequence = [], 0
     for layout in layouts:
         offset = 0
         for length, copies in layout.copies.items():
-            slots.append((length, copies, layout.count, first_sequence, offset))
+            slots.append((length, copies, first_sequence, offset, copies * layout.count))
             offset += length * copies
         first_sequence += layout.count
-    lengths, copies, counts, sequences, offsets = np.array(sorted(slots), np.int64).reshape(-1, 5).T
-    first_ranks = offsets_of(copies * counts)
-
-    def look_up(ranks: pa.Array) -> pa.Array:
-        slot = np.searchsorted(first_ranks, ranks.to_numpy(), side="right") - 1
-        sequence, copy = np.divmod(ranks.to_numpy() - first_ranks[slot], copies[slot])
-        places = [sequences[slot] + sequence, offsets[slot] + copy * lengths[slot]]
-        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
-
-    return arrow_function(look_up, "sequence_id bigint, offset bigint")(rank)
+    slots.sort()
+    first_ranks = accumulate((slot[-1] for slot in slots), initial=0)
+    return small_frame(
+        spark,
+        ((*slot, first_rank) for slot, first_rank in zip(slots, first_ranks)),
+        "length bigint, copies bigint, first_sequence bigint, first_offset bigint, "
+        "n_pieces bigint, first_rank bigint",
+    )
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -85,12 +88,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     their ids, and are ranked in ranges, so that one common length is shared among many tasks.
     """
     order = ["length", "doc_id", "piece"]
-    carried = F.struct("*").alias("carried")
-    stored = store(pieces.drop("sequence_id", "offset").select(*order, carried))
-    layouts = plan_layouts(_histogram(stored, capacity))
-    ranked = number_in_order(stored, order, "rank")
-    placed = ranked.select("carried", _place(F.col("rank"), layouts).alias("place"))
-    return placed.select("carried.*", "place.*")
+    row, carried = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("carried")
+    stored = store(pieces.drop("sequence_id", "offset").select(*order, row, carried))
+    slots = _slots(pieces.sparkSession, plan_layouts(_histogram(stored, capacity)))
+    nth, copies = F.col("rank") - F.col("first_rank"), F.col("copies")
+    places = (
+        number_in_order(stored.drop("carried"), [*order, "row"], "rank")
+        .join(F.broadcast(slots), "length")
+        .where(nth.between(0, F.col("n_pieces") - 1))
+        .select(
+            "row",
+            (F.col("first_sequence") + F.call_function("div", nth, copies)).alias("sequence_id"),
+            (F.col("first_offset") + nth % copies * F.col("length")).alias("offset"),
+        )
+    )
+    placed = stored.join(places.hint("shuffle_hash"), "row")
+    return placed.select("carried.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -18,11 +18,17 @@ from pyspark.sql.types import StructType
 
 import playmart
 from playmart import filesystem, scratch
-from playmart.llm.ragged import slices_by_bytes
+from playmart.llm.ragged import BATCH_BYTES, slices_by_bytes
 
 Columns = Mapping[str, object]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would keep shuffle files until its next garbage collection, so a job of many steps would
+    # need the disk space of all of them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # A batch is held several times outside the JVM's heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 3 * BATCH_BYTES,
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -64,6 +70,9 @@ def map_batches(
         for batch in filter(len, batches):
             for part in slices_by_bytes(batch[sized_by]) if sized_by else [slice(None)]:
                 yield pa.RecordBatch.from_pydict(function(batch[part]), result)
+        # The worker lives on, idle, beside later steps that need the memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -75,22 +84,20 @@ def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Calla
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+def _as_step(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    for key, value in _STEP_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and release the shuffle files that led to them.
-
-    Spark would keep those until its next garbage collection, so a job of many steps would need
-    the disk space of all of them at once.
-    """
-    with _freeing_shuffle_files(rows.sparkSession):
+    """Write ``rows`` to shared storage and release the shuffle files that led to them."""
+    with _as_step(rows.sparkSession):
         return scratch.materialize(rows)
 
 
@@ -99,6 +106,6 @@ def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFr
     path = f"{scratch.new_folder(spark, 'table')}/rows"
     with scratch.scope(spark):
         rows = steps()
-        with _freeing_shuffle_files(spark):
+        with _as_step(spark):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
