@@ -6,11 +6,10 @@ import io
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,23 +29,29 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": 3 * BATCH_BYTES,
 }
 
-_supplied: WeakSet[SparkContext] = WeakSet()
+_ARCHIVE = f"playmart-{playmart.__version__}.zip"
 
+_shipping = Lock()
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed on them."""
-    package = Path(playmart.__file__).parent
-    # A package that is no folder was submitted as an archive, which Spark has handed out already.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch.lasting_folder(spark, 'code')}/playmart-{playmart.__version__}.zip"
-    filesystem.publish(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them."""
+    package = Path(playmart.__file__).parent
+    with _shipping:
+        is_shipped = any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles)
+        # A package that is no folder was submitted as an archive, which Spark has handed out.
+        if package.is_dir() and not is_shipped:
+            path = f"{scratch.lasting_folder(spark, 'code')}/{_ARCHIVE}"
+            filesystem.publish(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
