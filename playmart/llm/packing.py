@@ -11,6 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ from playmart.session import small_frame
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
-def _cut(tokenizer: TokenizerFile, capacity: int, end_id: int, docs: pa.RecordBatch) -> Columns:
-    ids, offsets = tokenizer.encoder().encode(docs["text"], end_id)
+def _cut(
+    tokenizer: Broadcast[TokenizerFile], capacity: int, end_id: int, docs: pa.RecordBatch
+) -> Columns:
+    ids, offsets = tokenizer.value.encoder.encode(docs["text"], end_id)
     owners, starts, lengths = subdivide(np.diff(offsets), capacity)
     return {
         "doc_id": docs["doc_id"].take(owners),
@@ -44,8 +47,8 @@ def cut_into_pieces(
 
     A null or empty text is the end id alone. Rows whose id is null or repeats are cut like others.
     """
-    texts = docs.select(doc_id(), whole_text())
-    return map_batches(texts, partial(_cut, tokenizer, capacity, end_id), _PIECES, "text")
+    cut = partial(_cut, tokenizer.broadcast(docs.sparkSession), capacity, end_id)
+    return map_batches(docs.select(doc_id(), whole_text()), cut, _PIECES, "text")
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import doc_id, whole_text
@@ -18,9 +18,10 @@ def token_count(text: Column, tokenizer: TokenizerFile) -> Column:
     Spark's batches hold a fixed number of rows of any length. They are dealt anew by bytes, and a
     text longer than a batch is spread over several at safe boundaries.
     """
+    shared = tokenizer.broadcast(SparkSession.active())
 
     def count(texts: pa.Array) -> pa.Array:
-        encoder = tokenizer.encoder()
+        encoder = shared.value.encoder
         counts = [encoder.count(texts[batch]) for batch in slices_by_bytes(texts)]
         return pa.chunked_array(counts, pa.int64()).combine_chunks()
 

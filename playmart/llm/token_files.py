@@ -39,13 +39,13 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 def _plain_segments(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
     """Sort the texts and tokenise them. The code is not known yet, so zstd shrinks the ids."""
     schema = f"{_LISTING}, ids binary"
-    result = arrow_schema(schema)
+    result, shared = arrow_schema(schema), tokenizer.broadcast(docs.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
             for rows in slices_by_bytes(batch["text"]):
-                ids, offsets = tokenizer.encoder().encode(batch["text"][rows], end_id)
+                ids, offsets = shared.value.encoder.encode(batch["text"][rows], end_id)
                 segment = {
                     "start": start,
                     "size": len(ids),

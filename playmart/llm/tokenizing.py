@@ -10,14 +10,16 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import compress, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -171,6 +173,9 @@ def _sentencepiece_library(content: bytes) -> _Library:
     return _Library(model.encode, encode_pieces, texts, prefix=" ")
 
 
+_LIBRARIES = {".json": _tokenizers_library, ".model": _sentencepiece_library}
+
+
 def _can_cut_before(library: _Library, separator: str) -> bool:
     """Whether no token spans such a cut, and the library treats pieces as it does the whole."""
     spanning = re.compile(_SEPARATORS[separator] + re.escape(separator))
@@ -217,10 +222,7 @@ class Encoder:
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file.
-
-    It travels with the tasks, so only the submitting machine needs the file.
-    """
+    """The content of a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file."""
 
     suffix: str
     content: bytes = field(repr=False)
@@ -232,14 +234,13 @@ class TokenizerFile:
             raise ValueError(f"{path.name} is neither a .json nor a .model tokenizer")
         return cls(path.suffix, path.read_bytes())
 
+    @cached_property
     def encoder(self) -> Encoder:
-        """This process's encoder, which keeps what it has learnt from task to task."""
-        return _open_encoder(self)
-
-
-_LIBRARIES = {".json": _tokenizers_library, ".model": _sentencepiece_library}
+        return Encoder(_LIBRARIES[self.suffix](self.content))
 
+    def broadcast(self, spark: SparkSession) -> Broadcast[TokenizerFile]:
+        """Send the file, a few megabytes, to the workers.
 
-@lru_cache(maxsize=1)
-def _open_encoder(file: TokenizerFile) -> Encoder:
-    return Encoder(_LIBRARIES[file.suffix](file.content))
+        Each keeps its encoder from task to task, and frees it when it turns to another step.
+        """
+        return spark.sparkContext.broadcast(replace(self))

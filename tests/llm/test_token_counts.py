@@ -30,7 +30,7 @@ def library_encoder(name: str):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_pieces_give_the_ids_of_whole_texts(name):
-    encoder = TokenizerFile.read(tokenizer_path(name)).encoder()
+    encoder = TokenizerFile.read(tokenizer_path(name)).encoder
     assert " " in encoder.separators
 
     @settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -47,7 +47,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
 def test_texts_are_not_cut_where_a_token_spans_the_cut():
     vocabulary = {"a": 0, " ": 1, "a ": 2}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", " ")]))
-    encoder = TokenizerFile(".json", tokenizer.to_str().encode()).encoder()
+    encoder = TokenizerFile(".json", tokenizer.to_str().encode()).encoder
     assert " " not in encoder.separators
     assert encoder.count(pa.array(["a a a"])).tolist() == [3]
 
