@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch each interval: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     add(commands.withdraw).add_argument("file_paths", nargs="+", help="relative to the log folder")
+    add(commands.erase).add_argument("requests", help="a Parquet table with the column userid")
     add(commands.summarize)
     add(commands.verify, "true-weekday")
     add(commands.dedup)

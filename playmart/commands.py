@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
 from playmart.config import Config, ConfigError
-from playmart.plans import builds, incremental, staging, summaries, withdrawal
+from playmart.plans import builds, erasure, incremental, staging, summaries, withdrawal
 from playmart.plans import refresh as full_refresh
 from playmart.quality import accounting, deliveries, star_checks
 from playmart.report_index import run_report
@@ -170,6 +170,13 @@ def withdraw(warehouse: Warehouse, config: Config, file_paths: list[str]) -> Dat
     return status(warehouse, config)
 
 
+def erase(warehouse: Warehouse, config: Config, requests: str) -> DataFrame:
+    """Erase users from all tables, and list the superseded folders that remain to be removed."""
+    asked = warehouse.spark.read.parquet(requests)
+    remaining = erasure.erase_users(warehouse, asked, list(TABLES.values()))
+    return small_frame(warehouse.spark, zip(remaining), "folder_to_remove string")
+
+
 def summarize(warehouse: Warehouse, config: Config) -> DataFrame:
     """Build the current users and songs and the daily summaries, for updates to maintain."""
     store = partial(summaries.store_summary, warehouse, builds.staged_star(warehouse))

@@ -12,7 +12,16 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.config import Config, Sources
 from playmart.operators.ranking import number_in_order
-from playmart.plans import builds, incremental, refresh, staging, summaries, upserts, withdrawal
+from playmart.plans import (
+    builds,
+    erasure,
+    incremental,
+    refresh,
+    staging,
+    summaries,
+    upserts,
+    withdrawal,
+)
 from playmart.plans.star import Star
 from playmart.session import small_frame
 from playmart.sources import files, records
@@ -329,6 +338,26 @@ def withdraw_log_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Build star and daily summary, then erase the users who asked; count before and after."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.temporary(spark, *ALL_TABLES)
+    run_together(
+        spark,
+        partial(_copy_staging, snapshot, warehouse, statistics=False),
+        partial(builds.build_tables, warehouse, Star.of(snapshot)),
+        partial(summaries.store_summary, warehouse, Star.of(snapshot), summaries.DAILY_PLAYS),
+    )
+    before = erasure.count_contents(warehouse)
+    erasure.erase_users(warehouse, snapshot.erasure_requests, (*STAR_TABLES, summaries.DAILY_PLAYS))
+    after = erasure.count_contents(warehouse)
+    return small_frame(
+        spark,
+        ((item, before[item], after[item]) for item in before),
+        "item string, count_before bigint, count_after bigint",
+    )
+
+
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store each user's current state, apply the delivered log, and tell what became of each."""
     snapshot = Snapshot(spark, folder)

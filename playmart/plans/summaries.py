@@ -48,7 +48,8 @@ ARTIST_DAYS = Table(
     time_key="play_date",
 )
 
-SUMMARY_TABLES = (CURRENT_USERS, CURRENT_SONGS, DAILY_PLAYS, ARTIST_DAYS)
+BY_DATE = (DAILY_PLAYS, ARTIST_DAYS)
+SUMMARY_TABLES = (CURRENT_USERS, CURRENT_SONGS, *BY_DATE)
 
 # 2^13 registers: a sketch of at most 8 KB with a standard error of about 1.2%.
 _LISTENER_SKETCH_BITS = 13
@@ -89,29 +90,50 @@ def store_summary(warehouse: Warehouse, staged: Star, table: Table) -> Commit:
     return warehouse.replace(table, summaries[table]())
 
 
-def _days_to_recount(staged: DataFrame, delivered: DataFrame) -> tuple[list[int], DataFrame]:
-    """The days on which the ``delivered`` events hold a play, and both inputs' plays on those."""
-    day = period_number("ts", DAY_MS)
-    new_plays = scratch.materialize(play_rows(delivered))
-    days = [number for (number,) in new_plays.select(day).distinct().collect()]
+def _days_of(plays: DataFrame) -> list[int]:
+    return [day for (day,) in plays.select(period_number("ts", DAY_MS)).distinct().collect()]
+
+
+def _plays_on(events: DataFrame, days: list[int]) -> DataFrame:
     first_ts, end_ts = min(days, default=0) * DAY_MS, (max(days, default=0) + 1) * DAY_MS
     # The plain range reaches the Parquet scan; the list then picks the exact days.
-    known = play_rows(staged).where(F.col("ts").between(first_ts, end_ts - 1) & day.isin(days))
-    return days, known.unionByName(new_plays)
+    in_range = play_rows(events).where(F.col("ts").between(first_ts, end_ts - 1))
+    return in_range.where(period_number("ts", DAY_MS).isin(days))
+
+
+def _recount(warehouse: Warehouse, table: Table, days: list[int], plays: DataFrame) -> Commit:
+    """Replace some ``days`` of a summary ``BY_DATE`` from all their ``plays``."""
+    touched = partial(Segment.spans_any, days=days)
+    if table == DAILY_PLAYS:
+        return warehouse.replace(table, daily_plays(plays), touched)
+    carried = warehouse.read(table, touched).where(~F.unix_date("play_date").isin(days))
+    return warehouse.replace(table, artist_days(plays).unionByName(carried), touched)
+
+
+def _recount_with(
+    warehouse: Warehouse, table: Table, staged: DataFrame, delivered: DataFrame
+) -> Commit:
+    new_plays = scratch.materialize(play_rows(delivered))
+    days = _days_of(new_plays)
+    return _recount(warehouse, table, days, _plays_on(staged, days).unionByName(new_plays))
+
+
+def recount_without(
+    warehouse: Warehouse, table: Table, remaining: DataFrame, removed: DataFrame
+) -> None:
+    """Recount from the ``remaining`` events the dates on which the ``removed`` ones hold a play."""
+    if days := _days_of(play_rows(removed)):
+        _recount(warehouse, table, days, _plays_on(remaining, days))
 
 
 def refresh_daily_plays(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
     """Recount and replace only the dates on which the ``delivered`` events hold a play."""
-    days, plays = _days_to_recount(staged, delivered)
-    return warehouse.replace(DAILY_PLAYS, daily_plays(plays), partial(Segment.spans_any, days=days))
+    return _recount_with(warehouse, DAILY_PLAYS, staged, delivered)
 
 
 def refresh_artist_days(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> Commit:
     """Recount those dates for each artist. The other dates of their weeks are carried over."""
-    days, plays = _days_to_recount(staged, delivered)
-    touched = partial(Segment.spans_any, days=days)
-    carried = warehouse.read(ARTIST_DAYS, touched).where(~F.unix_date("play_date").isin(days))
-    return warehouse.replace(ARTIST_DAYS, artist_days(plays).unionByName(carried), touched)
+    return _recount_with(warehouse, ARTIST_DAYS, staged, delivered)
 
 
 def update_summaries(warehouse: Warehouse, known: Star, delivered: Star) -> None:

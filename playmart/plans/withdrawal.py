@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -16,49 +16,32 @@ from playmart.concurrency import run_together
 from playmart.functions.basics import quotient
 from playmart.functions.digests import row_digest
 from playmart.functions.times import SECOND_MS
-from playmart.operators.joins import absent_by_digest, skew_join
+from playmart.operators.joins import absent_by_digest
 from playmart.plans.builds import staged_star
+from playmart.plans.removal import remove_rows, with_keys, without_keys
 from playmart.plans.star import Star
-from playmart.warehouse.layout import LOAD_ID, Segment
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, TIME, USERS, Table
 
 FROM_EVENTS = (SONGPLAYS, USERS, TIME)
 
 
-def _matching(rows: DataFrame, others: DataFrame, key: Column, how: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is among those of ``others``, or with 'left_anti', is not."""
-    keys = others.select(key.alias("_key")).distinct()
-    return skew_join(rows.withColumn("_key", key), keys, ["_key"], how).drop("_key")
-
-
-def _remove(warehouse: Warehouse, table: Table, unwanted: DataFrame, key: Column) -> None:
-    """Rewrite the loads that hold any ``unwanted`` row without them, in one commit. Ids stay."""
-    found = _matching(warehouse.read(table, with_load_id=True), unwanted, key, "left_semi")
-    loads = {load_id for (load_id,) in found.select(LOAD_ID.name).distinct().collect()}
-
-    def is_affected(segment: Segment) -> bool:
-        return segment.load_id in loads
-
-    if loads:
-        kept = _matching(warehouse.read(table, is_affected), unwanted, key, "left_anti")
-        warehouse.replace(table, kept, is_affected)
-
-
-def _withdraw_from(
+def withdraw_events(
     warehouse: Warehouse, withdrawn: Star, remaining: DataFrame, table: Table
 ) -> int:
+    """Remove the rows that only the ``withdrawn`` events give; count those of theirs that stay."""
     yielded = scratch.materialize(withdrawn.rows(table))
     # Only events of the same user, or of the same second, can give the same row.
     related = F.col("userid") if table == USERS else quotient("ts", SECOND_MS)
-    others = Star(_matching(remaining, withdrawn.events, related, "left_semi"), withdrawn.catalogue)
+    nearby = with_keys(remaining, related, withdrawn.events.select(related))
+    others = Star(nearby, withdrawn.catalogue)
     count = yielded.count()
     unsupported = scratch.materialize(
         absent_by_digest(yielded, count, others.rows(table), table.data_columns)
     )
     # A second's row is found by its time alone, whichever kind of weekday it was built with.
-    content = ["start_time"] if table == TIME else table.data_columns
-    _remove(warehouse, table, unsupported, row_digest(*content))
+    content = F.col("start_time") if table == TIME else row_digest(*table.data_columns)
+    remove_rows(warehouse, table, content, unsupported.select(content))
     return count - unsupported.count()
 
 
@@ -68,11 +51,11 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> dict[Table, int]:
     Returns for each star table how many rows stay because other events give them too. Quarantines
     remain as a record of what was delivered.
     """
-    staged, file_path = staged_star(warehouse), F.col("file_path")
+    staged, file_path, paths = staged_star(warehouse), F.col("file_path"), files.select("file_path")
     with scratch.scope(warehouse.spark):
-        events = scratch.materialize(_matching(staged.events, files, file_path, "left_semi"))
-        remaining = _matching(staged.events, files, file_path, "left_anti")
-        withdraw = partial(_withdraw_from, warehouse, Star(events, staged.catalogue), remaining)
+        events = scratch.materialize(with_keys(staged.events, file_path, paths))
+        remaining = without_keys(staged.events, file_path, paths)
+        withdraw = partial(withdraw_events, warehouse, Star(events, staged.catalogue), remaining)
         stay = run_together(warehouse.spark, *(partial(withdraw, table) for table in FROM_EVENTS))
-        _remove(warehouse, STAGING_EVENTS, files, file_path)
+        remove_rows(warehouse, STAGING_EVENTS, file_path, paths)
     return dict(zip(FROM_EVENTS, stay))

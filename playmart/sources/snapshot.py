@@ -41,6 +41,11 @@ class Snapshot:
         """The lines of the delivered catalogue files, as bytes."""
         return self._read("song_lines", f"{schema_of(SOURCE_LINE)}, raw_line binary")
 
+    @cached_property
+    def erasure_requests(self) -> DataFrame:
+        """The ``userid`` of each request to be erased."""
+        return self._read("erasure_requests", "userid bigint")
+
     @cached_property
     def log_paths(self) -> list[str]:
         """The JSON path of each loaded event column."""

@@ -4,7 +4,7 @@ Spark's own append to a Parquet table can stop half way and leave some of its fi
 every change is written to a new folder, checked there, and published by one entry in the table's
 journal. Readers see published folders only: a failed write leaves no trace in the table, and a
 DataFrame keeps showing the table as it was when it was read. Files are deleted only when
-their table is dropped, and only by the run that wrote them.
+their table is dropped or they are released, and only by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.shards = shards
         self._journals: dict[str, Journal] = {}
-        self._own_loads: defaultdict[Table, list[str]] = defaultdict(list)
+        self._own_loads: defaultdict[Table, dict[str, set[Segment]]] = defaultdict(dict)
         self.catalog = Catalog(spark, database, self.location) if database else None
         if self.catalog:
             self.catalog.create_database()
@@ -104,8 +104,15 @@ class Warehouse:
                 _log.info("%s: dropped", table.name)
             if self.catalog:
                 self.catalog.drop(table)
-            for folder in self._own_loads.pop(table, ()):
-                filesystem.remove_own_folder(self.spark, folder)
+            self._release(table, in_use=set())
+
+    def release_superseded(self, table: Table) -> None:
+        """Remove what this object has written to the table and the table no longer uses.
+
+        DataFrames that were read before may fail afterwards.
+        """
+        state = self.state(table)
+        self._release(table, in_use={*state.segments, *state.quarantine})
 
     def exists(self, table: Table) -> bool:
         return self._journal(table).latest()[1] is not None
@@ -154,9 +161,13 @@ class Warehouse:
         rows = self._scan(table, near, (*table.stored_fields, day))
         return rows.where(rows[day.name].isin(*days)).drop(day.name)
 
-    def rejected(self, table: Table, only: SegmentFilter = _every_segment) -> DataFrame:
+    def rejected(
+        self, table: Table, only: SegmentFilter = _every_segment, *, with_load_id: bool = False
+    ) -> DataFrame:
         """The table's quarantine: each rejected row with its origin, reason and raw content."""
-        return self._scan_rejected(table, list(filter(only, self.state(table).quarantine)))
+        segments = list(filter(only, self.state(table).quarantine))
+        load_id = (layout.LOAD_ID,) if with_load_id else ()
+        return self._scan(table, segments, table.lineage + rules.REJECTION + load_id)
 
     def append(
         self, table: Table, rows: DataFrame, *, strict: bool = False, mark: Mark | None = None
@@ -203,7 +214,7 @@ class Warehouse:
 
         load_id, accepted, rejected = self._write(table, rules.screen(table, rows), state)
         if strict and rejected:
-            bad_rows = self._scan_rejected(table, rejected)
+            bad_rows = self._scan(table, rejected, table.lineage + rules.REJECTION)
             raise RejectedRowsError(table, row_count(rejected), bad_rows)
 
         sequence = mark.sequence if mark else None
@@ -219,8 +230,21 @@ class Warehouse:
         """Write a load without publishing it: its id, and its accepted and rejected segments."""
         folder = self.folder(table)
         load_id = layout.write_load(table, folder, screened, state.shards, state.next_id)
-        self._own_loads[table].append(layout.load_folder(folder, load_id))
-        return load_id, *layout.inspect_load(self.spark, table, folder, load_id)
+        written = self._own_loads[table][load_id] = set()
+        accepted, rejected = layout.inspect_load(self.spark, table, folder, load_id)
+        written.update(accepted, rejected)
+        return load_id, accepted, rejected
+
+    def _release(self, table: Table, in_use: set[Segment]) -> None:
+        folder, own = self.folder(table), self._own_loads[table]
+        for load_id, written in list(own.items()):
+            if written & in_use:
+                for segment in written - in_use:
+                    filesystem.remove_own_folder(self.spark, segment.path(table, folder))
+                written &= in_use
+            else:
+                filesystem.remove_own_folder(self.spark, layout.load_folder(folder, load_id))
+                del own[load_id]
 
     def _journal(self, table: Table) -> Journal:
         journal = Journal(self.spark, f"{self.folder(table)}/_journal")
@@ -242,9 +266,6 @@ class Warehouse:
             if self.catalog.show_only(table, self.folder(table), state.segments):
                 self.catalog.publish_statistics(table, state.stored_rows, columns={})
 
-    def _scan_rejected(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        return self._scan(table, segments, table.lineage + rules.REJECTION)
-
     def _scan(
         self, table: Table, segments: Sequence[Segment], fields: tuple[Field, ...]
     ) -> DataFrame:

@@ -111,7 +111,9 @@ def write_sources(folder: Path, log: list, songs: list) -> Sources:
     return Sources(Source(str(folder), "log"), Source(str(folder), "songs"), f"{folder}/paths.json")
 
 
-def write_snapshot(folder: Path, events=(), songs=(), log_lines=(), song_lines=()) -> str:
+def write_snapshot(
+    folder: Path, events=(), songs=(), log_lines=(), song_lines=(), leavers=()
+) -> str:
     paths = [{"column_no": number, "json_path": path} for number, path in enumerate(LOG_PATHS, 1)]
     tables = {
         "staging_events": _events_table(events),
@@ -119,6 +121,7 @@ def write_snapshot(folder: Path, events=(), songs=(), log_lines=(), song_lines=(
         "log_lines": _table(log_lines, (*SOURCE_LINE, Field("raw_line"))),
         "song_lines": _table(song_lines, (*SOURCE_LINE, Field("raw_line", "binary"))),
         "log_paths": _table(reversed(paths), (Field("column_no", "bigint"), Field("json_path"))),
+        "erasure_requests": pa.table({"userid": pa.array(leavers, pa.int64())}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -201,4 +204,4 @@ def write_awkward_snapshot(folder: Path, seed: int = 7) -> str:
     damaged += [b"\xfe", b"", b"7", song_line(year="unknown"), song_line(song_id=None)]
     damaged += [song_line(duration=1e9), song_line(artist_id=None, song_id=None)]
     song_lines = lines_of({"song_data/A/1.json": listed, "song_data/B/C/2.json": damaged})
-    return write_snapshot(folder, events, songs, log_lines, song_lines)
+    return write_snapshot(folder, events, songs, log_lines, song_lines, [1, 1, -5, 404, None])

@@ -15,7 +15,7 @@ from playmart.sql_specs import sql_spec
 from playmart.warehouse import layout
 from playmart.warehouse.tables import Table
 
-_TABLES = ("staging_events", "staging_songs", "log_lines", "song_lines", "log_paths")
+_TABLES = "staging_events staging_songs log_lines song_lines log_paths erasure_requests".split()
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -57,6 +57,18 @@ def terminal(spark, tmp_path):
     spark.catalog.setCurrentDatabase("default")
 
 
+def test_erased_user_is_gone_for_sql_and_the_old_folders_are_listed(terminal):
+    requests = terminal.folder / "requests.parquet"
+    samples.write_events(requests, [event(userid=1)])
+    assert terminal.status_of("refresh") == 0
+    listed = [Path(row["folder_to_remove"]) for row in terminal.rows("erase", str(requests))]
+    assert all(folder.is_dir() for folder in listed)
+    tables = {folder.relative_to(terminal.folder / "warehouse").parts[0] for folder in listed}
+    assert tables >= {"staging_events", "songplays", "users"}
+    assert terminal.rows("sql", "SELECT userid FROM staging_events") == [{"userid": None}]
+    assert terminal.rows("sql", "SELECT user_id FROM songplays") == []
+
+
 def test_steps_one_by_one(terminal, capsys):
     assert {row["prefix"] for row in terminal.rows("list-files")} == {"songs", "log"}
     assert set(terminal.sizes("reset").values()) == {0}

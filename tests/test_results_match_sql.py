@@ -89,6 +89,7 @@ FIXED = {query: query.__name__ for query in NAMED_AFTER_THEIR_SQL} | {
     plans.full_refresh: "refreshed_contents",
     plans.star_incremental_update: "updated_star_sizes",
     plans.withdraw_log_files: "sizes_after_withdrawal",
+    plans.erase_users: "contents_after_erasure",
     plans.users_upsert: "upserted_users",
     plans.songs_upsert: "upserted_songs",
     plans.daily_plays_refresh: "refreshed_daily_plays",
