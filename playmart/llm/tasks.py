@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -31,7 +32,9 @@ _STEP_SETTINGS = {
 
 _ARCHIVE = f"playmart-{playmart.__version__}.zip"
 
-_shipping = Lock()
+_shipping, _stepping = Lock(), Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_callers_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def _zipped(package: Path) -> bytes:
@@ -88,16 +91,27 @@ def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Calla
     return F.arrow_udf(function, result_type)
 
 
+def _configure(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def _as_step(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
-    for key, value in _STEP_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Of steps that overlap, the first changes the session's settings and the last restores them."""
+    with _stepping:
+        if not _running_steps[spark]:
+            _callers_settings[spark] = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+            _configure(spark, _STEP_SETTINGS)
+        _running_steps[spark] += 1
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _stepping:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _configure(spark, _callers_settings.pop(spark))
 
 
 def store(rows: DataFrame) -> DataFrame:
