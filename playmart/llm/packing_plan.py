@@ -9,13 +9,21 @@ capacity, and not on the number of pieces.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 Configuration = tuple[int, ...]
+# From the room that a sequence has left to the length of its next piece, or 0 for none.
+Pick = Callable[[int], int]
 
 GRID_CLASSES = 256
+# A pass takes time in proportion to the classes in use, so it is their product that is limited.
+CLASSES_TIMES_PASSES = 1024
+# The search ends once it is within this share of a lower bound.
+TOLERANCE = 0.001
 
 # A round covers at most this share of a class, and lowers its weight by a factor of e^-_DECAY.
 _STEP = 1 / 16
@@ -45,19 +53,15 @@ def best_configuration(weights: np.ndarray) -> Configuration:
     return tuple(sorted((size for size in sizes if weights[size] > 0), reverse=True))
 
 
-def solve_configurations(demand: np.ndarray) -> dict[Configuration, float]:
-    """Fractional uses of configurations that cover ``demand[size]`` pieces of each size.
+def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter[Configuration]:
+    """Cover the demand once, in rounds that each take a little of the heaviest configuration.
 
-    Weights start at the sizes, which are the dual prices if nothing need be wasted. Each round
-    takes a little of the configuration with the most weight, and the sizes that it covers lose
-    weight, so that those which are hard to place gain priority.
+    The sizes that it covers lose weight, so that those which are hard to place gain priority.
     """
-    sizes = np.arange(len(demand))
-    demand = demand.astype(np.float64)
     uncovered = np.where(demand > 0, 1.0, 0.0)
     uses: Counter[Configuration] = Counter()
     while (is_open := uncovered > 1e-9).any():
-        configuration = best_configuration(is_open * sizes * np.exp(_DECAY / _STEP * uncovered))
+        configuration = best_configuration(is_open * weights * np.exp(_DECAY / _STEP * uncovered))
         used, copies = np.unique(configuration, return_counts=True)
         amount = (np.minimum(uncovered[used], _STEP) * demand[used] / copies).min()
         uncovered[used] -= amount * copies / demand[used]
@@ -65,6 +69,40 @@ def solve_configurations(demand: np.ndarray) -> dict[Configuration, float]:
     return uses
 
 
+def _settle(demand: np.ndarray, weights: np.ndarray, sequences: float) -> np.ndarray:
+    """Move the weights toward the dual prices, by rounds in which no size ever runs out."""
+    weights = weights * (demand > 0)
+    while sequences > 0:
+        used, copies = np.unique(best_configuration(weights), return_counts=True)
+        amount = (_STEP * demand[used] / copies).min()
+        weights[used] *= np.exp(-_DECAY / _STEP * amount * copies / demand[used])
+        sequences -= amount
+    return weights
+
+
+def _lower_bound(demand: np.ndarray, weights: np.ndarray) -> float:
+    """Whatever the weights, no sequence holds more of their total than the heaviest one."""
+    heaviest = best_configuration(weights * (demand > 0))
+    return weights @ demand / weights[list(heaviest)].sum() if heaviest else 0.0
+
+
+def solve_configurations(demand: np.ndarray, passes: int = 1) -> Counter[Configuration]:
+    """Fractional uses of configurations that cover ``demand[size]`` pieces of each size.
+
+    Weights start at the sizes, which are the dual prices if nothing need be wasted. Each further
+    pass lets them settle and covers the demand anew, until the best cover meets the dual bound.
+    """
+    demand, weights = demand.astype(np.float64), np.arange(len(demand), dtype=np.float64)
+    best, bound = _cover(demand, weights), 0.0
+    for _ in range(passes - 1):
+        bound = max(bound, _lower_bound(demand, weights))
+        if best.total() <= (1 + TOLERANCE) * bound:
+            break
+        weights = _settle(demand, weights, best.total())
+        best = min(best, _cover(demand, weights), key=Counter.total)
+    return best
+
+
 class _Stock:
     """The pieces that are still to be placed, and the layouts made of the others."""
 
@@ -73,7 +111,11 @@ class _Stock:
         self.capacity = len(histogram) - 1
         self.layouts: list[Layout] = []
 
-    def _best_fit(self, room: int, wanted: float) -> int:
+    def longest(self, room: int, reserved: int = 0) -> int:
+        """The longest length that leaves ``reserved`` of the room free."""
+        return int(np.flatnonzero(self.left[: room - reserved + 1]).max(initial=0))
+
+    def nearest(self, room: int, wanted: float) -> int:
         """The length nearest to ``wanted``, if possible one whose gap a last piece can fill."""
         fitting = np.flatnonzero(self.left[: room + 1])
         if not len(fitting):
@@ -83,46 +125,100 @@ class _Stock:
         choices = closing if len(closing) else fitting
         return int(choices[np.abs(choices - wanted).argmin()])
 
-    def fill(self, first: int, others: list[float], at_most: int) -> int:
+    def fill(self, picks: Iterable[Pick], at_most: int) -> int:
         """Lay out up to ``at_most`` equal sequences, and say how many.
 
-        They hold a piece of length ``first``, pieces of about the lengths ``others``, and then
-        whatever fits best.
+        They hold a piece for each of the ``picks`` that finds one, and then whatever fits best.
         """
         copies: Counter[int] = Counter()
-        room, length, wanted = self.capacity, first, iter(others)
-        while length:
-            copies[length] += 1
-            self.left[length] -= 1
+        room = self.capacity
+
+        def take(length: int) -> int:
+            if length:
+                copies[length] += 1
+                self.left[length] -= 1
+            return length
+
+        for pick in picks:
+            room -= take(pick(room))
+        if not copies:
+            return 0
+        while length := take(self.nearest(room, room)):
             room -= length
-            length = self._best_fit(room, next(wanted, room))
         more = min(at_most - 1, *(self.left[length] // each for length, each in copies.items()))
         for length, each in copies.items():
             self.left[length] -= more * each
         self.layouts.append(Layout(int(more) + 1, dict(copies)))
         return int(more) + 1
 
+    def place_all(
+        self, uses: Counter[Configuration], picks: Callable[[Configuration], list[Pick]]
+    ) -> list[Layout]:
+        """Round ``uses`` cumulatively, longest pieces first, so that small fractions add up.
+
+        The few pieces that rounding leaves over are placed by best fit.
+        """
+        owed = 0.0
+        for configuration in sorted(uses, reverse=True):
+            owed += uses[configuration]
+            while owed >= 0.5 and (filled := self.fill(picks(configuration), int(owed + 0.5))):
+                owed -= filled
+            owed = min(owed, 0.5)
+        while self.left.any():
+            self.fill([self.longest], int(self.left.max()))
+        return self.layouts
+
+
+def _plan_closely(histogram: np.ndarray, grid: int) -> list[Layout]:
+    """Round lengths to the nearest class. This wastes nothing if others can make up the errors."""
+    stock = _Stock(histogram)
+    unit = stock.capacity / grid
+    classes = np.maximum(np.rint(np.arange(len(histogram)) / unit), 1).astype(np.int64)
+
+    def picks(configuration: Configuration) -> list[Pick]:
+        leading = np.flatnonzero((classes == configuration[0]) & (stock.left > 0))
+        others = (partial(stock.nearest, wanted=size * unit) for size in configuration[1:-1])
+        return [lambda room: int(leading[-1]), *others] if len(leading) else []
+
+    return stock.place_all(solve_configurations(np.bincount(classes, histogram)), picks)
+
+
+def _plan_safely(histogram: np.ndarray, grid: int) -> list[Layout]:
+    """Round lengths up. Every configuration then fits, so the plan is as good as the program's."""
+    stock = _Stock(histogram)
+    classes = -(-np.arange(len(histogram)) * grid // stock.capacity)
+
+    def picks(configuration: Configuration) -> list[Pick]:
+        slots = np.array(configuration) * stock.capacity // grid
+        return [partial(stock.longest, reserved=later) for later in slots.sum() - slots.cumsum()]
+
+    demand = np.bincount(classes, histogram)
+    passes = CLASSES_TIMES_PASSES // np.count_nonzero(demand)
+    return stock.place_all(solve_configurations(demand, passes), picks)
+
+
+def _sequences(layouts: list[Layout]) -> int:
+    return sum(layout.count for layout in layouts)
+
+
+def fewest_sequences(histogram: np.ndarray) -> int:
+    """A lower bound: by tokens, or by counting that only k pieces of over 1/(k+1) fit together."""
+    lengths = np.arange(len(histogram))
+    bounds = (
+        -(-(histogram @ (lengths * (k + 1) // len(histogram))) // k)
+        for k in (*range(1, 9), len(histogram) - 1)
+    )
+    return int(max(bounds))
+
 
 def plan_layouts(histogram: np.ndarray, grid: int = GRID_CLASSES) -> list[Layout]:
     """Place ``histogram[length]`` pieces of each length in sequences of ``len(histogram) - 1``.
 
-    Configurations are rounded cumulatively, longest pieces first, so that small fractions add up
-    instead of vanishing. The few pieces that rounding leaves over are placed by best fit.
+    Where short pieces abound, a quick plan fills the sequences. If it does not, as when all pieces
+    are long or just too long for each other, the program is solved in full and the better is kept.
     """
-    stock = _Stock(histogram)
-    grid = min(grid, stock.capacity)
-    unit = stock.capacity / grid
-    classes = np.maximum(np.rint(np.arange(len(histogram)) / unit), 1).astype(np.int64)
-    uses = solve_configurations(np.bincount(classes, histogram))
-
-    owed = 0.0
-    for configuration in sorted(uses, reverse=True):
-        owed += uses[configuration]
-        leading = np.flatnonzero(classes == configuration[0])
-        others = [size * unit for size in configuration[1:-1]]
-        while owed >= 0.5 and len(available := leading[stock.left[leading] > 0]):
-            owed -= stock.fill(int(available[-1]), others, int(owed + 0.5))
-        owed = min(owed, 0.5)
-    while len(available := np.flatnonzero(stock.left)):
-        stock.fill(int(available[-1]), [], int(stock.left[available[-1]]))
-    return stock.layouts
+    grid = min(grid, len(histogram) - 1)
+    quick = _plan_closely(histogram, grid)
+    if _sequences(quick) <= (1 + TOLERANCE) * fewest_sequences(histogram):
+        return quick
+    return min(quick, _plan_safely(histogram, grid), key=_sequences)

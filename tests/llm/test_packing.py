@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from playmart.llm.packing import assemble_sequences, cut_into_pieces, pack
-from playmart.llm.packing_plan import best_configuration, plan_layouts, solve_configurations
+from playmart.llm.packing_plan import (
+    best_configuration,
+    fewest_sequences,
+    plan_layouts,
+    solve_configurations,
+)
 from playmart.llm.tokenizing import TokenizerFile, tokenizer_path
 from tests.llm.corpora import bag, frame, packed
 from tests.llm.test_token_counts import library_encoder
@@ -48,6 +53,28 @@ def test_the_plan_wastes_next_to_nothing_on_typical_lengths():
     assert sequences_needed(np.bincount(lengths, minlength=4097)) <= 1.001 * lengths.sum() / 4096
 
 
+def test_long_pieces_go_in_threes_wherever_they_can():
+    """The 931 shortest lengths average a third of a sequence; the other 70 can only go in pairs."""
+    histogram = np.zeros(4097, dtype=np.int64)
+    histogram[900:1901] = 60
+    assert sequences_needed(histogram) <= 1.01 * 60 * (931 / 3 + 70 / 2)
+
+
+def test_lengths_just_over_a_half_a_third_and_a_quarter_are_not_taken_to_fit():
+    histogram = np.zeros(4097, dtype=np.int64)
+    histogram[[2049, 2040, 1366, 1360, 1025, 1000]] = [5000, 2000, 9000, 1000, 8000, 900]
+    assert sequences_needed(histogram) <= 10_000
+
+
+@pytest.mark.parametrize("capacity", [1, 2, 7, 100, 257, 1000])
+def test_any_histogram_is_placed_whole_and_never_beats_the_lower_bound(capacity):
+    draw = np.random.default_rng(capacity)
+    for n_lengths in range(8):
+        histogram = np.zeros(capacity + 1, dtype=np.int64)
+        histogram[draw.integers(1, capacity + 1, n_lengths)] = 7 ** draw.integers(0, 5, n_lengths)
+        assert sequences_needed(histogram) >= fewest_sequences(histogram)
+
+
 def test_sequences_hold_every_piece_once_and_without_gaps(spark, documents):
     tokenizer = TokenizerFile.read(tokenizer_path("word_bpe_49k.json"))
     placed = pack(cut_into_pieces(frame(spark, documents), tokenizer, 4096, end_id=1), 4096)
