@@ -20,7 +20,8 @@ Configuration = tuple[int, ...]
 Pick = Callable[[int], int]
 
 GRID_CLASSES = 256
-# A pass takes time in proportion to the classes in use, so it is their product that is limited.
+MAX_PASSES = 16
+# A pass takes time in proportion to the classes in use, so their product is limited too.
 CLASSES_TIMES_PASSES = 1024
 # The search ends once it is within this share of a lower bound.
 TOLERANCE = 0.001
@@ -28,6 +29,7 @@ TOLERANCE = 0.001
 # A round covers at most this share of a class, and lowers its weight by a factor of e^-_DECAY.
 _STEP = 1 / 16
 _DECAY = 0.01
+_SETTLING_ROUNDS_PER_CLASS = 8
 
 
 @dataclass(frozen=True)
@@ -69,14 +71,16 @@ def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter[Configuration]:
     return uses
 
 
-def _settle(demand: np.ndarray, weights: np.ndarray, sequences: float) -> np.ndarray:
-    """Move the weights toward the dual prices, by rounds in which no size ever runs out."""
+def _settle(demand: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Move the weights toward the dual prices, by rounds in which no size ever runs out.
+
+    Their number is fixed: a rare size that fills the gaps of a common one makes each round tiny.
+    """
     weights = weights * (demand > 0)
-    while sequences > 0:
+    for _ in range(_SETTLING_ROUNDS_PER_CLASS * np.count_nonzero(demand)):
         used, copies = np.unique(best_configuration(weights), return_counts=True)
         amount = (_STEP * demand[used] / copies).min()
         weights[used] *= np.exp(-_DECAY / _STEP * amount * copies / demand[used])
-        sequences -= amount
     return weights
 
 
@@ -98,7 +102,7 @@ def solve_configurations(demand: np.ndarray, passes: int = 1) -> Counter[Configu
         bound = max(bound, _lower_bound(demand, weights))
         if best.total() <= (1 + TOLERANCE) * bound:
             break
-        weights = _settle(demand, weights, best.total())
+        weights = _settle(demand, weights)
         best = min(best, _cover(demand, weights), key=Counter.total)
     return best
 
@@ -193,7 +197,7 @@ def _plan_safely(histogram: np.ndarray, grid: int) -> list[Layout]:
         return [partial(stock.longest, reserved=later) for later in slots.sum() - slots.cumsum()]
 
     demand = np.bincount(classes, histogram)
-    passes = CLASSES_TIMES_PASSES // np.count_nonzero(demand)
+    passes = min(MAX_PASSES, CLASSES_TIMES_PASSES // np.count_nonzero(demand))
     return stock.place_all(solve_configurations(demand, passes), picks)
 
 

@@ -98,7 +98,7 @@ def _configure(spark: SparkSession, settings: Mapping[str, object]) -> None:
 
 @contextmanager
 def _as_step(spark: SparkSession) -> Iterator[None]:
-    """Of steps that overlap, the first changes the session's settings and the last restores them."""
+    """Of steps that overlap, the first changes the settings and the last restores them."""
     with _stepping:
         if not _running_steps[spark]:
             _callers_settings[spark] = {key: spark.conf.get(key) for key in _STEP_SETTINGS}

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
 
+from playmart.llm import packing_plan
 from playmart.llm.packing import assemble_sequences, cut_into_pieces, pack
 from playmart.llm.packing_plan import (
     best_configuration,
@@ -66,6 +68,19 @@ def test_lengths_just_over_a_half_a_third_and_a_quarter_are_not_taken_to_fit():
     assert sequences_needed(histogram) <= 10_000
 
 
+def test_planning_takes_few_rounds_however_common_one_length_is(monkeypatch):
+    rounds = count()
+
+    def counted(weights):
+        assert next(rounds) < 2_000
+        return best_configuration(weights)
+
+    monkeypatch.setattr(packing_plan, "best_configuration", counted)
+    histogram = np.zeros(4097, dtype=np.int64)
+    histogram[[3000, 1400, 100]] = [10**10, 10**10, 1]
+    assert sequences_needed(histogram) == 15 * 10**9
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 7, 100, 257, 1000])
 def test_any_histogram_is_placed_whole_and_never_beats_the_lower_bound(capacity):
     draw = np.random.default_rng(capacity)
