@@ -68,11 +68,10 @@ def _read_as_files(archived_lines: DataFrame) -> DataFrame:
 
 def _copy_staging(snapshot: Snapshot, warehouse: Warehouse, statistics: bool) -> None:
     warehouse.create(*STAGING_TABLES)
-    stage = partial(staging.stage, warehouse, statistics=statistics)
     run_together(
         snapshot.spark,
-        partial(stage, STAGING_EVENTS, snapshot.events),
-        partial(stage, STAGING_SONGS, snapshot.catalogue),
+        partial(staging.copy_events, warehouse, snapshot.events, statistics=statistics),
+        partial(staging.stage, warehouse, STAGING_SONGS, snapshot.catalogue, statistics=statistics),
     )
 
 

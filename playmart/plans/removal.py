@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from playmart import scratch
+from playmart.functions.aggregates import bit_set
 from playmart.operators.joins import skew_join
 from playmart.warehouse.layout import LOAD_ID
 from playmart.warehouse.state import SegmentFilter
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
+# A block is 4,096 rows of one file. Its marks take 1 KB at most.
+_BLOCK = [LOAD_ID.name, "_file", "_block"]
+_MAX_BROADCAST_BLOCKS = 100_000
+
 
 def _joined(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     distinct = keys.toDF("_key").distinct()
@@ -31,10 +38,39 @@ def _loads_holding(rows: DataFrame) -> SegmentFilter | None:
     return (lambda segment: segment.load_id in loads) if loads else None
 
 
+def _in_blocks(located: DataFrame) -> DataFrame:
+    return located.selectExpr(
+        "*", "_row DIV 4096 AS _block", "int(_row DIV 64 % 64) AS _word", "int(_row % 64) AS _bit"
+    )
+
+
+def _marks(located: DataFrame) -> DataFrame:
+    """For each block with any of these rows, ``_marks``: a bit for each of them, in words of 64."""
+    return (
+        _in_blocks(located)
+        .groupBy(*_BLOCK, "_word")
+        .agg(bit_set(F.col("_bit")).alias("_bits"))
+        .groupBy(*_BLOCK)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_marks"))
+    )
+
+
 def remove_rows(warehouse: Warehouse, table: Table, key: Column, keys: DataFrame) -> None:
-    """Remove the rows whose ``key`` is among ``keys`` in one commit, or none if there are none."""
-    if affected := _loads_holding(with_keys(warehouse.read(table, with_load_id=True), key, keys)):
-        warehouse.replace(table, without_keys(warehouse.read(table, affected), key, keys), affected)
+    """Remove the rows whose ``key`` is among ``keys`` in one commit, or none if there are none.
+
+    Only the rows' keys and places meet ``keys``. The places found take a bit each, so they can
+    nearly always be broadcast, and the other rows go from file to file without a shuffle.
+    """
+    marks = scratch.materialize(_marks(with_keys(warehouse.read_located(table), key, keys)))
+    if affected := _loads_holding(marks):
+        are_few = marks.count() <= _MAX_BROADCAST_BLOCKS
+        kept = (
+            _in_blocks(warehouse.read_located(table, affected))
+            .join(marks.hint("broadcast" if are_few else "merge"), _BLOCK, "left")
+            .where("getbit(coalesce(try_element_at(_marks, _word), 0L), _bit) = 0")
+            .select(*(field.name for field in table.stored_fields))
+        )
+        warehouse.replace(table, kept, affected, sharded=are_few)
 
 
 def remove_rejected(warehouse: Warehouse, table: Table, key: Column, keys: DataFrame) -> None:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.concurrency import run_together
-from playmart.functions.times import DAY_MS, period_number, utc_date, week_start
+from playmart.functions.digests import row_digest
+from playmart.functions.times import DAY_MS, HOUR_MS, period_number, utc_date, week_start
+from playmart.operators.sizing import tasks_to_hold
 from playmart.plans import upserts
 from playmart.plans.plays import SESSION, play_rows
-from playmart.plans.star import Star
+from playmart.plans.star import SPELLING, Star
 from playmart.plans.upserts import CURRENT_SONGS, CURRENT_USERS
 from playmart.warehouse.layout import Segment
 from playmart.warehouse.state import Commit
@@ -56,8 +58,19 @@ _LISTENER_SKETCH_BITS = 13
 
 
 def daily_plays(plays: DataFrame) -> DataFrame:
-    """Distinct plays, listeners and sessions per UTC date. ``plays`` may hold repeats."""
-    sessions = plays.distinct().groupBy(utc_date("ts").alias("play_date"), *SESSION).count()
+    """Distinct plays, listeners and sessions per UTC date. ``plays`` may hold repeats.
+
+    Repeats meet by session and hour, with a 128-bit digest in place of artist and title.
+    """
+    hour = period_number("ts", HOUR_MS).alias("hour")
+    sessions = (
+        plays.select(*SESSION, "ts", hour, row_digest(*SPELLING).alias("spelling"))
+        .select(*SESSION, "ts", "hour", "spelling.*")
+        .repartition(tasks_to_hold(plays), *SESSION, "hour")
+        .distinct()
+        .groupBy(utc_date("ts").alias("play_date"), *SESSION)
+        .count()
+    )
     return sessions.groupBy("play_date").agg(
         F.sum("count").alias("plays"),
         F.count_distinct("userid").alias("listeners"),

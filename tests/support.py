@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from unittest import mock
@@ -101,6 +102,24 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(plan: str) -> list[str]:
+    """How each shuffle of a printed plan deals out its rows."""
+    return re.findall(r"\bExchange (.*)", plan)
+
+
+@contextmanager
+def sharded_writes() -> Iterator[list[str]]:
+    """Collects the plan of the rows of each write to a sharded table."""
+    plans, write = [], layout._write_buckets
+
+    def record(table, rows, *arguments):
+        plans.append(final_plan(rows))
+        write(table, rows, *arguments)
+
+    with mock.patch.object(layout, "_write_buckets", record):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
