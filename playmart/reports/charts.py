@@ -14,7 +14,7 @@ from playmart import scratch
 from playmart.functions.aggregates import total
 from playmart.functions.basics import quotient
 from playmart.functions.times import day_of_week, month_start, week_start
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.ranking import least_per_group, top_per_group
 
 
@@ -28,25 +28,31 @@ def _least(dimension: DataFrame, key: str, column: str) -> DataFrame:
     return dimension.groupBy(key).agg(F.min(column).alias(column))
 
 
+def _extended(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    attributes = [name for name in dimension.columns if name not in keys]
+    return lookup_join(rows, dimension, keys, "left").select(*rows.columns, *attributes)
+
+
 def wide_facts(
     facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
 ) -> DataFrame:
     """Each fact exactly once, with the attributes of its user, song, artist and time.
 
     The time dimension is a function of ``start_time`` and has a row for every fact, so its fields
-    are computed in place, which saves a fourth join.
+    are computed in place, which saves a fourth join. Songs and artists are put together once per
+    played song, so the facts travel once for both, and without their attributes.
     """
     songs = songs.withColumnRenamed("year", "release_year")
     artists = artists.withColumnsRenamed({"name": "artist_name", "location": "artist_location"})
-    lookups = (
-        (users, ["user_id", "level"], ["first_name", "last_name", "gender"]),
-        (songs, ["song_id", "artist_id"], ["title", "release_year", "duration"]),
-        (artists, ["artist_id"], ["artist_name", "artist_location"]),
-    )
-    wide = facts
-    for dimension, keys, attributes in lookups:
-        joined = skew_join(wide, least_per_group(dimension, keys, attributes), keys, "left")
-        wide = joined.select(*wide.columns, *attributes)
+    user, song, artist = ["user_id", "level"], ["song_id", "artist_id"], ["artist_id"]
+    users = least_per_group(users, user, ["first_name", "last_name", "gender"])
+    songs = least_per_group(songs, song, ["title", "release_year", "duration"])
+    artists = least_per_group(artists, artist, ["artist_name", "artist_location"])
+
+    facts = scratch.materialize(facts)
+    played = _extended(_extended(facts.select(*song).distinct(), songs, song), artists, artist)
+    wide = _extended(facts, scratch.materialize(users), user)
+    wide = _extended(wide, scratch.materialize(played), song)
     return wide.selectExpr(
         "*", "smallint(hour(start_time)) AS hour", "smallint(weekofyear(start_time)) AS week"
     )
