@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.aggregates import bit_set
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import possibly_among, skew_join
+from playmart.operators.sizing import fits_broadcast
 from playmart.warehouse.layout import LOAD_ID
 from playmart.warehouse.state import SegmentFilter
 from playmart.warehouse.store import Warehouse
@@ -19,8 +20,10 @@ _MAX_BROADCAST_BLOCKS = 100_000
 
 
 def _joined(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    distinct = keys.toDF("_key").distinct()
-    return skew_join(rows.withColumn("_key", key), distinct, ["_key"], how).drop("_key")
+    keyed, distinct = rows.withColumn("_key", key), keys.toDF("_key").distinct()
+    if how == "left_semi" and not fits_broadcast(distinct):
+        keyed = possibly_among(keyed, keys.toDF("_key"), ["_key"])
+    return skew_join(keyed, distinct, ["_key"], how).drop("_key")
 
 
 def with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:

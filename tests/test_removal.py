@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from playmart.plans.removal import remove_rows
+from playmart.plans.removal import remove_rows, with_keys
 from playmart.warehouse.tables import Field, Table
-from tests.support import assert_same_rows, sharded_writes, shuffles
+from tests.support import assert_same_rows, final_plan, sharded_writes, shuffles
 
 
 def test_remaining_rows_are_rewritten_without_a_shuffle(spark, warehouse, large_tables):
@@ -17,3 +17,10 @@ def test_remaining_rows_are_rewritten_without_a_shuffle(spark, warehouse, large_
         remove_rows(warehouse, table, F.col("id"), spark.range(0, 30_000, 7))
     assert list(map(shuffles, plans)) == [[]]
     assert_same_rows(warehouse.read(table), [(at, at % 3) for at in range(20_000) if at % 7])
+
+
+def test_rows_of_other_keys_are_dropped_before_the_shuffle(spark, large_tables):
+    keys = spark.range(-500, 500, 5).selectExpr("int(id)")
+    found = with_keys(spark.range(-100, 10_000), F.col("id"), keys.union(keys))
+    assert "getbit" in final_plan(found).split("Exchange", 1)[1]
+    assert_same_rows(found, [(key,) for key in range(-100, 500, 5)])
