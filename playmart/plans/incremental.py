@@ -14,7 +14,13 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.operators.joins import absent_by_digest, absent_from, skew_join
 from playmart.plans.staging import load_delivery
-from playmart.plans.star import SPELLING, Star, as_logged, songplay_candidates
+from playmart.plans.star import (
+    SPELLING,
+    Star,
+    as_logged,
+    candidates_of_few_songs,
+    songplay_candidates,
+)
 from playmart.plans.summaries import update_summaries
 from playmart.warehouse.layout import day_of
 from playmart.warehouse.state import Commit, Mark
@@ -88,7 +94,7 @@ def _further_facts(known: Star, delivered: Star) -> DataFrame:
     )
     new_versions = scratch.materialize(absent_from(delivered_versions, known_versions, _VERSION))
     of_new_events = songplay_candidates(delivered.events, known_versions.union(new_versions))
-    return of_new_events.union(songplay_candidates(known.events, new_versions)).distinct()
+    return of_new_events.union(candidates_of_few_songs(known.events, new_versions)).distinct()
 
 
 def extend_star(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.basics import quotient
 from playmart.functions.times import SECOND_MS, day_of_week, from_epoch_seconds
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import possibly_among, skew_join
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import rules
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -67,6 +67,11 @@ def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _with_fact_columns(distinct).select(*SONGPLAYS.data_columns)
 
 
+def candidates_of_few_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """``songplay_candidates`` for ``songs`` that most plays miss. Those are dropped in the scan."""
+    return songplay_candidates(possibly_among(events, as_logged(songs), SPELLING), songs)
+
+
 def events_behind_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The events that give a fact which the table accepts, once for each such fact."""
     candidates = _with_fact_columns(_matched(_plays_by_second(events), catalogue))
