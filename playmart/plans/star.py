@@ -72,10 +72,15 @@ def candidates_of_few_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     return songplay_candidates(possibly_among(events, as_logged(songs), SPELLING), songs)
 
 
+def facts_with_repeats(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The facts that the table accepts, once for each event that gives them, with its columns."""
+    candidates = _with_fact_columns(_matched(_plays_by_second(events), catalogue))
+    return rules.accepted(SONGPLAYS, candidates)
+
+
 def events_behind_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The events that give a fact which the table accepts, once for each such fact."""
-    candidates = _with_fact_columns(_matched(_plays_by_second(events), catalogue))
-    return rules.accepted(SONGPLAYS, candidates).select(*events.columns)
+    return facts_with_repeats(events, catalogue).select(*events.columns)
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.functions.basics import null
+from playmart.functions.digests import HALVES, row_digest
 from playmart.functions.times import whole_second
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import top_per_group
-from playmart.plans.star import IS_PLAY, SPELLING, Star, as_logged, songplay_candidates
+from playmart.operators.sizing import tasks_to_hold
+from playmart.plans.star import (
+    IS_PLAY,
+    SPELLING,
+    Star,
+    as_logged,
+    facts_with_repeats,
+    songplay_candidates,
+)
 from playmart.session import small_frame
 from playmart.warehouse import rules
 from playmart.warehouse.store import Warehouse
@@ -64,17 +73,26 @@ def rejections(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return quarantined.groupBy(*quarantined.columns).agg(F.count("*").alias("rejected_rows"))
 
 
-def differences(table: Table, stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """Count the rows that a stored table lacks and has too many, repeats included, ids aside."""
-    sides = (
-        stored.select(*table.data_columns, F.lit(1).alias("_sign")),
-        expected.select(*table.data_columns, F.lit(-1).alias("_sign")),
+def differences(
+    table: Table, stored: DataFrame, expected: DataFrame, each_once: bool = False
+) -> DataFrame:
+    """Count the rows that a stored table lacks and has too many, repeats included, ids aside.
+
+    With ``each_once``, a row is expected once however often it is given. Rows are compared by
+    their 128-bit digests.
+    """
+    digest = row_digest(*table.data_columns).alias("digest")
+    sides = _stacked(
+        rows.select(*table.data_columns, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (expected, False))
     )
-    surplus = F.col("surplus")
+    surplus = F.col("stored") - (F.least("given", F.lit(1)) if each_once else F.col("given"))
     return (
-        _stacked(sides)
-        .groupBy(*table.data_columns)
-        .agg(F.count_if(F.col("_sign") > 0).alias("stored"), F.sum("_sign").alias("surplus"))
+        sides.select(digest, "is_stored")
+        .select("digest.*", "is_stored")
+        .repartition(tasks_to_hold(sides), *HALVES)
+        .groupBy(*HALVES)
+        .agg(F.count_if("is_stored").alias("stored"), F.expr("count_if(NOT is_stored) AS given"))
         .agg(
             F.lit(table.name).alias("table_name"),
             total("stored").alias("stored_rows"),
@@ -89,9 +107,15 @@ def differences_from_rebuild(warehouse: Warehouse, rebuilt: Star) -> DataFrame:
 
     Missing rows tell of a load that was never built, surplus rows of a build that ran twice.
     """
-    return _stacked(
-        differences(table, warehouse.read(table), rebuilt.rows(table)) for table in STAR_TABLES
-    )
+
+    def compare(table: Table) -> DataFrame:
+        if table != SONGPLAYS:
+            return differences(table, warehouse.read(table), rebuilt.rows(table))
+        # The comparison brings equal facts together anyway, so it removes the repeats too.
+        facts = facts_with_repeats(rebuilt.events, rebuilt.catalogue)
+        return differences(table, warehouse.read(table), facts, each_once=True)
+
+    return _stacked(map(compare, STAR_TABLES))
 
 
 def _dimension_key(table: Table) -> Column:
