@@ -14,7 +14,7 @@ from playmart.functions.aggregates import total
 from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
 from playmart.warehouse import rules
-from playmart.warehouse.layout import SHARD_IN_FILE_NAME
+from playmart.warehouse.layout import SHARD_IN_FILE_NAME, can_deal
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
@@ -42,7 +42,9 @@ def build_table(
     warehouse: Warehouse, star: Star, table: Table, strict: bool = False, mark: Mark | None = None
 ) -> Commit:
     """Append one table of ``star``. Rows that are stored already are not looked at."""
-    return warehouse.append(table, star.candidates(table), strict=strict, mark=mark)
+    shards = warehouse.state(table).shards
+    candidates = star.candidates(table, shards)
+    return warehouse.append(table, candidates, strict=strict, mark=mark, sharded=can_deal(shards))
 
 
 def build_tables(

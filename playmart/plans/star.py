@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.basics import quotient
-from playmart.functions.times import SECOND_MS, day_of_week, from_epoch_seconds
+from playmart.functions.times import HOUR_MS, SECOND_MS, day_of_week, from_epoch_seconds
 from playmart.operators.joins import possibly_among, skew_join
+from playmart.operators.sizing import tasks_to_hold
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import rules
+from playmart.warehouse.layout import deal_by_shard
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 IS_PLAY = "page = 'NextSong'"
@@ -55,16 +57,19 @@ def _with_fact_columns(matched: DataFrame) -> DataFrame:
     )
 
 
-def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def songplay_candidates(events: DataFrame, catalogue: DataFrame, shards: int = 1) -> DataFrame:
     """Pair each play with every catalogue song of exactly its artist name and title.
 
-    Times and ids pass through the shuffles as numbers and get their final types last.
+    Times and ids pass through the shuffles as numbers and get their final types last. Repeats
+    meet by session and hour, in tasks of a fixed size that follow the fact table's ``shards``.
     """
     plays = _plays_by_second(events).select(
         *SPELLING, "second", "userid", "level", "sessionid", "location", "useragent"
     )
-    distinct = _matched(plays, catalogue).drop(*SPELLING).distinct()
-    return _with_fact_columns(distinct).select(*SONGPLAYS.data_columns)
+    matched = _matched(plays, catalogue).drop(*SPELLING)
+    run = F.xxhash64("userid", "sessionid", quotient("second", HOUR_MS // SECOND_MS))
+    dealt = deal_by_shard(matched, F.expr("string(userid)"), shards, run, tasks_to_hold(events))
+    return _with_fact_columns(dealt.distinct()).select(*SONGPLAYS.data_columns)
 
 
 def candidates_of_few_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -147,10 +152,10 @@ class Star:
         catalogue = self.catalogue.unionByName(other.catalogue, allowMissingColumns=True)
         return Star(events, catalogue, self.true_weekday)
 
-    def candidates(self, table: Table) -> DataFrame:
-        """The distinct rows that a build offers to ``table``."""
+    def candidates(self, table: Table, shards: int = 1) -> DataFrame:
+        """The distinct rows that a build offers to ``table``. Facts come dealt into ``shards``."""
         builds = {
-            SONGPLAYS: lambda: songplay_candidates(self.events, self.catalogue),
+            SONGPLAYS: lambda: songplay_candidates(self.events, self.catalogue, shards),
             USERS: lambda: user_candidates(self.events),
             SONGS: lambda: song_candidates(self.catalogue),
             ARTISTS: lambda: artist_candidates(self.catalogue),
