@@ -185,7 +185,7 @@ def publish_warehouse_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def staging_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeated events from the staging table; return the kept ones with their copies."""
     warehouse = Warehouse.temporary(spark, STAGING_EVENTS)
-    warehouse.append(STAGING_EVENTS, Snapshot(spark, folder).events)
+    staging.copy_events(warehouse, Snapshot(spark, folder).events, statistics=False)
     staging.remove_repeated_events(warehouse, statistics=False)
     kept = warehouse.read(STAGING_EVENTS)
     return kept.select(STAGING_EVENTS.identity, *STAGING_EVENTS.data_columns, "copies")
