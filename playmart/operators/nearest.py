@@ -23,6 +23,8 @@ _MARGIN_M = 2
 _AXES = ("x", "y", "z")
 _CUBE = ["level", *(f"cube_{axis}" for axis in _AXES)]
 _PLACE = ["latitude", "longitude"]
+# A place becomes a row on each level and many candidates, which Spark's estimates do not foresee.
+_PLACES_PER_TASK = 10_000
 
 
 def _in_space(places: DataFrame) -> DataFrame:
@@ -41,24 +43,26 @@ def _in_all_cubes(places: DataFrame) -> DataFrame:
 
 
 def _cubes_to_search(places: DataFrame, enough: int) -> DataFrame:
-    """Each place with the up to 27 cubes that hold its nearest ``enough`` points."""
+    """Each place with the ``reach``, and up to 27 cubes, of its nearest ``enough`` points."""
     in_cubes = _in_all_cubes(places)
-    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in _AXES))
+    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    spans = (F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in _AXES)
+    farthest_corner = F.sqrt(sum(span**2 for span in spans))
     full_cubes = (
         in_cubes.groupBy(*_CUBE)
-        .agg(F.sum(F.size("ids")).alias("points"), (diagonal + _MARGIN_M).alias("reach"))
+        .agg(F.sum(F.size("ids")).alias("points"), *box)
         .where((F.col("points") >= enough) | (F.col("level") == _TOP_LEVEL))
     )
     searches = (
-        skew_join(in_cubes.drop("ids"), full_cubes, _CUBE)
+        splittable_join(in_cubes.drop("ids"), full_cubes.hint("merge"), _CUBE)
         .groupBy(*_PLACE, *_AXES)
-        .agg(F.min("reach").alias("reach"))
+        .agg((F.min(farthest_corner) + _MARGIN_M).alias("reach"))
         .withColumn("level", F.least(F.ceil(F.log2("reach")), F.lit(_TOP_LEVEL)).cast("int"))
     )
     for axis in _AXES:
         ends = (_cube_number(F.col(axis) + side * F.col("reach")) for side in (-1, 1))
         searches = searches.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
-    return searches.select(*_PLACE, *_CUBE)
+    return searches.select(*_PLACE, "reach", *_CUBE)
 
 
 def _metres_to_other() -> Column:
@@ -81,9 +85,15 @@ def nearest_on_globe(points: DataFrame, count: int) -> DataFrame:
     places = scratch.materialize(
         _in_space(firsts.groupBy(*_PLACE).agg(F.collect_list("id").alias("ids")))
     )
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    places = places.repartition(max(cores, places.count() // _PLACES_PER_TASK), *_PLACE)
     others = _in_all_cubes(places).select(*_CUBE, F.struct(*_PLACE, "ids").alias("other"))
-    candidates = splittable_join(_cubes_to_search(places, enough), others, _CUBE).select(
-        *_PLACE, _metres_to_other().alias("metres"), F.explode("other.ids").alias("other_id")
+    straight_line = 2 * EARTH_RADIUS_M * F.sin(F.col("metres") / (2 * EARTH_RADIUS_M))
+    candidates = (
+        splittable_join(_cubes_to_search(places, enough), others.hint("merge"), _CUBE)
+        .withColumn("metres", _metres_to_other())
+        .where(straight_line <= F.col("reach"))
+        .select(*_PLACE, "metres", F.explode("other.ids").alias("other_id"))
     )
     order = [F.round("metres"), "other_id"]
     nearest = top_per_group(candidates, _PLACE, order, enough).drop("position")
