@@ -13,7 +13,6 @@ from playmart.concurrency import run_together
 from playmart.functions.aggregates import total
 from playmart.operators.joins import skew_join
 from playmart.plans.star import Star
-from playmart.warehouse import rules
 from playmart.warehouse.layout import SHARD_IN_FILE_NAME, can_deal
 from playmart.warehouse.state import Commit, Mark
 from playmart.warehouse.store import Warehouse
@@ -67,7 +66,7 @@ def build_strictly(warehouse: Warehouse, star: Star, keep_going: bool) -> list[S
 
     def attempt(table: Table) -> StrictOutcome:
         # The write would fail by itself, but only after it had filled the storage for nothing.
-        if bad_rows := rules.refused(table, star.candidates(table)).count():
+        if bad_rows := star.refused(table).count():
             return outcome(table, "failed", bad_rows)
         build_table(warehouse, star, table, strict=True)
         return outcome(table, "committed", 0)

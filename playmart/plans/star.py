@@ -7,7 +7,8 @@ table's rules are applied. ``Star`` gives the rows that pass them.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,21 @@ def candidates_of_few_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     return songplay_candidates(possibly_among(events, as_logged(songs), SPELLING), songs)
 
 
+def refused_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The candidates that the fact table refuses.
+
+    Each rule concerns either the play or the song, so sound plays of sound songs are not paired.
+    """
+    checks = rules.checks(SONGPLAYS, songplay_candidates(events, catalogue))
+    of_song = ("song_id", "artist_id")
+    bad_song = reduce(or_, (check.broken for check in checks if check.column in of_song))
+    bad_play = reduce(or_, (check.broken for check in checks if check.column not in of_song))
+    plays = _with_fact_columns(_plays_by_second(events))
+    return songplay_candidates(plays.where(bad_play), catalogue).union(
+        candidates_of_few_songs(plays.where(~bad_play), catalogue.where(bad_song))
+    )
+
+
 def facts_with_repeats(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The facts that the table accepts, once for each event that gives them, with its columns."""
     candidates = _with_fact_columns(_matched(_plays_by_second(events), catalogue))
@@ -167,6 +183,12 @@ class Star:
         """What a build would store in ``table``, without generated ids."""
         return rules.accepted(table, self.candidates(table))
 
+    def refused(self, table: Table) -> DataFrame:
+        """The candidates that a build would reject."""
+        if table == SONGPLAYS:
+            return refused_songplays(self.events, self.catalogue)
+        return rules.refused(table, self.candidates(table))
+
     @cached_property
     def facts(self) -> DataFrame:
         return self.rows(SONGPLAYS)

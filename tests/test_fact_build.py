@@ -6,6 +6,7 @@ import pytest
 
 from playmart.plans.builds import build_table, describe_user_shards
 from playmart.plans.star import Star
+from playmart.warehouse import rules
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS
 from tests.samples import event, events_frame, song, songs_frame
@@ -32,3 +33,14 @@ def test_one_shuffle_removes_repeats_and_fills_few_shards(
     assert_valid_ids(warehouse.read(SONGPLAYS), "songplay_id")
     users = describe_user_shards(warehouse.read(SONGPLAYS))
     assert users.select("shards_holding", "in_order", "facts").collect() == [(1, True, 20)] * 20
+
+
+def test_refused_facts_are_found_without_pairing_the_sound_ones(spark, large_tables):
+    users = [{}, {"userid": None}, {"level": None}, {"location": "x" * 101}]
+    plays = [event(song=title, **user) for title in ("Blue", "Red", "None") for user in users]
+    songs = [song(), song(title="Red", song_id="S2"), song(title="Red", artist_id="A" * 101)]
+    star = Star(events_frame(spark, plays * 2), songs_frame(spark, songs * 2))
+    expected = rules.refused(SONGPLAYS, star.candidates(SONGPLAYS)).collect()
+    refused = star.refused(SONGPLAYS)
+    assert "getbit" in final_plan(refused) and len(expected) == 10
+    assert_same_rows(refused, expected)
