@@ -40,6 +40,8 @@ def facts_in_plan_periods(facts: DataFrame, events: DataFrame) -> DataFrame:
     periods = level_history(events).selectExpr(
         "string(userid) AS user_id", "valid_from_ts AS ts", "version", "level"
     )
+    # The join reads its rows twice, and facts that are not stored would be built twice.
+    facts = scratch.materialize(facts)
     timed = facts.withColumn("ts", since_epoch("MILLISECOND", "start_time") + 999)
     return as_of_join(timed, periods, ["user_id"]).selectExpr(
         *facts.columns,
