@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.basics import quotient
 from playmart.functions.times import HOUR_MS, SECOND_MS, day_of_week, from_epoch_seconds
-from playmart.operators.joins import possibly_among, skew_join
+from playmart.operators.joins import lookup_join, possibly_among
 from playmart.operators.sizing import tasks_to_hold
 from playmart.sources.snapshot import Snapshot
 from playmart.warehouse import rules
@@ -44,7 +44,7 @@ def _plays_by_second(events: DataFrame) -> DataFrame:
 def _matched(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Repeated catalogue records are removed before the join, so they do not multiply the plays."""
     versions = as_logged(catalogue).select(*SPELLING, "song_id", "artist_id").distinct()
-    return skew_join(plays, versions, SPELLING)
+    return lookup_join(plays, versions, SPELLING)
 
 
 def _with_fact_columns(matched: DataFrame) -> DataFrame:

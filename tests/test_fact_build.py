@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from playmart.operators import sizing
 from playmart.plans.builds import build_table, describe_user_shards
 from playmart.plans.star import Star
 from playmart.warehouse import rules
@@ -44,3 +45,10 @@ def test_refused_facts_are_found_without_pairing_the_sound_ones(spark, large_tab
     refused = star.refused(SONGPLAYS)
     assert "getbit" in final_plan(refused) and len(expected) == 10
     assert_same_rows(refused, expected)
+
+
+def test_plays_of_a_hit_are_not_sorted_and_tasks_follow_the_input(star, large_tables, monkeypatch):
+    assert "Sort" not in final_plan(star.candidates(SONGPLAYS))
+    monkeypatch.setattr(sizing, "HELD_BYTES", sizing.estimated_bytes(star.events) // 50)
+    tasks = star.candidates(SONGPLAYS).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) > 40
