@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from playmart import scratch
 from playmart.concurrency import run_together
-from playmart.operators.joins import absent_by_digest, absent_from, skew_join
+from playmart.operators.joins import absent_by_digest, absent_from, possibly_among, skew_join
 from playmart.plans.staging import load_delivery
 from playmart.plans.star import (
     SPELLING,
@@ -83,8 +83,8 @@ def backfill_facts(
     The two catalogues are compared first, so the events meet only the few new spellings.
     """
     spellings = as_logged(known_songs).select(*SPELLING).distinct()
-    newly_known = skew_join(as_logged(new_songs), spellings, SPELLING, "left_anti")
-    return merge_facts(warehouse, events, scratch.materialize(newly_known))
+    added = scratch.materialize(skew_join(as_logged(new_songs), spellings, SPELLING, "left_anti"))
+    return merge_facts(warehouse, possibly_among(events, added, SPELLING), added)
 
 
 def _further_facts(known: Star, delivered: Star) -> DataFrame:

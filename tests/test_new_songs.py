@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from playmart.plans import incremental
 from playmart.plans.star import Star
+from playmart.warehouse.tables import SONGPLAYS
 from tests.samples import event, events_frame, song, songs_frame
-from tests.support import final_plan
+from tests.support import final_plan, sharded_writes
 
 
 def known_and_delivered(spark) -> tuple[Star, Star]:
@@ -18,3 +19,12 @@ def test_update_drops_earlier_plays_of_other_songs_in_the_scan(spark, large_tabl
     facts = incremental._further_facts(*known_and_delivered(spark))
     assert "getbit" in final_plan(facts)
     assert [fact.song_id for fact in facts.collect()] == ["S2"]
+
+
+def test_backfill_drops_plays_of_other_songs_in_the_scan(spark, warehouse, large_tables):
+    known, delivered = known_and_delivered(spark)
+    warehouse.create(SONGPLAYS)
+    with sharded_writes() as plans:
+        incremental.backfill_facts(warehouse, known.events, known.catalogue, delivered.catalogue)
+    assert "getbit" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert [fact.song_id for fact in warehouse.read(SONGPLAYS).collect()] == ["S2"]
