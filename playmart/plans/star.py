@@ -69,7 +69,8 @@ def songplay_candidates(events: DataFrame, catalogue: DataFrame, shards: int = 1
     )
     matched = _matched(plays, catalogue).drop(*SPELLING)
     run = F.xxhash64("userid", "sessionid", quotient("second", HOUR_MS // SECOND_MS))
-    dealt = deal_by_shard(matched, F.expr("string(userid)"), shards, run, tasks_to_hold(events))
+    user = F.expr("string(userid)")
+    dealt = deal_by_shard(matched, user, shards, run, tasks_to_hold(events), source=plays)
     return _with_fact_columns(dealt.distinct()).select(*SONGPLAYS.data_columns)
 
 

@@ -52,3 +52,16 @@ def test_plays_of_a_hit_are_not_sorted_and_tasks_follow_the_input(star, large_ta
     monkeypatch.setattr(sizing, "HELD_BYTES", sizing.estimated_bytes(star.events) // 50)
     tasks = star.candidates(SONGPLAYS).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 200 and len(set(tasks)) > 40
+
+
+def test_heavy_user_gets_more_tasks_and_not_larger_ones(spark, warehouse, monkeypatch):
+    plays = [event(userid=at if at % 4 == 0 else 1, sessionid=at) for at in range(4000)]
+    star = Star(events_frame(spark, plays), songs_frame(spark, [song()]))
+    monkeypatch.setattr(sizing, "HELD_BYTES", sizing.estimated_bytes(star.events) // 12)
+    warehouse.create(SONGPLAYS)
+    build_table(warehouse, star, SONGPLAYS)
+    files = warehouse.read(SONGPLAYS).select("_metadata.file_name").groupBy("file_name").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1.5 * 4000 / sizing.tasks_to_hold(star.events)
+    users = describe_user_shards(warehouse.read(SONGPLAYS))
+    assert users.select("shards_holding", "in_order").distinct().collect() == [(1, True)]
