@@ -5,8 +5,6 @@ A dimension can hold several rows per key, so each is reduced to one before it m
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from playmart.functions.basics import quotient
 from playmart.functions.times import day_of_week, month_start, week_start
 from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.ranking import least_per_group, top_per_group
+from playmart.operators.sizing import tasks_to_hold
 
 
 def _plays_and_listeners(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -116,21 +115,30 @@ def month_plan_gender_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
     """Plays and distinct listeners and songs by month, plan and gender, with every subtotal.
 
     ``rolled_up`` adds 4, 2 and 1 for these attributes where they are left out. The facts are first
-    reduced to the listeners and songs of each cell, and only those are repeated for the subtotals.
+    reduced to the listeners and songs of each cell, and only those are repeated for the subtotals,
+    in tasks whose number follows the input.
     """
-    attributes = ["month_start", "level", "gender"]
+    attributes = {"month_start": 4, "level": 2, "gender": 1}
     member = ["is_listener", "member"]
+    genders = scratch.materialize(_least(users, "user_id", "gender"))
     cells = (
-        skew_join(facts, _least(users, "user_id", "gender"), ["user_id"], "left")
+        lookup_join(facts, genders, ["user_id"], "left")
         .withColumn("month_start", month_start("start_time"))
         .selectExpr(*attributes, "stack(2, true, user_id, false, song_id) AS (is_listener, member)")
         .groupBy(*attributes, *member)
         .count()
     )
-    subsets = [[*member, *kept] for size in range(4) for kept in combinations(attributes, size)]
+    unless_left_out = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in attributes.items()
+    }
+    # Unlike grouping sets, exploding leaves a member's rows in their task, with no further shuffle.
     return (
-        cells.groupingSets(subsets, *member, *attributes)
-        .agg(F.sum("count").alias("plays"), F.grouping_id().cast("int").alias("rolled_up"))
+        cells.repartition(tasks_to_hold(facts), *member)
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(attributes))))))
+        .withColumns(unless_left_out)
+        .groupBy("rolled_up", *attributes, *member)
+        .agg(F.sum("count").alias("plays"))
         .groupBy("rolled_up", *attributes)
         .agg(
             total("plays", where=F.col("is_listener")).alias("plays"),
