@@ -35,17 +35,18 @@ def least_per_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return rows.groupBy(*keys).agg(best).select(*keys, *(f"best.{name}" for name in columns))
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_in_order(
+    rows: DataFrame, order: Sequence[str], name: str, ranges: int | None = None
+) -> DataFrame:
     """Number all rows from 0 by ascending ``order``, nulls first, in a new first column.
 
     The rows are sorted in ranges and counted off within each. Storing them fixes the ranges, whose
-    sizes, one row per shuffle partition, then give each range its first number.
+    sizes, one row per shuffle partition, then give each range its first number. Unless the number
+    of ``ranges`` is given, it is at most that of the session's shuffle partitions.
     """
-    ranged = scratch.materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    dealt = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    place = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ranged = scratch.materialize(dealt.sortWithinPartitions(*order).withColumns(place))
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     shifts = (
         ranged.groupBy("_range")

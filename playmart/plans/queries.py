@@ -12,6 +12,7 @@ from playmart import scratch
 from playmart.concurrency import run_together
 from playmart.config import Config, Sources
 from playmart.operators.ranking import number_in_order
+from playmart.operators.sizing import tasks_to_hold
 from playmart.plans import (
     builds,
     erasure,
@@ -275,7 +276,7 @@ def songplays_user_layout(spark: SparkSession, folder: str) -> DataFrame:
 def songplays_dense_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The facts numbered from 0 by their content, so that every rebuild gives the same ids."""
     facts = Star.of(Snapshot(spark, folder)).facts
-    return number_in_order(facts, SONGPLAYS.data_columns, SONGPLAYS.identity)
+    return number_in_order(facts, SONGPLAYS.data_columns, SONGPLAYS.identity, tasks_to_hold(facts))
 
 
 def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
